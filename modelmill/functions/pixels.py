@@ -1,0 +1,104 @@
+"""Expressions on flat pictures, in which pixel (c, y, x) is at (c * height + y) * width + x."""
+
+from collections.abc import Callable, Sequence
+from functools import wraps
+from typing import NamedTuple
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from modelmill.functions.columns import constant
+
+
+class Shape(NamedTuple):
+    """The size of a picture."""
+
+    channels: int
+    height: int
+    width: int
+
+    @property
+    def size(self) -> int:
+        """The number of values in a whole picture."""
+        return self.channels * self.height * self.width
+
+
+def _reads_input_once(function: Callable[..., Column]) -> Callable[..., Column]:
+    """Bind the picture to a variable, or Spark would compute it again for every line."""
+
+    @wraps(function)
+    def bound(pixels, *args, **kwargs):
+        return F.transform(F.array(pixels), lambda value: function(value, *args, **kwargs))[0]
+
+    return bound
+
+
+def is_whole(pixels: Column, shape: Shape) -> Column:
+    """Whether the picture has exactly the values of its shape. False for null."""
+    return F.size(pixels).eqNullSafe(shape.size)
+
+
+def rescale_pixels(
+    pixels: Column, source: tuple[float, float] = (0, 255), target: tuple[float, float] = (-1, 1)
+) -> Column:
+    """Map the `source` range linearly onto the `target` range."""
+    shrink = (source[1] - source[0]) / (target[1] - target[0])
+    return F.transform(pixels, lambda p: p / shrink + (target[0] - source[0] / shrink))
+
+
+@_reads_input_once
+def normalize_channels(
+    pixels: Column, shape: Shape, means: Sequence[float], deviations: Sequence[float]
+) -> Column:
+    """Turn each byte p into (p / 255 - mean) / deviation, with the values of its channel."""
+    plane = shape.height * shape.width
+
+    def channel(number, mean, deviation):
+        table = constant([(p / 255 - mean) / deviation for p in range(256)], "array<double>")
+        return F.transform(F.slice(pixels, number * plane + 1, plane), lambda p: table[p])
+
+    return F.concat(*map(channel, range(shape.channels), means, deviations))
+
+
+@_reads_input_once
+def padded_crop(pixels: Column, shape: Shape, padding: int, top: Column, left: Column) -> Column:
+    """Surround the picture with zeros and cut a window of its old size at (`top`, `left`)."""
+    margin = constant([0] * padding, "array<tinyint>")
+    blank = constant([0] * shape.width, "array<tinyint>")
+
+    def cropped(line):
+        source = F.concat(margin, _line(pixels, shape, line + top - padding), margin)
+        inside = (line % shape.height + top - padding).between(0, shape.height - 1)
+        return F.when(inside, F.slice(source, left + 1, shape.width)).otherwise(blank)
+
+    return _line_by_line(shape, cropped)
+
+
+@_reads_input_once
+def mirror(pixels: Column, shape: Shape) -> Column:
+    """Flip the picture from left to right."""
+    return _line_by_line(shape, lambda line: F.reverse(_line(pixels, shape, line)))
+
+
+@_reads_input_once
+def to_tensor(pixels: Column, shape: Shape) -> Column:
+    """Nest a flat picture as [channel][y][x]."""
+    lines = [[c * shape.height + y for y in range(shape.height)] for c in range(shape.channels)]
+    return F.transform(
+        constant(lines, "array<array<int>>"),
+        lambda channel: F.transform(channel, lambda line: _line(pixels, shape, line)),
+    )
+
+
+def from_tensor(tensor: Column) -> Column:
+    """The inverse of `to_tensor`."""
+    return F.flatten(F.flatten(tensor))
+
+
+def _line(pixels: Column, shape: Shape, line: Column) -> Column:
+    return F.slice(pixels, line * shape.width + 1, shape.width)
+
+
+def _line_by_line(shape: Shape, function: Callable[[Column], Column]) -> Column:
+    lines = F.sequence(F.lit(0), F.lit(shape.channels * shape.height - 1))
+    return F.flatten(F.transform(lines, function))

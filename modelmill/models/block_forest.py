@@ -1,0 +1,169 @@
+"""Many deep random forests at once, for parameter searches.
+
+MLlib grows a forest one level per job and holds all of it in one process, which does not carry a
+search over fifty forests of up to a thousand deep trees. Here the rows are dealt at random into
+blocks, and each block grows its share of every forest's trees on bootstraps of its own rows
+(Breiman 1999; Basilico et al. 2011). The trees stay a table. When there are more rows than the
+blocks of one forest can hold, the feature space is first cut into cells with a forest each.
+"""
+
+import math
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from modelmill.functions.arrow import from_numpy, to_numpy
+from modelmill.functions.columns import predicted_class
+from modelmill.functions.randomness import uniform_int
+from modelmill.models.groves import ENTRIES_AT_ONCE, ForestSetting, Grove, grow
+from modelmill.operators.cells import Cells
+from modelmill.operators.classification import outcome_counts
+from modelmill.operators.joins import lookup
+from modelmill.runtime import cores, materialize
+
+MIN_BLOCKS = 10
+ROWS_PER_BLOCK = 50_000
+ROWS_PER_LANE = 50_000
+
+_GROVES = (
+    "cell int, block int, fold int, setting int, trees int, "
+    "feature array<short>, threshold array<double>, child array<int>, share array<float>"
+)
+
+
+@dataclass(frozen=True)
+class BlockForests:
+    """One forest per setting, and per held-out fold if there are `folds`, as a table of groves."""
+
+    groves: DataFrame
+    cells: Cells
+    blocks: int
+    settings: int
+    folds: int
+
+    @classmethod
+    def fit(
+        cls,
+        df: DataFrame,
+        key: Sequence[str],
+        settings: Sequence[ForestSetting],
+        seed: int,
+        folds: int = 0,
+    ) -> "BlockForests":
+        """Fit on finite `features` and a 0/1 `label`. With `folds`, rows need their `fold` too."""
+        rows, width = df.agg(F.count("*"), F.coalesce(F.max(F.size("features")), F.lit(0))).first()
+        fewest_trees = min(setting.trees for setting in settings)
+        blocks = min(max(MIN_BLOCKS, math.ceil(rows / ROWS_PER_BLOCK)), fewest_trees)
+        n_cells = max(1, math.ceil(rows / (blocks * ROWS_PER_BLOCK)))
+        cells = Cells.of_table(df, "features", rows, width, n_cells)
+        arrow_schema = to_arrow_schema(StructType.fromDDL(_GROVES))
+
+        def grow_block(group):
+            cell, block, number = (group[name][0].as_py() for name in ("cell", "block", "setting"))
+            setting, rng = settings[number], np.random.default_rng([seed, cell, block, number])
+            trees, group = len(range(block, setting.trees, blocks)), group.sort_by("first_bits")
+            grown = [
+                {"cell": cell, "block": block, "fold": fold, "setting": number, **_stored(grove)}
+                for fold in range(folds or 1)
+                for grove in _bagged(_without_fold(group, fold if folds else -1), trees, setting, rng)
+            ]
+            return pa.Table.from_pylist(grown, arrow_schema)
+
+        tasks = cells.count * blocks * len(settings)
+        groves = (
+            cells.assign(df if folds else df.withColumn("fold", F.lit(0)), "features")
+            .withColumn("block", uniform_int(blocks, "block", seed, *key).cast("int"))
+            .groupBy("cell", "block", "fold", "features", "label")
+            .agg(F.count("*").alias("copies"), F.min(F.xxhash64(*key)).alias("first_bits"))
+            .withColumn("setting", F.explode(F.sequence(F.lit(0), F.lit(len(settings) - 1))))
+            .withColumn("task", (F.col("cell") * len(settings) + F.col("setting")) * blocks + F.col("block"))
+            .repartitionById(min(tasks, max(cells.count * blocks, 4 * cores(df))), "task")
+            .groupBy("task")
+            .applyInArrow(grow_block, _GROVES)
+        )
+        return cls(materialize(groves), cells, blocks, len(settings), folds)
+
+    def transform(self, df: DataFrame) -> DataFrame:
+        """Add `probabilities` of label 1, one per setting, from the forests without the row's fold.
+
+        Each distinct vector visits the blocks of its cell, in lanes of bounded size.
+        """
+        on = ["features", "fold"] if self.folds else ["features"]
+        points = self.cells.assign(df.select(*on).distinct(), "features")
+        points = materialize(points.withColumn("point", F.monotonically_increasing_id()))
+        located = points if self.folds else points.withColumn("fold", F.lit(0))
+        # One row per cell and fold, and the sample that made the cells bounds their number.
+        lanes = F.broadcast(
+            located.groupBy("cell", "fold").agg(F.ceil(F.count("*") / ROWS_PER_LANE).alias("lanes"))
+        )
+        n_points, width = points.agg(F.count("*"), F.max(F.size("features"))).first()
+        tasks = max(2 * cores(df), n_points * self.blocks // (20 * ROWS_PER_LANE))
+
+        def by_tile(side, lane):
+            tile = F.struct("cell", "fold", "block", "lane")
+            tiled = side.join(lanes, ["cell", "fold"]).withColumn("lane", lane).withColumn("tile", tile)
+            return tiled.repartition(tasks, "tile").groupBy("tile")
+
+        visits = located.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(self.blocks - 1))))
+        n_settings = self.settings
+        ballots = (
+            by_tile(visits, F.pmod(F.xxhash64("point"), "lanes"))
+            .cogroup(by_tile(self.groves, F.expr("explode(sequence(0, lanes - 1))")))
+            .applyInArrow(
+                lambda visitors, groves: _vote(visitors, groves, n_settings),
+                "point long, votes array<double>, trees array<double>",
+            )
+        )
+        shares = [f"coalesce(try_divide(sum(votes[{i}]), sum(trees[{i}])), 0.5D)" for i in range(n_settings)]
+        tally = ballots.groupBy("point").agg(F.array(*map(F.expr, shares)).alias("probabilities"))
+        scored = materialize(points.join(tally, "point").select(*on, "probabilities"))
+        return lookup(df, scored, on, n_points * 8 * ((width or 0) + n_settings + 8))
+
+
+def held_out_outcomes(
+    df: DataFrame, key: Sequence[str], settings: Sequence[ForestSetting], seed: int, folds: int = 5
+) -> DataFrame:
+    """Cross-validate: `n_rows` per `setting` (its position), `fold`, `label` and `predicted`."""
+    scored = BlockForests.fit(df, key, settings, seed, folds).transform(df)
+    scored = scored.select("fold", "label", F.posexplode("probabilities").alias("setting", "share"))
+    predicted = scored.withColumn("predicted", predicted_class(F.col("share")))
+    return outcome_counts(predicted, ["setting", "fold"])
+
+
+def _without_fold(block: pa.Table, fold: int) -> pa.Table:
+    return block.filter(to_numpy(block["fold"]) != fold)
+
+
+def _bagged(block: pa.Table, trees: int, setting: ForestSetting, rng: np.random.Generator):
+    """Groves with `trees` trees in all, each tree on its own bootstrap of the block."""
+    if not block.num_rows:
+        return
+    features, labels, copies = (to_numpy(block[name]) for name in ("features", "label", "copies"))
+    ranks = np.column_stack([np.unique(values, return_inverse=True)[1] for values in features.T])
+    at_once = ENTRIES_AT_ONCE // block.num_rows + 1
+    for grown in range(0, trees, at_once):
+        weights = rng.poisson(copies, (min(at_once, trees - grown), block.num_rows))
+        weights[~weights.any(axis=1)] = copies
+        yield grow(features, ranks, labels, weights, setting, rng)
+
+
+def _stored(grove: Grove) -> dict:
+    narrow = {"feature": np.int16, "child": np.int32, "share": np.float32}
+    return grove._asdict() | {name: getattr(grove, name).astype(to) for name, to in narrow.items()}
+
+
+def _vote(visitors: pa.Table, groves: pa.Table, settings: int) -> pa.Table:
+    features = to_numpy(visitors["features"])
+    votes, trees = np.zeros((2, len(features), settings))
+    for setting, count, *arrays in zip(*groves.select(["setting", *Grove._fields]).columns):
+        feature, threshold, child, share = (values.values.to_numpy() for values in arrays)
+        grove = Grove(count.as_py(), feature.astype(np.intp), threshold, child.astype(np.intp), share)
+        votes[:, setting.as_py()] += grove.votes(features)
+        trees[:, setting.as_py()] += grove.trees
+    return pa.table({"point": visitors["point"], "votes": from_numpy(votes), "trees": from_numpy(trees)})

@@ -1,0 +1,124 @@
+"""Growing and applying the few trees that one task contributes to a forest."""
+
+import math
+from typing import NamedTuple
+
+import numpy as np
+
+ENTRIES_AT_ONCE = 1 << 16
+
+FEATURES_PER_SPLIT = {"auto": math.sqrt, "sqrt": math.sqrt, "log2": math.log2}
+
+
+def _gini(rows: np.ndarray, ones: np.ndarray) -> np.ndarray:
+    return ones * (rows - ones) / rows
+
+
+def _entropy(rows: np.ndarray, ones: np.ndarray) -> np.ndarray:
+    return sum(-part * np.log(np.maximum(part, 1) / rows) for part in (ones, rows - ones))
+
+
+IMPURITIES = {"gini": _gini, "entropy": _entropy}
+
+
+class ForestSetting(NamedTuple):
+    """How many trees a forest has and how they grow."""
+
+    trees: int
+    max_features: str
+    max_depth: int
+    min_rows_to_split: int
+    min_rows_per_leaf: int
+    impurity: str
+
+
+class Grove(NamedTuple):
+    """Trees as arrays of nodes, of which the first `trees` are the roots.
+
+    A row goes on to `child`, or to the node after it if its `feature` exceeds `threshold`. A leaf
+    is its own child. `share` is a node's share of label 1.
+    """
+
+    trees: int
+    feature: np.ndarray
+    threshold: np.ndarray
+    child: np.ndarray
+    share: np.ndarray
+
+    def votes(self, features: np.ndarray) -> np.ndarray:
+        """The sum, over the trees, of the share of label 1 in the leaf that each row reaches."""
+        rows, width = features.shape
+        votes, values = np.zeros(rows), features.ravel()
+        step = ENTRIES_AT_ONCE // max(rows, 1) + 1
+        for first in range(0, self.trees, step):
+            node, row = np.indices((min(step, self.trees - first), rows)).reshape(2, -1)
+            node, start = node + first, row * width
+            while len(node):
+                for _ in range(4):
+                    above = values.take(start + self.feature.take(node)) > self.threshold.take(node)
+                    node = self.child.take(node) + above
+                done = self.child.take(node) == node
+                votes += np.bincount(start[done] // width, self.share.take(node[done]), rows)
+                node, start = node[~done], start[~done]
+        return votes
+
+
+def grow(
+    features: np.ndarray,
+    ranks: np.ndarray,
+    labels: np.ndarray,
+    weights: np.ndarray,
+    setting: ForestSetting,
+    rng: np.random.Generator,
+) -> Grove:
+    """One tree per row of bootstrap `weights` (tree, row), all grown a level at a time.
+
+    `ranks` numbers the distinct values of each feature in ascending order.
+    """
+    node, row = np.nonzero(weights)
+    weight = weights[node, row].astype(np.float64)
+    levels, first, count = [], 0, len(weights)
+    while count:
+        rows, ones = (np.bincount(node, part, count) for part in (weight, weight * labels[row]))
+        mixed = (ones > 0) & (ones < rows) & (len(levels) < setting.max_depth)
+        splitting = np.flatnonzero((mixed & (rows >= setting.min_rows_to_split))[node])
+        node, row, weight = node[splitting], row[splitting], weight[splitting]
+        feature, threshold = _best_splits(features, ranks, labels, node, row, weight, count, setting, rng)
+
+        split = threshold < np.inf
+        below = 2 * (split.cumsum() - 1)
+        child = first + np.where(split, count + below, np.arange(count))
+        levels.append((feature, threshold, child, ones / np.maximum(rows, 1)))
+        moving = np.flatnonzero(split[node])
+        node, row, weight = node[moving], row[moving], weight[moving]
+        node = below[node] + (features[row, feature[node]] > threshold[node])
+        first, count = first + count, 2 * split.sum()
+    return Grove(len(weights), *map(np.concatenate, zip(*levels)))
+
+
+def _best_splits(features, ranks, labels, node, row, weight, count, setting, rng):
+    """Each node's purest split among a random subset of features: infinity if it has none."""
+    width = features.shape[1]
+    tried = max(1, int(FEATURES_PER_SPLIT[setting.max_features](width)))
+    impurity, entry_bits = IMPURITIES[setting.impurity], len(node).bit_length()
+    amounts = (weight, weight * labels[row])
+    totals = [np.bincount(node, amount, count) for amount in amounts]
+    owner = np.repeat(np.arange(count), np.bincount(node, minlength=count))
+    slot = ((node * len(features)) << entry_bits) + np.arange(len(node))
+    feature, threshold, lowest = np.zeros(count, np.intp), *np.full((2, count), np.inf)
+
+    for drawn in rng.random((count, width)).argsort(axis=1).T[:tried]:
+        ordered = np.sort(slot + (ranks.take(row * width + drawn[node]) << entry_bits))
+        entry, place = ordered & ((1 << entry_bits) - 1), ordered >> entry_bits
+        cut = np.flatnonzero((place[1:] != place[:-1]) & (owner[1:] == owner[:-1]))
+        at = owner[cut]
+        right = [total.cumsum()[at] - amount[entry].cumsum()[cut] for amount, total in zip(amounts, totals)]
+        left = [total[at] - part for total, part in zip(totals, right)]
+        cost = impurity(*left) + impurity(*right)
+        cost[np.minimum(left[0], right[0]) < setting.min_rows_per_leaf] = np.inf
+        np.minimum.at(lowest, at, cost)
+        cut = cut[(cost == lowest[at]) & (cost < np.inf)]
+        at = owner[cut]
+        low, high = (features[row[entry[side]], drawn[at]] for side in (cut, cut + 1))
+        feature[at], threshold[at] = drawn[at], np.minimum((low + high) / 2, np.nextafter(high, low))
+    return feature, threshold
