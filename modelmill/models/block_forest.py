@@ -107,8 +107,8 @@ class BlockForests:
 
         def by_tile(side, lane):
             tile = F.struct("cell", "fold", "block", "lane")
-            tiled = side.join(lanes, ["cell", "fold"]).withColumn("lane", lane).withColumn("tile", tile)
-            return tiled.repartition(tasks, "tile").groupBy("tile")
+            laned = side.join(lanes, ["cell", "fold"]).withColumn("lane", lane).drop("lanes")
+            return laned.withColumn("tile", tile).repartition(tasks, "tile").groupBy("tile")
 
         visits = located.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(self.blocks - 1))))
         n_settings = self.settings

@@ -4,7 +4,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType
 
 from modelmill.functions.columns import column
 from modelmill.runtime import materialize
@@ -42,12 +41,12 @@ def lookup(
         .limit(MAX_HOT_KEYS)
     )
     lanes = F.coalesce("_lanes", F.lit(1))
-    plain = [column(field.name) for field in rows.schema if isinstance(field.dataType, AtomicType)]
+    row_hash = F.xxhash64(*[column(name) for name, kind in rows.dtypes if "map<" not in kind])
 
     def with_lane(side, lane):
         marked = side.join(F.broadcast(hot_keys), key_hash == F.col("_hot"), "left")
         return marked.withColumn("_lane", lane).drop("_hot", "_lanes")
 
-    dealt = with_lane(rows, F.pmod(F.xxhash64(*plain), lanes))
+    dealt = with_lane(rows, F.when(lanes > 1, F.pmod(row_hash, lanes)).otherwise(0))
     copied = with_lane(table, F.explode(F.sequence(F.lit(0), lanes - 1)))
     return dealt.join(copied, [*on, "_lane"], "left").select(*map(column, kept))

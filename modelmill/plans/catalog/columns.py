@@ -16,6 +16,14 @@ from modelmill.runtime import concurrently, local_table, materialize, output_fol
 from modelmill.sources.folds import write_manifests
 from modelmill.sources.tables import read_table, write_table
 
+__all__ = [
+    "approx_distinct_counts",
+    "class_balance",
+    "column_manifest",
+    "missing_value_counts",
+    "near_constant_columns",
+]
+
 LABELS = {"bank_contacts": "y", "credit_accounts": "default_next_month", "wide_samples": "label"}
 COLUMNS = {
     "bank_contacts": marketing.DATA_COLUMNS,

@@ -8,6 +8,8 @@ from modelmill.operators.neighbours import nearest_neighbours
 from modelmill.operators.resampling import mark_tomek_links, minority_class, smote
 from modelmill.plans.credit.tables import AMOUNTS, KEY, read_accounts
 
+__all__ = ["approx_nearest_neighbours", "minority_neighbours", "smote_oversample", "tomek_links"]
+
 
 def minority_neighbours(spark: SparkSession, data_dir: str, *, k: int = 5) -> DataFrame:
     """The exact nearest accounts of the same class for every minority account."""

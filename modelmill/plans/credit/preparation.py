@@ -15,6 +15,15 @@ from modelmill.sources.folds import write_fold
 from modelmill.sources.shards import read_shards, write_shards
 from modelmill.sources.tables import read_table, write_table
 
+__all__ = [
+    "deep_encode",
+    "embedding_spec",
+    "fold_feature_matrix",
+    "shard_rebalance",
+    "standard_scale_amounts",
+    "wide_encode",
+]
+
 
 def fit_codes(accounts: DataFrame) -> encoding.Vocabulary:
     """The codes of the values that occur in 'train'."""

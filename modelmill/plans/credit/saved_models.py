@@ -17,6 +17,15 @@ from modelmill.runtime import spread
 from modelmill.sources.tables import read_table
 from modelmill.sources.tensors import read_tensors
 
+__all__ = [
+    "boosted_early_stopping",
+    "gain_importance",
+    "row_embeddings",
+    "saved_trees_scoring",
+    "saved_wide_deep_scoring",
+    "top_feature_projection",
+]
+
 
 def read_trees(spark: SparkSession, data_dir: str) -> Ensemble:
     """The saved boosted model."""

@@ -16,6 +16,15 @@ from modelmill.plans.marketing.tables import (
 )
 from modelmill.runtime import concurrently
 
+__all__ = [
+    "bank_profile_report",
+    "bank_response_by_category",
+    "category_value_counts",
+    "density_curves",
+    "numeric_histograms",
+    "outlier_fences",
+]
+
 
 def bank_response_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which kinds of customer subscribe: answers, response rate and call length per category.

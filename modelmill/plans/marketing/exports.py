@@ -11,6 +11,8 @@ from modelmill.runtime import output_folder
 from modelmill.sources.csv_files import read_indexed_csv, write_csv
 from modelmill.sources.shards import ONE_ROW_GROUP, read_shards, write_shards
 
+__all__ = ["fixed_size_shards", "indexed_csv_export", "ragged_shards"]
+
 
 def indexed_csv_export(
     spark: SparkSession, data_dir: str, output_dir: str | None = None

@@ -23,6 +23,16 @@ from modelmill.runtime import concurrently, output_folder
 from modelmill.sources.folds import read_fold
 from modelmill.sources.tables import write_table
 
+__all__ = [
+    "bank_clean_encode",
+    "bank_feature_correlation",
+    "bank_prepare_fold",
+    "bank_resample",
+    "category_vocabularies",
+    "repeated_fold_splits",
+    "stratified_folds",
+]
+
 
 def category_vocabularies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reusable code tables for all text columns, by first appearance and in sorted order."""

@@ -19,6 +19,8 @@ from modelmill.plans.marketing.tables import (
 from modelmill.runtime import materialize, output_folder
 from modelmill.sources.tables import read_table, write_tables
 
+__all__ = ["prospect_csv_ingest", "prospect_csv_types", "prospect_encode"]
+
 LINE_KEY = ("file_id", "line_no")
 FIELDS = ("prospect_id", *(name for name in DATA_COLUMNS if name != LABEL))
 

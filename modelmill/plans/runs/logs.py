@@ -5,6 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from modelmill.operators import training_logs
 from modelmill.sources.tables import read_table
 
+__all__ = ["epoch_summary", "running_batch_metrics"]
+
 # These columns identify a line, which may be delivered more than once.
 LINE_KEY = ["run_id", "worker", "epoch", "phase", "batch_no"]
 

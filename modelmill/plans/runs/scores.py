@@ -15,6 +15,18 @@ from modelmill.operators.ordering import slice_rows
 from modelmill.operators.ranking import estimated_ranking_metrics, ranking_metrics
 from modelmill.sources.tables import read_table
 
+__all__ = [
+    "accuracy_and_f1",
+    "approx_ranking_metrics",
+    "average_precision",
+    "classification_report",
+    "confusion_matrix",
+    "cross_entropy",
+    "roc_auc",
+    "row_range_slice",
+    "search_leaderboard",
+]
+
 CLASSES = 10
 RUN = ["run_id"]
 

@@ -18,6 +18,8 @@ from modelmill.plans.vision.tables import GRAY, saved_autoencoder
 from modelmill.runtime import concurrently, materialize, output_folder, spread
 from modelmill.sources.tables import read_table, write_table
 
+__all__ = ["canvas_interpolation", "canvas_reconstruction", "canvas_to_input"]
+
 KEY = "request_id"
 CANVAS_SIDE = 150
 STRIP = Shape(

@@ -20,6 +20,15 @@ from modelmill.plans.vision.tables import (
 from modelmill.runtime import concurrently, materialize, output_folder, spread
 from modelmill.sources.tables import write_table
 
+__all__ = [
+    "augment_images",
+    "epoch_batches",
+    "image_grids",
+    "image_set_load",
+    "normalize_images",
+    "worker_shards",
+]
+
 
 def image_set_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the whole pictures by set and split, set broken ones aside, and count both by class."""

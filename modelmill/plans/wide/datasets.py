@@ -14,6 +14,8 @@ from modelmill.sources.folds import write_manifests
 from modelmill.sources.shards import read_shards, write_shards
 from modelmill.sources.synthetic import synthetic_classification
 
+__all__ = ["synthetic_dataset_build", "wide_split_to_shards"]
+
 
 def synthetic_dataset_build(
     spark: SparkSession,

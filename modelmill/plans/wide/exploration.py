@@ -10,6 +10,8 @@ from modelmill.plans.wide.tables import FEATURES, read_samples
 from modelmill.runtime import materialize, output_folder
 from modelmill.sources.tables import write_table
 
+__all__ = ["approx_quartiles", "correlated_columns", "correlation_matrix", "describe_features"]
+
 
 def describe_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, deviation, extremes and exact quartiles of every feature and the label."""

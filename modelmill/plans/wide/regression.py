@@ -10,6 +10,8 @@ from modelmill.plans.wide.tables import FEATURES, KEY, complete_samples
 from modelmill.runtime import local_table, materialize, output_folder, spread
 from modelmill.sources.tables import write_table
 
+__all__ = ["logistic_fit", "logistic_grid_search"]
+
 _MODEL_SCHEMA = "intercept double, coefficients array<double>, objective double"
 
 

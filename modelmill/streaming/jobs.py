@@ -18,6 +18,13 @@ from modelmill.runtime import cached, output_folder
 from modelmill.streaming.streams import catch_up, stream_table
 from modelmill.streaming.upserts import UpsertTable
 
+__all__ = [
+    "stream_account_scoring",
+    "stream_daily_confusion",
+    "stream_epoch_monitor",
+    "stream_prospect_upsert",
+]
+
 
 def stream_prospect_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, **source
