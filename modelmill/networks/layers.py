@@ -16,7 +16,8 @@ from numpy.lib.stride_tricks import sliding_window_view
 from modelmill.sources.tensors import Weights
 
 EPSILON = 1e-5
-STATISTICS_MOMENTUM = 0.1
+# Parallel workers take fewer steps than one would, so running statistics must follow quickly.
+STATISTICS_MOMENTUM = 0.3
 
 Backward = Callable[[np.ndarray], np.ndarray]
 
@@ -38,7 +39,6 @@ class Pass:
     weights: Weights
     gradients: Weights | None = None
     rng: np.random.Generator | None = None
-    step: int = 0
 
     @property
     def training(self) -> bool:
@@ -154,9 +154,8 @@ def batch_norm(name: str, channels: int) -> Layer:
         centred = rows - wide(centre)
         variance = average(centred, centred) if run.training else w[var]
         if run.training:
-            momentum = max(STATISTICS_MOMENTUM, 1 / (run.step + 1))
-            w[mean] += momentum * (centre - w[mean])
-            w[var] += momentum * (variance * count / max(count - 1, 1) - w[var])
+            w[mean] += STATISTICS_MOMENTUM * (centre - w[mean])
+            w[var] += STATISTICS_MOMENTUM * (variance * count / max(count - 1, 1) - w[var])
         inverse = (variance + EPSILON) ** -0.5
         scale, shape = wide(w[gamma] * inverse), x.shape
 

@@ -1,5 +1,6 @@
 """The two ways in which NumPy work runs on a table: add columns to it, or sum over it."""
 
+import gc
 import math
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
@@ -59,6 +60,10 @@ def sum_partitions(
     """
 
     def emit(batches):
+        if not gc.get_freeze_count():
+            # Workers collect garbage after every task, which for short passes is a third of the
+            # time unless the imported libraries are exempt.
+            gc.freeze()
         values = np.asarray(partial(batches), dtype).ravel()
         source = TaskContext.get().partitionId()
         for piece, start in enumerate(range(0, len(values), PIECE_VALUES)):
@@ -75,8 +80,9 @@ def sum_partitions(
         partitions = math.ceil(partitions / FAN_IN)
         merging = pieces.withColumn("target", F.col("source") % partitions)
         pieces = merging.groupBy("piece", "target").applyInArrow(add, _PIECES)
-    for piece, _, raw in pieces.collect():
-        total[piece * PIECE_VALUES : (piece + 1) * PIECE_VALUES] += np.frombuffer(raw, dtype)
+    fetched = pieces.toArrow()
+    for piece, raw in zip(fetched["piece"].to_pylist(), fetched["raw"]):
+        total[piece * PIECE_VALUES :][:PIECE_VALUES] += np.frombuffer(raw.as_buffer(), dtype)
     return total.reshape(shape)
 
 
