@@ -1,6 +1,10 @@
-"""Resampling and tiling of picture batches inside tasks. Arrays are (picture, y, x)."""
+"""Scaling, resampling and tiling of picture batches inside tasks.
+
+Spark interprets its array functions value by value, which for pixels is over ten times slower.
+"""
 
 import math
+from typing import NamedTuple
 
 import numpy as np
 
@@ -8,6 +12,24 @@ BORDER = 2
 BICUBIC_A = -0.5
 
 
+class Shape(NamedTuple):
+    """The size of a picture. Stored flat, pixel (c, y, x) is at (c * height + y) * width + x."""
+
+    channels: int
+    height: int
+    width: int
+
+    @property
+    def size(self) -> int:
+        """The number of values in a whole picture."""
+        return self.channels * self.height * self.width
+
+
+def from_bytes(values: np.ndarray) -> np.ndarray:
+    """Values from 0 to 255 scaled to [-1, 1]."""
+    return values / 127.5 - 1
+
+
 def to_bytes(values: np.ndarray) -> np.ndarray:
     """Values in [-1, 1] as bytes, rounded down."""
     return np.floor(255 * (values + 1) / 2).astype(np.uint8)
@@ -19,7 +41,7 @@ def to_grayscale(rgba: np.ndarray) -> np.ndarray:
 
 
 def resize_nearest(pictures: np.ndarray, height: int, width: int) -> np.ndarray:
-    """Give output position i the source pixel floor(i * old size / new size)."""
+    """Of planes (y, x): give output position i the source pixel floor(i * old size / new size)."""
     rows = np.arange(height) * pictures.shape[1] // height
     columns = np.arange(width) * pictures.shape[2] // width
     return pictures[:, rows[:, None], columns]

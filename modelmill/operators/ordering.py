@@ -45,7 +45,7 @@ def running_totals(
     names = list(amounts)
     if by and rows <= SMALL_TABLE_ROWS:
         return _window_totals(df, group, order, names)
-    ranged = df.withColumn(RANGE, _range_number(like, [*by, *order], rows))
+    ranged = with_ranges(df, [*by, *order], like, rows)
     local = _window_totals(ranged, [F.col(RANGE), *group], order, names)
     sums = ranged.groupBy(RANGE, *group).agg(*[F.sum(name).alias(name) for name in names])
     return _shift_groups(local, sums, by, names) if by else _shift_table(local, sums, names)
@@ -82,7 +82,8 @@ def slice_rows(
     """
     like = df if like is None else like
     spans = (
-        df.groupBy(_range_number(like, [key], like.count()).alias(RANGE))
+        with_ranges(df, [key], like, like.count())
+        .groupBy(RANGE)
         .agg(F.count("*").alias("rows"), F.min(key).alias("first"), F.max(key).alias("last"))
         .collect()
     )
@@ -101,8 +102,8 @@ def slice_rows(
     )
 
 
-def _range_number(like: DataFrame, keys: Sequence[str], rows: int) -> Column:
-    """A binary search for the row's keys among cuts sampled from `like`."""
+def with_ranges(df: DataFrame, keys: Sequence[str], like: DataFrame, rows: int) -> DataFrame:
+    """Add each row's `RANGE`, by a binary search among cuts sampled from the `rows` of `like`."""
     key = F.struct(*[column(name).alias(f"k{i}") for i, name in enumerate(keys)])
     ranges = min(max(2 * cores(like), rows // ROWS_PER_RANGE), MAX_RANGES)
     wanted = ranges * SAMPLE_PER_RANGE
@@ -110,12 +111,11 @@ def _range_number(like: DataFrame, keys: Sequence[str], rows: int) -> Column:
     ordered = sample.orderBy("key").limit(2 * wanted).select(F.to_json("key")).collect()
     cuts = [text for (text,) in ordered[SAMPLE_PER_RANGE::SAMPLE_PER_RANGE]]
     table = F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(sample.schema["key"].dataType))
-    steps = [1 << bit for bit in reversed(range(len(cuts).bit_length()))]
-    return F.aggregate(
-        constant(steps, "array<int>"),
-        F.lit(0),
-        lambda at, step: F.when(F.get(table, at + step - 1) <= key, at + step).otherwise(at),
-    )
+    searching, at = df.withColumns({"_sort_key": key, RANGE: F.lit(0)}), F.col(RANGE)
+    for step in (1 << bit for bit in reversed(range(len(cuts).bit_length()))):
+        passed = F.get(table, at + (step - 1)) <= F.col("_sort_key")
+        searching = searching.withColumn(RANGE, at + F.when(passed, step).otherwise(0))
+    return searching.drop("_sort_key")
 
 
 def _window_totals(

@@ -34,7 +34,8 @@ def table_shape(df: DataFrame) -> DataFrame:
 
 def null_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """`n_missing` per column: nulls, NaN and infinities."""
-    return aggregate_columns(df, columns, {"n_missing": "count(*) - count({value})"})
+    counts = aggregate_columns(df, columns, {"n_missing": ("count(*) - count({})", "sum({})")})
+    return for_every_column(counts, columns).fillna(0)
 
 
 def value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -57,9 +58,12 @@ def distinct_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def estimated_distinct_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Exact `n_values` and a HyperLogLog `n_distinct` (standard error under 1%) per column."""
-    sketch = "hll_sketch_agg(if({value} is null, null, xxhash64({value})), 14)"
-    measures = {"n_values": "count({value})", "n_distinct": f"hll_sketch_estimate({sketch})"}
-    return aggregate_columns(df, columns, measures)
+    measures = {
+        "n_values": ("count({})", "sum({})"),
+        "n_distinct": ("hll_sketch_agg({}, 14)", "hll_sketch_estimate(hll_union_agg({}))"),
+    }
+    counts = aggregate_columns(df, columns, measures, cell="if({} is null, null, xxhash64({}))")
+    return for_every_column(counts, columns).fillna(0)
 
 
 def column_modes(counts: DataFrame) -> DataFrame:
@@ -67,7 +71,10 @@ def column_modes(counts: DataFrame) -> DataFrame:
 
     Gives `mode_value`, `mode_count` and the column's `n_values`.
     """
-    return counts.groupBy("column_name").agg(*_mode(), F.sum("n_rows").alias("n_values"))
+    contenders = counts.groupBy("column_name", "n_rows").agg(
+        F.min("value").alias("value"), F.sum("n_rows").alias("n_values")
+    )
+    return contenders.groupBy("column_name").agg(*_mode(), F.sum("n_values").alias("n_values"))
 
 
 def class_balance(df: DataFrame, label: str) -> DataFrame:

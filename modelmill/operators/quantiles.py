@@ -13,12 +13,15 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from modelmill.operators.ordering import running_totals
-from modelmill.operators.selection import aggregate_columns, finite_values
+from modelmill.operators.selection import aggregate_columns, finite_values, for_every_column
 from modelmill.runtime import local_table, materialize
 
 QUARTILES = (0.25, 0.5, 0.75)
 FENCE_FACTOR = 1.5
 
+# A sketch of size k misses a rank by more than 2 / k in one case of a hundred. This leaves room.
+SKETCH_SIZE_PER_RANK_ERROR = 6
+
 # Bins are 0.2% wide, so all finite doubles fall into fewer than 1.5 million of them.
 BINS_PER_LOG_UNIT = 512
 LOG_OF_SMALLEST_DOUBLE = -745
@@ -80,14 +83,19 @@ def iqr_bounds(
 def estimated_quartiles(
     df: DataFrame, columns: Sequence[str], rank_error: float = 0.001, factor: float = FENCE_FACTOR
 ) -> DataFrame:
-    """Quartiles within `rank_error` of their rank, and fences, from one pass of sketches."""
-    accuracy = math.ceil(2 / rank_error)
+    """Quartiles within `rank_error` of their rank, and fences, from one pass of KLL sketches."""
+    size = math.ceil(SKETCH_SIZE_PER_RANK_ERROR / rank_error)
     measures = {
-        "n_values": "count({value})",
-        "quartiles": f"percentile_approx(double({{value}}), array{QUARTILES}, {accuracy})",
+        "n_values": ("count({})", "sum({})"),
+        "sketch": (f"kll_sketch_agg_double({{}}, {size})", f"kll_merge_agg_double({{}}, {size})"),
     }
+    quartiles = F.kll_sketch_get_quantile_double("sketch", F.lit(list(QUARTILES)))
+    estimates = aggregate_columns(df, columns, measures, cell="double({})").select(
+        "column_name", "n_values", F.when(F.col("n_values") > 0, quartiles).alias("quartiles")
+    )
     q1, q2, q3 = (F.col("quartiles")[i] for i in range(3))
-    return aggregate_columns(df, columns, measures).select(
+    estimates = for_every_column(estimates, columns).fillna(0)
+    return estimates.select(
         "column_name",
         "n_values",
         q1.alias("q1"),

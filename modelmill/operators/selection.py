@@ -7,13 +7,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
-from modelmill.functions.columns import column, constant, finite_sql, is_finite, quoted
-from modelmill.runtime import local_table
+from modelmill.functions.columns import constant, finite_sql, is_finite, quoted
+from modelmill.runtime import cores, local_table
 
 # Entries of a type table that stand for numbers. Every other entry is a category.
 NUMERIC_TYPES = ("pos", "real", "count")
 
 KINDS = {"number": NumericType, "text": StringType}
+MERGE_LANES = 128
 
 
 def columns_of_kind(df: DataFrame, kind: str) -> list[str]:
@@ -74,7 +75,7 @@ def melt(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> Dat
     name = constant(list(columns), "array<string>")[F.col("_position")]
     return (
         df.selectExpr(*kept, f"array({cells}) as _cells")
-        .selectExpr(*kept, "posexplode(_cells) as (_position, value)")
+        .selectExpr(*kept, "posexplode_outer(_cells) as (_position, value)")
         .select(*kept, name.alias("column_name"), "value")
     )
 
@@ -91,22 +92,32 @@ def for_every_column(summary: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def aggregate_columns(
-    df: DataFrame, columns: Sequence[str], measures: Mapping[str, str]
+    df: DataFrame, columns: Sequence[str], measures: Mapping[str, tuple[str, str]], cell: str = "{}"
 ) -> DataFrame:
-    """One row per column from one ungrouped aggregation, the quick way to fill many sketches.
+    """One row per column from one pass that does not melt the table: the way to fill sketches.
 
-    A measure is SQL in which `{value}` stands for the column, with null for non-finite numbers.
+    A measure is SQL that aggregates the values `{}`, and SQL that merges such results `{}`. Values
+    are null where they are not finite, and pass through the SQL `cell` first. Results are merged
+    in two stages, so that no task sees those of all partitions.
     """
     fractional = {name for name, data_type in df.dtypes if data_type in ("float", "double")}
-    values = [finite_sql(name) if name in fractional else quoted(name) for name in columns]
-    lists = [
-        f"array({', '.join(sql.format(value=value) for value in values)}) as {name}"
-        for name, sql in measures.items()
+    cells = {
+        f"_{position}": cell.replace("{}", finite_sql(name) if name in fractional else quoted(name))
+        for position, name in enumerate(columns)
+    }
+    lane = f"spark_partition_id() % {MERGE_LANES} as _lane"
+    partial = [
+        F.expr(f"array({', '.join(map(aggregate.format, cells))})").alias(name)
+        for name, (aggregate, _) in measures.items()
     ]
     return (
-        df.selectExpr(*lists)
-        .withColumn("column_name", constant(list(columns), "array<string>"))
-        .select(F.inline(F.arrays_zip("column_name", *measures)))
+        df.coalesce(4 * cores(df))
+        .selectExpr(lane, *[f"{value} as {alias}" for alias, value in cells.items()])
+        .groupBy("_lane")
+        .agg(constant(list(columns), "array<string>").alias("column_name"), *partial)
+        .select(F.inline_outer(F.arrays_zip("column_name", *measures)))
+        .groupBy("column_name")
+        .agg(*[F.expr(merge.format(name)).alias(name) for name, (_, merge) in measures.items()])
     )
 
 

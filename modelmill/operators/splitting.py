@@ -111,12 +111,26 @@ def shuffle_into_splits(
 
 
 def stratified_folds(
-    df: DataFrame, key: Sequence[str], label: str, folds: int = 5, seed: int | None = None
+    df: DataFrame,
+    key: Sequence[str],
+    label: str,
+    folds: int = 5,
+    *,
+    seed: int | None = None,
+    like: DataFrame | None = None,
 ) -> DataFrame:
-    """Add a `fold` that cuts each class into equal blocks: in key order, or shuffled by `seed`."""
-    order = list(key)
-    if seed is not None:
-        df, order = df.withColumn("_draw", random_bits("fold", seed, *key)), ["_draw", *key]
-    numbered = number_rows(df, order, [label], name="_position", size="_class_size")
+    """Add a `fold` that cuts each class into equal blocks: in key order, or shuffled by `seed`.
+
+    `like` is as in `running_totals`.
+    """
+    draw = {} if seed is None else {"_draw": random_bits("fold", seed, *key)}
+    numbered = number_rows(
+        df.withColumns(draw),
+        [*draw, *key],
+        [label],
+        name="_position",
+        size="_class_size",
+        like=(df if like is None else like).withColumns(draw),
+    )
     fold = even_part(F.col("_position"), F.col("_class_size"), folds).cast("int")
     return numbered.withColumn("fold", fold).drop("_draw", "_position", "_class_size")

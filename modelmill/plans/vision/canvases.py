@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from modelmill.functions import rasters
 from modelmill.functions.arrow import to_numpy
-from modelmill.functions.pixels import Shape
+from modelmill.functions.rasters import Shape
 from modelmill.networks.autoencoders import MODEL_TYPES
 from modelmill.networks.latent import MORPH_WEIGHTS, LatentModel
 from modelmill.operators.images import drawings_to_input, resize_images

@@ -5,18 +5,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from modelmill.functions.pixels import to_tensor
 from modelmill.operators.images import tile_images
 from modelmill.operators.sharding import assign_batches, assign_workers, for_each_epoch
-from modelmill.plans.vision.tables import (
-    COLOR,
-    GRAY,
-    KEY,
-    augmented,
-    normalized,
-    read_color,
-    read_gray,
-)
+from modelmill.plans.vision.tables import GRAY, KEY, color_reader, read_color, read_gray
 from modelmill.runtime import concurrently, materialize, output_folder, spread
 from modelmill.sources.tables import write_table
 
@@ -53,7 +44,7 @@ def image_set_load(spark: SparkSession, data_dir: str, output_dir: str | None =
 def normalize_images(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every whole colour picture as a standardised [channel][y][x] tensor."""
     images = spread(read_color(spark, data_dir).filter("whole").select(KEY, "pixels"), KEY)
-    return normalized(images).select(KEY, to_tensor(F.col("pixels"), COLOR).alias("tensor"))
+    return color_reader().to_tensors(images)
 
 
 def augment_images(
@@ -61,7 +52,7 @@ def augment_images(
 ) -> DataFrame:
     """One epoch's training pictures, shifted, mirrored and normalised, with the draws for each."""
     images = read_color(spark, data_dir).filter("whole and split = 'train'").select(KEY, "pixels")
-    changed = augmented(spread(images, KEY).withColumn("epoch", F.lit(epoch)), seed)
+    changed = color_reader(seed).transform(spread(images, KEY).withColumn("epoch", F.lit(epoch)))
     return changed.select(KEY, "offset_y", "offset_x", "flipped", "pixels")
 
 

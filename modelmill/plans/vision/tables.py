@@ -1,12 +1,10 @@
 """The picture tables, and how their pixels are scaled for models."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from modelmill.functions.pixels import Shape, normalize_channels, rescale_pixels
+from modelmill.functions.rasters import Shape
 from modelmill.networks.latent import LatentModel
-from modelmill.operators.images import random_crop, random_flip
-from modelmill.runtime import spread
+from modelmill.operators.images import Augmentation, PixelReader
 from modelmill.sources.image_sets import read_image_table
 from modelmill.sources.tables import read_table
 from modelmill.sources.tensors import read_tensors
@@ -33,22 +31,10 @@ def read_gray(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_image_table(spark, data_dir, "gray_images", GRAY, GRAY_CLASSES)
 
 
-def autoencoder_inputs(images: DataFrame) -> DataFrame:
-    """The whole ones of some grey pictures as an `image` with values in [-1, 1]."""
-    whole = spread(images.filter("whole"), KEY)
-    return whole.select(KEY, "dataset", "split", rescale_pixels(F.col("pixels")).alias("image"))
-
-
-def normalized(images: DataFrame) -> DataFrame:
-    """Whole colour pictures with their `pixels` standardised per channel."""
-    pixels = normalize_channels(F.col("pixels"), COLOR, CHANNEL_MEANS, CHANNEL_DEVIATIONS)
-    return images.withColumn("pixels", pixels)
-
-
-def augmented(images: DataFrame, seed: int) -> DataFrame:
-    """Whole colour pictures shifted and mirrored at random for their `epoch`, then normalised."""
-    key = ["epoch", KEY]
-    return normalized(random_flip(random_crop(images, COLOR, key, seed), COLOR, key, seed))
+def color_reader(seed: int | None = None) -> PixelReader:
+    """Standardises each channel. With a `seed`, pictures are first augmented for their `epoch`."""
+    augmentation = None if seed is None else Augmentation(("epoch", KEY), seed)
+    return PixelReader(COLOR, CHANNEL_MEANS, CHANNEL_DEVIATIONS, augmentation)
 
 
 def saved_autoencoder(spark: SparkSession, data_dir: str, name: str) -> LatentModel:

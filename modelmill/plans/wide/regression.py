@@ -1,12 +1,13 @@
 """Penalised logistic regressions on the complete samples."""
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
+from modelmill.functions.arrow import to_numpy
 from modelmill.models.logistic import PENALTIES, Penalty, fit_logistic, tune_logistic
-from modelmill.operators.resampling import minority_class
 from modelmill.operators.splitting import stratified_folds
 from modelmill.operators.vectorized import cached_blocks
-from modelmill.plans.wide.tables import FEATURES, KEY, complete_samples
+from modelmill.plans.wide.tables import FEATURES, KEY, complete_samples, read_samples
 from modelmill.runtime import local_table, materialize, output_folder, spread
 from modelmill.sources.tables import write_table
 
@@ -17,16 +18,13 @@ _MODEL_SCHEMA = "intercept double, coefficients array<double>, objective double"
 
 def logistic_fit(spark: SparkSession, data_dir: str, *, c_value: float = 1.0) -> DataFrame:
     """The converged L1 and L2 models. There are none unless both labels occur."""
-    samples = materialize(complete_samples(spark, data_dir))
-    _, few, many = minority_class(samples)
-    models = {}
-    if few:
-        with cached_blocks(spread(samples, KEY)) as blocks:
-            settings = [Penalty(c_value, penalty) for penalty in PENALTIES]
-            models = fit_logistic(blocks, len(FEATURES), settings)
+    settings = [Penalty(c_value, penalty) for penalty in PENALTIES]
+    with cached_blocks(spread(complete_samples(spark, data_dir), KEY)) as blocks:
+        per_label = blocks.sum(lambda batch: np.bincount(to_numpy(batch["label"]), None, 2), (2,))
+        models = fit_logistic(blocks, len(FEATURES), settings) if per_label.all() else {}
     return local_table(
         spark,
-        [(setting.penalty, few + many, *model) for (setting, _), model in models.items()],
+        [(setting.penalty, int(per_label.sum()), *model) for (setting, _), model in models.items()],
         f"penalty string, n_rows long, {_MODEL_SCHEMA}",
     )
 
@@ -35,8 +33,8 @@ def logistic_grid_search(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Cross-validate ten penalty settings by macro F1. Stores the best, refitted on all samples."""
-    samples = materialize(complete_samples(spark, data_dir))
-    folded = materialize(stratified_folds(samples, [KEY], "label"))
+    samples, keys = complete_samples(spark, data_dir), read_samples(spark, data_dir)
+    folded = materialize(stratified_folds(samples, [KEY], "label", like=keys))
     search, model = tune_logistic(folded, [KEY], len(FEATURES))
     schema = f"c_value double, penalty string, {_MODEL_SCHEMA}"
     best = local_table(spark, [(*search.best, *model)], schema)
