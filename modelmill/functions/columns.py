@@ -67,6 +67,11 @@ def even_part(position: Column, total: Column | int, parts: Column | int) -> Col
     return div(position.cast("decimal(20,0)") * parts, total)
 
 
+def each_below(count: Column | int) -> Column:
+    """Repeats the row with each of the numbers 0 to `count` - 1. `count` must be positive."""
+    return F.explode(F.sequence(F.lit(0), F.lit(count) - 1, F.lit(1)))
+
+
 def ratio_or_zero(numerator: Column, denominator: Column) -> Column:
     """A quotient in which 0/0 counts as 0."""
     return F.coalesce(F.try_divide(numerator, denominator), F.lit(0.0))

@@ -8,7 +8,7 @@ blocks of one forest can hold, the feature space is first cut into cells with a
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,9 +19,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from modelmill.functions.arrow import from_numpy, to_numpy
-from modelmill.functions.columns import predicted_class
+from modelmill.functions.columns import each_below, predicted_class
 from modelmill.functions.randomness import uniform_int
-from modelmill.models.groves import ENTRIES_AT_ONCE, ForestSetting, Grove, grow
+from modelmill.models.groves import ENTRIES_AT_ONCE, Examples, ForestSetting, Grove, grow
 from modelmill.operators.cells import Cells
 from modelmill.operators.classification import outcome_counts
 from modelmill.operators.joins import lookup
@@ -30,11 +30,13 @@ from modelmill.runtime import cores, materialize
 MIN_BLOCKS = 10
 ROWS_PER_BLOCK = 50_000
 ROWS_PER_LANE = 50_000
+LANES_PER_TASK = 20
 
 _GROVES = (
-    "cell int, block int, fold int, setting int, trees int, "
+    "cell int, block int, setting int, fold int, trees int, "
     "feature array<short>, threshold array<double>, child array<int>, share array<float>"
 )
+_STORED_TYPES = {"feature": np.int16, "child": np.int32, "share": np.float32}
 
 
 @dataclass(frozen=True)
@@ -64,26 +66,28 @@ class BlockForests:
         cells = Cells.of_table(df, "features", rows, width, n_cells)
         arrow_schema = to_arrow_schema(StructType.fromDDL(_GROVES))
 
-        def grow_block(group):
-            cell, block, number = (group[name][0].as_py() for name in ("cell", "block", "setting"))
-            setting, rng = settings[number], np.random.default_rng([seed, cell, block, number])
-            trees, group = len(range(block, setting.trees, blocks)), group.sort_by("first_bits")
-            grown = [
-                {"cell": cell, "block": block, "fold": fold, "setting": number, **_stored(grove)}
-                for fold in range(folds or 1)
-                for grove in _bagged(_without_fold(group, fold if folds else -1), trees, setting, rng)
-            ]
+        def grow_block(block):
+            place = {name: block[name][0].as_py() for name in ("cell", "block", "setting")}
+            setting = settings[place["setting"]]
+            rng = np.random.default_rng([seed, *place.values()])
+            trees = len(range(place["block"], setting.trees, blocks))
+            block, grown = block.sort_by("order"), []
+            for fold in range(folds or 1):
+                known = block.filter(to_numpy(block["fold"]) != fold) if folds else block
+                for grove in _bagged(known, trees, setting, rng):
+                    grown.append({**place, "fold": fold, **_stored(grove)})
             return pa.Table.from_pylist(grown, arrow_schema)
 
-        tasks = cells.count * blocks * len(settings)
+        task = (F.col("cell") * len(settings) + F.col("setting")) * blocks + F.col("block")
+        tasks = min(cells.count * blocks * len(settings), max(cells.count * blocks, 16 * cores(df)))
         groves = (
             cells.assign(df if folds else df.withColumn("fold", F.lit(0)), "features")
             .withColumn("block", uniform_int(blocks, "block", seed, *key).cast("int"))
             .groupBy("cell", "block", "fold", "features", "label")
-            .agg(F.count("*").alias("copies"), F.min(F.xxhash64(*key)).alias("first_bits"))
-            .withColumn("setting", F.explode(F.sequence(F.lit(0), F.lit(len(settings) - 1))))
-            .withColumn("task", (F.col("cell") * len(settings) + F.col("setting")) * blocks + F.col("block"))
-            .repartitionById(min(tasks, max(cells.count * blocks, 4 * cores(df))), "task")
+            .agg(F.count("*").alias("copies"), F.min(F.xxhash64(*key)).alias("order"))
+            .withColumn("setting", each_below(len(settings)))
+            .withColumn("task", task)
+            .repartitionById(tasks, "task")
             .groupBy("task")
             .applyInArrow(grow_block, _GROVES)
         )
@@ -97,33 +101,40 @@ class BlockForests:
         on = ["features", "fold"] if self.folds else ["features"]
         points = self.cells.assign(df.select(*on).distinct(), "features")
         points = materialize(points.withColumn("point", F.monotonically_increasing_id()))
-        located = points if self.folds else points.withColumn("fold", F.lit(0))
+        n_points, width = points.agg(F.count("*"), F.max(F.size("features"))).first()
+        shares = [
+            F.expr(f"coalesce(try_divide(sum(votes[{setting}]), sum(trees[{setting}])), 0.5D)")
+            for setting in range(self.settings)
+        ]
+        with_fold = points if self.folds else points.withColumn("fold", F.lit(0))
+        ballots = self._ballots(with_fold, n_points)
+        tally = ballots.groupBy("point").agg(F.array(*shares).alias("probabilities"))
+        scored = materialize(points.join(tally, "point").select(*on, "probabilities"))
+        return lookup(df, scored, on, n_points * 8 * ((width or 0) + self.settings + 8))
+
+    def _ballots(self, points: DataFrame, n_points: int) -> DataFrame:
+        """For each point and block of its cell: the `votes` and number of `trees` by setting."""
         # One row per cell and fold, and the sample that made the cells bounds their number.
         lanes = F.broadcast(
-            located.groupBy("cell", "fold").agg(F.ceil(F.count("*") / ROWS_PER_LANE).alias("lanes"))
+            points.groupBy("cell", "fold").agg(F.ceil(F.count("*") / ROWS_PER_LANE).alias("lanes"))
         )
-        n_points, width = points.agg(F.count("*"), F.max(F.size("features"))).first()
-        tasks = max(2 * cores(df), n_points * self.blocks // (20 * ROWS_PER_LANE))
+        tasks = max(4 * cores(points), n_points * self.blocks // (LANES_PER_TASK * ROWS_PER_LANE))
+        settings = self.settings
 
         def by_tile(side, lane):
             tile = F.struct("cell", "fold", "block", "lane")
             laned = side.join(lanes, ["cell", "fold"]).withColumn("lane", lane).drop("lanes")
             return laned.withColumn("tile", tile).repartition(tasks, "tile").groupBy("tile")
 
-        visits = located.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(self.blocks - 1))))
-        n_settings = self.settings
-        ballots = (
+        visits = points.withColumn("block", each_below(self.blocks))
+        return (
             by_tile(visits, F.pmod(F.xxhash64("point"), "lanes"))
-            .cogroup(by_tile(self.groves, F.expr("explode(sequence(0, lanes - 1))")))
+            .cogroup(by_tile(self.groves, each_below(F.col("lanes"))))
             .applyInArrow(
-                lambda visitors, groves: _vote(visitors, groves, n_settings),
+                lambda visitors, groves: _vote(visitors, groves, settings),
                 "point long, votes array<double>, trees array<double>",
             )
         )
-        shares = [f"coalesce(try_divide(sum(votes[{i}]), sum(trees[{i}])), 0.5D)" for i in range(n_settings)]
-        tally = ballots.groupBy("point").agg(F.array(*map(F.expr, shares)).alias("probabilities"))
-        scored = materialize(points.join(tally, "point").select(*on, "probabilities"))
-        return lookup(df, scored, on, n_points * 8 * ((width or 0) + n_settings + 8))
 
 
 def held_out_outcomes(
@@ -136,26 +147,23 @@ def held_out_outcomes(
     return outcome_counts(predicted, ["setting", "fold"])
 
 
-def _without_fold(block: pa.Table, fold: int) -> pa.Table:
-    return block.filter(to_numpy(block["fold"]) != fold)
-
-
-def _bagged(block: pa.Table, trees: int, setting: ForestSetting, rng: np.random.Generator):
+def _bagged(
+    block: pa.Table, trees: int, setting: ForestSetting, rng: np.random.Generator
+) -> Iterator[Grove]:
     """Groves with `trees` trees in all, each tree on its own bootstrap of the block."""
     if not block.num_rows:
         return
-    features, labels, copies = (to_numpy(block[name]) for name in ("features", "label", "copies"))
-    ranks = np.column_stack([np.unique(values, return_inverse=True)[1] for values in features.T])
-    at_once = ENTRIES_AT_ONCE // block.num_rows + 1
+    examples = Examples.of(to_numpy(block["features"]), to_numpy(block["label"]))
+    copies, at_once = to_numpy(block["copies"]), ENTRIES_AT_ONCE // block.num_rows + 1
     for grown in range(0, trees, at_once):
         weights = rng.poisson(copies, (min(at_once, trees - grown), block.num_rows))
         weights[~weights.any(axis=1)] = copies
-        yield grow(features, ranks, labels, weights, setting, rng)
+        yield grow(examples, weights, setting, rng)
 
 
 def _stored(grove: Grove) -> dict:
-    narrow = {"feature": np.int16, "child": np.int32, "share": np.float32}
-    return grove._asdict() | {name: getattr(grove, name).astype(to) for name, to in narrow.items()}
+    fields = grove._asdict()
+    return fields | {name: fields[name].astype(narrow) for name, narrow in _STORED_TYPES.items()}
 
 
 def _vote(visitors: pa.Table, groves: pa.Table, settings: int) -> pa.Table:
@@ -163,7 +171,8 @@ def _vote(visitors: pa.Table, groves: pa.Table, settings: int) -> pa.Table:
     votes, trees = np.zeros((2, len(features), settings))
     for setting, count, *arrays in zip(*groves.select(["setting", *Grove._fields]).columns):
         feature, threshold, child, share = (values.values.to_numpy() for values in arrays)
-        grove = Grove(count.as_py(), feature.astype(np.intp), threshold, child.astype(np.intp), share)
+        grove = Grove(count.as_py(), feature.astype(int), threshold, child.astype(int), share)
         votes[:, setting.as_py()] += grove.votes(features)
         trees[:, setting.as_py()] += grove.trees
-    return pa.table({"point": visitors["point"], "votes": from_numpy(votes), "trees": from_numpy(trees)})
+    tallies = {"votes": from_numpy(votes), "trees": from_numpy(trees)}
+    return pa.table({"point": visitors["point"], **tallies})

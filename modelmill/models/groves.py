@@ -63,62 +63,96 @@ class Grove(NamedTuple):
         return votes
 
 
+class Examples(NamedTuple):
+    """Training rows. `ranks` numbers the distinct values of each feature in ascending order."""
+
+    features: np.ndarray
+    ranks: np.ndarray
+    labels: np.ndarray
+
+    @classmethod
+    def of(cls, features: np.ndarray, labels: np.ndarray) -> "Examples":
+        ranks = [np.unique(values, return_inverse=True)[1] for values in features.T]
+        return cls(features, np.column_stack(ranks), labels)
+
+
+class _Level(NamedTuple):
+    """The open nodes at one depth of all trees, with one entry for each row in each of them."""
+
+    nodes: int
+    node: np.ndarray
+    row: np.ndarray
+    weight: np.ndarray
+    ones: np.ndarray
+
+    def totals(self) -> list[np.ndarray]:
+        """Each node's weight, and the part of it that has label 1."""
+        return [np.bincount(self.node, amount, self.nodes) for amount in (self.weight, self.ones)]
+
+    def only(self, wanted_nodes: np.ndarray) -> "_Level":
+        kept = np.flatnonzero(wanted_nodes.take(self.node))
+        return _Level(self.nodes, *(entries.take(kept) for entries in self[1:]))
+
+
 def grow(
-    features: np.ndarray,
-    ranks: np.ndarray,
-    labels: np.ndarray,
-    weights: np.ndarray,
-    setting: ForestSetting,
-    rng: np.random.Generator,
+    examples: Examples, weights: np.ndarray, setting: ForestSetting, rng: np.random.Generator
 ) -> Grove:
-    """One tree per row of bootstrap `weights` (tree, row), all grown a level at a time.
-
-    `ranks` numbers the distinct values of each feature in ascending order.
-    """
+    """One tree per row of bootstrap `weights` (tree, example), all grown a level at a time."""
     node, row = np.nonzero(weights)
     weight = weights[node, row].astype(np.float64)
-    levels, first, count = [], 0, len(weights)
-    while count:
-        rows, ones = (np.bincount(node, part, count) for part in (weight, weight * labels[row]))
-        mixed = (ones > 0) & (ones < rows) & (len(levels) < setting.max_depth)
-        splitting = np.flatnonzero((mixed & (rows >= setting.min_rows_to_split))[node])
-        node, row, weight = node[splitting], row[splitting], weight[splitting]
-        feature, threshold = _best_splits(features, ranks, labels, node, row, weight, count, setting, rng)
+    level = _Level(len(weights), node, row, weight, weight * examples.labels[row])
+    finished, first_node = [], 0
+    while level.nodes:
+        rows, ones = level.totals()
+        mixed = (ones > 0) & (ones < rows) & (len(finished) < setting.max_depth)
+        level = level.only(mixed & (rows >= setting.min_rows_to_split))
+        feature, threshold = _best_splits(examples, level, setting, rng)
 
         split = threshold < np.inf
         below = 2 * (split.cumsum() - 1)
-        child = first + np.where(split, count + below, np.arange(count))
-        levels.append((feature, threshold, child, ones / np.maximum(rows, 1)))
-        moving = np.flatnonzero(split[node])
-        node, row, weight = node[moving], row[moving], weight[moving]
-        node = below[node] + (features[row, feature[node]] > threshold[node])
-        first, count = first + count, 2 * split.sum()
-    return Grove(len(weights), *map(np.concatenate, zip(*levels)))
-
-
-def _best_splits(features, ranks, labels, node, row, weight, count, setting, rng):
-    """Each node's purest split among a random subset of features: infinity if it has none."""
-    width = features.shape[1]
+        child = first_node + np.where(split, level.nodes + below, np.arange(level.nodes))
+        finished.append((feature, threshold, child, ones / np.maximum(rows, 1)))
+        first_node += level.nodes
+
+        level = level.only(split)
+        above = examples.features[level.row, feature[level.node]] > threshold[level.node]
+        level = level._replace(nodes=2 * split.sum(), node=below[level.node] + above)
+    return Grove(len(weights), *map(np.concatenate, zip(*finished)))
+
+
+def _best_splits(
+    examples: Examples, level: _Level, setting: ForestSetting, rng: np.random.Generator
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each node's purest split among a random subset of features: infinity if it has none.
+
+    One sort of integers that pack (node, rank, entry) orders the rows of all nodes at once.
+    """
+    n_examples, width = examples.features.shape
     tried = max(1, int(FEATURES_PER_SPLIT[setting.max_features](width)))
-    impurity, entry_bits = IMPURITIES[setting.impurity], len(node).bit_length()
-    amounts = (weight, weight * labels[row])
-    totals = [np.bincount(node, amount, count) for amount in amounts]
-    owner = np.repeat(np.arange(count), np.bincount(node, minlength=count))
-    slot = ((node * len(features)) << entry_bits) + np.arange(len(node))
-    feature, threshold, lowest = np.zeros(count, np.intp), *np.full((2, count), np.inf)
-
-    for drawn in rng.random((count, width)).argsort(axis=1).T[:tried]:
-        ordered = np.sort(slot + (ranks.take(row * width + drawn[node]) << entry_bits))
+    impurity, entry_bits = IMPURITIES[setting.impurity], len(level.node).bit_length()
+    packed = ((level.node * n_examples) << entry_bits) + np.arange(len(level.node))
+    rows, ones = level.totals()
+    owner = np.repeat(np.arange(level.nodes), np.bincount(level.node, minlength=level.nodes))
+    feature = np.zeros(level.nodes, np.intp)
+    threshold, lowest_cost = np.full((2, level.nodes), np.inf)
+
+    for drawn in rng.random((level.nodes, width)).argsort(axis=1).T[:tried]:
+        rank = examples.ranks.take(level.row * width + drawn[level.node])
+        ordered = np.sort(packed + (rank << entry_bits))
         entry, place = ordered & ((1 << entry_bits) - 1), ordered >> entry_bits
         cut = np.flatnonzero((place[1:] != place[:-1]) & (owner[1:] == owner[:-1]))
-        at = owner[cut]
-        right = [total.cumsum()[at] - amount[entry].cumsum()[cut] for amount, total in zip(amounts, totals)]
-        left = [total[at] - part for total, part in zip(totals, right)]
-        cost = impurity(*left) + impurity(*right)
-        cost[np.minimum(left[0], right[0]) < setting.min_rows_per_leaf] = np.inf
-        np.minimum.at(lowest, at, cost)
-        cut = cut[(cost == lowest[at]) & (cost < np.inf)]
-        at = owner[cut]
-        low, high = (features[row[entry[side]], drawn[at]] for side in (cut, cut + 1))
-        feature[at], threshold[at] = drawn[at], np.minimum((low + high) / 2, np.nextafter(high, low))
+        node = owner[cut]
+
+        rows_above = rows.cumsum()[node] - level.weight.take(entry).cumsum()[cut]
+        ones_above = ones.cumsum()[node] - level.ones.take(entry).cumsum()[cut]
+        rows_below, ones_below = rows[node] - rows_above, ones[node] - ones_above
+        cost = impurity(rows_below, ones_below) + impurity(rows_above, ones_above)
+        cost[np.minimum(rows_below, rows_above) < setting.min_rows_per_leaf] = np.inf
+
+        np.minimum.at(lowest_cost, node, cost)
+        cut = cut[(cost == lowest_cost[node]) & (cost < np.inf)]
+        node = owner[cut]
+        low, high = (examples.features[level.row[entry[at]], drawn[node]] for at in (cut, cut + 1))
+        feature[node] = drawn[node]
+        threshold[node] = np.minimum((low + high) / 2, np.nextafter(high, low))
     return feature, threshold

@@ -35,10 +35,14 @@ class WideModel:
             return cls((0.0,) * (ids + 1), 0.0)
         known = [str(number) for number in range(1, max(ids, 1) + 1)]
         one_hot = CountVectorizerModel.from_vocabulary(known, "tokens", "features")
-        vectors = one_hot.transform(patterns.withColumn("tokens", F.col("wide_ids").cast("array<string>")))
+        tokens = patterns.withColumn("tokens", F.col("wide_ids").cast("array<string>"))
         fitted = LogisticRegression(
-            weightCol="count", regParam=l2 / rows, standardization=False, family="binomial", tol=1e-5
-        ).fit(vectors)
+            family="binomial",
+            weightCol="count",
+            regParam=l2 / rows,
+            standardization=False,
+            tol=1e-5,
+        ).fit(one_hot.transform(tokens))
         bias = max(-MAX_BIAS, min(fitted.intercept, MAX_BIAS))
         return cls((0.0, *fitted.coefficients.toArray().tolist()), bias)
 

@@ -1,6 +1,6 @@
 """Sending a network's weights to the executors for scoring."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 import numpy as np
 from pyspark.sql import SparkSession
@@ -9,8 +9,9 @@ from modelmill.networks.layers import Pass, Tensor
 from modelmill.sources.tensors import Weights, require_shapes
 
 
-def deploy(spark: SparkSession, tensors: tuple[Tensor, ...], weights: Weights) -> Callable[[], Pass]:
+def deploy(spark: SparkSession, tensors: Sequence[Tensor], weights: Weights) -> Callable[[], Pass]:
     """Check and broadcast the weights. A task calls the result for a pass in double precision."""
     require_shapes(weights, {tensor.name: tensor.shape for tensor in tensors})
-    shared = spark.sparkContext.broadcast({t.name: weights[t.name].astype(np.float64) for t in tensors})
+    doubles = {tensor.name: weights[tensor.name].astype(np.float64) for tensor in tensors}
+    shared = spark.sparkContext.broadcast(doubles)
     return lambda: Pass(shared.value)

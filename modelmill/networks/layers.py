@@ -20,10 +20,11 @@ EPSILON = 1e-5
 STATISTICS_MOMENTUM = 0.3
 
 Backward = Callable[[np.ndarray], np.ndarray]
+Size = tuple[int, int]
 
 
 class Tensor(NamedTuple):
-    """A tensor that starts uniform within `spread` of `centre`. Running statistics aren't `learned`."""
+    """Starts uniform within `spread` of `centre`. Running statistics are not `learned`."""
 
     name: str
     shape: tuple[int, ...]
@@ -101,7 +102,8 @@ def dense(name: str, inputs: int, outputs: int) -> Layer:
         y = rows @ run.weights[weight].T + run.weights[bias]
         return y.reshape(*x.shape[:-1], outputs), backward
 
-    return Layer(apply, (Tensor(weight, (outputs, inputs), 0, spread), Tensor(bias, (outputs,), 0, spread)))
+    tensors = Tensor(weight, (outputs, inputs), 0, spread), Tensor(bias, (outputs,), 0, spread)
+    return Layer(apply, tensors)
 
 
 def leaky(slope_below: float) -> Layer:
@@ -168,9 +170,13 @@ def batch_norm(name: str, channels: int) -> Layer:
 
         return (centred * scale + wide(w[beta])).reshape(shape), backward
 
-    starts = {gamma: 1.0, beta: 0.0, mean: 0.0, var: 1.0}
-    tensors = [Tensor(n, (channels,), start, learned=n in (gamma, beta)) for n, start in starts.items()]
-    return Layer(apply, tuple(tensors))
+    tensors = (
+        Tensor(gamma, (channels,), centre=1),
+        Tensor(beta, (channels,)),
+        Tensor(mean, (channels,), learned=False),
+        Tensor(var, (channels,), centre=1, learned=False),
+    )
+    return Layer(apply, tensors)
 
 
 def to_pictures(channels: int, height: int, width: int) -> Layer:
@@ -211,7 +217,7 @@ def conv(name: str, inputs: int, outputs: int, stride: int = 1, biased: bool = T
 
 
 def up_conv(
-    name: str, inputs: int, outputs: int, side: int, stride: int, padding: int, size: tuple[int, int]
+    name: str, inputs: int, outputs: int, side: int, stride: int, padding: int, size: Size
 ) -> Layer:
     """A transposed convolution with a square kernel, giving pictures of `size`."""
     weight, spread = f"{name}.weight", (outputs * side**2) ** -0.5
@@ -286,9 +292,10 @@ def _channel_bias(name: str, channels: int, spread: float) -> Layer:
     return Layer(apply, (Tensor(bias, (channels,), 0, spread),))
 
 
-def _tap(a: int, b: int, stride: int, size: Iterable[int]) -> tuple[slice, ...]:
+def _tap(a: int, b: int, stride: int, size: Size) -> tuple[slice, ...]:
     """The pixels at offset (a, b) of all windows."""
-    return (slice(None), *(slice(o, o + stride * (n - 1) + 1, stride) for o, n in zip((a, b), size)))
+    height, width = (stride * (windows - 1) + 1 for windows in size)
+    return np.s_[:, a : a + height : stride, b : b + width : stride]
 
 
 def _patches(x: np.ndarray, side: int, stride: int, padding: int) -> np.ndarray:
@@ -309,7 +316,9 @@ def _kernel_slope(centres: np.ndarray, patches: np.ndarray) -> np.ndarray:
     return sums.reshape(-1, *patches.shape[3:]).transpose(0, 3, 1, 2)
 
 
-def _scatter(x: np.ndarray, kernel: np.ndarray, stride: int, padding: int, size) -> np.ndarray:
+def _scatter(
+    x: np.ndarray, kernel: np.ndarray, stride: int, padding: int, size: Size
+) -> np.ndarray:
     """The transpose of `_gather`: every pixel adds its value times the kernel to its window."""
     height, width = size
     canvas = np.zeros((len(x), height + 2 * padding, width + 2 * padding, kernel.shape[1]), x.dtype)

@@ -34,13 +34,24 @@ class ModeImputer:
         sentinel: str = "unknown",
         exclude_sentinel: bool = False,
     ) -> "ModeImputer":
-        """Unless it is excluded, the sentinel competes too, and stays where it is the commonest."""
+        """Unless excluded, the sentinel competes too, and stays where it is the commonest."""
         counts = value_counts(df, columns)
         if exclude_sentinel:
             counts = counts.filter(F.col("value") != sentinel)
+        return cls.from_counts(counts, sentinel)
+
+    @classmethod
+    def from_counts(cls, counts: DataFrame, sentinel: str = "unknown") -> "ModeImputer":
+        """Fit on `value_counts` that are at hand."""
         modes = column_modes(counts).select("column_name", "mode_value").collect()
         return cls(dict(modes), sentinel)
 
+    def surviving(self, counts: DataFrame) -> DataFrame:
+        """The values of these `value_counts` that still occur after imputation."""
+        imputed = [name for name, mode in self.modes.items() if mode != self.sentinel]
+        replaced = F.col("column_name").isin(imputed) & (F.col("value") == self.sentinel)
+        return counts.filter(~replaced).select("column_name", "value")
+
     def transform(self, df: DataFrame) -> DataFrame:
         """Impute those fitted columns that `df` has."""
         return df.withColumns(

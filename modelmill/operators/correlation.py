@@ -42,7 +42,7 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def correlated_columns(df: DataFrame, columns: Sequence[str], limit: float = 0.8) -> DataFrame:
-    """Mark as `dropped` each column correlated beyond `limit` with an earlier one, its `partner`."""
+    """Mark as `dropped` each column correlated beyond `limit` with an earlier `partner`."""
     names = constant(list(columns), "array<string>")
     repeats = (
         _upper_triangle(df, columns)

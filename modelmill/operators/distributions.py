@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from modelmill.functions.columns import even_part
+from modelmill.functions.columns import each_below, even_part
 from modelmill.operators.cleaning import capped
 from modelmill.operators.quantiles import QUARTILES, exact_quantiles, iqr_bounds
 from modelmill.operators.selection import finite_values, for_every_column
@@ -19,7 +19,7 @@ SMALLEST_DENSITY = 1e-12
 
 
 def describe(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Count, mean, sample deviation, extremes and exact quartiles of each column's finite values."""
+    """Count, mean, sample deviation, extremes and exact quartiles of the finite values."""
     value = F.col("value").cast("double")
     moments = finite_values(df, columns).groupBy("column_name").agg(F.avg(value), _deviation(value))
     n_rows, moments, quantiles = concurrently(
@@ -72,9 +72,10 @@ def histogram(df: DataFrame, columns: Sequence[str], bins: int | None = None) ->
     values = finite_values(df, columns)
     integral = isinstance(values.schema["value"].dataType, IntegralType)
     edge_type = "long" if integral else "double"
+    quantiles = exact_quantiles(df, columns, (0, 0.25, 0.75, 1))
     layouts = [
         (name, n, low, high, 1 if low == high else bins or _bin_count(n, high - low, q3 - q1))
-        for name, (n, (low, q1, q3, high)) in exact_quantiles(df, columns, (0, 0.25, 0.75, 1)).items()
+        for name, (n, (low, q1, q3, high)) in quantiles.items()
     ]
     layout = local_table(
         df.sparkSession,
@@ -100,7 +101,7 @@ def histogram(df: DataFrame, columns: Sequence[str], bins: int | None = None) ->
     width = F.when(low == high, 1.0).otherwise((high - low).cast("double") / count)
     left = low.cast("double") + F.when(low == high, -0.5).otherwise(F.col("bin_no") * width)
     return (
-        layout.withColumn("bin_no", F.explode(F.sequence(F.lit(0), count - 1)))
+        layout.withColumn("bin_no", each_below(count))
         .join(F.broadcast(filled), ["column_name", "bin_no"], "left")
         .fillna(0, ["n_rows"])
         .select(
@@ -141,7 +142,7 @@ def kernel_density(df: DataFrame, columns: Sequence[str], points: int = 200) ->
         values.groupBy("column_name", "value")
         .count()
         .join(F.broadcast(grid), "column_name")
-        .withColumn("point_no", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))
+        .withColumn("point_no", each_below(points))
         .withColumn("x", F.col("start") + F.col("point_no") * F.col("step"))
         .groupBy("column_name", "point_no")
         .agg(

@@ -5,18 +5,21 @@ Vocabularies are tables, numbered by Spark, because free text can have as many v
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegralType, StringType
 
 from modelmill.functions.columns import column, constant
 from modelmill.operators.joins import lookup
 from modelmill.operators.ordering import number_rows
-from modelmill.operators.selection import melt
+from modelmill.operators.selection import melt, project
 from modelmill.runtime import local_table, materialize
 
 ENTRY_OVERHEAD_BYTES = 48
+MAX_LITERAL_BYTES = 2_000
 
 
 @dataclass(frozen=True)
@@ -31,20 +34,21 @@ class Vocabulary:
     def by_value(cls, df: DataFrame, columns: Sequence[str]) -> "Vocabulary":
         """Number each column's values from 0 in sorted order."""
         values = melt(df, columns).filter("value is not null").distinct()
-        return cls._numbered(values, columns, "value", 0)
+        return cls.of_values(materialize(values), columns)
 
     @classmethod
     def by_first_row(
         cls, df: DataFrame, columns: Sequence[str], key: str, start: int = 0
     ) -> "Vocabulary":
-        """Number each column's values from `start` in the order in which `key` first shows them."""
-        return cls._numbered(first_appearances(df, columns, key), columns, "first_id", start)
+        """Number each column's values from `start` in the order of their first `key`."""
+        values = materialize(first_appearances(df, columns, key))
+        return cls.of_values(values, columns, "first_id", start)
 
     @classmethod
-    def _numbered(
-        cls, values: DataFrame, columns: Sequence[str], order: str, start: int
+    def of_values(
+        cls, values: DataFrame, columns: Sequence[str], order: str = "value", start: int = 0
     ) -> "Vocabulary":
-        values = materialize(values)
+        """Number a materialised table of distinct (column_name, value) by its column `order`."""
         entry_bytes = F.octet_length(F.col("value").cast("string")) + ENTRY_OVERHEAD_BYTES
         measured = values.groupBy("column_name").agg(F.count("*"), F.sum(entry_bytes))
         sizes, byte_sizes = dict.fromkeys(columns, 0), dict.fromkeys(columns, 0)
@@ -63,20 +67,35 @@ class Vocabulary:
     def transform(self, df: DataFrame, unseen: int = -1, null: int | None = None) -> DataFrame:
         """Replace those fitted columns that `df` has by their codes."""
         value_type = self.table.schema["value"].dataType
-        encoded = df
-        for name in (name for name in self.sizes if name in df.columns):
-            entries = self.table.filter(F.col("column_name") == name)
+        joined, codes = df, {}
+        for position, name in enumerate(name for name in self.sizes if name in df.columns):
             value = column(name).cast(value_type)
-            code = F.when(value.isNull(), null).otherwise(F.coalesce("_code", F.lit(unseen)))
-            found = lookup(
-                encoded.withColumn("_value", value),
-                entries.selectExpr("value as _value", "code as _code"),
-                ["_value"],
-                self.byte_sizes[name],
-                like=df.select(value.alias("_value")),
-            )
-            encoded = found.withColumn(name, code).drop("_value", "_code")
-        return encoded
+            if name in self._literals:
+                code = F.try_element_at(self._literals[name], value)
+            else:
+                entries = self.table.filter(F.col("column_name") == name)
+                joined = lookup(
+                    joined.withColumn("_value", value),
+                    entries.selectExpr("value as _value", f"code as _code_{position}"),
+                    ["_value"],
+                    self.byte_sizes[name],
+                    like=df.select(value.alias("_value")),
+                )
+                code = F.col(f"_code_{position}")
+            codes[name] = F.when(value.isNull(), null).otherwise(F.coalesce(code, F.lit(unseen)))
+        return project(joined.withColumns(codes), df.columns)
+
+    @cached_property
+    def _literals(self) -> dict[str, Column]:
+        """Maps from value to code for the columns with a few dozen values, which need no join."""
+        if not isinstance(self.table.schema["value"].dataType, (IntegralType, StringType)):
+            return {}
+        small = [name for name, size in self.byte_sizes.items() if size <= MAX_LITERAL_BYTES]
+        entries = {}
+        for name, value, code in self.table.filter(F.col("column_name").isin(small)).collect():
+            entries.setdefault(name, []).append({"value": value, "code": code})
+        pairs = ArrayType(self.table.drop("column_name").schema)
+        return {name: F.map_from_entries(constant(rows, pairs)) for name, rows in entries.items()}
 
 
 def first_appearances(df: DataFrame, columns: Sequence[str], key: str) -> DataFrame:
@@ -141,4 +160,5 @@ def embedding_spec(vocabulary: Vocabulary, continuous: Sequence[str]) -> DataFra
 
 def _code_array(df: DataFrame, vocabulary: Vocabulary, name: str) -> DataFrame:
     codes = F.array(*map(column, vocabulary.sizes)).cast("array<long>")
-    return vocabulary.transform(df, unseen=0, null=0).withColumn(name, codes).drop(*vocabulary.sizes)
+    encoded = vocabulary.transform(df, unseen=0, null=0)
+    return encoded.withColumn(name, codes).drop(*vocabulary.sizes)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from modelmill.functions.columns import column
+from modelmill.functions.columns import column, each_below
 from modelmill.runtime import materialize
 
 BROADCAST_BYTES = 32 << 20
@@ -48,5 +48,5 @@ def lookup(
         return marked.withColumn("_lane", lane).drop("_hot", "_lanes")
 
     dealt = with_lane(rows, F.when(lanes > 1, F.pmod(row_hash, lanes)).otherwise(0))
-    copied = with_lane(table, F.explode(F.sequence(F.lit(0), lanes - 1)))
+    copied = with_lane(table, each_below(lanes))
     return dealt.join(copied, [*on, "_lane"], "left").select(*map(column, kept))

@@ -27,7 +27,9 @@ def select_by_type(df: DataFrame, kind: str) -> DataFrame:
     return project(df, columns_of_kind(df, kind))
 
 
-def project(df: DataFrame, keep: Sequence[str] | None = None, drop: Sequence[str] = ()) -> DataFrame:
+def project(
+    df: DataFrame, keep: Sequence[str] | None = None, drop: Sequence[str] = ()
+) -> DataFrame:
     """The columns `keep` (all by default) without `drop`. A name listed twice counts once."""
     names = dict.fromkeys(df.columns if keep is None else keep)
     return df.selectExpr(*[quoted(name) for name in names if name not in drop])
@@ -44,8 +46,8 @@ def features_and_label(
 def assemble_features(df: DataFrame, columns: Sequence[str], name: str = "features") -> DataFrame:
     """Add the columns as one MLlib vector, with NaN for values that are not finite."""
     values = ", ".join(f"coalesce({finite_sql(source)}, double('nan'))" for source in columns)
-    described = {"ml_attr": {"num_attrs": len(columns)}}
-    return df.select("*", array_to_vector(F.expr(f"array({values})")).alias(name, metadata=described))
+    assembled = df.withColumn(name, array_to_vector(F.expr(f"array({values})")))
+    return assembled.withMetadata(name, {"ml_attr": {"num_attrs": len(columns)}})
 
 
 def column_roles(types: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -97,9 +97,8 @@ def shuffle_into_splits(
     """Add a random `split`, and a `row_no` that puts each split in random order, in one sort."""
     like = df if like is None else like
     rows, draw = like.count(), random_bits("shuffle", seed, *key)
-    shuffled = number_rows(
-        df.withColumn("_draw", draw), ["_draw", *key], like=like.withColumn("_draw", draw), rows=rows
-    )
+    df, like = df.withColumn("_draw", draw), like.withColumn("_draw", draw)
+    shuffled = number_rows(df, ["_draw", *key], like=like, rows=rows)
     starts = [0, *accumulate(split_sizes(rows)[:-1])]
     part = sum((F.col("row_no") >= start).cast("int") for start in starts[1:])
     return shuffled.drop("_draw").withColumns(

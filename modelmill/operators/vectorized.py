@@ -87,7 +87,8 @@ def sum_partitions(
 
 
 def _piece(piece: int, source: int, values: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch([np.int32([piece]), np.int32([source]), [values.tobytes()]], _PIECES.names)
+    columns = [np.int32([piece]), np.int32([source]), [values.tobytes()]]
+    return pa.record_batch(columns, _PIECES.names)
 
 
 @dataclass(frozen=True)

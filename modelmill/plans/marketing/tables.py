@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from modelmill.functions.columns import vector
 from modelmill.operators.cleaning import ModeImputer, OutlierCap
 from modelmill.operators.encoding import Vocabulary
-from modelmill.runtime import concurrently
+from modelmill.operators.profiling import value_counts
+from modelmill.runtime import concurrently, materialize
 from modelmill.sources.tables import read_table
 
 KEY = "contact_id"
@@ -57,8 +58,9 @@ class Cleaning:
         """Learn the modes, codes and fences."""
 
         def fit_text():
-            imputer = ModeImputer.fit(contacts, TEXT_COLUMNS)
-            return imputer, Vocabulary.by_value(imputer.transform(contacts), TEXT_COLUMNS)
+            counts = materialize(value_counts(contacts, TEXT_COLUMNS))
+            imputer = ModeImputer.from_counts(counts)
+            return imputer, Vocabulary.of_values(imputer.surviving(counts), TEXT_COLUMNS)
 
         text, cap = concurrently(
             contacts.sparkSession, fit_text, lambda: OutlierCap.fit(contacts, SKEWED_COLUMNS)
@@ -75,4 +77,4 @@ class Cleaning:
         usable = contacts.filter(F.col(LABEL).isin(*CLASSES)).dropna(subset=MODEL_FEATURES)
         labelled = usable.withColumn("label", (F.col(LABEL) == CLASSES[1]).cast("int")).drop(LABEL)
         features = vector(MODEL_FEATURES).alias("features")
-        return self.transform(labelled).select(KEY, features, "label")
+        return materialize(self.transform(labelled).select(KEY, features, "label"))

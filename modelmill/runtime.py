@@ -26,9 +26,12 @@ SESSION_SETTINGS = {
 log = logging.getLogger(__name__)
 
 
-def build_session(master: str | None = None, settings: Mapping[str, str] = {}) -> SparkSession:
+def build_session(
+    master: str | None = None, settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """Start or reuse a session. Without `master`, the one given to spark-submit applies."""
-    builder = SparkSession.builder.appName("modelmill").config(map={**SESSION_SETTINGS, **settings})
+    builder = SparkSession.builder.appName("modelmill")
+    builder = builder.config(map={**SESSION_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 

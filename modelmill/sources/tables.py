@@ -23,4 +23,5 @@ def write_table(df: DataFrame, folder: str, name: str, by: Sequence[str] = ()) -
 def write_tables(folder: str, **tables: DataFrame) -> list[DataFrame]:
     """`write_table` for several independent tables side by side."""
     spark = next(iter(tables.values())).sparkSession
-    return concurrently(spark, *[partial(write_table, df, folder, name) for name, df in tables.items()])
+    writes = [partial(write_table, df, folder, name) for name, df in tables.items()]
+    return concurrently(spark, *writes)

@@ -60,15 +60,15 @@ def test_the_grid_search_scores_held_out_folds_and_refits_the_best(spark, small,
         p = 1 / (1 + np.exp(-known @ weights))
         gradient = (p - y[~held_out]) @ known + ridge @ weights
         weights -= np.linalg.solve(known.T * (p * (1 - p)) @ known + ridge, gradient)
-    truth, guess = y[held_out], design[held_out] @ weights > 0
-    f1 = [2 * sum((truth == c) & (guess == c)) / (sum(truth == c) + sum(guess == c)) for c in (0, 1)]
+    truth, guess = y[held_out] == 1, design[held_out] @ weights > 0
+    f1 = [2 * sum(a & b) / (sum(a) + sum(b)) for a, b in ((truth, guess), (~truth, ~guess))]
     assert grid.query("c_value == 0.01 and penalty == 'l2'").fold_f1.item()[3] == pytest.approx(
         np.mean(f1)
     )
 
     best = load(tmp_path, "best_model").iloc[0]
     assert grid.query("c_value == @best.c_value and penalty == @best.penalty").is_best.item()
-    objective, gap = duality_gap(x, y, best.intercept, best.coefficients, best.c_value, best.penalty)
+    objective, gap = duality_gap(x, y, *best[["intercept", "coefficients", "c_value", "penalty"]])
     assert gap < 1e-4 * objective
 
 

@@ -111,7 +111,8 @@ def test_new_accounts_lie_between_true_neighbours(spark, small):
     rows = frame(credit.smote_oversample(spark, small), "synthetic_no")
     assert len(rows) == 3 * (accounts.label == 0).sum() // 4 - len(minority)
     nearest = minority.index.to_numpy()[brute_force_neighbours(minority.to_numpy(), 5)[0]]
-    chosen = nearest[minority.index.get_indexer(rows.parent_id)] == rows[["neighbour_id"]].to_numpy()
+    offered = nearest[minority.index.get_indexer(rows.parent_id)]
+    chosen = offered == rows[["neighbour_id"]].to_numpy()
     assert chosen.any(axis=1).all() and chosen.mean(axis=0) == pytest.approx(0.2, abs=0.05)
     start, end = (minority.loc[rows[name]].to_numpy() for name in ("parent_id", "neighbour_id"))
     assert np.allclose(np.stack(rows.amounts), start + rows[["gap"]].to_numpy() * (end - start))

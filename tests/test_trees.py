@@ -8,7 +8,7 @@ from modelmill.models import block_forest, boosting
 from modelmill.models.block_forest import BlockForests
 from modelmill.models.boosting import Boosting, fit_boosted_trees
 from modelmill.models.forest import Forest
-from modelmill.models.groves import ForestSetting, grow
+from modelmill.models.groves import Examples, ForestSetting, grow
 from modelmill.models.trees import Ensemble, Round, early_stop
 from modelmill.plans.credit import studies as credit
 from modelmill.plans.credit.saved_models import boosted_early_stopping
@@ -102,7 +102,8 @@ def test_the_saved_model_is_judged_round_by_round(spark, awkward):
     accounts = load(awkward, "credit_accounts").query("default_next_month in (0, 1)")
     for split in ("train", "valid"):
         rows = accounts[accounts.split == split]
-        margins = np.cumsum([[leaf(a, nodes[root]) for a in rows.itertuples()] for root in roots], 0)
+        leaves = [[leaf(account, nodes[root]) for account in rows.itertuples()] for root in roots]
+        margins = np.cumsum(leaves, axis=0)
         for name, measure in (("auc", auc), ("ap", average_precision)):
             expected = [measure(rows.default_next_month, margin) for margin in margins]
             assert np.allclose(curve[f"{split}_{name}"], expected)
@@ -120,9 +121,9 @@ def test_the_boosted_study_stops_early_and_reports(spark, small, tmp_path):
 
 
 def test_the_refit_uses_only_the_features_of_greatest_gain(spark, tiny, tmp_path):
-    rows = frame(credit.credit_top_features_refit(spark, tiny, tmp_path, max_rounds=48), "account_id")
+    row = credit.credit_top_features_refit(spark, tiny, tmp_path, max_rounds=48).first()
     selected = load(tmp_path, "first_gains").nlargest(5, "mean_gain").feature.tolist()
-    assert rows.selected[0].tolist() == selected
+    assert row.selected == selected
     assert set(load(tmp_path, "tree_nodes").feature) <= {"", *selected}
 
 
@@ -142,7 +143,7 @@ def test_a_grove_honours_its_limits(impurity):
 
     def shares(depth, to_split, per_leaf):
         setting = ForestSetting(2, "sqrt", depth, to_split, per_leaf, impurity)
-        grove = grow(x, x.astype(int), labels, np.ones((2, 40)), setting, np.random.default_rng(0))
+        grove = grow(Examples.of(x, labels), np.ones((2, 40)), setting, np.random.default_rng(0))
         return grove.votes(x) / 2
 
     stump = [0] * 10 + [29 / 30] * 30
