@@ -132,7 +132,8 @@ def dropout(share: float) -> Layer:
     def apply(run, x):
         if not run.training:
             return x, None
-        kept = (run.rng.random(x.shape, np.float32) >= share) * x.dtype.type(1 / (1 - share))
+        draws = run.rng.bit_generator.random_raw(x.size // 4 + 1).view(np.uint16)[: x.size]
+        kept = (draws.reshape(x.shape) >= round(share * 2**16)) * x.dtype.type(1 / (1 - share))
         return x * kept, lambda slope: slope * kept
 
     return Layer(apply)

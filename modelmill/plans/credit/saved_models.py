@@ -11,7 +11,7 @@ from modelmill.models.trees import (
     top_feature_names,
     top_features,
 )
-from modelmill.networks.tabular import TabularModel, restore_perceptron
+from modelmill.networks.tabular import TabularModel, restore_tabular
 from modelmill.plans.credit.tables import AMOUNTS, CODED, KEY, labelled, read_accounts
 from modelmill.runtime import spread
 from modelmill.sources.tables import read_table
@@ -89,4 +89,4 @@ def _restore(
     spark: SparkSession, data_dir: str, model_name: str, accounts: DataFrame
 ) -> tuple[TabularModel, DataFrame]:
     weights = read_tensors(read_table(spark, data_dir, "saved_tensors"), model_name)
-    return restore_perceptron(accounts, weights, CODED, AMOUNTS)
+    return restore_tabular(accounts, weights, CODED, AMOUNTS)

@@ -19,7 +19,8 @@ class UpsertTable:
 
     A micro-batch writes only its own changes, to a folder named by its number, and then enters
     that number in the table's list; repeating it after a stop does no harm. Readers merge the
-    listed folders, and every `max_parts` batches these are merged for good.
+    listed folders, and every `max_parts` batches these are merged for good. Folders that have left
+    the list are not deleted here, as a reader may still be using them.
     """
 
     path: str

@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
 
-from modelmill.networks.tabular import restore_perceptron
+from modelmill.networks.tabular import restore_tabular
 from modelmill.plans.credit.saved_models import row_embeddings, saved_wide_deep_scoring
 from modelmill.plans.credit.tables import AMOUNTS, CODED, read_accounts
 from modelmill.plans.vision import autoencoding, canvases
@@ -36,10 +36,10 @@ def test_wide_and_deep_logits(spark, awkward):
 def test_a_missing_or_misshapen_tensor_is_refused(spark, tiny, tensor):
     weights, accounts = Checkpoint(tiny, "wide_deep").tensors, read_accounts(spark, tiny)
     with pytest.raises(ValueError, match="has the shape"):
-        restore_perceptron(accounts, weights | {tensor: weights[tensor][1:]}, CODED, AMOUNTS)
+        restore_tabular(accounts, weights | {tensor: weights[tensor][1:]}, CODED, AMOUNTS)
     del weights[tensor]
     with pytest.raises(ValueError, match=f"lacks the tensor {tensor}"):
-        restore_perceptron(accounts, weights, CODED, AMOUNTS)
+        restore_tabular(accounts, weights, CODED, AMOUNTS)
 
 
 def test_an_unknown_model_is_refused(spark, tiny):
