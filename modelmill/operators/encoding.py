@@ -107,9 +107,9 @@ def first_appearances(df: DataFrame, columns: Sequence[str], key: str) -> DataFr
 def code_tables(df: DataFrame, columns: Sequence[str], key: str) -> DataFrame:
     """Both numberings of every value side by side: `first_seen_code` and `sorted_code`."""
     values = materialize(first_appearances(df, columns, key))
-    coded, rows = values, values.count()
+    coded = values
     for name, order in (("first_seen_code", "first_id"), ("sorted_code", "value")):
-        coded = number_rows(coded, [order], ["column_name"], name=name, like=values, rows=rows)
+        coded = number_rows(coded, [order], ["column_name"], name=name, like=values)
     return coded
 
 

@@ -35,17 +35,18 @@ def running_totals(
     """Add each amount's sum up to and including the row as `name`, its group's as `name_total`.
 
     `order` is ascending and must be unique within a group. Null amounts count as 0, and null is
-    an ordinary group. If `df` is costly, pass a cheaper table with similar keys as `like` for the
-    sample. `rows` is the approximate size of the sampled table, if it is already known.
+    an ordinary group. If `df` is costly, pass a cheaper table with similarly spread keys as `like`,
+    from which the cuts are then sampled. `rows` is the approximate size of `df`, if it is known.
     """
     like = df if like is None else like
-    rows = like.count() if rows is None else rows
+    like_rows = rows if like is df and rows is not None else like.count()
+    rows = like_rows if rows is None else rows
     group = [column(name) for name in by]
     df = df.withColumns({name: F.coalesce(amount, F.lit(0)) for name, amount in amounts.items()})
     names = list(amounts)
     if by and rows <= SMALL_TABLE_ROWS:
         return _window_totals(df, group, order, names)
-    ranged = with_ranges(df, [*by, *order], like, rows)
+    ranged = with_ranges(df, [*by, *order], rows, like, like_rows)
     local = _window_totals(ranged, [F.col(RANGE), *group], order, names)
     sums = ranged.groupBy(RANGE, *group).agg(*[F.sum(name).alias(name) for name in names])
     return _shift_groups(local, sums, by, names) if by else _shift_table(local, sums, names)
@@ -81,8 +82,9 @@ def slice_rows(
     the rows themselves are read through a key filter that reaches the scan.
     """
     like = df if like is None else like
+    rows = like.count()
     spans = (
-        with_ranges(df, [key], like, like.count())
+        with_ranges(df, [key], rows, like, rows)
         .groupBy(RANGE)
         .agg(F.count("*").alias("rows"), F.min(key).alias("first"), F.max(key).alias("last"))
         .collect()
@@ -102,12 +104,14 @@ def slice_rows(
     )
 
 
-def with_ranges(df: DataFrame, keys: Sequence[str], like: DataFrame, rows: int) -> DataFrame:
-    """Add each row's `RANGE`, by a binary search among cuts sampled from the `rows` of `like`."""
+def with_ranges(
+    df: DataFrame, keys: Sequence[str], rows: int, like: DataFrame, like_rows: int
+) -> DataFrame:
+    """Add each row's `RANGE`, by a binary search among cuts that are sampled from `like`."""
     key = F.struct(*[column(name).alias(f"k{i}") for i, name in enumerate(keys)])
     ranges = min(max(2 * cores(like), rows // ROWS_PER_RANGE), MAX_RANGES)
     wanted = ranges * SAMPLE_PER_RANGE
-    sample = like.select(key.alias("key")).sample(min(1.0, wanted / max(rows, 1)), seed=0)
+    sample = like.select(key.alias("key")).sample(min(1.0, wanted / max(like_rows, 1)), seed=0)
     ordered = sample.orderBy("key").limit(2 * wanted).select(F.to_json("key")).collect()
     cuts = [text for (text,) in ordered[SAMPLE_PER_RANGE::SAMPLE_PER_RANGE]]
     table = F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(sample.schema["key"].dataType))

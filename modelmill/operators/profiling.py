@@ -10,15 +10,15 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from modelmill.functions.columns import column, constant, finite
+from modelmill.functions.columns import column, constant, finite, finite_sql, quoted
 from modelmill.operators.ordering import number_rows
 from modelmill.operators.selection import (
     KINDS,
-    aggregate_columns,
     columns_of_kind,
     finite_values,
     for_every_column,
     melt,
+    sketch_columns,
 )
 from modelmill.runtime import materialize
 
@@ -34,7 +34,11 @@ def table_shape(df: DataFrame) -> DataFrame:
 
 def null_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """`n_missing` per column: nulls, NaN and infinities."""
-    counts = aggregate_columns(df, columns, {"n_missing": ("count(*) - count({})", "sum({})")})
+    numeric = columns_of_kind(df, "number")
+    values = [finite_sql(name) if name in numeric else quoted(name) for name in columns]
+    missing = df.selectExpr(*[f"{value} is null" for value in values]).toDF(*columns)
+    cells = melt(missing, columns).filter("value")
+    counts = cells.groupBy("column_name").agg(F.count("*").alias("n_missing"))
     return for_every_column(counts, columns).fillna(0)
 
 
@@ -58,12 +62,9 @@ def distinct_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def estimated_distinct_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Exact `n_values` and a HyperLogLog `n_distinct` (standard error under 1%) per column."""
-    measures = {
-        "n_values": ("count({})", "sum({})"),
-        "n_distinct": ("hll_sketch_agg({}, 14)", "hll_sketch_estimate(hll_union_agg({}))"),
-    }
-    counts = aggregate_columns(df, columns, measures, cell="if({} is null, null, xxhash64({}))")
-    return for_every_column(counts, columns).fillna(0)
+    sketch = F.hll_sketch_agg(F.xxhash64("value"), 14)
+    counts = sketch_columns(df, columns, sketch, F.hll_sketch_estimate(F.hll_union_agg("sketch")))
+    return counts.withColumnRenamed("estimate", "n_distinct").fillna(0)
 
 
 def column_modes(counts: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from modelmill.operators.ordering import running_totals
-from modelmill.operators.selection import aggregate_columns, finite_values, for_every_column
+from modelmill.operators.selection import finite_values, sketch_columns
 from modelmill.runtime import local_table, materialize
 
 QUARTILES = (0.25, 0.5, 0.75)
@@ -85,17 +85,11 @@ def estimated_quartiles(
 ) -> DataFrame:
     """Quartiles within `rank_error` of their rank, and fences, from one pass of KLL sketches."""
     size = math.ceil(SKETCH_SIZE_PER_RANK_ERROR / rank_error)
-    measures = {
-        "n_values": ("count({})", "sum({})"),
-        "sketch": (f"kll_sketch_agg_double({{}}, {size})", f"kll_merge_agg_double({{}}, {size})"),
-    }
-    quartiles = F.kll_sketch_get_quantile_double("sketch", F.lit(list(QUARTILES)))
-    estimates = aggregate_columns(df, columns, measures, cell="double({})").select(
-        "column_name", "n_values", F.when(F.col("n_values") > 0, quartiles).alias("quartiles")
-    )
-    q1, q2, q3 = (F.col("quartiles")[i] for i in range(3))
-    estimates = for_every_column(estimates, columns).fillna(0)
-    return estimates.select(
+    merged = F.kll_merge_agg_double("sketch", size)
+    quartiles = F.kll_sketch_get_quantile_double(merged, F.lit(list(QUARTILES)))
+    q1, q2, q3 = (F.col("estimate")[i] for i in range(3))
+    sketch = F.kll_sketch_agg_double(F.col("value").cast("double"), size)
+    return sketch_columns(df, columns, sketch, quartiles).select(
         "column_name",
         "n_values",
         q1.alias("q1"),

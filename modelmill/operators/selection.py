@@ -1,9 +1,10 @@
 """Choosing columns by type, role or name, and turning many columns into one long table."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
@@ -14,6 +15,9 @@ from modelmill.runtime import cores, local_table
 NUMERIC_TYPES = ("pos", "real", "count")
 
 KINDS = {"number": NumericType, "text": StringType}
+
+# A task that has to keep more than 128 sketches falls back to sorting its input.
+SKETCHES_PER_SCAN = 80
 MERGE_LANES = 128
 
 
@@ -93,34 +97,26 @@ def for_every_column(summary: DataFrame, columns: Sequence[str]) -> DataFrame:
     return names.join(F.broadcast(summary), "column_name", "left")
 
 
-def aggregate_columns(
-    df: DataFrame, columns: Sequence[str], measures: Mapping[str, tuple[str, str]], cell: str = "{}"
+def sketch_columns(
+    df: DataFrame, columns: Sequence[str], sketch: Column, estimate: Column
 ) -> DataFrame:
-    """One row per column from one pass that does not melt the table: the way to fill sketches.
+    """One row per column with its `n_values` that are not missing, and an `estimate` about them.
 
-    A measure is SQL that aggregates the values `{}`, and SQL that merges such results `{}`. Values
-    are null where they are not finite, and pass through the SQL `cell` first. Results are merged
-    in two stages, so that no task sees those of all partitions.
+    `sketch` aggregates such a `value`, and `estimate` merges these `sketch`es and reads the result.
+    Merging has two stages, so that no task sees the sketches of all partitions.
     """
-    fractional = {name for name, data_type in df.dtypes if data_type in ("float", "double")}
-    cells = {
-        f"_{position}": cell.replace("{}", finite_sql(name) if name in fractional else quoted(name))
-        for position, name in enumerate(columns)
-    }
-    lane = f"spark_partition_id() % {MERGE_LANES} as _lane"
-    partial = [
-        F.expr(f"array({', '.join(map(aggregate.format, cells))})").alias(name)
-        for name, (aggregate, _) in measures.items()
-    ]
-    return (
-        df.coalesce(4 * cores(df))
-        .selectExpr(lane, *[f"{value} as {alias}" for alias, value in cells.items()])
-        .groupBy("_lane")
-        .agg(constant(list(columns), "array<string>").alias("column_name"), *partial)
-        .select(F.inline_outer(F.arrays_zip("column_name", *measures)))
-        .groupBy("column_name")
-        .agg(*[F.expr(merge.format(name)).alias(name) for name, (_, merge) in measures.items()])
-    )
+    lane = (F.spark_partition_id() % MERGE_LANES).alias("lane")
+    scan, parts = df.coalesce(4 * cores(df)), []
+    for data_type in dict.fromkeys(df.schema[name].dataType for name in columns):
+        present = is_finite if isinstance(data_type, NumericType) else F.isnotnull
+        alike = [name for name in columns if df.schema[name].dataType == data_type]
+        for start in range(0, len(alike), SKETCHES_PER_SCAN):
+            names = alike[start : start + SKETCHES_PER_SCAN]
+            cells = melt(scan, names).filter(present(F.col("value"))).groupBy(lane, "column_name")
+            parts.append(cells.agg(F.count("*").alias("n"), sketch.alias("sketch")))
+    merged = reduce(DataFrame.union, parts).groupBy("column_name")
+    merged = merged.agg(F.sum("n").alias("n_values"), estimate.alias("estimate"))
+    return for_every_column(merged, columns).fillna(0, "n_values")
 
 
 def without_dropped(df: DataFrame, verdicts: DataFrame) -> DataFrame:

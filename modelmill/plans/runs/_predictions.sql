@@ -2,7 +2,8 @@
 predictions AS (
     SELECT *,
         CASE
-            WHEN logits IS NULL AND score BETWEEN 0 AND 1 AND label IN (0, 1) THEN 'binary'
+            WHEN logits IS NULL AND isfinite(score) AND score BETWEEN 0 AND 1
+                AND label IN (0, 1) THEN 'binary'
             WHEN len(logits) = 10 AND len([v FOR v IN logits IF isfinite(v)]) = 10
                 AND label BETWEEN 0 AND 9 THEN 'ten classes'
         END AS kind,

@@ -2,7 +2,8 @@
 
 Run again with the same `output_dir`, a job goes on where it stopped. Rows may come arbitrarily
 late and more than once, so none of them sets a watermark: a job that counts rows remembers their
-ids, spread by hash over the state store. Keyword arguments go to `stream_table`.
+ids, spread by hash over the state store. Keyword arguments go to `Feed`, with which a job can also
+run for good.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,7 @@ from modelmill.plans.marketing import prospects
 from modelmill.plans.runs import logs
 from modelmill.plans.runs.scores import is_binary
 from modelmill.runtime import cached, output_folder
-from modelmill.streaming.streams import catch_up, stream_table
+from modelmill.streaming.streams import Feed, drop_copies
 from modelmill.streaming.upserts import UpsertTable
 
 __all__ = [
@@ -27,11 +28,12 @@ __all__ = [
 
 
 def stream_prospect_upsert(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, **source
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, **intake
 ) -> DataFrame:
     """Keep the latest record of each prospect as CSV lines arrive, and quarantine broken lines."""
     folder = output_folder(spark, "stream_prospect_upsert", output_dir)
-    lines = stream_table(spark, data_dir, "prospect_lines", **source).filter("line_no > 0")
+    feed = Feed(spark, data_dir, **intake)
+    lines = feed.read("prospect_lines").filter("line_no > 0")
     prospect_id, *fields = prospects.FIELDS
     current = UpsertTable(
         f"{folder}/prospects",
@@ -46,36 +48,37 @@ def stream_prospect_upsert(
             current.upsert(prospects.parse_lines(batch), batch_id)
             quarantine.upsert(batch.filter(~prospects.well_formed()), batch_id)
 
-    catch_up(spark, lines.writeStream.foreachBatch(load), folder)
+    feed.run(lines.writeStream.foreachBatch(load), folder)
     return current.read(spark).select(prospect_id, *prospects.LINE_KEY, "received_at", *fields)
 
 
 def stream_account_scoring(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, **source
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, **intake
 ) -> DataFrame:
     """Score accounts with the saved boosted model as they arrive, and append the predictions."""
     folder = output_folder(spark, "stream_account_scoring", output_dir)
     model = read_trees(spark, data_dir)
     n_missing = len(credit.FEATURES) - F.size(F.array_compact(finite_vector(credit.FEATURES)))
-    accounts = stream_table(spark, data_dir, "credit_accounts", **source)
+    feed = Feed(spark, data_dir, **intake)
+    accounts = feed.read("credit_accounts")
     accounts = accounts.select(credit.KEY, n_missing.alias("n_missing"), *model.features)
     scored = score_accounts(model, accounts)
     scored = scored.select(credit.KEY, "probability", "y_predicted", "n_missing")
     path = f"{folder}/predictions"
-    catch_up(spark, scored.writeStream.format("parquet").option("path", path), folder)
+    feed.run(scored.writeStream.format("parquet").option("path", path), folder)
     return spark.read.schema(scored.schema).parquet(path)
 
 
 def stream_epoch_monitor(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, **source
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, **intake
 ) -> DataFrame:
     """Follow running trainings: each epoch's progress, mean and latest loss, and divergence."""
     loss, key = F.col("loss"), ["run_id", "epoch"]
     latest = F.max(F.when(is_finite(loss), F.struct("logged_at", "batch_no", "worker", "loss")))
+    feed = Feed(spark, data_dir, **intake)
+    lines = feed.read("batch_logs").filter("phase = 'train'")
     epochs = (
-        stream_table(spark, data_dir, "batch_logs", **source)
-        .filter("phase = 'train'")
-        .dropDuplicates(logs.LINE_KEY)
+        drop_copies(lines.select(*logs.LINE_KEY, "loss", "logged_at"), logs.LINE_KEY)
         .groupBy(*key)
         .agg(
             F.count("*").alias("n_batches"),
@@ -86,20 +89,20 @@ def stream_epoch_monitor(
         )
     )
     folder = output_folder(spark, "stream_epoch_monitor", output_dir)
-    return _keep_current(epochs, key, folder, "epochs")
+    return _keep_current(feed, epochs, key, folder, "epochs")
 
 
 def stream_daily_confusion(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, **source
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, **intake
 ) -> DataFrame:
     """Track each binary model's confusion counts, accuracy and F1 per day of scoring."""
     key = ["run_id", "scored_on"]
     positive, alarm = F.col("label") == 1, F.col("score") > 0.5
+    feed = Feed(spark, data_dir, **intake)
+    scores = feed.read("model_scores").filter(is_binary())
+    scores = scores.withColumn("scored_on", F.col("scored_at").cast("date"))
     days = (
-        stream_table(spark, data_dir, "model_scores", **source)
-        .filter(is_binary())
-        .select("score_id", "run_id", F.to_date("scored_at").alias("scored_on"), "label", "score")
-        .dropDuplicates(["score_id"])
+        drop_copies(scores.select("score_id", *key, "label", "score"), ["score_id"])
         .groupBy(*key)
         .agg(
             F.count_if(positive & alarm).alias("tp"),
@@ -111,11 +114,12 @@ def stream_daily_confusion(
         .withColumn("f1_score", ratio_or_zero(F.expr("2 * tp"), F.expr("2 * tp + fp + fn")))
     )
     folder = output_folder(spark, "stream_daily_confusion", output_dir)
-    return _keep_current(days, key, folder, "daily_confusion")
+    return _keep_current(feed, days, key, folder, "daily_confusion")
 
 
-def _keep_current(aggregates: DataFrame, key: list[str], folder: str, name: str) -> DataFrame:
+def _keep_current(
+    feed: Feed, aggregates: DataFrame, key: list[str], folder: str, name: str
+) -> DataFrame:
     table = UpsertTable(f"{folder}/{name}", aggregates.schema, key)
-    writer = aggregates.writeStream.outputMode("update").foreachBatch(table.upsert)
-    catch_up(aggregates.sparkSession, writer, folder)
-    return table.read(aggregates.sparkSession)
+    feed.run(aggregates.writeStream.outputMode("update").foreachBatch(table.upsert), folder)
+    return table.read(feed.spark)

@@ -1,5 +1,10 @@
-"""Reading a growing table as a stream, and running a stream until it has caught up."""
+"""Reading a growing table as a stream, dropping its copies, and running it."""
 
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -9,29 +14,52 @@ STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 STATE_STORE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 10_000
-) -> DataFrame:
-    """The present and future files of a Parquet table, however old they are when they arrive."""
-    return (
-        spark.readStream.schema(read_table(spark, data_dir, name).schema)
-        .options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
-        # A plain path has to be a folder. With the braces it is a pattern, which may be one file.
-        .parquet(f"{data_dir}/{name}.{{parquet}}")
-    )
+@dataclass(frozen=True)
+class Feed:
+    """How a job takes in files: those that have arrived, or for good `every` '5 minutes' or so."""
+
+    spark: SparkSession
+    data_dir: str
+    files_per_batch: int = 10_000
+    every: str | None = None
+
+    def read(self, name: str) -> DataFrame:
+        """The present and future files of a table, however old they are when they arrive."""
+        return (
+            self.spark.readStream.schema(read_table(self.spark, self.data_dir, name).schema)
+            .options(maxFilesPerTrigger=self.files_per_batch, maxFileAge="36500d")
+            # A plain path has to be a folder. The braces make it a pattern, which may be one file.
+            .parquet(f"{self.data_dir}/{name}.{{parquet}}")
+        )
+
+    def run(self, writer: DataStreamWriter, folder: str) -> None:
+        """Go on from where the last run with this `folder` stopped.
 
+        Unless the session has chosen a state store, state is kept on disk rather than on the heap.
+        """
+        trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
+        writer = writer.trigger(**trigger).option("checkpointLocation", f"{folder}/progress")
+        chosen = self.spark.conf.get(STATE_STORE_SETTING, None)
+        self.spark.conf.set(STATE_STORE_SETTING, chosen or STATE_STORE_ON_DISK)
+        try:
+            query = writer.start()
+        finally:
+            if chosen is None:
+                self.spark.conf.unset(STATE_STORE_SETTING)
+        query.awaitTermination()
 
-def catch_up(spark: SparkSession, writer: DataStreamWriter, folder: str) -> None:
-    """Process what has arrived since the last run with this `folder`, then stop.
 
-    Unless the session has chosen a state store, state is kept on disk rather than on the heap.
+def drop_copies(stream: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Let each key pass once, ever.
+
+    A stream's `dropDuplicates` combines nothing before its shuffle and would send all copies of a
+    row to one task, so they are first thinned to one per Arrow batch.
     """
-    writer = writer.trigger(availableNow=True).option("checkpointLocation", f"{folder}/progress")
-    chosen = spark.conf.get(STATE_STORE_SETTING, None)
-    spark.conf.set(STATE_STORE_SETTING, chosen or STATE_STORE_ON_DISK)
-    try:
-        query = writer.start()
-    finally:
-        if chosen is None:
-            spark.conf.unset(STATE_STORE_SETTING)
-    query.awaitTermination()
+
+    def thin(batches):
+        for batch in batches:
+            keys = pa.table(batch).select(key).append_column("row", [np.arange(batch.num_rows)])
+            firsts = keys.group_by(key, use_threads=False).aggregate([("row", "min")])
+            yield batch.take(firsts["row_min"].to_numpy())
+
+    return stream.mapInArrow(thin, stream.schema).dropDuplicates(key)

@@ -1,4 +1,6 @@
 import shutil
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -36,6 +38,25 @@ def test_a_stream_resumes_after_a_stop_in_the_middle_of_a_batch(spark, awkward,
     deliver_and_check(later)
 
 
+def test_a_running_stream_picks_up_files_as_they_arrive(spark, awkward, tmp_path):
+    table = tmp_path / "batch_logs.parquet"
+    table.mkdir()
+    first, *later = sorted(Path(awkward, table.name).iterdir())
+    shutil.copy(first, table)
+    with ThreadPoolExecutor() as pool:
+        job = pool.submit(jobs.stream_epoch_monitor, spark, str(tmp_path), every="1 second")
+        while not (spark.streams.active or job.done()):
+            time.sleep(0.1)
+        for query in spark.streams.active:
+            for file in later:
+                (table / file.name).hardlink_to(file)
+                query.processAllAvailable()
+            query.processAllAvailable()
+            query.stop()
+    expected = run_sql(sql_statements()["stream_epoch_monitor"], tmp_path)
+    assert_same_rows(job.result().toArrow(), expected)
+
+
 def test_upserts_survive_repeats_and_merging(spark, tmp_path):
     def batch(*rows):
         return spark.createDataFrame(rows, "key int, at int, value string")
