@@ -112,13 +112,14 @@ def with_ranges(
     ranges = min(max(2 * cores(like), rows // ROWS_PER_RANGE), MAX_RANGES)
     wanted = ranges * SAMPLE_PER_RANGE
     sample = like.select(key.alias("key")).sample(min(1.0, wanted / max(like_rows, 1)), seed=0)
-    ordered = sample.orderBy("key").limit(2 * wanted).select(F.to_json("key")).collect()
+    ordered = sample.repartition(1).sortWithinPartitions("key").select(F.to_json("key")).collect()
     cuts = [text for (text,) in ordered[SAMPLE_PER_RANGE::SAMPLE_PER_RANGE]]
-    table = F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(sample.schema["key"].dataType))
-    searching, at = df.withColumns({"_sort_key": key, RANGE: F.lit(0)}), F.col(RANGE)
+    cut_list = ArrayType(sample.schema["key"].dataType)
+    searching, node = df.withColumns({"_sort_key": key, RANGE: F.lit(0)}), F.col(RANGE)
     for step in (1 << bit for bit in reversed(range(len(cuts).bit_length()))):
-        passed = F.get(table, at + (step - 1)) <= F.col("_sort_key")
-        searching = searching.withColumn(RANGE, at + F.when(passed, step).otherwise(0))
+        level = F.from_json(F.lit(f"[{','.join(cuts[step - 1 :: 2 * step])}]"), cut_list)
+        passed = F.get(level, node) <= F.col("_sort_key")
+        searching = searching.withColumn(RANGE, 2 * node + F.when(passed, 1).otherwise(0))
     return searching.drop("_sort_key")
 
 

@@ -16,7 +16,7 @@ from modelmill.operators.ordering import number_rows
 SPLITS = ("train", "valid", "test")
 
 BITS_PER_PASS = 10
-SORTABLE_ROWS = 100_000
+SORTABLE_ROWS = 10_000
 
 
 def split_sizes(rows: int, test: float = 0.2, valid: float = 0.1) -> tuple[int, int, int]:

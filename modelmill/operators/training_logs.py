@@ -28,7 +28,7 @@ def running_metrics(
         "losses": F.sum(finite(F.col("loss"))),
         "n_losses": F.count(finite(F.col("loss"))),
         "right": F.sum("correct"),
-        "judged": F.sum(F.when(F.col("correct").isNotNull(), F.col("batch_rows"))),
+        "classed": F.sum(F.when(F.col("correct").isNotNull(), F.col("batch_rows"))),
     }
     stretches = log.groupBy(*by, report_at).agg(
         *[total.alias(name) for name, total in sums.items()],
@@ -47,7 +47,7 @@ def running_metrics(
         "batch_no",
         "n_batches",
         F.try_divide("losses", "n_losses").alias("running_loss"),
-        F.try_divide(100 * F.col("right"), "judged").alias("running_accuracy"),
+        F.try_divide(100 * F.col("right"), "classed").alias("running_accuracy"),
         "batch_seconds",
     )
 
@@ -61,13 +61,13 @@ def epoch_summary(log: DataFrame, by: Sequence[str]) -> DataFrame:
         F.sum(finite(loss) * rows).alias("losses"),
         F.sum(F.when(is_finite(loss), rows)).alias("loss_rows"),
         F.sum("correct").alias("right"),
-        F.sum(F.when(F.col("correct").isNotNull(), rows)).alias("judged"),
+        F.sum(F.when(F.col("correct").isNotNull(), rows)).alias("classed"),
         F.sum(finite(F.col("batch_seconds"))).alias("seconds"),
     )
     return workers.groupBy(*by).agg(
         F.sum("n_batches").alias("n_batches"),
         F.sum("n_rows").alias("n_rows"),
         F.try_divide(F.sum("losses"), F.sum("loss_rows")).alias("mean_loss"),
-        F.try_divide(100 * F.sum("right"), F.sum("judged")).alias("accuracy"),
+        F.try_divide(100 * F.sum("right"), F.sum("classed")).alias("accuracy"),
         F.max("seconds").alias("elapsed_seconds"),
     )

@@ -27,5 +27,5 @@ def in_split(accounts: DataFrame, split: str) -> DataFrame:
 
 
 def labelled(accounts: DataFrame, split: str) -> DataFrame:
-    """The accounts of one split that a model can learn from or be judged on."""
+    """The accounts of one split that a model can learn from or be tested on."""
     return in_split(accounts, split).filter("label in (0, 1)")

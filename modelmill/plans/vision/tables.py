@@ -26,9 +26,9 @@ def read_color(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_image_table(spark, data_dir, "color_images", COLOR, COLOR_CLASSES)
 
 
-def read_gray(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_gray(spark: SparkSession, data_dir: str, shape: Shape = GRAY) -> DataFrame:
     """All grey pictures, broken ones included."""
-    return read_image_table(spark, data_dir, "gray_images", GRAY, GRAY_CLASSES)
+    return read_image_table(spark, data_dir, "gray_images", shape, GRAY_CLASSES)
 
 
 def color_reader(seed: int | None = None) -> PixelReader:

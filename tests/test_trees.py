@@ -86,7 +86,7 @@ def test_early_stopping_counts_from_the_best_round():
     assert early_stop(rounds(None, None, None), patience=2) == (0, 2)
 
 
-def test_the_saved_model_is_judged_round_by_round(spark, awkward):
+def test_the_saved_model_is_evaluated_after_every_tree(spark, awkward):
     curve = frame(boosted_early_stopping(spark, awkward), "round_no")
     nodes = load(awkward, "tree_nodes").set_index("node_id")
     roots = nodes[nodes.node_depth == 0].sort_values("tree_no").index[: len(curve)]
