@@ -5,6 +5,9 @@ search over fifty forests of up to a thousand deep trees. Here the rows are deal
 blocks, and each block grows its share of every forest's trees on bootstraps of its own rows
 (Breiman 1999; Basilico et al. 2011). The trees stay a table. When there are more rows than the
 blocks of one forest can hold, the feature space is first cut into cells with a forest each.
+
+For cross-validation, blocks lie within folds. The forest that has not seen a fold is then simply
+the trees of all other folds' blocks, so each tree is grown once and serves all folds but its own.
 """
 
 import math
@@ -13,13 +16,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from modelmill.functions.arrow import from_numpy, to_numpy
-from modelmill.functions.columns import each_below, predicted_class
+from modelmill.functions.columns import div, each_below, predicted_class
 from modelmill.functions.randomness import uniform_int
 from modelmill.models.groves import ENTRIES_AT_ONCE, Examples, ForestSetting, Grove, grow
 from modelmill.operators.cells import Cells
@@ -30,10 +33,10 @@ from modelmill.runtime import cores, materialize
 MIN_BLOCKS = 10
 ROWS_PER_BLOCK = 50_000
 ROWS_PER_LANE = 50_000
-LANES_PER_TASK = 20
+MAX_TASKS = 200_000
 
 _GROVES = (
-    "cell int, block int, setting int, fold int, trees int, "
+    "cell int, block int, setting int, trees int, "
     "feature array<short>, threshold array<double>, child array<int>, share array<float>"
 )
 _STORED_TYPES = {"feature": np.int16, "child": np.int32, "share": np.float32}
@@ -41,7 +44,7 @@ _STORED_TYPES = {"feature": np.int16, "child": np.int32, "share": np.float32}
 
 @dataclass(frozen=True)
 class BlockForests:
-    """One forest per setting, and per held-out fold if there are `folds`, as a table of groves."""
+    """One forest per setting as a table of groves. There are `blocks` blocks per cell and fold."""
 
     groves: DataFrame
     cells: Cells
@@ -56,37 +59,33 @@ class BlockForests:
         key: Sequence[str],
         settings: Sequence[ForestSetting],
         seed: int,
-        folds: int = 0,
+        folds: int = 1,
     ) -> "BlockForests":
-        """Fit on finite `features` and a 0/1 `label`. With `folds`, rows need their `fold` too."""
+        """Fit on finite `features` and a 0/1 `label`. With several `folds`, rows need a `fold`."""
         rows, width = df.agg(F.count("*"), F.coalesce(F.max(F.size("features")), F.lit(0))).first()
-        fewest_trees = min(setting.trees for setting in settings)
-        blocks = min(max(MIN_BLOCKS, math.ceil(rows / ROWS_PER_BLOCK)), fewest_trees)
-        n_cells = max(1, math.ceil(rows / (blocks * ROWS_PER_BLOCK)))
-        cells = Cells.of_table(df, "features", rows, width, n_cells)
+        per_fold = [math.ceil(setting.trees / max(folds - 1, 1)) for setting in settings]
+        needed = max(rows / ROWS_PER_BLOCK, 1) / folds
+        blocks = min(math.ceil(max(MIN_BLOCKS / folds, needed)), *per_fold)
+        cells = Cells.of_table(df, "features", rows, width, math.ceil(needed / blocks))
         arrow_schema = to_arrow_schema(StructType.fromDDL(_GROVES))
 
         def grow_block(block):
             place = {name: block[name][0].as_py() for name in ("cell", "block", "setting")}
-            setting = settings[place["setting"]]
             rng = np.random.default_rng([seed, *place.values()])
-            trees = len(range(place["block"], setting.trees, blocks))
-            block, grown = block.sort_by("order"), []
-            for fold in range(folds or 1):
-                known = block.filter(to_numpy(block["fold"]) != fold) if folds else block
-                for grove in _bagged(known, trees, setting, rng):
-                    grown.append({**place, "fold": fold, **_stored(grove)})
-            return pa.Table.from_pylist(grown, arrow_schema)
-
-        task = (F.col("cell") * len(settings) + F.col("setting")) * blocks + F.col("block")
-        tasks = min(cells.count * blocks * len(settings), max(cells.count * blocks, 16 * cores(df)))
+            trees = len(range(place["block"] % blocks, per_fold[place["setting"]], blocks))
+            groves = _bagged(block.sort_by("order"), trees, settings[place["setting"]], rng)
+            return pa.Table.from_pylist([place | _stored(grove) for grove in groves], arrow_schema)
+
+        block = _fold(folds) * blocks + uniform_int(blocks, "block", seed, *key)
+        task = (F.col("cell") * len(settings) + F.col("setting")) * folds * blocks + F.col("block")
+        all_blocks = cells.count * folds * blocks
+        tasks = min(all_blocks * len(settings), max(all_blocks, 16 * cores(df)), MAX_TASKS)
         groves = (
-            cells.assign(df if folds else df.withColumn("fold", F.lit(0)), "features")
-            .withColumn("block", uniform_int(blocks, "block", seed, *key).cast("int"))
-            .groupBy("cell", "block", "fold", "features", "label")
+            cells.assign(df.select("features", "label", *key, block.alias("block")), "features")
+            .groupBy("cell", "block", "features", "label")
             .agg(F.count("*").alias("copies"), F.min(F.xxhash64(*key)).alias("order"))
             .withColumn("setting", each_below(len(settings)))
-            .withColumn("task", task)
+            .withColumn("task", task.cast("int"))
             .repartitionById(tasks, "task")
             .groupBy("task")
             .applyInArrow(grow_block, _GROVES)
@@ -94,11 +93,11 @@ class BlockForests:
         return cls(materialize(groves), cells, blocks, len(settings), folds)
 
     def transform(self, df: DataFrame) -> DataFrame:
-        """Add `probabilities` of label 1, one per setting, from the forests without the row's fold.
+        """Add `probabilities` of label 1, one per setting, from the trees of all other folds.
 
         Each distinct vector visits the blocks of its cell, in lanes of bounded size.
         """
-        on = ["features", "fold"] if self.folds else ["features"]
+        on, df = ["features", "_fold"], df.withColumn("_fold", _fold(self.folds))
         points = self.cells.assign(df.select(*on).distinct(), "features")
         points = materialize(points.withColumn("point", F.monotonically_increasing_id()))
         n_points, width = points.agg(F.count("*"), F.max(F.size("features"))).first()
@@ -106,27 +105,30 @@ class BlockForests:
             F.expr(f"coalesce(try_divide(sum(votes[{setting}]), sum(trees[{setting}])), 0.5D)")
             for setting in range(self.settings)
         ]
-        with_fold = points if self.folds else points.withColumn("fold", F.lit(0))
-        ballots = self._ballots(with_fold, n_points)
+        ballots = self._ballots(points, n_points)
         tally = ballots.groupBy("point").agg(F.array(*shares).alias("probabilities"))
         scored = materialize(points.join(tally, "point").select(*on, "probabilities"))
-        return lookup(df, scored, on, n_points * 8 * ((width or 0) + self.settings + 8))
+        scored_bytes = n_points * 8 * ((width or 0) + self.settings + 8)
+        return lookup(df, scored, on, scored_bytes).drop("_fold")
 
     def _ballots(self, points: DataFrame, n_points: int) -> DataFrame:
-        """For each point and block of its cell: the `votes` and number of `trees` by setting."""
-        # One row per cell and fold, and the sample that made the cells bounds their number.
+        """For each point and block it visits: the `votes` and number of `trees` by setting."""
+        # One row per cell, and the sample that made the cells bounds their number.
         lanes = F.broadcast(
-            points.groupBy("cell", "fold").agg(F.ceil(F.count("*") / ROWS_PER_LANE).alias("lanes"))
+            points.groupBy("cell").agg(F.ceil(F.count("*") / ROWS_PER_LANE).alias("lanes"))
         )
-        tasks = max(4 * cores(points), n_points * self.blocks // (LANES_PER_TASK * ROWS_PER_LANE))
-        settings = self.settings
+        settings, blocks = self.settings, self.folds * self.blocks
+        tasks = min(blocks * (n_points // ROWS_PER_LANE + 1), MAX_TASKS)
+        tile = (F.col("lane") * self.cells.count + F.col("cell")) * blocks + F.col("block")
 
         def by_tile(side, lane):
-            tile = F.struct("cell", "fold", "block", "lane")
-            laned = side.join(lanes, ["cell", "fold"]).withColumn("lane", lane).drop("lanes")
-            return laned.withColumn("tile", tile).repartition(tasks, "tile").groupBy("tile")
+            laned = side.join(lanes, "cell").withColumn("lane", lane).drop("lanes")
+            tiled = laned.withColumns({"tile": tile, "task": (tile % tasks).cast("int")})
+            return tiled.repartitionById(tasks, "task").groupBy("task", "tile")
 
-        visits = points.withColumn("block", each_below(self.blocks))
+        visits = points.withColumn("block", each_below(blocks))
+        if self.folds > 1:
+            visits = visits.filter(div(F.col("block"), self.blocks) != F.col("_fold"))
         return (
             by_tile(visits, F.pmod(F.xxhash64("point"), "lanes"))
             .cogroup(by_tile(self.groves, each_below(F.col("lanes"))))
@@ -147,6 +149,10 @@ def held_out_outcomes(
     return outcome_counts(predicted, ["setting", "fold"])
 
 
+def _fold(folds: int) -> Column:
+    return F.col("fold") if folds > 1 else F.lit(0)
+
+
 def _bagged(
     block: pa.Table, trees: int, setting: ForestSetting, rng: np.random.Generator
 ) -> Iterator[Grove]:

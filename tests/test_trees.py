@@ -156,11 +156,12 @@ def test_a_grove_honours_its_limits(impurity):
 def test_block_forests_have_their_trees_and_learn(vectors, monkeypatch, rows_per_block):
     monkeypatch.setattr(block_forest, "ROWS_PER_BLOCK", rows_per_block)
     monkeypatch.setattr(block_forest, "ROWS_PER_LANE", 60)
-    settings = [ForestSetting(trees, "sqrt", 6, 5, 2, "gini") for trees in (20, 33)]
+    settings = [ForestSetting(trees, "sqrt", 6, 5, 2, "gini") for trees in (20, 34)]
     forests = BlockForests.fit(vectors, ["id"], settings, seed=1, folds=3)
-    trees = forests.groves.groupBy("cell", "fold", "setting").sum("trees").collect()
+    fold = (forests.groves.block / forests.blocks).cast("int")
+    trees = forests.groves.groupBy("cell", fold, "setting").sum("trees").collect()
     assert len(trees) == forests.cells.count * 3 * 2
-    assert all(total == settings[setting].trees for _, _, setting, total in trees)
+    assert all(2 * total == settings[setting].trees for _, _, setting, total in trees)
     scored = frame(forests.transform(vectors), "id")
     assert scored.id.tolist() == list(range(1_500))
     assert all(auc(scored.label, shares) > 0.75 for shares in np.stack(scored.probabilities).T)
