@@ -32,7 +32,7 @@ from modelmill.runtime import cores, materialize
 
 MIN_BLOCKS = 10
 ROWS_PER_BLOCK = 50_000
-ROWS_PER_LANE = 50_000
+ROWS_PER_LANE = 250_000
 MAX_TASKS = 200_000
 
 _GROVES = (
@@ -113,12 +113,13 @@ class BlockForests:
 
     def _ballots(self, points: DataFrame, n_points: int) -> DataFrame:
         """For each point and block it visits: the `votes` and number of `trees` by setting."""
+        settings, blocks = self.settings, self.folds * self.blocks
+        lane_rows = min(n_points * blocks // (3 * cores(points)) + 1, ROWS_PER_LANE)
         # One row per cell, and the sample that made the cells bounds their number.
         lanes = F.broadcast(
-            points.groupBy("cell").agg(F.ceil(F.count("*") / ROWS_PER_LANE).alias("lanes"))
+            points.groupBy("cell").agg(F.ceil(F.count("*") / lane_rows).alias("lanes"))
         )
-        settings, blocks = self.settings, self.folds * self.blocks
-        tasks = min(blocks * (n_points // ROWS_PER_LANE + 1), MAX_TASKS)
+        tasks = min(blocks * (n_points // lane_rows + 1), MAX_TASKS)
         tile = (F.col("lane") * self.cells.count + F.col("cell")) * blocks + F.col("block")
 
         def by_tile(side, lane):

@@ -5,7 +5,9 @@ from typing import NamedTuple
 
 import numpy as np
 
+# Numbers of (tree, row) pairs that keep the work within a processor's cache.
 ENTRIES_AT_ONCE = 1 << 16
+WALKS_AT_ONCE = 1 << 14
 
 FEATURES_PER_SPLIT = {"auto": math.sqrt, "sqrt": math.sqrt, "log2": math.log2}
 
@@ -47,19 +49,21 @@ class Grove(NamedTuple):
 
     def votes(self, features: np.ndarray) -> np.ndarray:
         """The sum, over the trees, of the share of label 1 in the leaf that each row reaches."""
+        slices = np.array_split(features, len(features) * self.trees // WALKS_AT_ONCE + 1)
+        return np.concatenate([self._walk(rows) for rows in slices])
+
+    def _walk(self, features: np.ndarray) -> np.ndarray:
         rows, width = features.shape
-        votes, values = np.zeros(rows), features.ravel()
-        step = ENTRIES_AT_ONCE // max(rows, 1) + 1
-        for first in range(0, self.trees, step):
-            node, row = np.indices((min(step, self.trees - first), rows)).reshape(2, -1)
-            node, start = node + first, row * width
-            while len(node):
-                for _ in range(4):
-                    above = values.take(start + self.feature.take(node)) > self.threshold.take(node)
-                    node = self.child.take(node) + above
-                done = self.child.take(node) == node
-                votes += np.bincount(start[done] // width, self.share.take(node[done]), rows)
-                node, start = node[~done], start[~done]
+        node, row = np.indices((self.trees, rows)).reshape(2, -1)
+        votes, values, start = np.zeros(rows), features.ravel(), row * width
+        while len(node):
+            for _ in range(4):
+                above = values.take(start + self.feature.take(node)) > self.threshold.take(node)
+                node = self.child.take(node) + above
+            at_leaf = self.child.take(node) == node
+            done, going = np.flatnonzero(at_leaf), np.flatnonzero(~at_leaf)
+            votes += np.bincount(start.take(done) // width, self.share.take(node.take(done)), rows)
+            node, start = node.take(going), start.take(going)
         return votes
 
 

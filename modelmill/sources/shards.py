@@ -11,6 +11,7 @@ from modelmill.sources.files import Folder
 
 ONE_ROW_GROUP = {"parquet.block.size": 2**31 - 1}
 COMPLETE_MARKER = "_SHARDS"
+FEW_SHARDS = 50
 
 
 def write_shards(
@@ -23,8 +24,9 @@ def write_shards(
 ) -> None:
     """Write each `shard`, numbered from 0, as one file with its rows in `row_no` order.
 
-    Spark commits the files, so lost or repeated tasks leave nothing behind. Tasks then give them
-    their final names, and a marker declares the folder complete. `options` go to the writer.
+    Spark commits the files, so lost or repeated tasks leave nothing behind. They then get their
+    final names, from tasks unless they are few, and a marker declares the folder complete.
+    `options` go to the Parquet writer.
     """
     spark = df.sparkSession
     tasks = max(cores(df), int(spark.conf.get("spark.sql.shuffle.partitions")))
@@ -38,14 +40,13 @@ def write_shards(
         .parquet(path)
     )
     folder = Folder.at(spark, path)
-
-    def publish(shards):
-        for (shard,) in shards:
-            _publish(folder, shard)
-
     staged = [name.removeprefix("shard=") for name in folder.names() if name.startswith("shard=")]
     count = max(map(int, staged), default=-1) + 1
-    spark.range(count).foreachPartition(publish)
+    if count <= FEW_SHARDS:
+        for shard in range(count):
+            _publish(folder, shard)
+    else:
+        spark.range(count).foreach(lambda shard: _publish(folder, shard.id))
     folder.write(COMPLETE_MARKER, str(count).encode())
 
 

@@ -1,3 +1,5 @@
+import re
+
 import numpy as np
 import pytest
 
@@ -7,6 +9,7 @@ from modelmill.operators.neighbours import nearest_neighbours
 from modelmill.plans.credit import neighbours as credit
 from modelmill.plans.credit.tables import AMOUNTS
 from modelmill.plans.marketing.preparation import bank_resample
+from modelmill.runtime import materialize
 from tests.support import brute_force_neighbours, frame, load, values
 
 rng = np.random.default_rng(0)
@@ -16,6 +19,8 @@ CLOUDS = {
     "a third are copies": rng.normal(size=(900, 4)) * (np.arange(900) % 3 > 0)[:, None],
     "far from the origin": 1e9 + rng.normal(size=(500, 3)),
     "with outliers": rng.standard_cauchy((1_500, 3)) ** 3,
+    "of any magnitude": rng.normal(size=(400, 2)) * 10 ** rng.uniform(-9, 140, (400, 1)),
+    "signed zeros": rng.choice([0.0, -0.0, 1.0], (60, 2)),
     "all equal": np.ones((20, 2)),
     "fewer than k": rng.normal(size=(3, 2)),
 }
@@ -53,6 +58,16 @@ def test_the_search_is_exact_with_many_cells_lanes_and_no_broadcast(spark, monke
     assert frame(found, "id", "neighbour_no").neighbour_id.tolist() == expected
 
 
+def test_copies_are_thinned_before_they_are_shuffled(spark, monkeypatch, capsys):
+    def explained(df):
+        df.explain()
+        return materialize(df)
+
+    monkeypatch.setattr(neighbours, "materialize", explained)
+    nearest_neighbours(points_table(spark, CLOUDS["all equal"]), ["id"], "features", 4)
+    assert re.search("WindowGroupLimit .* Partial", capsys.readouterr().out)
+
+
 @pytest.mark.parametrize("rows", [0, 1])
 def test_a_lone_row_has_no_neighbour(spark, rows):
     marked = resampling.mark_tomek_links(points_table(spark, np.ones((rows, 2))), ["id"]).collect()

@@ -1,3 +1,4 @@
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -33,8 +34,10 @@ def test_a_table_beyond_its_bound_is_not_collected(spark):
         runtime.collect_bounded(spark.range(3), 2, "the table")
 
 
-def test_every_job_says_what_it_does():
-    assert all(summary(job).endswith(".") for job in all_jobs().values())
+def test_the_job_list_is_current():
+    listed = (Path(__file__).parents[1] / "docs/jobs.md").read_text()
+    for name, job in all_jobs().items():
+        assert f"| `{name}` | {summary(job)} |" in listed
 
 
 def test_settings_are_literals_or_text():

@@ -9,14 +9,8 @@ from modelmill.plans.vision.classification import image_model_inference
 from modelmill.plans.vision.preparation import normalize_images
 from modelmill.plans.vision.tables import saved_autoencoder
 from tests.plain_networks import Checkpoint
+from tests.plain_pictures import gray_images, plain_bicubic, plain_input
 from tests.support import assert_standard_normal, frame, load
-from tests.test_images import plain_bicubic, plain_input
-
-
-def gray_images(folder):
-    images = load(folder, "gray_images").sort_values("image_id")
-    whole = images[images.pixels.str.len() == 784]
-    return whole.assign(image=whole.pixels * 2 / 255 - 1).reset_index(drop=True)
 
 
 def test_wide_and_deep_logits(spark, awkward):
