@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
 from modelmill.functions.columns import constant, finite_sql, is_finite, quoted
-from modelmill.runtime import cores, local_table
+from modelmill.runtime import local_table, task_budget
 
 # Entries of a type table that stand for numbers. Every other entry is a category.
 NUMERIC_TYPES = ("pos", "real", "count")
@@ -106,7 +106,7 @@ def sketch_columns(
     Merging has two stages, so that no task sees the sketches of all partitions.
     """
     lane = (F.spark_partition_id() % MERGE_LANES).alias("lane")
-    scan, parts = df.coalesce(4 * cores(df)), []
+    scan, parts = df.coalesce(task_budget(df)), []
     for data_type in dict.fromkeys(df.schema[name].dataType for name in columns):
         present = is_finite if isinstance(data_type, NumericType) else F.isnotnull
         alike = [name for name in columns if df.schema[name].dataType == data_type]

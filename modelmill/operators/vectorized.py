@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, IntegerType, StructType
 
 from modelmill.functions.arrow import from_numpy, rebatch
-from modelmill.runtime import cached, cores
+from modelmill.runtime import cached, task_budget
 
 PIECE_VALUES = 1 << 18
 COLLECT_BYTES = 128 << 20
@@ -126,5 +126,5 @@ def cached_blocks(df: DataFrame, block_rows: int = BLOCK_ROWS) -> Iterator[Block
 
     with cached(df.mapInArrow(pack, "block binary")) as held:
         # Every task of a pass sends a whole sum, so their number follows the cluster, not the data.
-        packed = held.coalesce(4 * cores(df))
+        packed = held.coalesce(task_budget(df))
         yield Blocks(packed, packed.rdd.getNumPartitions())

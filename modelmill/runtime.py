@@ -89,6 +89,11 @@ def cores(df: DataFrame) -> int:
     return df.sparkSession.sparkContext.defaultParallelism
 
 
+def task_budget(df: DataFrame) -> int:
+    """Enough tasks to keep the cluster busy, also one that has yet to allocate its executors."""
+    return max(2 * cores(df), int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+
 def spread(scan: DataFrame, *key: str) -> DataFrame:
     """Shuffle a scan over all cores, but only if its files give fewer splits than that."""
     if scan.rdd.getNumPartitions() >= cores(scan):

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from modelmill.runtime import cores
+from modelmill.runtime import task_budget
 from modelmill.sources.files import Folder
 
 ONE_ROW_GROUP = {"parquet.block.size": 2**31 - 1}
@@ -28,8 +28,7 @@ def write_shards(
     final names, from tasks unless they are few, and a marker declares the folder complete.
     `options` go to the Parquet writer.
     """
-    spark = df.sparkSession
-    tasks = max(cores(df), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    spark, tasks = df.sparkSession, task_budget(df)
     (
         df.repartitionById(tasks, (F.col("shard") % tasks).cast("int"))
         .sortWithinPartitions("shard", "row_no")

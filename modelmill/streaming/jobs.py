@@ -3,7 +3,7 @@
 Run again with the same `output_dir`, a job goes on where it stopped. Rows may come arbitrarily
 late and more than once, so none of them sets a watermark: a job that counts rows remembers their
 ids, spread by hash over the state store. Keyword arguments go to `Feed`, with which a job can also
-run for good.
+be kept running.
 """
 
 from pyspark.sql import DataFrame, SparkSession

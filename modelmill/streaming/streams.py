@@ -16,7 +16,7 @@ STATE_STORE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBSta
 
 @dataclass(frozen=True)
 class Feed:
-    """How a job takes in files: those that have arrived, or for good `every` '5 minutes' or so."""
+    """How a job takes in files. With an interval `every`, such as '5 minutes', it keeps running."""
 
     spark: SparkSession
     data_dir: str
