@@ -31,6 +31,12 @@ def values(df, name, order="id") -> list:
     return [row[name] for row in df.orderBy(order).collect()]
 
 
+def final_plan(df) -> str:
+    """The physical plan by which `df` is in the end computed."""
+    df.collect()
+    return df._jdf.queryExecution().executedPlan().toString().split("\n+- == Initial Plan")[0]
+
+
 def run_sql(statement, folder) -> pa.Table:
     with duckdb.connect() as connection:
         for path in Path(folder).glob("*.parquet"):

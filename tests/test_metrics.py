@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from modelmill.functions.arrow import to_numpy
 from modelmill.functions.columns import argmax, predicted_class
-from modelmill.operators import classification, ranking
+from modelmill.operators import classification, ranking, staged_ranking
 from modelmill.plans.runs import scores
-from tests.support import auc, average_precision, frame
+from tests.support import auc, average_precision, final_plan, frame
 
 
 def test_one_half_is_class_zero_and_the_first_maximum_wins(spark):
@@ -31,9 +31,9 @@ def test_auc_average_precision_and_f1(spark):
     assert (row.auc, row.average_precision, row.f1) == pytest.approx((0.75, 5 / 6, 2 / 3))
 
 
-@pytest.mark.parametrize("packed_rows", [0, 10_000])
-def test_staged_metrics_follow_the_definitions(spark, monkeypatch, packed_rows):
-    monkeypatch.setattr(ranking, "MAX_PACKED_ROWS", packed_rows)
+@pytest.mark.parametrize("rows_per_range", [40, 10_000])
+def test_staged_metrics_follow_the_definitions(spark, monkeypatch, rows_per_range):
+    monkeypatch.setattr(staged_ranking, "ROWS_PER_RANGE", rows_per_range)
     rng = np.random.default_rng(0)
     table = pd.DataFrame({"label": rng.integers(0, 2, 700)})
     table["x"] = table.label + rng.normal(size=700)
@@ -41,13 +41,14 @@ def test_staged_metrics_follow_the_definitions(spark, monkeypatch, packed_rows):
     def stages(x):
         return [x, x.round(), 0 * x, -x]
 
-    found = ranking.staged_ranking_metrics(
+    found = staged_ranking.staged_ranking_metrics(
         spark.createDataFrame(table), lambda batch: stages(to_numpy(batch["x"])), 4, batch_rows=64
     )
     for row, logits in zip(found.orderBy("stage").collect(), stages(table.x), strict=True):
         f1 = 2 * table.label[logits > 0].sum() / ((logits > 0).sum() + table.label.sum())
         expected = auc(table.label, logits), average_precision(table.label, logits), f1
         assert (row.auc, row.average_precision, row.f1) == pytest.approx(expected)
+    assert final_plan(found).count("MapInArrow") == 1
 
 
 def test_scores_too_close_for_the_bins_are_ranked_exactly(spark):
