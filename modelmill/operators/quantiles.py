@@ -12,6 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from modelmill.functions.columns import constant
 from modelmill.operators.ordering import running_totals
 from modelmill.operators.selection import finite_values, sketch_columns
 from modelmill.runtime import local_table, materialize
@@ -117,8 +118,10 @@ def _locate_ranks(values: DataFrame, probabilities: Sequence[float]) -> list[Row
         (F.sum("n").over(of_column.orderBy("bin")) - F.col("n")).alias("before"),
         F.sum("n").over(of_column).alias("total"),
     )
-    positions = [float(p) * (F.col("total") - 1) for p in probabilities]
-    ranks = F.array_distinct(F.array(*map(F.floor, positions), *map(F.ceil, positions)))
+    shares = constant([float(p) for p in probabilities], "array<double>")
+    positions = F.transform(shares, lambda p: p * (F.col("total") - 1))
+    around = F.transform(positions, lambda at: F.array(F.floor(at), F.ceil(at)))
+    ranks = F.array_distinct(F.flatten(around))
     located = bins.withColumn("rank", F.explode(ranks))
     return located.filter("rank >= before and rank < before + n").collect()
 
