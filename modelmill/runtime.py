@@ -58,6 +58,17 @@ def output_folder(spark: SparkSession, job: str, output_dir: str | None) -> str:
     return str(folder).rstrip("/")
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """A path of its own in shared storage. What a block writes there is removed at its end."""
+    location = f"{shared_folder(spark)}/scratch-{uuid.uuid4().hex}"
+    try:
+        yield location
+    finally:
+        path = spark._jvm.org.apache.hadoop.fs.Path(location)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute `df` once into shared storage, where it outlives any executor."""
     shared_folder(df.sparkSession)
@@ -101,9 +112,11 @@ def spread(scan: DataFrame, *key: str) -> DataFrame:
     return scan.repartition(cores(scan), *key)
 
 
-def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
+def concurrently(
+    spark: SparkSession, *actions: Callable[[], object], at_once: int | None = None
+) -> list:
     """Run independent Spark actions side by side and return their results in order."""
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(at_once or len(actions)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]
 

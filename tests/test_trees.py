@@ -3,12 +3,12 @@ import json
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.functions import array_to_vector
 
-from modelmill.models import block_forest, boosting
-from modelmill.models.block_forest import BlockForests
+from modelmill.functions.randomness import random_bits, uniforms
 from modelmill.models.boosting import Boosting, fit_boosted_trees
-from modelmill.models.forest import Forest
-from modelmill.models.groves import Examples, ForestSetting, grow
+from modelmill.models.forest import Forest, ForestSetting, tune_forest
 from modelmill.models.trees import Ensemble, Round, early_stop
 from modelmill.plans.credit import studies as credit
 from modelmill.plans.credit.saved_models import boosted_early_stopping
@@ -33,12 +33,15 @@ def vectors(spark, planted):
     return table.selectExpr("id", "array(a, b, c) as features", "label", "int(id % 3) as fold")
 
 
-def textbook_leaves(x, gradient, curvature, depth):
-    """The leaf value of each row in one greedily grown tree, by trying every split."""
+def textbook_tree(x, gradient, curvature, depth):
+    """Each row's leaf value in one greedily grown tree, and its gains, by trying every split."""
 
     def quality(rows):
         return gradient[rows].sum() ** 2 / (curvature[rows].sum() + 1)
 
+    def gain(yes):
+        return quality(yes) + quality(~yes) - quality(yes | ~yes)
+
     sides = [
         (column < cut) | (np.isnan(column) & missing_yes)
         for column in x.T
@@ -46,35 +49,32 @@ def textbook_leaves(x, gradient, curvature, depth):
         for missing_yes in (False, True)
     ]
     sides = [yes for yes in sides if min(curvature[yes].sum(), curvature[~yes].sum()) >= 1]
-    yes = max(sides, key=lambda yes: quality(yes) + quality(~yes), default=None)
-    leaves = np.full(len(x), -gradient.sum() / (curvature.sum() + 1))
-    if depth and yes is not None and quality(yes) + quality(~yes) > quality(yes | ~yes) + 1e-6:
+    yes = max(sides, key=gain, default=None)
+    leaves, gains = np.full(len(x), -gradient.sum() / (curvature.sum() + 1)), []
+    if depth and yes is not None and gain(yes) > 1e-6:
+        gains.append(gain(yes))
         for side in (yes, ~yes):
-            leaves[side] = textbook_leaves(x[side], gradient[side], curvature[side], depth - 1)
-    return leaves
+            leaves[side], below = textbook_tree(x[side], gradient[side], curvature[side], depth - 1)
+            gains += below
+    return leaves, gains
 
 
-def test_one_tree_per_pass_is_textbook_boosting(spark, planted, monkeypatch):
-    monkeypatch.setattr(boosting, "ROUNDS_PER_CHECK", 2)
+def test_margins_and_gains_are_those_of_textbook_boosting(spark, planted):
     table = spark.createDataFrame(planted)
-    settings = Boosting(0.3, row_sample=1, feature_sample=1, max_rounds=3, trees_per_pass=1)
+    settings = Boosting(0.3, feature_sample=1, max_rounds=20, patience=12)
     grown = fit_boosted_trees(table, table, ["id"], "abc", settings).grown
+    nodes = grown.to_nodes(spark)
+    recorded = frame(nodes.filter("not is_leaf"), "gain").groupby("tree_no").gain.agg(list)
+    bits = table.select("id", random_bits("row sample", settings.seed, "id").alias("bits"))
+    sampled = uniforms(frame(bits, "id").bits.to_numpy(), 20).T < settings.row_sample
+
     x, margin = planted[list("abc")].to_numpy(), np.zeros(len(planted))
-    for _ in range(3):
+    for used, recorded_gains in zip(sampled, recorded, strict=True):
         p = 1 / (1 + np.exp(-margin))
-        margin += 0.3 * textbook_leaves(x, p - planted.label.to_numpy(), p * (1 - p), 2)
-    reloaded = Ensemble.from_nodes(grown.to_nodes(spark))
-    assert np.allclose(frame(reloaded.transform(table), "id").margin, margin)
-
-
-def test_trees_grown_together_learn_as_fast_as_trees_grown_one_by_one(spark, planted):
-    table, losses = spark.createDataFrame(planted), []
-    for together in (1, 16):
-        settings = Boosting(max_rounds=16, trees_per_pass=together)
-        grown = fit_boosted_trees(table, table, ["id"], "abc", settings).grown
-        margin = grown.margins(planted[list("abc")].to_numpy())
-        losses.append((np.logaddexp(0, margin) - planted.label * margin).mean())
-    assert losses[0] < 0.62 and losses[1] == pytest.approx(losses[0], abs=0.003)
+        leaves, gains = textbook_tree(x, (p - planted.label.values) * used, p * (1 - p) * used, 2)
+        margin += 0.3 * leaves
+        assert recorded_gains == pytest.approx(sorted(gains))
+    assert np.allclose(frame(Ensemble.from_nodes(nodes).transform(table), "id").margin, margin)
 
 
 def test_early_stopping_counts_from_the_best_round():
@@ -136,56 +136,55 @@ def test_call_length_beats_the_noise_columns(spark, small, tmp_path):
     assert load(tmp_path, "test_ranking").auc[0] > 0.8
 
 
-@pytest.mark.parametrize("impurity", ["gini", "entropy"])
-def test_a_grove_honours_its_limits(impurity):
-    x = np.arange(40.0)[:, None]
-    labels = ((x[:, 0] >= 10) & (x[:, 0] != 37)).astype(int)
+def test_a_forest_scores_as_mllib_does_whatever_the_partitioning(vectors):
+    setting = ForestSetting(7, "log2", 6, min_rows_per_leaf=3, impurity="entropy")
+    forest = Forest.fit(vectors.repartition(5), ["id"], 1, setting)
+    rows = vectors.coalesce(1).sortWithinPartitions("id")
+    rows = rows.withColumn("features", array_to_vector("features"))
+    limits = {"numTrees": 7, "maxDepth": 6, "minInstancesPerNode": 3, "impurity": "entropy"}
+    model = RandomForestClassifier(featureSubsetStrategy="log2", seed=1, **limits).fit(rows)
+    expected = [row.probability[1] for row in model.transform(rows).collect()]
+    assert np.allclose(frame(forest.transform(vectors), "id").probability, expected)
 
-    def shares(depth, to_split, per_leaf):
-        setting = ForestSetting(2, "sqrt", depth, to_split, per_leaf, impurity)
-        grove = grow(Examples.of(x, labels), np.ones((2, 40)), setting, np.random.default_rng(0))
-        return grove.votes(x) / 2
 
-    stump = [0] * 10 + [29 / 30] * 30
-    assert np.allclose(shares(9, 2, 1), labels)
-    assert np.allclose(shares(1, 2, 1), stump) and np.allclose(shares(9, 31, 1), stump)
-    assert np.allclose(shares(9, 2, 5), [0] * 10 + [1] * 25 + [0.8] * 5)
+def test_nodes_with_too_few_rows_are_not_split(vectors):
+    def different_answers(min_rows_to_split):
+        forest = Forest.fit(vectors, ["id"], 1, ForestSetting(1, "sqrt", 9, min_rows_to_split))
+        return frame(forest.transform(vectors), "id").probability.nunique()
 
+    # The bootstrap at the root has about 1,500 rows, and no child more than seven eighths of them.
+    assert [different_answers(1_700), different_answers(1_380)] == [1, 2]
 
-@pytest.mark.parametrize("rows_per_block", [50_000, 25])
-def test_block_forests_have_their_trees_and_learn(vectors, monkeypatch, rows_per_block):
-    monkeypatch.setattr(block_forest, "ROWS_PER_BLOCK", rows_per_block)
-    monkeypatch.setattr(block_forest, "ROWS_PER_LANE", 60)
-    settings = [ForestSetting(trees, "sqrt", 6, 5, 2, "gini") for trees in (20, 34)]
-    forests = BlockForests.fit(vectors, ["id"], settings, seed=1, folds=3)
-    fold = (forests.groves.block / forests.blocks).cast("int")
-    trees = forests.groves.groupBy("cell", fold, "setting").sum("trees").collect()
-    assert len(trees) == forests.cells.count * 3 * 2
-    assert all(2 * total == settings[setting].trees for _, _, setting, total in trees)
-    scored = frame(forests.transform(vectors), "id")
-    assert scored.id.tolist() == list(range(1_500))
-    assert all(auc(scored.label, shares) > 0.75 for shares in np.stack(scored.probabilities).T)
 
-
-def test_a_held_out_fold_never_reaches_its_forest(spark):
+def test_the_search_fits_a_bounded_draw_and_no_held_out_row(spark):
     noise = spark.range(1_200).selectExpr(
-        "id", "array(double(id)) as features", "pmod(hash(id), 2) as label", "int(id % 3) as fold"
+        "id",
+        "transform(sequence(1, 4), i -> double(hash(id, i))) as features",
+        "pmod(hash(id), 2) as label",
+        "int(id % 3) as fold",
     )
-    forests = BlockForests.fit(noise, ["id"], [ForestSetting(1, "sqrt", 30, 2, 1, "gini")], 0, 3)
-    scored = frame(forests.transform(noise), "id")
-    assert auc(scored.label, scored.probabilities.str[0]) == pytest.approx(0.5, abs=0.07)
+    search, forest = tune_forest(noise, ["id"], [ForestSetting(1, "sqrt", 30)], 0, 600, folds=3)
+    assert search.scores.first().mean_f1 == pytest.approx(0.5, abs=0.06)
+    scored = frame(forest.transform(noise), "id")
+    # The tree knows by heart the 63% of half the rows that are in its bootstrap.
+    assert ((scored.probability > 0.5) == scored.label).mean() == pytest.approx(0.658, abs=0.05)
 
 
-def test_a_saved_forest_scores_the_same(vectors, tmp_path):
-    forest = Forest.fit(vectors, "id", seed=1, trees=5, depth=3)
-    forest.save(f"{tmp_path}/forest")
+def test_a_saved_forest_scores_the_same(spark, vectors, tmp_path):
+    forest = Forest.fit(vectors, ["id"], 1, ForestSetting(trees=5, max_depth=3))
+    forest.save(spark, str(tmp_path))
     before, after = (
         frame(model.transform(vectors), "id").probability
-        for model in (forest, Forest.load(f"{tmp_path}/forest"))
+        for model in (forest, Forest.load(spark, str(tmp_path)))
     )
     assert before.equals(after) and before.nunique() > 2
 
 
+def test_a_forest_without_rows_is_refused_in_plain_words(vectors):
+    with pytest.raises(ValueError, match="no row has a label"):
+        Forest.fit(vectors.limit(0), ["id"], seed=1)
+
+
 def test_the_forest_study_tunes_evaluates_and_scores_prospects(spark, small, tmp_path):
     rows = frame(marketing.bank_forest_study(spark, small, tmp_path), "contact_id")
     test = rows[rows.used_as == "test"]
