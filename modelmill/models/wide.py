@@ -2,12 +2,15 @@
 
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from modelmill.functions.columns import constant, sigmoid
+from modelmill.functions.arrow import to_numpy
+from modelmill.functions.columns import sigmoid
+from modelmill.operators.vectorized import append_columns
 from modelmill.runtime import materialize
 
 MAX_WEIGHTS = 1 << 20
@@ -48,8 +51,9 @@ class WideModel:
 
     def transform(self, df: DataFrame) -> DataFrame:
         """Add each row's `weights`, the `bias` and the `probability` of label 1."""
-        table = constant(self.weights, "array<double>")
-        logit = F.aggregate("weights", F.col("bias"), lambda total, weight: total + weight)
-        return df.withColumns(
-            {"weights": F.transform("wide_ids", lambda i: table[i]), "bias": F.lit(self.bias)}
-        ).withColumn("probability", sigmoid(logit))
+        table = df.sparkSession.sparkContext.broadcast(np.array(self.weights))
+        weighed = append_columns(
+            df, lambda batch: [table.value[to_numpy(batch["wide_ids"])]], "weights array<double>"
+        )
+        logit = F.aggregate("weights", F.lit(self.bias), lambda total, weight: total + weight)
+        return weighed.withColumns({"bias": F.lit(self.bias), "probability": sigmoid(logit)})

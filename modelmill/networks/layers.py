@@ -259,25 +259,20 @@ def max_pool(side: int) -> Layer:
 
 
 def mean_pool(side: int | None = None) -> Layer:
-    """The mean of square cells, or of the whole picture."""
+    """The mean of square cells, or of the whole picture. For inference only."""
 
     def apply(run, x):
         count, height, width, channels = x.shape
         down, across = (side, side) if side else (height, width)
         y = x.reshape(count, height // down, down, width // across, across, channels).mean((2, 4))
-        return y, lambda slope: (slope / (down * across)).repeat(down, 1).repeat(across, 2)
+        return y, None
 
     return Layer(apply)
 
 
 def add_channels(extra: int) -> Layer:
-    """Appends channels of zeros."""
-
-    def apply(run, x):
-        channels = x.shape[-1]
-        return np.pad(x, [(0, 0)] * 3 + [(0, extra)]), lambda slope: slope[..., :channels]
-
-    return Layer(apply)
+    """Appends channels of zeros. For inference only."""
+    return Layer(lambda run, x: (np.pad(x, [(0, 0)] * 3 + [(0, extra)]), None))
 
 
 def _channel_bias(name: str, channels: int, spread: float) -> Layer:

@@ -8,7 +8,7 @@ from dataclasses import dataclass, replace
 from functools import cached_property
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegralType, StringType
 
@@ -17,6 +17,7 @@ from modelmill.operators.joins import lookup
 from modelmill.operators.ordering import number_rows
 from modelmill.operators.selection import melt, project
 from modelmill.runtime import local_table, materialize
+from modelmill.sources.tables import read_table, write_table
 
 ENTRY_OVERHEAD_BYTES = 48
 MAX_LITERAL_BYTES = 2_000
@@ -49,15 +50,38 @@ class Vocabulary:
         cls, values: DataFrame, columns: Sequence[str], order: str = "value", start: int = 0
     ) -> "Vocabulary":
         """Number a materialised table of distinct (column_name, value) by its column `order`."""
-        entry_bytes = F.octet_length(F.col("value").cast("string")) + ENTRY_OVERHEAD_BYTES
-        measured = values.groupBy("column_name").agg(F.count("*"), F.sum(entry_bytes))
-        sizes, byte_sizes = dict.fromkeys(columns, 0), dict.fromkeys(columns, 0)
-        for name, entries, size in measured.collect():
-            sizes[name], byte_sizes[name] = entries, size
+        sizes, byte_sizes = _measure(values, columns)
         numbered = number_rows(values, [order], ["column_name"], rows=sum(sizes.values()))
         table = numbered.select("column_name", "value", (F.col("row_no") + start).alias("code"))
         return cls(materialize(table), sizes, byte_sizes)
 
+    @classmethod
+    def of_integers(
+        cls, spark: SparkSession, known: Mapping[str, Sequence[int]], start: int = 0
+    ) -> "Vocabulary":
+        """Number each column's listed values from `start` by their first position in the list."""
+        entries = {}
+        for name, values in known.items():
+            for code, value in enumerate(values, start):
+                entries.setdefault((name, value), (name, value, code))
+        table = local_table(spark, entries.values(), "column_name string, value long, code long")
+        sizes = {name: len(values) for name, values in known.items()}
+        return cls(table, sizes, {name: n * ENTRY_OVERHEAD_BYTES for name, n in sizes.items()})
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str, sizes: Mapping[str, int]) -> "Vocabulary":
+        """Restore a code table, which must still have the `sizes` that `save` returned."""
+        table = read_table(spark, folder, "codes")
+        loaded = cls(table, *_measure(table, list(sizes)))
+        if loaded.sizes != sizes:
+            raise ValueError(f"the code table in {folder} is incomplete")
+        return loaded
+
+    def save(self, folder: str) -> dict[str, int]:
+        """Store the code table in `folder`, and return each column's number of entries."""
+        write_table(self.table, folder, "codes")
+        return dict(self.sizes)
+
     def in_one_space(self) -> "Vocabulary":
         """The same values, with each column's codes continuing where the previous column's end."""
         offsets = dict(zip(self.sizes, accumulate(self.sizes.values(), initial=0)))
@@ -158,6 +182,16 @@ def embedding_spec(vocabulary: Vocabulary, continuous: Sequence[str]) -> DataFra
     )
 
 
+def _measure(values: DataFrame, columns: Sequence[str]) -> tuple[dict[str, int], dict[str, int]]:
+    """Each column's number of values, and about how many bytes they take in a join."""
+    entry_bytes = F.octet_length(F.col("value").cast("string")) + ENTRY_OVERHEAD_BYTES
+    measured = values.groupBy("column_name").agg(F.count("*"), F.sum(entry_bytes))
+    sizes, byte_sizes = dict.fromkeys(columns, 0), dict.fromkeys(columns, 0)
+    for name, entries, size in measured.collect():
+        sizes[name], byte_sizes[name] = entries, size
+    return sizes, byte_sizes
+
+
 def _code_array(df: DataFrame, vocabulary: Vocabulary, name: str) -> DataFrame:
     codes = F.array(*map(column, vocabulary.sizes)).cast("array<long>")
     encoded = vocabulary.transform(df, unseen=0, null=0)

@@ -1,13 +1,18 @@
 """Single small files in the storage that Spark uses: manifests, markers and training state."""
 
+import json
 import posixpath
 import re
 import uuid
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyarrow import fs
 from pyspark.sql import SparkSession
 
+MODEL_MANIFEST = "model.json"
+
 
 @dataclass(frozen=True)
 class Folder:
@@ -44,3 +49,22 @@ class Folder:
         """The entries of this folder or of one below it. A missing folder has none."""
         selector = fs.FileSelector(posixpath.join(self.path, subfolder), allow_not_found=True)
         return sorted(entry.base_name for entry in self.filesystem.get_file_info(selector))
+
+
+@contextmanager
+def saving(spark: SparkSession, location: str, kind: str) -> Iterator[dict]:
+    """A saved model's manifest, to be filled in. The folder is incomplete until the block ends."""
+    folder, manifest = Folder.at(spark, location), {"kind": kind}
+    folder.write(MODEL_MANIFEST, b"{}")
+    yield manifest
+    folder.write(MODEL_MANIFEST, json.dumps(manifest, indent=1).encode())
+
+
+def read_manifest(spark: SparkSession, location: str, kinds: Collection[str]) -> dict:
+    """What `saving` recorded, if it came to its end and the model is of one of these kinds."""
+    manifest = json.loads(Folder.at(spark, location).read(MODEL_MANIFEST) or "{}")
+    if not manifest:
+        raise FileNotFoundError(f"{location} holds no completely saved model")
+    if manifest.get("kind") not in kinds:
+        raise ValueError(f"unknown kind of model {manifest.get('kind')!r} in {location}")
+    return manifest

@@ -1,9 +1,9 @@
 import numpy as np
 import pytest
 
-from modelmill.networks.tabular import restore_tabular
+from modelmill.networks.predictors import Predictor
 from modelmill.plans.credit.saved_models import row_embeddings, saved_wide_deep_scoring
-from modelmill.plans.credit.tables import AMOUNTS, CODED, read_accounts
+from modelmill.plans.credit.tables import AMOUNTS, CODED
 from modelmill.plans.vision import autoencoding, canvases
 from modelmill.plans.vision.classification import image_model_inference
 from modelmill.plans.vision.preparation import normalize_images
@@ -28,12 +28,12 @@ def test_wide_and_deep_logits(spark, awkward):
 
 @pytest.mark.parametrize("tensor", ["fc2.weight", "fc3.bias", "pay_0.codes", "amounts.std"])
 def test_a_missing_or_misshapen_tensor_is_refused(spark, tiny, tensor):
-    weights, accounts = Checkpoint(tiny, "wide_deep").tensors, read_accounts(spark, tiny)
+    weights = Checkpoint(tiny, "wide_deep").tensors
     with pytest.raises(ValueError, match="has the shape"):
-        restore_tabular(accounts, weights | {tensor: weights[tensor][1:]}, CODED, AMOUNTS)
+        Predictor.from_tensors(spark, weights | {tensor: weights[tensor][1:]}, CODED, AMOUNTS)
     del weights[tensor]
     with pytest.raises(ValueError, match=f"lacks the tensor {tensor}"):
-        restore_tabular(accounts, weights, CODED, AMOUNTS)
+        Predictor.from_tensors(spark, weights, CODED, AMOUNTS)
 
 
 def test_an_unknown_model_is_refused(spark, tiny):
