@@ -7,14 +7,14 @@ that is run again sees the same rows.
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from modelmill.functions.columns import column, constant
-from modelmill.runtime import cores
+from modelmill.runtime import cores, local_table
 
 RANGE = "_range"
 ROWS_PER_RANGE = 500_000
@@ -68,6 +68,28 @@ def number_rows(
     return counted.withColumns(added).drop("_count", "_count_total")
 
 
+def number_rows_in_shards(
+    df: DataFrame, order: Sequence[str], parts: Sequence[int], shard_rows: int, like: DataFrame
+) -> DataFrame:
+    """Add `row_no` with one shuffle of whole rows, after which no shard spans two partitions.
+
+    The table consists of consecutive `parts` of the given sizes, each of which is cut into shards
+    of `shard_rows`. `like` has exactly the sort keys of `df`. Only these are numbered, to find the
+    keys at which ranges of whole shards begin.
+    """
+    rows = sum(parts)
+    stride = shard_rows * (rows // (_range_count(like, rows) * shard_rows) + 1)
+    bounds = pairwise(accumulate(parts, initial=0))
+    starts = [start for first, end in bounds for start in range(first, end, stride)]
+    wanted = local_table(df.sparkSession, zip(starts[1:]), "row_no long")
+    firsts = number_rows(like.select(*map(column, order)), order, rows=rows)
+    firsts = firsts.join(F.broadcast(wanted), "row_no").select("row_no", F.to_json(_key(order)))
+    ranged = _search_cuts(df, order, [text for _, text in sorted(firsts.collect())])
+    in_range = F.row_number().over(Window.partitionBy(RANGE).orderBy(*map(column, order))) - 1
+    row_no = constant(starts, "array<long>")[F.col(RANGE)] + in_range
+    return ranged.withColumn("row_no", row_no).drop(RANGE)
+
+
 def slice_rows(
     df: DataFrame,
     key: str,
@@ -108,14 +130,25 @@ def with_ranges(
     df: DataFrame, keys: Sequence[str], rows: int, like: DataFrame, like_rows: int
 ) -> DataFrame:
     """Add each row's `RANGE`, by a binary search among cuts that are sampled from `like`."""
-    key = F.struct(*[column(name).alias(f"k{i}") for i, name in enumerate(keys)])
-    ranges = min(max(2 * cores(like), rows // ROWS_PER_RANGE), MAX_RANGES)
-    wanted = ranges * SAMPLE_PER_RANGE
-    sample = like.select(key.alias("key")).sample(min(1.0, wanted / max(like_rows, 1)), seed=0)
+    share = _range_count(like, rows) * SAMPLE_PER_RANGE / max(like_rows, 1)
+    sample = like.select(_key(keys).alias("key")).sample(min(1.0, share), seed=0)
     ordered = sample.repartition(1).sortWithinPartitions("key").select(F.to_json("key")).collect()
     cuts = [text for (text,) in ordered[SAMPLE_PER_RANGE::SAMPLE_PER_RANGE]]
-    cut_list = ArrayType(sample.schema["key"].dataType)
-    searching, node = df.withColumns({"_sort_key": key, RANGE: F.lit(0)}), F.col(RANGE)
+    return _search_cuts(df, keys, cuts)
+
+
+def _key(names: Sequence[str]) -> Column:
+    return F.struct(*[column(name).alias(f"k{i}") for i, name in enumerate(names)])
+
+
+def _range_count(df: DataFrame, rows: int) -> int:
+    return min(max(2 * cores(df), rows // ROWS_PER_RANGE), MAX_RANGES)
+
+
+def _search_cuts(df: DataFrame, keys: Sequence[str], cuts: Sequence[str]) -> DataFrame:
+    """Add as `RANGE` how many of the ascending `cuts`, given in JSON, each row has reached."""
+    searching, node = df.withColumns({"_sort_key": _key(keys), RANGE: F.lit(0)}), F.col(RANGE)
+    cut_list = ArrayType(searching.schema["_sort_key"].dataType)
     for step in (1 << bit for bit in reversed(range(len(cuts).bit_length()))):
         level = F.from_json(F.lit(f"[{','.join(cuts[step - 1 :: 2 * step])}]"), cut_list)
         passed = F.get(level, node) <= F.col("_sort_key")

@@ -9,9 +9,9 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from modelmill.functions.columns import constant, even_part
+from modelmill.functions.columns import constant, div, even_part
 from modelmill.functions.randomness import random_bits
-from modelmill.operators.ordering import number_rows
+from modelmill.operators.ordering import number_rows, number_rows_in_shards
 
 SPLITS = ("train", "valid", "test")
 
@@ -19,6 +19,16 @@ BITS_PER_PASS = 10
 SORTABLE_ROWS = 10_000
 
 
+def in_split(rows: DataFrame, split: str) -> DataFrame:
+    """The rows of one split, labelled or not."""
+    return rows.filter(F.col("split") == split)
+
+
+def labelled(rows: DataFrame, split: str) -> DataFrame:
+    """The rows of one split that a model can learn from or be tested on."""
+    return in_split(rows, split).filter("label in (0, 1)")
+
+
 def split_sizes(rows: int, test: float = 0.2, valid: float = 0.1) -> tuple[int, int, int]:
     """Rows for train, valid and test. `valid` is a share of what the test rows leave."""
     n_test = math.ceil(rows * Fraction(str(test)))
@@ -91,22 +101,21 @@ def train_test_split(df: DataFrame, key: Sequence[str], seed: int, test: float =
     return train_valid_test_split(df, key, seed, test=test, valid=0)
 
 
-def shuffle_into_splits(
-    df: DataFrame, key: Sequence[str], seed: int, like: DataFrame | None = None
+def shuffle_into_shards(
+    df: DataFrame, key: Sequence[str], seed: int, shard_rows: int, like: DataFrame
 ) -> DataFrame:
-    """Add a random `split`, and a `row_no` that puts each split in random order, in one sort."""
-    like = df if like is None else like
-    rows, draw = like.count(), random_bits("shuffle", seed, *key)
+    """Add a random `split`, a `row_no` that shuffles each split, and its `shard`, in one sort.
+
+    The shards come out gathered. `like` is a table with exactly the keys of `df`, or `df` itself.
+    """
+    sizes, draw = split_sizes(like.count()), random_bits("shuffle", seed, *key)
     df, like = df.withColumn("_draw", draw), like.withColumn("_draw", draw)
-    shuffled = number_rows(df, ["_draw", *key], like=like, rows=rows)
-    starts = [0, *accumulate(split_sizes(rows)[:-1])]
+    shuffled = number_rows_in_shards(df, ["_draw", *key], sizes, shard_rows, like).drop("_draw")
+    starts = [0, *accumulate(sizes[:-1])]
     part = sum((F.col("row_no") >= start).cast("int") for start in starts[1:])
-    return shuffled.drop("_draw").withColumns(
-        {
-            "split": constant(SPLITS, "array<string>")[part],
-            "row_no": F.col("row_no") - constant(starts, "array<long>")[part],
-        }
-    )
+    row_no = F.col("row_no") - constant(starts, "array<long>")[part]
+    split, shard = constant(SPLITS, "array<string>")[part], div(row_no, shard_rows)
+    return shuffled.withColumns({"split": split, "row_no": row_no, "shard": shard})
 
 
 def stratified_folds(

@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from modelmill.functions.columns import finite_vector, vector
 from modelmill.operators import encoding, sharding
 from modelmill.operators.cleaning import Scaler
-from modelmill.plans.credit.tables import AMOUNTS, CODED, FEATURES, KEY, in_split, read_accounts
+from modelmill.operators.splitting import in_split
+from modelmill.plans.credit.tables import AMOUNTS, CODED, FEATURES, KEY, read_accounts
 from modelmill.plans.datasets import LABELS, load_fold
 from modelmill.runtime import materialize, output_folder
 from modelmill.sources.folds import write_fold
 from modelmill.sources.shards import read_shards, write_shards
-from modelmill.sources.tables import read_table, write_table
+from modelmill.sources.tables import read_table, write_tables
 
 __all__ = [
     "deep_encode",
@@ -98,12 +99,15 @@ def shard_rebalance(
 ) -> DataFrame:
     """Recut a folder of large shards into even small ones, and apply `function` to each of these.
 
-    The default function reports a shard's size and id range. Shard `fetch` is stored for a look.
+    The default function reports a shard's size and id range. All sizes are stored, and shard
+    `fetch` for a look.
     """
     folder = output_folder(spark, "shard_rebalance", output_dir)
     accounts, path = read_table(spark, data_dir, "credit_accounts"), f"{folder}/account_shards"
-    write_shards(sharding.fixed_shards(accounts, [KEY]), path, drop=["row_no"], mode="overwrite")
+    large = sharding.fixed_shards(accounts, [KEY])
+    write_shards(large, path, drop=["row_no"], mode="overwrite", gathered=True)
     stored = read_shards(spark, path, accounts.schema).drop("file_name", "shard")
     even = materialize(sharding.rebalance(stored, [KEY], rows))
-    write_table(sharding.take_shard(even, fetch), folder, "fetched_shard")
+    fetched, sizes = sharding.take_shard(even, fetch), sharding.shard_sizes(even)
+    write_tables(folder, fetched_shard=fetched, shard_sizes=sizes)
     return sharding.map_shards(even, function, schema)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from modelmill.operators import sharding
 from modelmill.plans.marketing.tables import KEY, read_contacts
 from modelmill.runtime import output_folder
-from modelmill.sources.csv_files import read_indexed_csv, write_csv
+from modelmill.sources.csv_files import LINE_END, read_indexed_csv, write_csv
 from modelmill.sources.shards import ONE_ROW_GROUP, read_shards, write_shards
 
 __all__ = ["fixed_size_shards", "indexed_csv_export", "ragged_shards"]
@@ -21,7 +21,7 @@ def indexed_csv_export(
     path = f"{output_folder(spark, 'indexed_csv_export', output_dir)}/contacts_csv"
     contacts = read_contacts(spark, data_dir)
     write_csv(contacts, path, index_by=[KEY], mode="overwrite")
-    return read_indexed_csv(spark, path, contacts.schema)
+    return read_indexed_csv(spark, path, contacts.schema, line_end=LINE_END)
 
 
 def fixed_size_shards(
@@ -36,7 +36,9 @@ def fixed_size_shards(
     path = f"{output_folder(spark, 'fixed_size_shards', output_dir)}/fixed_shards"
     contacts = read_contacts(spark, data_dir)
     sharded = sharding.fixed_shards(contacts, [KEY], rows)
-    write_shards(sharded, path, drop=["row_no"], options=writer_options, mode="overwrite")
+    write_shards(
+        sharded, path, drop=["row_no"], options=writer_options, mode="overwrite", gathered=True
+    )
     return (
         read_shards(spark, path, contacts.schema)
         .groupBy("shard", "file_name")

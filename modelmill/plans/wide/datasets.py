@@ -5,8 +5,8 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from modelmill.functions.columns import div, vector
-from modelmill.operators.splitting import SPLITS, shuffle_into_splits
+from modelmill.functions.columns import vector
+from modelmill.operators.splitting import SPLITS, shuffle_into_shards
 from modelmill.plans.wide.tables import FEATURES, KEY, read_samples
 from modelmill.runtime import concurrently, materialize, output_folder, spread
 from modelmill.sources.csv_files import read_csv, read_indexed_csv, write_csv
@@ -59,13 +59,13 @@ def wide_split_to_shards(
     write_csv(exported, f"{folder}/samples_csv", mode="overwrite")
 
     imported = read_csv(spark, f"{folder}/samples_csv", exported.schema)
-    shuffled = shuffle_into_splits(imported, [KEY], seed, like=samples.select(KEY))
-    sharded = materialize(shuffled.withColumn("shard", div(F.col("row_no"), rows_per_shard)))
+    keys = samples.select(KEY)
+    sharded = materialize(shuffle_into_shards(imported, [KEY], seed, rows_per_shard, like=keys))
 
     def store(split):
         path = f"{folder}/shards/{split}"
         rows = sharded.filter(F.col("split") == split).drop("split")
-        write_shards(rows, path, mode="overwrite")
+        write_shards(rows, path, mode="overwrite", gathered=True)
         return read_shards(spark, path, rows.drop("shard").schema).select(
             KEY,
             F.lit(split).alias("split"),

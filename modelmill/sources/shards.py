@@ -21,17 +21,20 @@ def write_shards(
     drop: Sequence[str] = (),
     options: Mapping[str, object] | None = None,
     mode: str = "errorifexists",
+    gathered: bool = False,
 ) -> None:
     """Write each `shard`, numbered from 0, as one file with its rows in `row_no` order.
 
     Spark commits the files, so lost or repeated tasks leave nothing behind. They then get their
     final names, from tasks unless they are few, and a marker declares the folder complete.
-    `options` go to the Parquet writer.
+    `options` go to the Parquet writer. `gathered` says that no shard spans two partitions, which
+    saves a shuffle.
     """
     spark, tasks = df.sparkSession, task_budget(df)
+    if not gathered:
+        df = df.repartitionById(tasks, (F.col("shard") % tasks).cast("int"))
     (
-        df.repartitionById(tasks, (F.col("shard") % tasks).cast("int"))
-        .sortWithinPartitions("shard", "row_no")
+        df.sortWithinPartitions("shard", "row_no")
         .drop(*drop)
         .write.mode(mode)
         .options(**{**(options or {}), "maxRecordsPerFile": 0, "partitionOverwriteMode": "static"})
@@ -66,8 +69,10 @@ def _publish(folder: Folder, shard: int) -> None:
     """Lift a shard's file out of the subfolder that this write made for it. Safe to repeat."""
     staged = f"{folder.path}/shard={shard}"
     names = folder.names(f"shard={shard}")
-    for name in names:
-        if name.endswith(".parquet"):
-            folder.filesystem.move(f"{staged}/{name}", f"{folder.path}/part_{shard:04d}.parquet")
+    files = [name for name in names if name.endswith(".parquet")]
+    if len(files) > 1:
+        raise ValueError(f"shard {shard} was said to be gathered, but spans several partitions")
+    for name in files:
+        folder.filesystem.move(f"{staged}/{name}", f"{folder.path}/part_{shard:04d}.parquet")
     if names:
         folder.filesystem.delete_dir(staged)
