@@ -1,7 +1,7 @@
 """Upserting micro-batches into plain Parquet."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -20,7 +20,8 @@ class UpsertTable:
     A micro-batch writes only its own changes, to a folder named by its number, and then enters
     that number in the table's list; repeating it after a stop does no harm. Readers merge the
     listed folders, and every `max_parts` batches these are merged for good. Folders that have left
-    the list are not deleted here, as a reader may still be using them.
+    the list stay until the next merge, for readers that still use them. They are then removed, if
+    this object wrote them; those of earlier runs are left to the table's owner.
     """
 
     path: str
@@ -28,6 +29,7 @@ class UpsertTable:
     key: Sequence[str]
     latest: Sequence[str] = ()
     max_parts: int = 32
+    _written: set[int] = field(default_factory=set, init=False, repr=False, compare=False)
 
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
         """Apply one micro-batch. This is a function for `foreachBatch`."""
@@ -39,8 +41,10 @@ class UpsertTable:
             return
         rows = changes.withColumn(BATCH, F.lit(batch_id).cast("long"))
         if len(live) >= self.max_parts:
+            self._remove_own(spark, self._written - set(live))
             rows, live = rows.unionByName(self._parts(spark, live)), []
         self._merged(rows).write.mode("overwrite").parquet(self._part_path(batch_id))
+        self._written.add(batch_id)
         listing = " ".join(map(str, [*live, batch_id]))
         Folder.at(spark, self.path).write(LIVE_BATCHES, listing.encode())
 
@@ -51,8 +55,14 @@ class UpsertTable:
     def _live_batches(self, spark: SparkSession) -> list[int]:
         return [int(n) for n in (Folder.at(spark, self.path).read(LIVE_BATCHES) or b"").split()]
 
-    def _part_path(self, batch_id: int) -> str:
-        return f"{self.path}/batch_{batch_id:08d}"
+    def _part_path(self, batch_id: int, root: str | None = None) -> str:
+        return f"{root or self.path}/batch_{batch_id:08d}"
+
+    def _remove_own(self, spark: SparkSession, batch_ids: set[int]) -> None:
+        folder = Folder.at(spark, self.path)
+        for batch_id in batch_ids:
+            folder.filesystem.delete_dir(self._part_path(batch_id, folder.path))
+            self._written.remove(batch_id)
 
     def _parts(self, spark: SparkSession, batch_ids: Sequence[int]) -> DataFrame:
         schema = StructType([*self.schema, StructField(BATCH, LongType())])

@@ -72,3 +72,13 @@ def test_upserts_survive_repeats_and_merging(spark, tmp_path):
     for batch_id in (0, 1, 2, 2, 3):
         table.upsert(batches[batch_id], batch_id)
     assert sorted(table.read(spark).collect()) == [(1, 5, "kept"), (2, 2, "newer"), (3, 1, "added")]
+
+
+def test_merged_folders_go_one_merge_later_unless_another_run_wrote_them(spark, tmp_path):
+    rows = spark.range(2)
+    UpsertTable(str(tmp_path), rows.schema, ["id"]).upsert(rows, 0)
+    table = UpsertTable(str(tmp_path), rows.schema, ["id"], max_parts=2)
+    for batch_id in range(1, 5):
+        table.upsert(rows, batch_id)
+    assert sorted(int(path.name[-1]) for path in tmp_path.glob("batch_*")) == [0, 2, 3, 4]
+    assert table.read(spark).count() == 2
