@@ -4,7 +4,7 @@ import argparse
 import ast
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from modelmill.jobs import all_jobs, summary
 from modelmill.runtime import build_session
@@ -22,9 +22,9 @@ def parse_setting(text: str) -> tuple[str, object]:
         return name, value
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: dict[str, Callable] | None = None) -> None:
     """With `--output` the job's result is stored there as `result.parquet`. Its head is shown."""
-    jobs = all_jobs()
+    jobs = jobs or all_jobs()
     parser = argparse.ArgumentParser(
         prog="modelmill",
         epilog="jobs:\n" + "\n".join(f"  {name:31}{summary(job)}" for name, job in jobs.items()),

@@ -3,11 +3,13 @@
 from collections.abc import Iterable
 from functools import partial, reduce
 
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelmill.operators import profiling
-from modelmill.operators.selection import without_dropped
+from modelmill.operators.encoding import factorize, label_encode
+from modelmill.operators.selection import assemble_features, select_by_type, without_dropped
 from modelmill.plans.credit import tables as credit
 from modelmill.plans.datasets import TABLES, split_by_role, typed_columns
 from modelmill.plans.marketing import tables as marketing
@@ -21,6 +23,7 @@ __all__ = [
     "class_balance",
     "column_manifest",
     "missing_value_counts",
+    "mllib_vector_export",
     "near_constant_columns",
 ]
 
@@ -95,6 +98,31 @@ def column_manifest(spark: SparkSession, data_dir: str, output_dir: str | None =
     return _by_dataset(concurrently(spark, *[partial(audit, table) for table in TABLES.values()]))
 
 
+def mllib_vector_export(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    table: str = "bank_contacts",
+    sorted_codes: bool = True,
+) -> DataFrame:
+    """Store a training table as feature vectors and labels that any MLlib estimator can read.
+
+    Text becomes codes in sorted order, or else in order of first appearance with -1 for null.
+    Other missing features are NaN. Returns the stored rows, with each vector as an array.
+    """
+    rows = read_table(spark, data_dir, table)
+    key, label = rows.columns[0], LABELS[table]
+    rows = rows.select(key, *dict.fromkeys([*COLUMNS[table], label]))
+    texts = select_by_type(rows, "text").columns
+    if texts:
+        rows = label_encode(rows, texts) if sorted_codes else factorize(rows, texts, key)
+    vectors = assemble_features(rows, rows.drop(key, label).columns)
+    vectors = vectors.select(key, "features", F.col(label).cast("double").alias("label"))
+    stored = write_table(vectors, output_folder(spark, "mllib_vectors", output_dir), "vectors")
+    return stored.withColumn("features", vector_to_array("features"))
+
+
 def _by_dataset(parts: Iterable[tuple[str, DataFrame]]) -> DataFrame:
     named = (part.select(F.lit(table).alias("dataset"), "*") for table, part in parts)
     return reduce(DataFrame.unionByName, named)

@@ -6,13 +6,14 @@ from pyspark.sql import functions as F
 from modelmill.functions.columns import constant, finite_vector
 from modelmill.models.trees import (
     Ensemble,
-    evaluate_rounds,
+    evaluate_until_stop,
     learning_curve,
     top_feature_names,
     top_features,
 )
-from modelmill.networks.tabular import TabularModel, restore_tabular
-from modelmill.plans.credit.tables import AMOUNTS, CODED, KEY, labelled, read_accounts
+from modelmill.networks.predictors import Predictor
+from modelmill.operators.splitting import labelled
+from modelmill.plans.credit.tables import AMOUNTS, CODED, FEATURES, KEY, read_accounts
 from modelmill.runtime import spread
 from modelmill.sources.tables import read_table
 from modelmill.sources.tensors import read_tensors
@@ -46,7 +47,7 @@ def saved_trees_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 def boosted_early_stopping(spark: SparkSession, data_dir: str, *, patience: int = 50) -> DataFrame:
     """The saved model's quality after each tree, up to where early stopping would have ended it."""
     model, accounts = read_trees(spark, data_dir), read_accounts(spark, data_dir)
-    valid = evaluate_rounds(model, labelled(accounts, "valid"), range(len(model.trees)))
+    valid = evaluate_until_stop(model, labelled(accounts, "valid"), patience)
     return learning_curve(model, labelled(accounts, "train"), valid, patience)
 
 
@@ -71,22 +72,20 @@ def row_embeddings(
     spark: SparkSession, data_dir: str, *, model_name: str = "wide_deep"
 ) -> DataFrame:
     """Every account as a vector of the saved network's category embeddings and scaled amounts."""
-    model, encoded = _restore(spark, data_dir, model_name, read_accounts(spark, data_dir))
-    return encoded.select(KEY, model.embedding().alias("embedding"), "label")
+    predictor = _restore(spark, data_dir, model_name)
+    encoded = predictor.inputs.transform(read_accounts(spark, data_dir))
+    return predictor.model.embed(encoded).select(KEY, "embedding", "label")
 
 
 def saved_wide_deep_scoring(
     spark: SparkSession, data_dir: str, *, model_name: str = "wide_deep"
 ) -> DataFrame:
     """Every account's risk of default under the saved network. A broken checkpoint is refused."""
-    accounts = spread(read_accounts(spark, data_dir), KEY)
-    model, encoded = _restore(spark, data_dir, model_name, accounts)
-    scored = model.transform(encoded.select(KEY, "codes", "amounts"))
+    accounts = spread(read_accounts(spark, data_dir).select(KEY, *FEATURES), KEY)
+    scored = _restore(spark, data_dir, model_name).transform(accounts)
     return scored.withColumn("y_predicted", (F.col("logit") > 0).cast("int"))
 
 
-def _restore(
-    spark: SparkSession, data_dir: str, model_name: str, accounts: DataFrame
-) -> tuple[TabularModel, DataFrame]:
+def _restore(spark: SparkSession, data_dir: str, model_name: str) -> Predictor:
     weights = read_tensors(read_table(spark, data_dir, "saved_tensors"), model_name)
-    return restore_tabular(accounts, weights, CODED, AMOUNTS)
+    return Predictor.from_tensors(spark, weights, CODED, AMOUNTS)

@@ -1,7 +1,6 @@
 """The columns of `credit_accounts`, which arrives already divided into train, valid and test."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from modelmill.sources.tables import read_table
 
@@ -19,13 +18,3 @@ def read_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One card account per row, with next month's default under the name `label`."""
     accounts = read_table(spark, data_dir, "credit_accounts")
     return accounts.withColumnRenamed("default_next_month", "label")
-
-
-def in_split(accounts: DataFrame, split: str) -> DataFrame:
-    """The accounts of one split, labelled or not."""
-    return accounts.filter(F.col("split") == split)
-
-
-def labelled(accounts: DataFrame, split: str) -> DataFrame:
-    """The accounts of one split that a model can learn from or be tested on."""
-    return in_split(accounts, split).filter("label in (0, 1)")

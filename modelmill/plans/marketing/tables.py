@@ -45,6 +45,11 @@ def read_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "bank_contacts")
 
 
+def usable(contacts: DataFrame) -> DataFrame:
+    """The contacts with a clear answer and no null among the model features."""
+    return contacts.filter(F.col(LABEL).isin(*CLASSES)).dropna(subset=MODEL_FEATURES)
+
+
 @dataclass(frozen=True)
 class Cleaning:
     """What is learned from the contacts, and then applied to them and to new customers alike."""
@@ -73,8 +78,8 @@ class Cleaning:
         return self.vocabulary.transform(cleaned)
 
     def examples(self, contacts: DataFrame) -> DataFrame:
-        """`features` and a 0/1 `label` for the contacts with a clear answer and no null feature."""
-        usable = contacts.filter(F.col(LABEL).isin(*CLASSES)).dropna(subset=MODEL_FEATURES)
-        labelled = usable.withColumn("label", (F.col(LABEL) == CLASSES[1]).cast("int")).drop(LABEL)
+        """`features` and a 0/1 `label` for the `usable` contacts."""
+        label = (F.col(LABEL) == CLASSES[1]).cast("int")
+        labelled = usable(contacts).withColumn("label", label).drop(LABEL)
         features = vector(MODEL_FEATURES).alias("features")
         return materialize(self.transform(labelled).select(KEY, features, "label"))

@@ -32,11 +32,14 @@ def logistic_fit(spark: SparkSession, data_dir: str, *, c_value: float = 1.0) ->
 def logistic_grid_search(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Cross-validate ten penalty settings by macro F1. Stores the best, refitted on all samples."""
+    """Cross-validate ten penalty settings by macro F1. Stores the best, refitted on all samples.
+
+    Without a complete sample, the table of the best model has no row.
+    """
     samples, keys = complete_samples(spark, data_dir), read_samples(spark, data_dir)
     folded = materialize(stratified_folds(samples, [KEY], "label", like=keys))
     search, model = tune_logistic(folded, [KEY], len(FEATURES))
     schema = f"c_value double, penalty string, {_MODEL_SCHEMA}"
-    best = local_table(spark, [(*search.best, *model)], schema)
+    best = local_table(spark, [] if folded.isEmpty() else [(*search.best, *model)], schema)
     write_table(best, output_folder(spark, "logistic_grid_search", output_dir), "best_model")
     return search.scores
