@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 
 from modelmill.llm.corpus import annotate, keep_where
 from modelmill.llm.sampling import Sample, labelled_sample
+from modelmill.llm.storage import Storable
 from modelmill.llm.subwords import Bags, Subwords, softmax
 
 UNDETERMINED = "und"
@@ -24,7 +25,7 @@ SURE_SCORE = 0.6
 
 
 @dataclass(frozen=True)
-class LanguageModel:
+class LanguageModel(Storable):
     """The vectors of the `trained` hash buckets, the softmax layer and its calibration.
 
     A text of n letters has its logits multiplied by `sharpness * n ** growth`.
@@ -116,7 +117,7 @@ class LanguageModel:
         """Each text's likeliest language, the probability of that, and whether it is rejected."""
         choices, scores = np.full(len(texts), len(self.languages)), np.zeros(len(texts))
         rejected = np.ones(len(texts), bool)
-        if self.languages:
+        if len(self.languages):
             judged, logits, letters, familiarity = self._measure(SUBWORDS.bags(texts))
             probabilities = _calibrate(logits, letters, self.sharpness, self.growth)
             choices[judged], scores[judged] = logits.argmax(axis=1), probabilities.max(axis=1)
@@ -129,8 +130,9 @@ class LanguageModel:
 
         A text is rejected, but still named, if the model is unsure or knows too few of its
         subwords. One that is null or has no letter is `und`, scores 0 and is rejected. A tie
-        goes to the language that sorts first. Every row is judged on its own whole text, also a
-        repeated row or one without an id. Columns with the names of the new ones are replaced.
+        goes to the language that sorts first. Every row is judged on its own whole text, however
+        long, also a repeated row or one without an id. Columns with the names of the new ones are
+        replaced, and an empty table stays empty.
         """
         schema = "lang_pred string, score double, rejected boolean"
         return annotate(docs, text, self.predict, schema)

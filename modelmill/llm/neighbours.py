@@ -107,7 +107,7 @@ class ForestIndex:
 
         A query never finds the row of its own id, gets all other rows if there are no more than
         `k`, and ranks the smaller id first on a tie. Queries that are not `usable_vectors` of the
-        indexed length get no rows. Other columns are ignored.
+        indexed length get no rows, nor do any if the index is empty. Other columns are ignored.
         """
         asking = usable_vectors(queries, key, vector).filter(F.size("vector") == self._width)
         # No row is in more leaves than there are trees, so this many always give k others.

@@ -133,7 +133,7 @@ def pack_documents(
     `with_ids` adds the piece's `ids`; the texts are then tokenized twice rather than stored. A
     null or empty text is `end_id` alone, and pieces of equal length are placed in order of key.
     Keys are integers: rows without one are left out, and rows that share one count once, by their
-    least text. Other columns are ignored.
+    least text. Other columns are ignored, and an empty table gives no rows.
     """
     pieces = cut_pieces(docs, tokenizer_file, key=key, text=text, capacity=capacity, end_id=end_id)
     pieces = pieces.withColumn("ids_crc32", F.crc32("ids"))

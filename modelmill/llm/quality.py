@@ -108,7 +108,8 @@ def judge_documents(
     A document fails by itself if it is too short or too repetitive, so null and empty texts do.
     It is also dropped if the shrunk failure rate of its host is above `max_host_rate`; a rate
     equal to that passes. A document without a host is judged by itself alone. Repeated rows each
-    count, a null key is passed on, and other columns are ignored. Texts are never shuffled.
+    count, a null key is passed on, and other columns are ignored. An empty table gives no rows.
+    Texts of any length are measured whole, and never shuffled.
     """
     measured = docs.select(
         column(key).alias("id"),

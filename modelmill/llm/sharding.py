@@ -51,8 +51,8 @@ class ShardTable:
         """Add each row's `slot` and `shard`, without a shuffle.
 
         Rows that agree in the `key` columns, null counting as a value, share a shard. To spread a
-        hot key, name a further column that tells its rows apart. Every row is kept, and columns
-        with the names of the new ones are replaced.
+        hot key, name a further column that tells its rows apart. Every row is kept as it is, so an
+        empty table stays empty. Columns with the names of the new ones are replaced.
         """
         table = local_table(rows.sparkSession, enumerate(self.owners), "slot int, shard string")
         slot = F.pmod(F.xxhash64(*map(column, key)), F.lit(len(self.owners))).cast("int")

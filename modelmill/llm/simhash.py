@@ -97,6 +97,7 @@ def near_duplicate_groups(
     Documents are linked if their fingerprints differ in at most `max_bits` bits. Null and empty
     texts have the fingerprint 0 and link like any other. Keys are integers: rows without one are
     left out, and rows that share one count once, by their least text. Other columns are ignored.
+    Texts of any length count whole, and an empty table gives no rows.
     """
     if shingle < 1 or not 0 <= max_bits < 64:
         raise ValueError("shingles need a word at least, and max_bits must be from 0 to 63")

@@ -14,7 +14,7 @@ import math
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property, reduce
-from itertools import chain, pairwise
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -202,7 +202,7 @@ def remove_repeats(
     Adds `n_words`, `n_removed` and the `removed` spans of words, in place of columns of those
     names. The rest of a text keeps its white space, and null, empty and short texts are unchanged.
     Keys are integers: rows without one are left out, and of rows that share one only that with
-    the least text stays.
+    the least text stays. Texts of any length are searched whole, and an empty table stays empty.
     """
     if window < 1:
         raise ValueError("a window needs at least one word")

@@ -18,6 +18,7 @@ from modelmill.functions.columns import column
 from modelmill.llm.corpus import annotate, bounded_slices, keep_where
 from modelmill.llm.ragged import offsets_of, sums
 from modelmill.llm.sampling import Sample, labelled_sample
+from modelmill.llm.storage import Storable
 from modelmill.llm.subwords import Bags, Subwords, softmax
 
 SUBWORDS = Subwords(shortest=3, longest=6, bits=22)
@@ -30,7 +31,7 @@ NEUTRAL_WEIGHT = 500.0
 
 
 @dataclass(frozen=True)
-class ToxicityModel:
+class ToxicityModel(Storable):
     """The subwords that have a vector, their weights in the average, and the softmax layer."""
 
     vocabulary: np.ndarray
@@ -113,9 +114,9 @@ class ToxicityModel:
     ) -> DataFrame:
         """Add `score`, from 0 to 1, and `predicted`, which is 1 from `threshold` on.
 
-        Every row is scored on its own whole text, also a repeated row or one without an id. Null
-        and empty texts get the score of a text without any telling subword. Columns that have
-        the names of the new ones are replaced.
+        Every row is scored on its own whole text, however long, also a repeated row or one without
+        an id. Null and empty texts get the score of a text without any telling subword. Columns
+        that have the names of the new ones are replaced, and an empty table stays empty.
         """
 
         def judge(texts):

@@ -49,7 +49,8 @@ def plan_revisits(
 
     Of pages with equal payloads of at least `min_bytes`, the smallest key is the original. A null
     payload is empty. Keys are integers: rows without one are left out, and rows that share one
-    count once, by their least payload. Other columns are ignored.
+    count once, by their least payload. Other columns are ignored. Payloads of any size are kept
+    whole, and an empty table gives no records.
     """
     content = F.coalesce(column(payload).cast("binary"), F.lit(b""))
     records = pages.select(column(key).cast("long"), column(url).cast("string"), content)

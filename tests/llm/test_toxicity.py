@@ -75,6 +75,14 @@ def test_held_out_documents_are_told_apart(spark, small):
     assert np.mean([labels[row.doc_id] == row.predicted for row in tested]) > 0.9
 
 
+def test_a_stored_model_scores_the_same(spark, model, training, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        ToxicityModel.load(spark, str(tmp_path))
+    model.save(spark, str(tmp_path))
+    texts = pa.array(training[0])
+    assert (ToxicityModel.load(spark, str(tmp_path)).score(texts) == model.score(texts)).all()
+
+
 def test_every_odd_row_is_scored(model, odd_docs):
     scored = model.transform(odd_docs)
     assert scored.columns == [*odd_docs.drop("score", "predicted").columns, "score", "predicted"]
