@@ -20,11 +20,12 @@ from modelmill.llm.corpus import annotate, one_row_per_id
 from modelmill.llm.ragged import byte_strings
 from modelmill.llm.vantage import Band, shards_of
 from modelmill.operators.joins import lookup
-from modelmill.runtime import collect_bounded, materialize
+from modelmill.runtime import collect_bounded, materialize, task_budget
 
 HASH_SEED = 42
 SHINGLES_AT_ONCE = 32_768
 SHARD_SIZE = 32_768
+SMALL_SHARD_SIZE = 4096
 SAMPLED_PER_SHARD = 128
 MAX_SAMPLE = 500_000
 
@@ -60,7 +61,10 @@ def link_fingerprints(points: DataFrame, max_bits: int, shard_size: int = SHARD_
 
     The fingerprints should differ. A shard returns a spanning forest in place of its pairs.
     """
-    rate = min(SAMPLED_PER_SHARD / shard_size, MAX_SAMPLE / (points.count() + 1))
+    count = points.count()
+    # Smaller shards overlap more, so they are used only where tasks would otherwise stay idle.
+    shard_size = min(shard_size, max(count // task_budget(points), SMALL_SHARD_SIZE))
+    rate = min(SAMPLED_PER_SHARD / shard_size, MAX_SAMPLE / (count + 1))
     drawn = points.filter(uniform("vantage points", 0, "fingerprint") < rate).select("fingerprint")
     sample = np.sort(_bits(collect_bounded(drawn, 2 * MAX_SAMPLE, "the sample of fingerprints")))
     bands = Band.covering(max_bits)
