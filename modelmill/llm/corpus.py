@@ -1,5 +1,7 @@
 """What the corpus operators share: batches of bounded size, row identity and worker state."""
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
 
@@ -28,6 +30,26 @@ def bounded_slices(values: pa.Array, limit: int) -> Iterator[slice]:
     return (slice(*ends) for ends in pairwise(run_offsets(before // limit).tolist()))
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system.
+
+    A Python worker outlives its tasks, and Arrow and NumPy each keep what they once needed. In a
+    job of many stages, a worker would otherwise grow to the sum of their peaks.
+    """
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
+def bounded_batches(
+    batches: Iterator[pa.RecordBatch], source: int | str, limit: int
+) -> Iterator[pa.RecordBatch]:
+    """A task's rows in the `bounded_slices` of one column, after `release_memory`."""
+    release_memory()
+    for batch in batches:
+        yield from (batch[part] for part in bounded_slices(batch[source], limit))
+
+
 def annotate(
     rows: DataFrame,
     source: str,
@@ -48,13 +70,12 @@ def annotate(
     result = StructType([*(numbered.schema[at] for at in kept), *added])
 
     def extend(batches):
-        for batch in batches:
-            for part in bounded_slices(batch[read], batch_bytes):
-                computed = [
-                    (values if isinstance(values, pa.Array) else pa.array(values)).cast(kind)
-                    for values, kind in zip(compute(batch[read][part]), types, strict=True)
-                ]
-                yield pa.record_batch([*(batch[at][part] for at in kept), *computed], result.names)
+        for batch in bounded_batches(batches, read, batch_bytes):
+            computed = [
+                (values if isinstance(values, pa.Array) else pa.array(values)).cast(kind)
+                for values, kind in zip(compute(batch[read]), types, strict=True)
+            ]
+            yield pa.record_batch([*(batch[at] for at in kept), *computed], result.names)
 
     names = [*(rows.columns[at] for at in kept), *added.names]
     return numbered.mapInArrow(extend, result).toDF(*names)

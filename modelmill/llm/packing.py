@@ -21,7 +21,7 @@ from tokenizers import Tokenizer
 
 from modelmill.functions.columns import column
 from modelmill.functions.randomness import uniform_int
-from modelmill.llm.corpus import bounded_slices, once_per_worker, one_row_per_id
+from modelmill.llm.corpus import bounded_batches, once_per_worker, one_row_per_id
 from modelmill.llm.genetic import Island
 from modelmill.llm.ragged import binary_array, byte_strings, offsets_of, ranges, run_offsets
 from modelmill.llm.segments import SegmentEncoder
@@ -31,7 +31,7 @@ from modelmill.runtime import materialize, task_budget
 PIECES = "id long, piece int, start long, length long, ids binary"
 PACKINGS = "pool long, island int, sizes binary, bins long, spread long, packing binary"
 TOKENIZE_BATCH_BYTES = 8 << 20
-SEGMENTS_AT_ONCE = 20_000
+SEGMENTS_AT_ONCE = 5_000
 PLACEMENT_BYTES = 56
 
 
@@ -78,9 +78,7 @@ def cut_pieces(
         return pa.record_batch(columns, ["id", "piece", "start", "length", "ids"])
 
     def cut_all(batches):
-        for batch in batches:
-            for part in bounded_slices(batch["text"], TOKENIZE_BATCH_BYTES):
-                yield cut(batch[part])
+        return map(cut, bounded_batches(batches, "text", TOKENIZE_BATCH_BYTES))
 
     texts = docs.select(column(key).cast("long").alias("id"), column(text).alias("text"))
     return one_row_per_id(texts, "id", "text").mapInArrow(cut_all, PIECES)

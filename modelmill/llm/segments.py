@@ -52,12 +52,17 @@ class SegmentEncoder:
 
     def __call__(self, texts: pa.Array) -> pa.LargeListArray:
         segments = Segments.of(texts)
-        entries = pc.index_in(segments.distinct, self._known).fill_null(-1).to_numpy().copy()
+        # Looked up this way round, the hash table is built from the batch, not from the cache.
+        places = pc.index_in(self._known, segments.distinct).fill_null(-1).to_numpy()
+        hits, entries = np.flatnonzero(places >= 0), np.full(len(segments.distinct), -1, np.int32)
+        entries[places[hits]] = np.arange(len(hits))
         missing = np.flatnonzero(entries < 0)
-        entries[missing] = len(self._known) + np.arange(len(missing))
+        entries[missing] = len(hits) + np.arange(len(missing))
         new = segments.distinct.take(missing)
-        ids = pa.concat_arrays([self._ids, self._encode(new)])
-        if self._known.nbytes + new.nbytes + ids.nbytes <= CACHE_BYTES:
-            self._known, self._ids = pa.concat_arrays([self._known, new]), ids
+        new_ids = self._encode(new)
+        ids = pa.concat_arrays([self._ids.take(hits), new_ids])
+        if sum(part.nbytes for part in (self._known, self._ids, new, new_ids)) <= CACHE_BYTES:
+            self._known = pa.concat_arrays([self._known, new])
+            self._ids = pa.concat_arrays([self._ids, new_ids])
         encoded = ids.take(entries[segments.codes])
         return pa.LargeListArray.from_arrays(encoded.offsets.take(segments.offsets), encoded.values)

@@ -25,7 +25,7 @@ from pyspark.sql.types import StructType
 from xxhash import xxh3_64_intdigest
 
 from modelmill.functions.columns import column
-from modelmill.llm.corpus import one_row_per_id
+from modelmill.llm.corpus import one_row_per_id, release_memory
 from modelmill.llm.parcels import MAX_FAN_OUT, PARCELS, Routes, unpack
 from modelmill.llm.ragged import binary_array, byte_strings, flat_bytes, mix, run_heads
 from modelmill.runtime import materialize, task_budget
@@ -149,15 +149,15 @@ class ShardedCorpus:
         shards = self.rows.select(*(F.col(name).alias(name) for name in self.rows.columns))
         shards = shards.groupBy("shard")
 
-        def alone(shard, rows):
-            return work(Shard(shard[0].as_py(), rows), None)
-
-        def with_answers(shard, rows, parcels):
-            return work(Shard(shard[0].as_py(), rows), unpack(parcels, ANSWER_FIELDS)[SLOT])
+        def apply(shard, rows, parcels):
+            slots = None if parcels is None else unpack(parcels, ANSWER_FIELDS)[SLOT]
+            result = work(Shard(shard[0].as_py(), rows), slots)
+            release_memory()
+            return result
 
         if level is None:
-            return shards.applyInArrow(alone, schema)
-        return shards.cogroup(level.answers.groupBy("shard")).applyInArrow(with_answers, schema)
+            return shards.applyInArrow(lambda shard, rows: apply(shard, rows, None), schema)
+        return shards.cogroup(level.answers.groupBy("shard")).applyInArrow(apply, schema)
 
     def extend(
         self, below: Level | None, length: int, *, exact: bool = False, spare_first: bool = False

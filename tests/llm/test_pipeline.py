@@ -7,6 +7,13 @@ from tests.llm.texts import ODD_TEXTS, odd_rows, stored
 STAGES = dict(corpus_pipeline.STAGES)
 
 
+@pytest.fixture(autouse=True)
+def restored_batch_size(spark, settings):
+    """The stages lower this setting, which other tests should not inherit."""
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    settings({name: spark.conf.get(name)})
+
+
 def test_each_stage_works_on_what_the_last_one_kept(spark, small, tmp_path):
     packed = corpus_pipeline.run(spark, small, str(tmp_path)).collect()
     docs = read_table(spark, small, "documents")
