@@ -6,6 +6,9 @@ given. Texts that are null or have no letter go at the language stage; rows with
 but one of the rows that share an id, go at the stage for near duplicates.
 """
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,22 +19,43 @@ from modelmill.llm.substrings import remove_repeats
 from modelmill.runtime import output_folder, spread
 from modelmill.sources.tables import read_table
 
+ARROW_BATCH_BYTES = 4 << 20
+
+
+def _in_small_batches(stage: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Have the stage's session hand texts to Python a few megabytes at a time, from then on.
+
+    By default a batch takes up to 64 MB, several times over on both sides of each task, and all of
+    it outside the executor's heap.
+    """
+
+    @wraps(stage)
+    def configured(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", ARROW_BATCH_BYTES)
+        return stage(spark, docs, sf_dir)
+
+    return configured
+
 
+@_in_small_batches
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that the toxicity model does not flag, unchanged."""
     return fit_toxicity(spark, sf_dir).keep_harmless(spread(docs, "doc_id"))
 
 
+@_in_small_batches
 def drop_unidentified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that are recognisably in one of the corpus's languages, unchanged."""
     return fit_languages(spark, sf_dir).keep_accepted(spread(docs, "doc_id"))
 
 
+@_in_small_batches
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates, unchanged."""
     return drop_near_duplicates(docs, shingle=4, max_bits=4)
 
 
+@_in_small_batches
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages of twenty words that occurred before, and drop documents with nothing else.
 
@@ -46,6 +70,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     return cut.select(*(value.alias(name) for name, value in columns.items()))
 
 
+@_in_small_batches
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize the documents, and give each piece its ids and its place in a sequence."""
     return pack_documents(spread(docs, "doc_id"), tokenizer_file(PACKING_TOKENIZER), capacity=2048)
