@@ -11,87 +11,137 @@ once its outer tokens come back unchanged: every pair then lies inside one known
 """
 
 import base64
-import heapq
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import lru_cache
 from itertools import chain
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 
-from modelmill.llm.corpus import annotate, once_per_worker
-from modelmill.llm.ragged import byte_strings, offsets_of, ranges
+from modelmill.llm.corpus import annotate, bounded_slices, once_per_worker
+from modelmill.llm.ragged import (
+    byte_strings,
+    flat_bytes,
+    offsets_of,
+    owners,
+    ranges,
+    run_heads,
+    run_offsets,
+)
 from modelmill.llm.segments import SegmentEncoder
 
 # Contractions, then letters, digits or other signs with one leading space, then white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 LEAF_BYTES = 8
 LEAF_TOKENS = 256
-REMEMBERED_NODES = 1 << 17
-REMEMBERED_BYTES = 32
-ENCODE_BATCH_BYTES = 8 << 20
+ENCODE_BATCH_BYTES = 4 << 20
+TREE_BATCH_BYTES = 256 << 10
 MAX_RANK = 1 << 22
 
-Tokens = tuple[bytes, ...]
+
+class Encodings(NamedTuple):
+    """The token ids of several byte strings, and the offset at which each string's ids begin."""
+
+    ids: np.ndarray
+    offsets: np.ndarray
 
 
 class TreeEncoder:
-    """Encodes text by the given merge ranks. Short nodes and windows are remembered."""
+    """Encodes by the given merge ranks, taking all trees of a batch through each level together."""
 
     def __init__(self, ranks: Mapping[bytes, int], pattern: str, leaf_bytes: int = LEAF_BYTES):
-        self.ranks, self.leaf_bytes = ranks, leaf_bytes
-        self.matches = regex.compile(pattern).findall
-        self.reduce, self.merge = _remembering(self._reduce), _remembering(self._merge)
-
-    def encode(self, text: str) -> list[int]:
-        """The ids of a text. A match that is itself a token is that token."""
-        ranks, tokens = self.ranks, []
-        for match in self.matches(text):
-            data = match.encode()
-            tokens += (data,) if data in ranks else self.reduce(data)
-        return [ranks[token] for token in tokens]
-
-    def join(self, left: Tokens, right: Tokens) -> Tokens:
-        """The encoding of the bytes of two encodings put together."""
-        if not left or not right:
-            return left + right
-        back = ahead = 1
-        while True:
-            window = self.merge(b"".join(left[-back:] + right[:ahead]))
-            left_stable = back >= len(left) or window[0] == left[-back]
-            right_stable = ahead >= len(right) or window[-1] == right[ahead - 1]
-            if left_stable and right_stable:
-                return left[:-back] + window + right[ahead:]
-            back *= 1 if left_stable else 2
-            ahead *= 1 if right_stable else 2
-
-    def _merge(self, data: bytes) -> Tokens:
-        """Encode a leaf or a window: merge the pair of least rank, leftmost first, while any is."""
-        rank_of, size = self.ranks.get, len(data)
-        ends, starts = list(range(1, size + 2)), list(range(-1, size))
-        pairs = [(rank_of(data[at : at + 2]), at, at + 1, at + 2) for at in range(size - 1)]
-        queue = sorted(pair for pair in pairs if pair[0] is not None)
-        while queue:
-            _, start, middle, end = heapq.heappop(queue)
-            if ends[start] != middle or ends[middle] != end:
-                continue
-            ends[start], ends[middle], starts[end] = end, 0, start
-            if start and (rank := rank_of(data[starts[start] : end])) is not None:
-                heapq.heappush(queue, (rank, starts[start], start, end))
-            if end < size and (rank := rank_of(data[start : ends[end]])) is not None:
-                heapq.heappush(queue, (rank, start, end, ends[end]))
-        return tuple([data[start:end] for start, end in enumerate(ends[:size]) if end])
-
-    def _reduce(self, data: bytes) -> Tokens:
-        if len(data) <= self.leaf_bytes:
-            return self.merge(data)
-        half = len(data) // 2
-        return self.join(self.reduce(data[:half]), self.reduce(data[half:]))
+        self.matches, self.leaf_bytes = regex.compile(pattern).findall, leaf_bytes
+        self.tokens = _tokens_by_id(ranks)
+        self.sizes = pc.binary_length(self.tokens).fill_null(0).to_numpy()
+        self.byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)])
+        merges = [
+            (ranks[token[:cut]], ranks[token[cut:]], rank)
+            for token, rank in ranks.items()
+            for cut in range(1, len(token))
+            if token[:cut] in ranks and token[cut:] in ranks
+        ]
+        left, right, merged = np.array(merges, np.int64).reshape(-1, 3).T
+        self.pairs, self.merged = pd.Index(left * MAX_RANK + right), np.append(merged, MAX_RANK)
+        # Forming a token that is part of one of lower rank may change which merge comes next.
+        self.disruptive = np.zeros(len(self.tokens), bool)
+        self.disruptive[left[merged < left]] = self.disruptive[right[merged < right]] = True
+
+    def encode(self, texts: pa.Array) -> pa.LargeListArray:
+        """The ids of each text. A match that is itself a token is that token."""
+        encoded = [self._encode(texts[part]) for part in bounded_slices(texts, TREE_BATCH_BYTES)]
+        return pa.chunked_array(encoded, pa.large_list(pa.int32())).combine_chunks()
+
+    def reduce(self, data: np.ndarray, offsets: np.ndarray) -> Encodings:
+        """Encode byte strings: leaves directly, and longer ones by joining their two halves."""
+        lengths = np.diff(offsets)
+        halved = lengths > self.leaf_bytes
+        if not halved.any():
+            return self.merge(data, offsets)
+        middles = (offsets[:-1] + lengths // 2)[halved]
+        return self.join(data, self.reduce(data, np.sort(np.append(offsets, middles))), halved)
+
+    def join(self, data: np.ndarray, children: Encodings, halved: np.ndarray) -> Encodings:
+        """The parents of encodings of `data`. One that is `halved` has two children, others one."""
+        ids, firsts = children.ids, offsets_of(1 + halved)
+        begin, seam, end = children.offsets[np.stack([firsts[:-1], firsts[:-1] + 1, firsts[1:]])]
+        places, pool = offsets_of(self.sizes[ids]), [ids]
+        low, high, window_at, window_size = seam.copy(), seam.copy(), 0 * seam, 0 * seam
+        unsettled, reach = np.flatnonzero(halved), 1
+        while len(unsettled):
+            first = low[unsettled] = np.maximum(seam - reach, begin)[unsettled]
+            beyond = high[unsettled] = np.minimum(seam + reach, end)[unsettled]
+            lengths = places[beyond] - places[first]
+            windows, bounds = self.merge(data[ranges(places[first], lengths)], offsets_of(lengths))
+            window_at[unsettled] = sum(map(len, pool)) + bounds[:-1]
+            window_size[unsettled] = np.diff(bounds)
+            pool.append(windows)
+            left_stable = (first == begin[unsettled]) | (windows[bounds[:-1]] == ids[first])
+            right_stable = (beyond == end[unsettled]) | (windows[bounds[1:] - 1] == ids[beyond - 1])
+            unsettled, reach = unsettled[~(left_stable & right_stable)], 2 * reach
+        starts = np.stack([begin, window_at, high], axis=1)
+        lengths = np.stack([low - begin, window_size, end - high], axis=1)
+        spliced = np.concatenate(pool)[ranges(starts.ravel(), lengths.ravel())]
+        return Encodings(spliced, offsets_of(lengths.sum(axis=1)))
+
+    def merge(self, data: np.ndarray, offsets: np.ndarray) -> Encodings:
+        """Encode leaves or windows: merge each one's pair of least rank, from the left, in turn."""
+        ids, string = self.byte_ids[data], owners(offsets)
+        alive, active = np.ones(len(ids), bool), np.arange(len(ids))
+        while len(active):
+            own, runs = ids[active], run_offsets(string[active])
+            ranks = self.merged[self.pairs.get_indexer(own * MAX_RANK + np.roll(own, -1))]
+            ranks[runs[1:] - 1] = MAX_RANK
+            least = np.repeat(np.minimum.reduceat(ranks, runs[:-1]), np.diff(runs))
+            found = np.flatnonzero((ranks == least) & (least < MAX_RANK))
+            # All uses of that pair merge at once, except where they overlap or could disrupt.
+            overlapping = np.diff(run_offsets(found - np.arange(len(found))))
+            free = ranges(0 * overlapping, overlapping) % 2 == 0
+            safe = run_heads(string[active[found]]) | ~self.disruptive[ranks[found]]
+            found = found[free & safe]
+            ids[active[found]], alive[active[found + 1]] = ranks[found], False
+            active = active[alive[active] & (least < MAX_RANK)]
+        return Encodings(ids[alive], np.flatnonzero(alive).searchsorted(offsets))
+
+    def _encode(self, texts: pa.Array) -> pa.LargeListArray:
+        by_text = [self.matches(text.decode(errors="replace")) for text in byte_strings(texts)]
+        matches = pa.array([*chain.from_iterable(by_text)], pa.large_binary()).dictionary_encode()
+        entries = pc.index_in(matches.dictionary, self.tokens).fill_null(-1).to_numpy().copy()
+        compound = np.flatnonzero(entries < 0)
+        entries[compound] = len(self.tokens) + np.arange(len(compound))
+        ids, offsets = self.reduce(*flat_bytes(matches.dictionary.take(compound)))
+        singles = np.arange(len(self.tokens))
+        table = pa.LargeListArray.from_arrays(
+            np.append(singles, len(singles) + offsets), np.append(singles, ids).astype(np.int32)
+        )
+        encoded = table.take(entries[matches.indices.to_numpy()])
+        firsts = offsets_of(np.fromiter(map(len, by_text), np.int64))
+        return pa.LargeListArray.from_arrays(encoded.offsets.take(firsts), encoded.values)
 
 
 @dataclass(frozen=True)
@@ -117,7 +167,7 @@ class BytePairCodec:
         """Add the `ids` of each whole text, in place of any column of that name.
 
         Null and empty texts have no ids, and invalid UTF-8 is read as U+FFFD. Every row is
-        encoded on its own, also a repeated one, and nothing is shuffled.
+        encoded on its own, however long or often repeated, so an empty table stays empty.
         """
         encoder = once_per_worker(docs.sparkSession, _batch_encoder, self.ranks, self.pattern)
         return annotate(
@@ -132,27 +182,26 @@ class BytePairCodec:
         tokens = once_per_worker(rows.sparkSession, _tokens_by_id, self.ranks)
         return annotate(rows, ids, lambda lists: [_concatenate(tokens(), lists)], "decoded binary")
 
+    def round_trip(self, docs: DataFrame, *, text: str = "text") -> DataFrame:
+        """`encode` and then `decode`, in one Python process per task rather than two."""
+        encoder = once_per_worker(docs.sparkSession, _batch_encoder, self.ranks, self.pattern)
+        tokens = once_per_worker(docs.sparkSession, _tokens_by_id, self.ranks)
 
-def _remembering(encode: Callable[[bytes], Tokens]) -> Callable[[bytes], Tokens]:
-    """`encode` with a memory of bounded size for short inputs."""
-    remembered = lru_cache(REMEMBERED_NODES)(encode)
-    return lambda data: remembered(data) if len(data) <= REMEMBERED_BYTES else encode(data)
+        def there_and_back(texts):
+            lists = encoder()(texts)
+            return lists, _concatenate(tokens(), lists)
+
+        schema = "ids array<int>, decoded binary"
+        return annotate(docs, text, there_and_back, schema, ENCODE_BATCH_BYTES)
 
 
 def _batch_encoder(ranks: dict[bytes, int], pattern: str):
     encode = TreeEncoder(ranks, pattern).encode
-
-    def encode_each(texts):
-        lists = [encode(text.decode(errors="replace")) for text in byte_strings(texts)]
-        offsets = offsets_of(np.fromiter(map(len, lists), np.int64))
-        ids = np.fromiter(chain.from_iterable(lists), np.int32)
-        return pa.LargeListArray.from_arrays(offsets, ids)
-
     # Only for this pattern is it known that no match crosses the end of a segment.
-    return SegmentEncoder(encode_each) if pattern == SPLIT_PATTERN else encode_each
+    return SegmentEncoder(encode) if pattern == SPLIT_PATTERN else encode
 
 
-def _tokens_by_id(ranks: dict[bytes, int]) -> pa.Array:
+def _tokens_by_id(ranks: Mapping[bytes, int]) -> pa.Array:
     """The bytes of every id, and one null at the end that stands for unknown ids."""
     by_id = {rank: token for token, rank in ranks.items()}
     return pa.array([by_id.get(rank) for rank in range(max(by_id) + 2)], pa.large_binary())

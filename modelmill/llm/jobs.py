@@ -129,8 +129,7 @@ def token_round_trip(
 ) -> DataFrame:
     """Encode every document with byte-level BPE, decode it again, and digest both results."""
     codec = BytePairCodec.load(tokenizer_file(MERGE_RANKS, tokenizer_dir))
-    decoded = codec.decode(codec.encode(_texts(spark, data_dir)).drop("text"))
-    return decoded.select(
+    return codec.round_trip(_texts(spark, data_dir)).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),

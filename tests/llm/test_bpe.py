@@ -1,5 +1,6 @@
 import hashlib
 
+import numpy as np
 import pyarrow as pa
 import pytest
 import regex
@@ -37,22 +38,44 @@ def encoders(codec):
 @settings(max_examples=300, deadline=None, derandomize=True)
 def test_a_tree_down_to_single_bytes_agrees_with_the_library(encoders, text):
     tree, library = encoders
-    assert tree.encode(text) == library(text)
+    texts = [text, text[::-1]]
+    assert tree.encode(pa.array(texts)).to_pylist() == [library(own) for own in texts]
 
 
-@given(parts=st.lists(st.text("aeth-", max_size=30), min_size=3, max_size=3))
+def toy_codec(tokens):
+    singles = [bytes([byte]) for byte in range(256)]
+    return BytePairCodec({token: rank for rank, token in enumerate([*singles, *tokens])})
+
+
+@given(parts=st.lists(st.text("aeth-", min_size=1, max_size=30), min_size=3, max_size=3))
 @settings(deadline=None, derandomize=True)
 def test_joining_is_associative_and_equals_encoding_the_whole(encoders, parts):
-    join, merge = encoders[0].join, encoders[0].merge
-    a, b, c = (merge(part.encode()) for part in parts)
-    assert join(join(a, b), c) == join(a, join(b, c)) == merge("".join(parts).encode())
+    tree, data = encoders[0], np.frombuffer("".join(parts).encode(), np.uint8)
+    leaves = tree.merge(data, np.cumsum([0, *map(len, parts)]))
+    whole = tree.merge(data, np.array([0, len(data)])).ids.tolist()
+    for first_join in ([True, False], [False, True]):
+        two = tree.join(data, leaves, np.array(first_join))
+        assert tree.join(data, two, np.array([True])).ids.tolist() == whole
 
 
 def test_a_change_at_the_seam_can_run_through_a_whole_side():
-    pairs = [b"gh", b"fg", b"ef", b"de", b"cd", b"bc", b"ab", b"za"]
-    tree = TreeEncoder({pair: rank for rank, pair in enumerate(pairs)}, SPLIT_PATTERN)
-    assert tree.merge(b"zabcdefg") == (b"za", b"bc", b"de", b"fg")
-    assert tree.join(tree.merge(b"zabcdefg"), (b"h",)) == (b"z", b"ab", b"cd", b"ef", b"gh")
+    ranks = toy_codec(b"gh fg ef de cd bc ab za".split()).ranks
+    tree, data = TreeEncoder(ranks, SPLIT_PATTERN), np.frombuffer(b"zabcdefgh", np.uint8)
+    sides = tree.merge(data, np.array([0, 8, 9]))
+    joined = tree.join(data, sides, np.array([True]))
+    assert tree.tokens.take(sides.ids).to_pylist() == b"za bc de fg h".split()
+    assert tree.tokens.take(joined.ids).to_pylist() == b"z ab cd ef gh".split()
+
+
+@given(
+    tokens=st.lists(st.text("ab", min_size=2, max_size=4), min_size=6, unique=True),
+    text=st.text("ab", min_size=20, max_size=80),
+)
+@settings(max_examples=200, deadline=None, derandomize=True)
+def test_ranks_that_no_training_would_give_agree_with_the_library_too(tokens, text):
+    codec = toy_codec(map(str.encode, tokens))
+    encoded = TreeEncoder(codec.ranks, codec.pattern).encode(pa.array([text]))
+    assert encoded.to_pylist() == [library_encoder(codec)(text)]
 
 
 @given(text=TRICKY)
