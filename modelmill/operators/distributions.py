@@ -3,15 +3,15 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from modelmill.functions.columns import each_below, even_part
 from modelmill.operators.cleaning import capped
-from modelmill.operators.quantiles import QUARTILES, exact_quantiles, iqr_bounds
+from modelmill.operators.quantiles import QUARTILES, exact_quantiles, iqr_bounds, value_bins
 from modelmill.operators.selection import finite_values, for_every_column
-from modelmill.runtime import concurrently, local_table
+from modelmill.runtime import cached, local_table
 
 MAX_BINS = 50
 CURVE_MARGIN = 3
@@ -19,19 +19,21 @@ SMALLEST_DENSITY = 1e-12
 
 
 def describe(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Count, mean, sample deviation, extremes and exact quartiles of the finite values."""
+    """Count, mean, sample deviation, extremes and exact quartiles of the finite values.
+
+    The pass that locates the quartiles yields the counts and moments too.
+    """
     value = F.col("value").cast("double")
-    moments = finite_values(df, columns).groupBy("column_name").agg(F.avg(value), _deviation(value))
-    n_rows, moments, quantiles = concurrently(
-        df.sparkSession,
-        df.count,
-        moments.collect,
-        lambda: exact_quantiles(df, columns, (0, *QUARTILES, 1)),
-    )
-    summary = {name: (name, 0, n_rows, *[None] * 7) for name in columns}
-    for name, mean, deviation in moments:
-        count, five_numbers = quantiles[name]
-        summary[name] = (name, count, n_rows - count, mean, deviation, *map(float, five_numbers))
+    measures = F.sum(value).alias("sum"), F.var_pop(value).alias("variance")
+    with cached(value_bins(df, columns, *measures)) as bins:
+        quantiles = exact_quantiles(df, columns, (0, *QUARTILES, 1), bins)
+        moments = _pooled_moments(bins).collect()
+    summary = {name: (name, 0, 0, *[None] * 7) for name in columns}
+    for name, n_rows, mean, deviation in moments:
+        summary[name] = (name, 0, n_rows, *[None] * 7)
+        if name in quantiles:
+            count, five_numbers = quantiles[name]
+            summary[name] = name, count, n_rows - count, mean, deviation, *map(float, five_numbers)
     return local_table(
         df.sparkSession,
         summary.values(),
@@ -158,6 +160,18 @@ def _bin_count(n: int, span: float, interquartile_range: float) -> int:
     return math.ceil(min(span / width if width else math.isqrt(n), MAX_BINS))
 
 
+def _pooled_moments(bins: DataFrame) -> DataFrame:
+    """Each column's rows, mean and sample deviation, from the spread within and between bins."""
+    of_column, n = Window.partitionBy("column_name"), F.when(F.col("bin").isNotNull(), F.col("n"))
+    squares = F.sum(n * (F.col("variance") + (F.col("sum") / n - F.col("mean")) ** 2))
+    varies = (F.min("low") < F.max("high")).cast("int")
+    return (
+        bins.withColumn("mean", F.sum("sum").over(of_column) / F.sum(n).over(of_column))
+        .groupBy("column_name")
+        .agg(F.sum("n"), F.first("mean"), F.sqrt(F.try_divide(squares, F.sum(n) - 1)) * varies)
+    )
+
+
 def _deviation(value: Column) -> Column:
     """The sample deviation, which is exactly 0 for a constant in spite of rounding."""
     return F.stddev_samp(value) * (F.min(value) < F.max(value)).cast("int")

@@ -12,9 +12,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from modelmill.functions.columns import constant
+from modelmill.functions.columns import constant, is_finite
 from modelmill.operators.ordering import running_totals
-from modelmill.operators.selection import finite_values, sketch_columns
+from modelmill.operators.selection import finite_values, melt, sketch_columns
 from modelmill.runtime import local_table, materialize
 
 QUARTILES = (0.25, 0.5, 0.75)
@@ -44,12 +44,33 @@ class Fences(NamedTuple):
     upper: float
 
 
+def value_bins(df: DataFrame, columns: Sequence[str], *measures: Column) -> DataFrame:
+    """Per column and narrow `bin`: its `n` values' `low` and `high`, and `measures` of `value`.
+
+    Values that are not finite count as nulls, in the null bin.
+    """
+    value = F.col("value")
+    extremes = F.min(value).alias("low"), F.max(value).alias("high")
+    return (
+        melt(df, columns)
+        .withColumn("value", F.when(is_finite(value), value))
+        .groupBy("column_name", F.when(value.isNotNull(), _magnitude_bin(value)).alias("bin"))
+        .agg(F.count("*").alias("n"), *extremes, *measures)
+    )
+
+
 def exact_quantiles(
-    df: DataFrame, columns: Sequence[str], probabilities: Sequence[float]
+    df: DataFrame,
+    columns: Sequence[str],
+    probabilities: Sequence[float],
+    bins: DataFrame | None = None,
 ) -> dict[str, Quantiles]:
-    """Quantiles interpolated at position p * (n - 1). Columns without finite values are absent."""
-    values = finite_values(df, columns).withColumn("bin", _magnitude_bin(F.col("value")))
-    located = _locate_ranks(values, probabilities)
+    """Quantiles interpolated at position p * (n - 1). Columns without finite values are absent.
+
+    A caller that already holds the `value_bins` saves a pass by handing them over.
+    """
+    bins = value_bins(df, columns) if bins is None else bins
+    located = _locate_ranks(bins.filter("low is not null"), probabilities)
     at_rank, inside = {}, []
     for row in located:
         if row.low == row.high or row.rank == row.before:
@@ -59,6 +80,7 @@ def exact_quantiles(
         else:
             inside.append(row)
     if inside:
+        values = finite_values(df, columns).withColumn("bin", _magnitude_bin(F.col("value")))
         at_rank |= _resolve_ranks(values, inside)
 
     def interpolate(name, position):
@@ -107,11 +129,8 @@ def _magnitude_bin(value: Column) -> Column:
     return F.coalesce((F.signum(value) * magnitude * BINS_PER_LOG_UNIT).cast("int"), F.lit(0))
 
 
-def _locate_ranks(values: DataFrame, probabilities: Sequence[float]) -> list[Row]:
+def _locate_ranks(bins: DataFrame, probabilities: Sequence[float]) -> list[Row]:
     """The bin of the ranks on either side of each quantile: two rows per column and quantile."""
-    bins = values.groupBy("column_name", "bin").agg(
-        F.count("*").alias("n"), F.min("value").alias("low"), F.max("value").alias("high")
-    )
     of_column = Window.partitionBy("column_name")
     bins = bins.select(
         "*",
