@@ -12,6 +12,7 @@ import uuid
 import zlib
 from collections.abc import Iterator, Sequence
 from datetime import UTC, datetime
+from functools import partial
 from typing import BinaryIO
 from urllib.parse import quote
 
@@ -24,7 +25,7 @@ from pyspark.sql.types import StructType
 from modelmill.functions.columns import column
 from modelmill.llm.corpus import BATCH_BYTES, bounded_slices, one_row_per_id
 from modelmill.operators.joins import lookup
-from modelmill.runtime import materialize
+from modelmill.runtime import concurrently, materialize
 
 RECORDS = (
     "page_id long, record_type string, record_id string, target_uri string, date string, "
@@ -35,6 +36,7 @@ PAGE_ID_HEADER = "X-Page-ID"
 URI_PUNCTUATION = "!#$%&'()*+,/:;=?@[]"
 RECORDS_PER_FILE = 10_000
 HEADER_BYTES = 200
+RENAMES_AT_ONCE = 32
 
 
 def plan_revisits(
@@ -184,16 +186,23 @@ def _open_member(record: bytes) -> bytes:
 
 
 def _name_as_archives(spark: SparkSession, path: str) -> None:
-    """Give the files just committed the ending by which other tools know them."""
+    """Give the files just committed the ending by which other tools know them.
+
+    A rename mostly waits for the storage, so several are under way at a time.
+    """
     as_path = spark._jvm.org.apache.hadoop.fs.Path
     storage = as_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
-    for status in storage.listStatus(as_path(path)):
+
+    def rename(status):
         name = status.getPath().getName()
         if name.endswith(".txt"):
             archive = as_path(path, f"{name.removesuffix('.txt')}.warc.gz")
             if not storage.rename(status.getPath(), archive):
                 raise OSError(f"could not rename {name} in {path}")
 
+    renames = [partial(rename, status) for status in storage.listStatus(as_path(path))]
+    concurrently(spark, *renames, at_once=RENAMES_AT_ONCE)
+
 
 def _parse(stream: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
     """Each record's headers, by lower-case name, and its block."""
