@@ -6,7 +6,7 @@ from pyspark.ml.functions import vector_to_array
 from modelmill.operators import profiling, selection
 from modelmill.operators import correlation as correlation_module
 from modelmill.operators.correlation import correlation_matrix
-from modelmill.operators.distributions import histogram
+from modelmill.operators.distributions import describe, histogram
 from modelmill.operators.quantiles import exact_quantiles, iqr_bounds
 from modelmill.plans.catalog.columns import approx_distinct_counts, near_constant_columns
 from modelmill.plans.wide.exploration import approx_quartiles, correlated_columns
@@ -19,6 +19,19 @@ def dotted(spark):
     return spark.createDataFrame(rows, "id long, name string, `x.1` double, `the.label` int")
 
 
+def test_moments_pool_many_bins_despite_offsets_and_constants(spark):
+    noise = np.random.default_rng(0).normal(size=2_000)
+    table = pd.DataFrame({"wide": noise**5, "offset": 1e9 + noise, "constant": 0.1})
+    table["single"] = table.wide.where(table.index == 0)
+    rows = spark.createDataFrame(table).repartition(5)
+    found = frame(describe(rows, rows.columns), "column_name").set_index("column_name")
+    found = found.loc[table.columns]
+    assert found.n_missing.tolist() == [0, 0, 0, 1_999] and found.std_dev["constant"] == 0
+    assert np.allclose(found.mean_value, table.mean(), rtol=1e-12)
+    assert np.allclose(found.std_dev, table.std(), rtol=1e-6, equal_nan=True)
+    assert describe(rows.limit(0), ["wide"]).first()[1:] == (0, 0, *[None] * 7)
+
+
 def test_columns_are_chosen_by_kind_and_by_exact_name(dotted):
     assert selection.select_by_type(dotted, "text").columns == ["name"]
     assert selection.select_by_type(dotted, "number").columns == ["id", "x.1", "the.label"]
