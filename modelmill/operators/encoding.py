@@ -17,7 +17,7 @@ from modelmill.operators.joins import lookup
 from modelmill.operators.ordering import number_rows
 from modelmill.operators.selection import melt, project
 from modelmill.runtime import local_table, materialize
-from modelmill.sources.tables import read_table, write_table
+from modelmill.sources.tables import read_stored, write_table
 
 ENTRY_OVERHEAD_BYTES = 48
 MAX_LITERAL_BYTES = 2_000
@@ -71,7 +71,7 @@ class Vocabulary:
     @classmethod
     def load(cls, spark: SparkSession, folder: str, sizes: Mapping[str, int]) -> "Vocabulary":
         """Restore a code table, which must still have the `sizes` that `save` returned."""
-        table = read_table(spark, folder, "codes")
+        table = read_stored(spark, folder, "codes")
         loaded = cls(table, *_measure(table, list(sizes)))
         if loaded.sizes != sizes:
             raise ValueError(f"the code table in {folder} is incomplete")

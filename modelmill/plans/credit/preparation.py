@@ -71,7 +71,7 @@ def fold_feature_matrix(
 ) -> DataFrame:
     """Store the accounts as each fold in `write`, then load one as feature vectors and labels.
 
-    A fold that is written again is replaced, and the others stay as they are.
+    A fold that is written again is superseded, and the others stay as they are.
     """
     root = output_folder(spark, "fold_feature_matrix", output_dir)
     accounts = read_accounts(spark, data_dir).withColumnRenamed("label", LABELS["credit"])
@@ -105,7 +105,7 @@ def shard_rebalance(
     folder = output_folder(spark, "shard_rebalance", output_dir)
     accounts, path = read_table(spark, data_dir, "credit_accounts"), f"{folder}/account_shards"
     large = sharding.fixed_shards(accounts, [KEY])
-    write_shards(large, path, drop=["row_no"], mode="overwrite", gathered=True)
+    write_shards(large, path, drop=["row_no"], gathered=True)
     stored = read_shards(spark, path, accounts.schema).drop("file_name", "shard")
     even = materialize(sharding.rebalance(stored, [KEY], rows))
     fetched, sizes = sharding.take_shard(even, fetch), sharding.shard_sizes(even)

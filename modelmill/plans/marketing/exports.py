@@ -20,8 +20,8 @@ def indexed_csv_export(
     """Export the contacts as CSV with a leading row index, and return them as read back."""
     path = f"{output_folder(spark, 'indexed_csv_export', output_dir)}/contacts_csv"
     contacts = read_contacts(spark, data_dir)
-    write_csv(contacts, path, index_by=[KEY], mode="overwrite")
-    return read_indexed_csv(spark, path, contacts.schema, line_end=LINE_END)
+    stored = write_csv(contacts, path, index_by=[KEY])
+    return read_indexed_csv(spark, stored, contacts.schema, line_end=LINE_END)
 
 
 def fixed_size_shards(
@@ -36,9 +36,7 @@ def fixed_size_shards(
     path = f"{output_folder(spark, 'fixed_size_shards', output_dir)}/fixed_shards"
     contacts = read_contacts(spark, data_dir)
     sharded = sharding.fixed_shards(contacts, [KEY], rows)
-    write_shards(
-        sharded, path, drop=["row_no"], options=writer_options, mode="overwrite", gathered=True
-    )
+    write_shards(sharded, path, drop=["row_no"], options=writer_options, gathered=True)
     return (
         read_shards(spark, path, contacts.schema)
         .groupBy("shard", "file_name")
@@ -60,7 +58,7 @@ def ragged_shards(
     """
     path = f"{output_folder(spark, 'ragged_shards', output_dir)}/ragged_shards"
     sharded = sharding.ragged_shards(read_contacts(spark, data_dir), [KEY], seed)
-    write_shards(sharded, path, options=ONE_ROW_GROUP, mode="overwrite")
+    write_shards(sharded, path, options=ONE_ROW_GROUP)
     shard_rows = F.count("*").over(Window.partitionBy("shard"))
     stored = read_shards(spark, path, sharded.drop("shard").schema)
     return stored.select(KEY, "row_no", "shard", shard_rows.alias("shard_rows"))

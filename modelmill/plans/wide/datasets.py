@@ -34,8 +34,8 @@ def synthetic_dataset_build(
     generated = synthetic_classification(spark, rows, seed)
     features = [f"features[{number}] as {name}" for number, name in enumerate(FEATURES)]
     flat = generated.selectExpr("row_id", *features, "label")
-    write_csv(flat, f"{folder}/synthetic_csv", mode="overwrite")
-    head = read_indexed_csv(spark, f"{folder}/synthetic_csv", flat.schema[1:], first_n=5).toArrow()
+    stored = write_csv(flat, f"{folder}/synthetic_csv")
+    head = read_indexed_csv(spark, stored, flat.schema[1:], first_n=5).toArrow()
     write_manifests(spark, folder, head.column_names[1:], {})
     return generated
 
@@ -56,16 +56,16 @@ def wide_split_to_shards(
     samples = read_samples(spark, data_dir)
     without_nan = [f"nanvl({name}, null) as {name}" for name in FEATURES]
     exported = spread(samples, KEY).selectExpr(KEY, *without_nan, "label")
-    write_csv(exported, f"{folder}/samples_csv", mode="overwrite")
+    csv_path = write_csv(exported, f"{folder}/samples_csv")
 
-    imported = read_csv(spark, f"{folder}/samples_csv", exported.schema)
+    imported = read_csv(spark, csv_path, exported.schema)
     keys = samples.select(KEY)
     sharded = materialize(shuffle_into_shards(imported, [KEY], seed, rows_per_shard, like=keys))
 
     def store(split):
         path = f"{folder}/shards/{split}"
         rows = sharded.filter(F.col("split") == split).drop("split")
-        write_shards(rows, path, mode="overwrite", gathered=True)
+        write_shards(rows, path, gathered=True)
         return read_shards(spark, path, rows.drop("shard").schema).select(
             KEY,
             F.lit(split).alias("split"),

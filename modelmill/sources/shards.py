@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from modelmill.runtime import task_budget
 from modelmill.sources.files import Folder
+from modelmill.sources.versions import latest_version, next_version
 
 ONE_ROW_GROUP = {"parquet.block.size": 2**31 - 1}
 COMPLETE_MARKER = "_SHARDS"
@@ -20,7 +21,6 @@ def write_shards(
     *,
     drop: Sequence[str] = (),
     options: Mapping[str, object] | None = None,
-    mode: str = "errorifexists",
     gathered: bool = False,
 ) -> None:
     """Write each `shard`, numbered from 0, as one file with its rows in `row_no` order.
@@ -28,16 +28,16 @@ def write_shards(
     Spark commits the files, so lost or repeated tasks leave nothing behind. They then get their
     final names, from tasks unless they are few, and a marker declares the folder complete.
     `options` go to the Parquet writer. `gathered` says that no shard spans two partitions, which
-    saves a shuffle.
+    saves a shuffle. If `path` is taken, its next version is written.
     """
     spark, tasks = df.sparkSession, task_budget(df)
+    path = next_version(spark, path)
     if not gathered:
         df = df.repartitionById(tasks, (F.col("shard") % tasks).cast("int"))
     (
         df.sortWithinPartitions("shard", "row_no")
         .drop(*drop)
-        .write.mode(mode)
-        .options(**{**(options or {}), "maxRecordsPerFile": 0, "partitionOverwriteMode": "static"})
+        .write.options(**{**(options or {}), "maxRecordsPerFile": 0})
         .partitionBy("shard")
         .parquet(path)
     )
@@ -53,10 +53,11 @@ def write_shards(
 
 
 def read_shards(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """A shard folder as one table, with each row's `file_name` and `shard`.
+    """The latest version of a shard folder as one table, with each row's `file_name` and `shard`.
 
     Filters on these two skip the other files. An empty folder needs its `schema`.
     """
+    path = latest_version(spark, path)
     if Folder.at(spark, path).read(COMPLETE_MARKER) is None:
         raise FileNotFoundError(f"{path} is not a completely written shard folder")
     reader = spark.read if schema is None else spark.read.schema(schema)

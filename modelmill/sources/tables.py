@@ -6,6 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from modelmill.runtime import concurrently
+from modelmill.sources.versions import latest_version, next_version
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -13,10 +14,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_stored(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """What `write_table` stored last under this name."""
+    return spark.read.parquet(latest_version(spark, f"{folder}/{name}.parquet"))
+
+
 def write_table(df: DataFrame, folder: str, name: str, by: Sequence[str] = ()) -> DataFrame:
-    """Store `df` as the table `name`, replacing an earlier version, and return the stored table."""
-    path = f"{folder}/{name}.parquet"
-    df.write.mode("overwrite").partitionBy(*by).parquet(path)
+    """Store `df` as the next version of the table `name`, and return the stored table."""
+    path = next_version(df.sparkSession, f"{folder}/{name}.parquet")
+    df.write.partitionBy(*by).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from modelmill.sources.files import Folder
+from modelmill.sources.versions import latest_version, next_version
 
 BATCH = "_batch"
 LIVE_BATCHES = "_live_batches"
@@ -29,7 +30,7 @@ class UpsertTable:
     key: Sequence[str]
     latest: Sequence[str] = ()
     max_parts: int = 32
-    _written: set[int] = field(default_factory=set, init=False, repr=False, compare=False)
+    _written: dict[int, str] = field(default_factory=dict, init=False, repr=False, compare=False)
 
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
         """Apply one micro-batch. This is a function for `foreachBatch`."""
@@ -41,10 +42,11 @@ class UpsertTable:
             return
         rows = changes.withColumn(BATCH, F.lit(batch_id).cast("long"))
         if len(live) >= self.max_parts:
-            self._remove_own(spark, self._written - set(live))
+            self._remove_own(spark, self._written.keys() - live)
             rows, live = rows.unionByName(self._parts(spark, live)), []
-        self._merged(rows).write.mode("overwrite").parquet(self._part_path(batch_id))
-        self._written.add(batch_id)
+        part = next_version(spark, self._part_path(batch_id))
+        self._merged(rows).write.parquet(part)
+        self._written[batch_id] = part
         listing = " ".join(map(str, [*live, batch_id]))
         Folder.at(spark, self.path).write(LIVE_BATCHES, listing.encode())
 
@@ -55,18 +57,18 @@ class UpsertTable:
     def _live_batches(self, spark: SparkSession) -> list[int]:
         return [int(n) for n in (Folder.at(spark, self.path).read(LIVE_BATCHES) or b"").split()]
 
-    def _part_path(self, batch_id: int, root: str | None = None) -> str:
-        return f"{root or self.path}/batch_{batch_id:08d}"
+    def _part_path(self, batch_id: int) -> str:
+        return f"{self.path}/batch_{batch_id:08d}"
 
     def _remove_own(self, spark: SparkSession, batch_ids: set[int]) -> None:
-        folder = Folder.at(spark, self.path)
         for batch_id in batch_ids:
-            folder.filesystem.delete_dir(self._part_path(batch_id, folder.path))
-            self._written.remove(batch_id)
+            part = Folder.at(spark, self._written.pop(batch_id))
+            part.filesystem.delete_dir(part.path)
 
     def _parts(self, spark: SparkSession, batch_ids: Sequence[int]) -> DataFrame:
         schema = StructType([*self.schema, StructField(BATCH, LongType())])
-        return spark.read.schema(schema).parquet(*map(self._part_path, batch_ids))
+        parts = [latest_version(spark, self._part_path(batch_id)) for batch_id in batch_ids]
+        return spark.read.schema(schema).parquet(*parts)
 
     def _merged(self, rows: DataFrame) -> DataFrame:
         newest_first = Window.partitionBy(*self.key).orderBy(*map(F.desc, [*self.latest, BATCH]))

@@ -10,8 +10,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 
-def load(folder, name) -> pd.DataFrame:
-    return pq.read_table(Path(folder, f"{name}.parquet")).to_pandas()
+def load(folder, name, version="") -> pd.DataFrame:
+    return pq.read_table(Path(folder, f"{name}.parquet{version}")).to_pandas()
 
 
 def store(folder, name, table, part="part"):

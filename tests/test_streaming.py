@@ -74,6 +74,17 @@ def test_upserts_survive_repeats_and_merging(spark, tmp_path):
     assert sorted(table.read(spark).collect()) == [(1, 5, "kept"), (2, 2, "newer"), (3, 1, "added")]
 
 
+def test_what_an_interrupted_batch_left_is_neither_read_nor_removed(spark, tmp_path):
+    # Made-up remains of a write that was stopped.
+    remains = tmp_path / "batch_00000000/part.parquet"
+    remains.parent.mkdir()
+    remains.write_text("not Parquet")
+    rows = spark.range(2)
+    table = UpsertTable(str(tmp_path), rows.schema, ["id"])
+    table.upsert(rows, 0)
+    assert table.read(spark).count() == 2 and remains.exists()
+
+
 def test_merged_folders_go_one_merge_later_unless_another_run_wrote_them(spark, tmp_path):
     rows = spark.range(2)
     UpsertTable(str(tmp_path), rows.schema, ["id"]).upsert(rows, 0)
