@@ -56,14 +56,15 @@ def annotate(
     compute: Callable[[pa.Array], Sequence[np.ndarray | pa.Array]],
     schema: str,
     batch_bytes: int = BATCH_BYTES,
+    drop: Sequence[str] = (),
 ) -> DataFrame:
     """Add the columns of `schema`, which `compute` derives from slices of the column `source`.
 
-    Nothing is shuffled. The new columns replace any of the same name.
+    Nothing is shuffled. The new columns replace any of the same name, and those in `drop`.
     """
     added = StructType.fromDDL(schema)
     types = to_arrow_schema(added).types
-    replaced = {name.lower() for name in added.names}
+    replaced = {name.lower() for name in (*added.names, *drop)}
     kept = [at for at, name in enumerate(rows.columns) if name.lower() not in replaced]
     read = rows.columns.index(source)
     numbered = rows.toDF(*(f"_{at}" for at in range(len(rows.columns))))

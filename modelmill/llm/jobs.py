@@ -9,7 +9,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from modelmill.llm.alignment import Aligner, count_links, score_links
 from modelmill.llm.bpe import BytePairCodec
+from modelmill.llm.divergence import audit_sources
 from modelmill.llm.language import LanguageModel
 from modelmill.llm.neighbours import ForestIndex
 from modelmill.llm.packing import pack_documents
@@ -17,10 +19,11 @@ from modelmill.llm.quality import judge_documents
 from modelmill.llm.sharding import ShardTable, write_placed
 from modelmill.llm.simhash import near_duplicate_groups
 from modelmill.llm.substrings import remove_repeats
+from modelmill.llm.suffixes import remove_seen_bytes
 from modelmill.llm.toxicity import ToxicityModel
 from modelmill.llm.warc import plan_revisits, read_archives, resolve_revisits, write_archives
 from modelmill.runtime import output_folder, spread
-from modelmill.sources.tables import read_table
+from modelmill.sources.tables import read_table, write_table
 
 __all__ = [
     "toxicity_scores",
@@ -33,10 +36,14 @@ __all__ = [
     "simhash_components",
     "token_round_trip",
     "repeat_removal",
+    "seen_byte_removal",
+    "source_divergence",
+    "tokenizer_alignment",
 ]
 
 PACKING_TOKENIZER = "byte_bpe_50k.json"
 MERGE_RANKS = "byte_bpe_50k.tiktoken"
+PIECE_MODEL = "piece_bpe_32k.model"
 # A document is held out if the CRC-32 of its id leaves this remainder by this modulus.
 TOXICITY_HOLDOUT = {"modulus": 4, "remainder": 2}
 LANGUAGE_HOLDOUT = {"modulus": 5, "remainder": 0}
@@ -145,5 +152,40 @@ def repeat_removal(spark: SparkSession, data_dir: str, window: int = 20) -> Data
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
 
 
+def seen_byte_removal(spark: SparkSession, data_dir: str, window: int = 50) -> DataFrame:
+    """Cut every fifty bytes that an earlier document has too, and digest the bytes that stay."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return remove_seen_bytes(docs, window=window).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the wording of every source with the others of its language, and name its terms."""
+    return audit_sources(spread(read_table(spark, data_dir, "documents"), "doc_id"))
+
+
+def tokenizer_alignment(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    tokenizer_dir: str | None = None,
+) -> DataFrame:
+    """Align two tokenizations of every document, and weigh its links by their corpus counts.
+
+    Stores each document's `links`, and as `link_counts` the mapping between the vocabularies.
+    """
+    folder = output_folder(spark, "tokenizer_alignment", output_dir)
+    files = (tokenizer_file(name, tokenizer_dir) for name in (PACKING_TOKENIZER, PIECE_MODEL))
+    linked = write_table(Aligner.load(*files).summarize(_texts(spark, data_dir)), folder, "links")
+    scored = score_links(linked, write_table(count_links(linked), folder, "link_counts"))
+    counts = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
+    return scored.select("doc_id", *counts, "groups_sha256")
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "documents").select("doc_id", "text"), "doc_id")

@@ -25,11 +25,12 @@ class Segments:
     offsets: np.ndarray
 
     @classmethod
-    def of(cls, texts: pa.Array) -> "Segments":
+    def of(cls, texts: pa.Array, spaces_only: bool = False) -> "Segments":
         """Cut before ASCII white space, unless the character before may be white space too."""
         data, text_offsets = flat_bytes(texts)
         cut = np.zeros(len(data) + 1, bool)
-        cut[1:-1] = ((data[1:] == 32) | (data[1:] - 9 < 5)) & (data[:-1] > 32)
+        blank = data[1:] == 32 if spaces_only else (data[1:] == 32) | (data[1:] - 9 < 5)
+        cut[1:-1] = blank & (data[:-1] > 32)
         # In UTF-8, all other white space is two bytes from C2 or three from E1, E2 or E3.
         cut[2:-1] &= data[:-2] != 0xC2
         cut[3:-1] &= data[:-3] - 0xE1 >= 3
@@ -42,16 +43,17 @@ class Segments:
 class SegmentEncoder:
     """Encodes texts segment by segment, and remembers segments until `CACHE_BYTES` are used.
 
-    `encode` gives a large list of 32-bit ids for each segment that it is handed.
+    `encode` gives a large list of 32-bit ids for each segment that it is handed. `spaces_only`
+    is for tokenizers whose tokens may reach from a word into a tab or line end.
     """
 
-    def __init__(self, encode: Callable[[pa.Array], pa.LargeListArray]):
-        self._encode = encode
+    def __init__(self, encode: Callable[[pa.Array], pa.LargeListArray], spaces_only: bool = False):
+        self._encode, self._spaces_only = encode, spaces_only
         self._known = pa.array([], pa.large_binary())
         self._ids = pa.array([], pa.large_list(pa.int32()))
 
     def __call__(self, texts: pa.Array) -> pa.LargeListArray:
-        segments = Segments.of(texts)
+        segments = Segments.of(texts, self._spaces_only)
         # Looked up this way round, the hash table is built from the batch, not from the cache.
         places = pc.index_in(self._known, segments.distinct).fill_null(-1).to_numpy()
         hits, entries = np.flatnonzero(places >= 0), np.full(len(segments.distinct), -1, np.int32)
