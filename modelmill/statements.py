@@ -4,12 +4,14 @@ A file may start from a shared definition: `{{name}}` stands for the file `_name
 """
 
 import re
+from collections.abc import Sequence
 from pathlib import Path
 
 
-def sql_statements() -> dict[str, str]:
-    """The complete statement of every job that has one, by the job's name."""
-    texts = {path.stem: path.read_text() for path in sorted(Path(__file__).parent.rglob("*.sql"))}
+def sql_statements(packages: Sequence[str] = ("plans", "streaming")) -> dict[str, str]:
+    """The complete statement of every job of these subpackages that has one, by the job's name."""
+    files = (path for name in packages for path in (Path(__file__).parent / name).rglob("*.sql"))
+    texts = {path.stem: path.read_text() for path in sorted(files)}
 
     def expand(text):
         return re.sub(r"\{\{(\w+)\}\}", lambda use: expand(texts[f"_{use[1]}"]), text)
