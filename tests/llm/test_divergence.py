@@ -52,12 +52,13 @@ def report_of(docs, **options) -> list[tuple]:
 
 
 def test_the_job_matches_its_statement(spark, tiny):
-    expected = run_sql(sql_statements()["source_divergence"], tiny)
+    expected = run_sql(sql_statements(["llm"])["source_divergence"], tiny)
     assert_same_rows(source_divergence(spark, tiny).toArrow(), expected)
 
 
 def test_colliding_digests_tiles_and_blocks_leave_the_result_exact(spark):
-    draw, words = random.Random(1), [*prose("words", 90).split(), "ÉCOLE", "École", "日本", "\U0001f642", "￮"]
+    draw = random.Random(1)
+    words = [*prose("words", 90).split(), "ÉCOLE", "École", "日本", "\U0001f642", "\uffee"]
     rows = [
         (" ".join(draw.choices(words, k=12)), draw.choice("ab"), f"s{draw.randrange(7)}")
         for _ in range(150)
