@@ -9,10 +9,10 @@ from modelmill.functions.columns import finite_vector, vector
 from modelmill.operators import encoding, sharding
 from modelmill.operators.cleaning import Scaler
 from modelmill.operators.splitting import in_split
+from modelmill.plans.credit.stores import AccountStore
 from modelmill.plans.credit.tables import AMOUNTS, CODED, FEATURES, KEY, read_accounts
-from modelmill.plans.datasets import LABELS, load_fold
+from modelmill.plans.datasets import load_fold
 from modelmill.runtime import materialize, output_folder
-from modelmill.sources.folds import write_fold
 from modelmill.sources.shards import read_shards, write_shards
 from modelmill.sources.tables import read_table, write_tables
 
@@ -71,12 +71,12 @@ def fold_feature_matrix(
 ) -> DataFrame:
     """Store the accounts as each fold in `write`, then load one as feature vectors and labels.
 
-    A fold that is written again is superseded, and the others stay as they are.
+    A fold that is written again is replaced, and the others stay as they are.
     """
     root = output_folder(spark, "fold_feature_matrix", output_dir)
-    accounts = read_accounts(spark, data_dir).withColumnRenamed("label", LABELS["credit"])
+    store, accounts = AccountStore(spark, root), read_accounts(spark, data_dir)
     for fold in write:
-        write_fold(accounts, root, "credit", fold)
+        store.refresh_fold(accounts, fold)
     return load_fold(spark, root, "credit", load).select(
         KEY, "fold", "split", finite_vector(FEATURES).alias("features"), "label"
     )

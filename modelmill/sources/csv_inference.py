@@ -12,6 +12,7 @@ from modelmill.functions import csv_records
 from modelmill.functions.columns import div
 from modelmill.operators.ordering import number_rows, running_totals
 from modelmill.runtime import materialize
+from modelmill.sources.versions import current_version
 
 MAX_RECORD_BYTES = 64 << 20
 INTEGER = r"[+-]?+[0-9]++"
@@ -22,15 +23,18 @@ TYPES = ("bigint", "double", "string")
 _PLACE = ["file", "split", "line"]
 
 
-def load_csv(spark: SparkSession, path: str, index: str = "row_no") -> DataFrame:
+def load_csv(
+    spark: SparkSession, path: str, index: str = "row_no", *, infer_types: bool = True
+) -> DataFrame:
     """An RFC 4180 file or folder, with LF or CRLF, as a table with the header's names.
 
     `index` numbers the records from 0, files taken by name. A column is bigint if all its values
     are, else double if all are numbers, else string. Empty fields are null, and all other text is
     kept as it is. A column whose name is missing or taken is called `_c` and its position. Blank
     lines are skipped unless there is only one column. Broken records and differing headers fail.
+    Without `infer_types`, every column is a string.
     """
-    records = materialize(_records(spark, path))
+    records = materialize(_records(spark, current_version(spark, path)))
     names = _column_names(records.filter("is_header"), index)
     text = F.col("text")
     rows = records.filter(~F.col("is_header") & ((text != "") | (len(names) == 1)))
@@ -44,7 +48,8 @@ def load_csv(spark: SparkSession, path: str, index: str = "row_no") -> DataFrame
         raise ValueError(f"record {broken} of {path} is not a CSV record of {len(names)} fields")
 
     cells = rows.select(F.posexplode("fields").alias("position", "value")).dropna()
-    widest = dict(cells.groupBy("position").agg(F.max(_narrowest_type(F.col("value")))).collect())
+    needed = cells.groupBy("position").agg(F.max(_narrowest_type(F.col("value"))))
+    widest = dict(needed.collect()) if infer_types else {}
     typed = [F.col("fields")[at].cast(TYPES[widest.get(at, -1)]) for at in range(len(names))]
     return rows.select("row_no", *typed).toDF(index, *names)
 

@@ -11,6 +11,8 @@ from dataclasses import dataclass
 from pyarrow import fs
 from pyspark.sql import SparkSession
 
+from modelmill.sources.versions import current_version, replacing
+
 MODEL_MANIFEST = "model.json"
 
 
@@ -52,19 +54,23 @@ class Folder:
 
 
 @contextmanager
-def saving(spark: SparkSession, location: str, kind: str) -> Iterator[dict]:
-    """A saved model's manifest, to be filled in. The folder is incomplete until the block ends."""
-    folder, manifest = Folder.at(spark, location), {"kind": kind}
-    folder.write(MODEL_MANIFEST, b"{}")
-    yield manifest
-    folder.write(MODEL_MANIFEST, json.dumps(manifest, indent=1).encode())
+def saving(spark: SparkSession, location: str, kind: str) -> Iterator[tuple[str, dict]]:
+    """A folder for a model's tables, and its manifest to fill in.
+
+    Both replace the model at `location` when the block ends. Until then, that one still loads.
+    """
+    manifest = {"kind": kind}
+    with replacing(spark, location, "model") as draft:
+        yield draft, manifest
+        Folder.at(spark, draft).write(MODEL_MANIFEST, json.dumps(manifest, indent=1).encode())
 
 
-def read_manifest(spark: SparkSession, location: str, kinds: Collection[str]) -> dict:
-    """What `saving` recorded, if it came to its end and the model is of one of these kinds."""
-    manifest = json.loads(Folder.at(spark, location).read(MODEL_MANIFEST) or "{}")
+def open_saved(spark: SparkSession, location: str, kinds: Collection[str]) -> tuple[str, dict]:
+    """The folder and manifest of `saving`, if it came to its end with a model of these kinds."""
+    folder = current_version(spark, location)
+    manifest = json.loads(Folder.at(spark, folder).read(MODEL_MANIFEST) or "{}")
     if not manifest:
         raise FileNotFoundError(f"{location} holds no completely saved model")
     if manifest.get("kind") not in kinds:
         raise ValueError(f"unknown kind of model {manifest.get('kind')!r} in {location}")
-    return manifest
+    return folder, manifest

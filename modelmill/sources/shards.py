@@ -8,10 +8,9 @@ from pyspark.sql.types import StructType
 
 from modelmill.runtime import task_budget
 from modelmill.sources.files import Folder
-from modelmill.sources.versions import latest_version, next_version
+from modelmill.sources.versions import current_version, is_stored, replacing
 
 ONE_ROW_GROUP = {"parquet.block.size": 2**31 - 1}
-COMPLETE_MARKER = "_SHARDS"
 FEW_SHARDS = 50
 
 
@@ -26,39 +25,26 @@ def write_shards(
     """Write each `shard`, numbered from 0, as one file with its rows in `row_no` order.
 
     Spark commits the files, so lost or repeated tasks leave nothing behind. They then get their
-    final names, from tasks unless they are few, and a marker declares the folder complete.
+    final names, from tasks unless they are few, and only then replace the shards at `path`.
     `options` go to the Parquet writer. `gathered` says that no shard spans two partitions, which
-    saves a shuffle. If `path` is taken, its next version is written.
+    saves a shuffle.
     """
     spark, tasks = df.sparkSession, task_budget(df)
-    path = next_version(spark, path)
     if not gathered:
         df = df.repartitionById(tasks, (F.col("shard") % tasks).cast("int"))
-    (
-        df.sortWithinPartitions("shard", "row_no")
-        .drop(*drop)
-        .write.options(**{**(options or {}), "maxRecordsPerFile": 0})
-        .partitionBy("shard")
-        .parquet(path)
-    )
-    folder = Folder.at(spark, path)
-    staged = [name.removeprefix("shard=") for name in folder.names() if name.startswith("shard=")]
-    count = max(map(int, staged), default=-1) + 1
-    if count <= FEW_SHARDS:
-        for shard in range(count):
-            _publish(folder, shard)
-    else:
-        spark.range(count).foreach(lambda shard: _publish(folder, shard.id))
-    folder.write(COMPLETE_MARKER, str(count).encode())
+    writer = df.sortWithinPartitions("shard", "row_no").drop(*drop).write.partitionBy("shard")
+    with replacing(spark, path, "shards") as draft:
+        writer.options(**{**(options or {}), "maxRecordsPerFile": 0}).parquet(draft)
+        _name_files(spark, Folder.at(spark, draft))
 
 
 def read_shards(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """The latest version of a shard folder as one table, with each row's `file_name` and `shard`.
+    """A shard folder as one table, with each row's `file_name` and `shard`.
 
     Filters on these two skip the other files. An empty folder needs its `schema`.
     """
-    path = latest_version(spark, path)
-    if Folder.at(spark, path).read(COMPLETE_MARKER) is None:
+    path = current_version(spark, path)
+    if not is_stored(spark, path, "shards"):
         raise FileNotFoundError(f"{path} is not a completely written shard folder")
     reader = spark.read if schema is None else spark.read.schema(schema)
     name = F.col("_metadata.file_name")
@@ -66,7 +52,17 @@ def read_shards(spark: SparkSession, path: str, schema: StructType | None = None
     return reader.parquet(path).select("*", name.alias("file_name"), shard.alias("shard"))
 
 
-def _publish(folder: Folder, shard: int) -> None:
+def _name_files(spark: SparkSession, folder: Folder) -> None:
+    staged = [name.removeprefix("shard=") for name in folder.names() if name.startswith("shard=")]
+    count = max(map(int, staged), default=-1) + 1
+    if count <= FEW_SHARDS:
+        for shard in range(count):
+            _lift_file(folder, shard)
+    else:
+        spark.range(count).foreach(lambda shard: _lift_file(folder, shard.id))
+
+
+def _lift_file(folder: Folder, shard: int) -> None:
     """Lift a shard's file out of the subfolder that this write made for it. Safe to repeat."""
     staged = f"{folder.path}/shard={shard}"
     names = folder.names(f"shard={shard}")

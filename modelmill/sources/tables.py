@@ -6,23 +6,24 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from modelmill.runtime import concurrently
-from modelmill.sources.versions import latest_version, next_version
+from modelmill.sources.versions import current_version, is_stored, replacing
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table `<data_dir>/<name>.parquet`, which may be one file or a folder of files."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.parquet(current_version(spark, f"{data_dir}/{name}.parquet"))
 
 
-def read_stored(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """What `write_table` stored last under this name."""
-    return spark.read.parquet(latest_version(spark, f"{folder}/{name}.parquet"))
+def has_table(spark: SparkSession, folder: str, name: str) -> bool:
+    """Whether `write_table` has stored a whole table under this name."""
+    return is_stored(spark, f"{folder}/{name}.parquet", "table")
 
 
 def write_table(df: DataFrame, folder: str, name: str, by: Sequence[str] = ()) -> DataFrame:
-    """Store `df` as the next version of the table `name`, and return the stored table."""
-    path = next_version(df.sparkSession, f"{folder}/{name}.parquet")
-    df.write.partitionBy(*by).parquet(path)
+    """Store `df` as the table `name`, in place of an earlier one, and return the stored table."""
+    path = f"{folder}/{name}.parquet"
+    with replacing(df.sparkSession, path, "table") as draft:
+        df.write.partitionBy(*by).parquet(draft)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

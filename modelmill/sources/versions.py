@@ -1,39 +1,116 @@
-"""Versions of a stored result: `path`, then `path.v2`, `path.v3` and so on.
+"""Replacing a stored result, so that its path always shows one whole result and none is lost.
 
-Writing again supersedes a result without deleting it, and never mixes its files with those of an
-earlier or interrupted run. Old versions are left to the folder's owner.
+Beside a result `name` lies the folder `_versions`, which readers of the parent folder skip:
+
+    _versions/name.draft-*   is being written; nothing reads it
+    _versions/name.next      is complete, and about to move to the path
+    _versions/name.v1, .v2   are the earlier results, kept whole until their owner clears them
+
+The rename from draft to next commits a write. A stop before it leaves the old result in place. After
+it, loaders find the new one even while the path is vacant, and the next write finishes the move.
+Renames are atomic on HDFS and POSIX storage, while an object store copies the files. A path has
+one writer at a time.
 """
 
 import logging
-import re
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+VERSIONS = "_versions"
+MARKER_PREFIX = "_MODELMILL_"
+
 log = logging.getLogger(__name__)
 
 
-def next_version(spark: SparkSession, path: str) -> str:
-    """The first version of `path` that does not exist yet."""
-    unused = _version(path, _highest_number(spark, path) + 1)
-    if unused != _version(path, 1):
-        log.warning("%s exists, and is superseded by %s", path, unused)
-    return unused
+@contextmanager
+def replacing(spark: SparkSession, path: str, kind: str) -> Iterator[str]:
+    """An unused path to write to. If the block succeeds, what it wrote takes the place of `path`.
+
+    Only an empty folder or an earlier result of the same `kind` gives way. Anything else at `path`
+    is refused before the block begins.
+    """
+    place = _Place(spark, path)
+    place.require_replaceable(kind)
+    place.finish_commit()
+    draft = place.beside(f"draft-{uuid.uuid4().hex}")
+    try:
+        yield draft.toString()
+        place.storage.create(place.marker(draft, kind)).close()
+        place.require_replaceable(kind)
+    except BaseException:
+        log.warning("a write to %s failed, and has left it as it was", path)
+        place.storage.delete(draft, True)
+        raise
+    place.rename(draft, place.beside("next"))
+    place.finish_commit()
+
+
+def is_stored(spark: SparkSession, path: str, kind: str) -> bool:
+    """Whether a write of this `kind` to `path` has been committed."""
+    place = _Place(spark, current_version(spark, path))
+    return place.storage.exists(place.marker(place.path, kind))
+
+
+def current_version(spark: SparkSession, path: str) -> str:
+    """Where to read `path`: right there, unless a stop has left a committed result beside it."""
+    place = _Place(spark, path)
+    if place.storage.exists(place.path) or not place.storage.exists(place.beside("next")):
+        return str(path)
+    return place.beside("next").toString()
+
+
+def earlier_versions(spark: SparkSession, path: str) -> list[str]:
+    """The kept results that `path` showed before, oldest first. Every loader can read them."""
+    place = _Place(spark, path)
+    return [place.beside(f"v{number}").toString() for number in place.kept_numbers()]
+
+
+class _Place:
+    """A result's path, reached through the same file system as Spark's readers and writers use."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark, self._join = spark, spark._jvm.org.apache.hadoop.fs.Path
+        given = self._join(str(path))
+        self.storage = given.getFileSystem(spark._jsc.hadoopConfiguration())
+        self.path = self.storage.makeQualified(given)
 
+    def beside(self, ending: str):
+        versions = self._join(self.path.getParent(), VERSIONS)
+        return self._join(f"{versions.toString()}/{self.path.getName()}.{ending}")
 
-def latest_version(spark: SparkSession, path: str) -> str:
-    """The version of `path` that was begun last, or `path` itself if there is none."""
-    return _version(path, _highest_number(spark, path))
+    def marker(self, folder, kind: str):
+        return self._join(folder, MARKER_PREFIX + kind.upper())
 
+    def require_replaceable(self, kind: str) -> None:
+        taken = self.storage.exists(self.path)
+        foreign = taken and not self.storage.exists(self.marker(self.path, kind))
+        if foreign and self.storage.listStatusIterator(self.path).hasNext():
+            raise FileExistsError(f"{self.path} is not an earlier {kind} result, so it is kept")
 
-def _version(path: str, number: int) -> str:
-    return str(path).rstrip("/") + (f".v{number}" if number > 1 else "")
+    def kept_numbers(self) -> list[int]:
+        sample = self.beside("v")
+        if not self.storage.exists(sample.getParent()):
+            return []
+        prefix, entries = sample.getName(), self.storage.listStatus(sample.getParent())
+        names = [entry.getPath().getName() for entry in entries]
+        endings = (name.removeprefix(prefix) for name in names if name.startswith(prefix))
+        return sorted(map(int, filter(str.isdecimal, endings)))
 
+    def finish_commit(self) -> None:
+        """Bring a committed result, if there is one, to the path. Safe to repeat after a stop."""
+        committed = self.beside("next")
+        if not self.storage.exists(committed):
+            return
+        if self.storage.exists(self.path):
+            kept = self.beside(f"v{max(self.kept_numbers(), default=0) + 1}")
+            self.rename(self.path, kept)
+            log.info("the earlier %s is kept as %s", self.path, kept)
+        self.rename(committed, self.path)
+        self._spark.catalog.refreshByPath(self.path.toString())
 
-def _highest_number(spark: SparkSession, path: str) -> int:
-    """The highest number in use, also if earlier versions have been cleared away."""
-    first = spark._jvm.org.apache.hadoop.fs.Path(str(path))
-    storage = first.getFileSystem(spark._jsc.hadoopConfiguration())
-    literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", _version(path, 1))
-    later = storage.globStatus(spark._jvm.org.apache.hadoop.fs.Path(f"{literal}.v*")) or ()
-    endings = (status.getPath().getName().removeprefix(f"{first.getName()}.v") for status in later)
-    return max(map(int, filter(str.isdecimal, endings)), default=int(storage.exists(first)))
+    def rename(self, source, target) -> None:
+        if self.storage.exists(target) or not self.storage.rename(source, target):
+            raise OSError(f"{source} could not be renamed to {target}")

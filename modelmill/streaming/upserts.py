@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from modelmill.sources.files import Folder
-from modelmill.sources.versions import latest_version, next_version
+from modelmill.sources.versions import replacing
 
 BATCH = "_batch"
 LIVE_BATCHES = "_live_batches"
@@ -44,9 +44,9 @@ class UpsertTable:
         if len(live) >= self.max_parts:
             self._remove_own(spark, self._written.keys() - live)
             rows, live = rows.unionByName(self._parts(spark, live)), []
-        part = next_version(spark, self._part_path(batch_id))
-        self._merged(rows).write.parquet(part)
-        self._written[batch_id] = part
+        with replacing(spark, self._part_path(batch_id), "batch") as draft:
+            self._merged(rows).write.parquet(draft)
+        self._written[batch_id] = self._part_path(batch_id)
         listing = " ".join(map(str, [*live, batch_id]))
         Folder.at(spark, self.path).write(LIVE_BATCHES, listing.encode())
 
@@ -67,8 +67,7 @@ class UpsertTable:
 
     def _parts(self, spark: SparkSession, batch_ids: Sequence[int]) -> DataFrame:
         schema = StructType([*self.schema, StructField(BATCH, LongType())])
-        parts = [latest_version(spark, self._part_path(batch_id)) for batch_id in batch_ids]
-        return spark.read.schema(schema).parquet(*parts)
+        return spark.read.schema(schema).parquet(*map(self._part_path, batch_ids))
 
     def _merged(self, rows: DataFrame) -> DataFrame:
         newest_first = Window.partitionBy(*self.key).orderBy(*map(F.desc, [*self.latest, BATCH]))

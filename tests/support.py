@@ -1,6 +1,8 @@
 """Reading and writing test tables, comparing results, and measures by their plain definitions."""
 
 import math
+import uuid
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -10,8 +12,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 
-def load(folder, name, version="") -> pd.DataFrame:
-    return pq.read_table(Path(folder, f"{name}.parquet{version}")).to_pandas()
+def load(folder, name) -> pd.DataFrame:
+    return pq.read_table(Path(folder, f"{name}.parquet")).to_pandas()
 
 
 def store(folder, name, table, part="part"):
@@ -37,6 +39,17 @@ def final_plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString().split("\n+- == Initial Plan")[0]
 
 
+@contextmanager
+def counting_jobs(spark, counts: list):
+    """Append to `counts` how many Spark jobs the block ran."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    yield
+    context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    counts.append(len(context.statusTracker().getJobIdsForGroup(group)))
+
+
 def run_sql(statement, folder) -> pa.Table:
     with duckdb.connect() as connection:
         for path in Path(folder).glob("*.parquet"):

@@ -17,8 +17,6 @@ from modelmill.sources import csv_files, folds
 from modelmill.sources.files import Folder
 from modelmill.sources.shards import read_shards, write_shards
 from modelmill.sources.synthetic import synthetic_classification
-from modelmill.sources.tables import read_stored, write_table
-from modelmill.sources.versions import latest_version, next_version
 from tests.support import assert_standard_normal, frame, load, values
 
 
@@ -42,30 +40,12 @@ def test_foreign_csv_is_read_with_inferred_types_and_its_index(spark, tmp_path):
     assert head.columns == ["row_no", "x", "name"]
 
 
-def test_a_table_written_again_supersedes_the_old_one_and_leaves_it_whole(spark, tmp_path):
-    for rows in (3, 5):
-        assert write_table(spark.range(rows), str(tmp_path), "ids").count() == rows
-    assert read_stored(spark, str(tmp_path), "ids").count() == 5
-    assert len(load(tmp_path, "ids")) == 3
-
-
-@pytest.mark.parametrize("name", ["fold1", "odd [name]*"])
-def test_versions_count_on_from_the_highest_number(spark, tmp_path, name):
-    path = f"{tmp_path}/{name}"
-    assert next_version(spark, path) == latest_version(spark, path) == path
-    for ending in (".v9", ".v10", ".various", "0.v20"):
-        (tmp_path / f"{name}{ending}").mkdir()
-    assert latest_version(spark, path) == f"{path}.v10"
-    assert next_version(spark, f"{path}/") == f"{path}.v11"
-
-
-def test_shards_are_ordered_files_and_a_rerun_mixes_in_no_old_one(spark, awkward, tmp_path):
+def test_shards_are_ordered_files_and_a_rerun_leaves_no_stale_one(spark, awkward, tmp_path):
     exports.fixed_size_shards(spark, awkward, tmp_path, rows=20)
     assert len(visible(tmp_path / "fixed_shards")) == 62
     options = {"compression": "gzip"}
     exports.fixed_size_shards(spark, awkward, tmp_path, rows=500, writer_options=options)
-    assert len(visible(tmp_path / "fixed_shards")) == 62
-    folder = tmp_path / "fixed_shards.v2"
+    folder = tmp_path / "fixed_shards"
     assert visible(folder) == [f"part_000{shard}.parquet" for shard in range(3)]
     stored = pd.concat([pd.read_parquet(folder / name) for name in visible(folder)])
     expected = load(awkward, "bank_contacts").sort_values("contact_id", ignore_index=True)
@@ -144,25 +124,15 @@ def test_the_accounts_can_be_prepared_by_name_too(spark, tiny, tmp_path):
     assert fold.count() == len(load(tiny, "credit_accounts"))
 
 
-def test_rewriting_a_fold_touches_no_other(spark, tiny, tmp_path):
+def test_rewriting_a_fold_replaces_it_and_touches_no_other(spark, tiny, tmp_path):
     fold_feature_matrix(spark, tiny, tmp_path, write=(0, 1))
-    before = set(tmp_path.rglob("*.csv"))
+    before = [set(tmp_path.glob(f"credit/fold{fold}/*/*.csv")) for fold in (0, 1)]
     reloaded = fold_feature_matrix(spark, tiny, tmp_path, write=(1,))
-    after = set(tmp_path.rglob("*.csv"))
-    assert before < after and all("fold1.v2" in path.parts for path in after - before)
-    assert {path.split("/")[-3] for path in reloaded.inputFiles()} == {"fold1.v2"}
-    assert reloaded.count() == len(load(tiny, "credit_accounts"))
-    assert pd.read_csv(before.pop()).columns[-1] == "default.payment.next.month"
-
-
-def test_a_fold_whose_rewrite_failed_is_refused(spark, tmp_path):
-    table = spark.range(9).selectExpr("id", "if(id < 5, 'train', 'test') as split")
-    folds.write_fold(table, str(tmp_path), "toy", 0)
-    assert folds.read_fold(spark, str(tmp_path), "toy", 0).count() == 9
-    with pytest.raises(Exception, match="UNSUPPORTED_DATA_TYPE"):
-        folds.write_fold(table.selectExpr("array(id) as id", "split"), str(tmp_path), "toy", 0)
-    with pytest.raises(FileNotFoundError):
-        folds.read_fold(spark, str(tmp_path), "toy", 0)
+    after = [set(tmp_path.glob(f"credit/fold{fold}/*/*.csv")) for fold in (0, 1)]
+    assert before[0] == after[0] and not before[1] & after[1]
+    stored = pd.concat(map(pd.read_csv, after[1]))
+    assert len(stored) == reloaded.count() == len(load(tiny, "credit_accounts"))
+    assert stored.columns[-1] == "default.payment.next.month"
 
 
 def test_manifests_list_every_column_once(spark, tiny, tmp_path):
@@ -176,8 +146,8 @@ def test_manifests_list_every_column_once(spark, tiny, tmp_path):
 def test_ingesting_twice_stores_each_line_once(spark, awkward, tmp_path):
     for _ in range(2):
         lines = frame(prospect_csv_ingest(spark, awkward, tmp_path), "file_id", "line_no")
-    assert len(load(tmp_path, "prospects", ".v2")) == lines.accepted.sum()
-    quarantine = load(tmp_path, "quarantine", ".v2")
+    assert len(load(tmp_path, "prospects")) == lines.accepted.sum()
+    quarantine = load(tmp_path, "quarantine")
     assert list(quarantine) == ["file_id", "line_no", "line_text"]
     assert len(quarantine) == (~lines.accepted).sum() > 0
 
