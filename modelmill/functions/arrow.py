@@ -43,3 +43,16 @@ def rebatch(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.RecordB
             held += batch.num_rows
     if pending:
         yield pa.concat_batches(pending)
+
+
+def serialize(batch: pa.RecordBatch) -> bytes:
+    """A whole batch as one binary value, which Spark stores and moves without converting rows."""
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, batch.schema) as stream:
+        stream.write_batch(batch)
+    return sink.getvalue().to_pybytes()
+
+
+def deserialize(value: bytes) -> pa.RecordBatch:
+    """The inverse of `serialize`."""
+    return pa.ipc.open_stream(value).read_next_batch()

@@ -2,7 +2,7 @@
 
 import gc
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, IntegerType, StructType
 
-from modelmill.functions.arrow import from_numpy, rebatch
+from modelmill.functions.arrow import deserialize, from_numpy, rebatch, serialize
 from modelmill.runtime import cached, task_budget
 
 PIECE_VALUES = 1 << 18
@@ -53,9 +53,24 @@ def sum_partitions(
     shape: tuple[int, ...],
     dtype: type = np.float64,
 ) -> np.ndarray:
-    """Add up the arrays of one fixed shape that `partial` makes of each partition.
+    """Add up the arrays of one fixed shape that `partial` makes of each of the `partitions`."""
 
-    Arrays travel in pieces. While the `partitions` arrays together are too large to fetch,
+    def numbered(batches):
+        return [(TaskContext.get().partitionId(), partial(batches))]
+
+    return sum_numbered(df, partitions, numbered, shape, dtype)
+
+
+def sum_numbered(
+    df: DataFrame,
+    sources: int,
+    addends: Callable[[Iterator[pa.RecordBatch]], Iterable[tuple[int, np.ndarray]]],
+    shape: tuple[int, ...],
+    dtype: type = np.float64,
+) -> np.ndarray:
+    """Add up the arrays that `addends` makes, in an order that their numbers alone decide.
+
+    Arrays travel in pieces. While the arrays of all `sources` together are too large to fetch,
     executors add them in groups of `FAN_IN`, so no process ever holds more than a bounded share.
     """
 
@@ -64,25 +79,26 @@ def sum_partitions(
             # Workers collect garbage after every task, which for short passes is a third of the
             # time unless the imported libraries are exempt.
             gc.freeze()
-        values = np.asarray(partial(batches), dtype).ravel()
-        source = TaskContext.get().partitionId()
-        for piece, start in enumerate(range(0, len(values), PIECE_VALUES)):
-            yield _piece(piece, source, values[start : start + PIECE_VALUES])
+        for source, addend in addends(batches):
+            values = np.asarray(addend, dtype).ravel()
+            for piece, start in enumerate(range(0, len(values), PIECE_VALUES)):
+                yield _piece(piece, source, values[start : start + PIECE_VALUES])
 
     def add(key, group):
-        addends = group.sort_by("source")["raw"]
-        values = sum(np.frombuffer(raw.as_buffer(), dtype) for raw in addends)
+        in_order = group.sort_by("source")["raw"]
+        values = sum(np.frombuffer(raw.as_buffer(), dtype) for raw in in_order)
         return pa.table(_piece(key[0].as_py(), key[1].as_py(), values))
 
     total = np.zeros(math.prod(shape), dtype)
     pieces = df.mapInArrow(emit, _PIECES)
-    while partitions > 1 and partitions * total.nbytes > COLLECT_BYTES:
-        partitions = math.ceil(partitions / FAN_IN)
-        merging = pieces.withColumn("target", F.col("source") % partitions)
+    while sources > 1 and sources * total.nbytes > COLLECT_BYTES:
+        sources = math.ceil(sources / FAN_IN)
+        merging = pieces.withColumn("target", F.col("source") % sources)
         pieces = merging.groupBy("piece", "target").applyInArrow(add, _PIECES)
     fetched = pieces.toArrow()
-    for piece, raw in zip(fetched["piece"].to_pylist(), fetched["raw"]):
-        total[piece * PIECE_VALUES :][:PIECE_VALUES] += np.frombuffer(raw.as_buffer(), dtype)
+    for row in np.argsort(fetched["source"].to_numpy(), kind="stable").tolist():
+        start, raw = fetched["piece"][row].as_py() * PIECE_VALUES, fetched["raw"][row]
+        total[start : start + PIECE_VALUES] += np.frombuffer(raw.as_buffer(), dtype)
     return total.reshape(shape)
 
 
@@ -107,7 +123,7 @@ class Blocks:
             total = np.zeros(shape)
             for batch in batches:
                 for block in batch["block"]:
-                    total += partial(pa.ipc.open_stream(block.as_py()).read_next_batch())
+                    total += partial(deserialize(block.as_py()))
             return total
 
         return sum_partitions(self.packed, self.partitions, over_blocks, shape)
@@ -119,10 +135,7 @@ def cached_blocks(df: DataFrame, block_rows: int = BLOCK_ROWS) -> Iterator[Block
 
     def pack(batches):
         for batch in rebatch(batches, block_rows):
-            sink = pa.BufferOutputStream()
-            with pa.ipc.new_stream(sink, batch.schema) as stream:
-                stream.write_batch(batch)
-            yield pa.record_batch({"block": [sink.getvalue().to_pybytes()]})
+            yield pa.record_batch({"block": [serialize(batch)]})
 
     with cached(df.mapInArrow(pack, "block binary")) as held:
         # Every task of a pass sends a whole sum, so their number follows the cluster, not the data.

@@ -33,6 +33,12 @@ def small():
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 
+@pytest.fixture(scope="session")
+def medium():
+    """A copy of the tables that is large enough for many replicas and approximate searches."""
+    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+
+
 @pytest.fixture(scope="session")
 def awkward(tiny, tmp_path_factory):
     """The smallest tables with hot keys, empty columns and extreme values, in several files."""
