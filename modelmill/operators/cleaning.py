@@ -108,6 +108,12 @@ class Scaler:
         }
         return cls(tuple(columns), moments)
 
+    @classmethod
+    def of(cls, columns: Sequence[str], means: Sequence, deviations: Sequence) -> "Scaler":
+        """A scaler with the given moments of each column."""
+        moments = ((float(mean), float(spread) or 1.0) for mean, spread in zip(means, deviations))
+        return cls(tuple(columns), dict(zip(columns, moments, strict=True)))
+
     def transform(self, df: DataFrame) -> DataFrame:
         """Scale in place. Null for non-finite values, and for columns fitted on no value."""
         return df.withColumns({name: self._scaled(name) for name in self.columns})

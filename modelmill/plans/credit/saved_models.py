@@ -11,16 +11,19 @@ from modelmill.models.trees import (
     top_feature_names,
     top_features,
 )
-from modelmill.networks.predictors import Predictor
+from modelmill.networks.predictors import Inputs, Predictor
+from modelmill.operators.cleaning import Scaler
 from modelmill.operators.splitting import labelled
+from modelmill.operators.terms import TermTable
 from modelmill.plans.credit.tables import AMOUNTS, CODED, FEATURES, KEY, read_accounts
-from modelmill.runtime import spread
+from modelmill.runtime import materialize, spread
 from modelmill.sources.tables import read_table
-from modelmill.sources.tensors import read_tensors
+from modelmill.sources.tensors import embedding_rows, read_tensors
 
 __all__ = [
     "boosted_early_stopping",
     "gain_importance",
+    "joined_row_embeddings",
     "row_embeddings",
     "saved_trees_scoring",
     "saved_wide_deep_scoring",
@@ -77,6 +80,22 @@ def row_embeddings(
     return predictor.model.embed(encoded).select(KEY, "embedding", "label")
 
 
+def joined_row_embeddings(
+    spark: SparkSession, data_dir: str, *, model_name: str = "wide_deep"
+) -> DataFrame:
+    """The vectors of `row_embeddings` by joins, for embeddings that are too large to broadcast."""
+    tensors = read_table(spark, data_dir, "saved_tensors")
+    vectors = materialize(embedding_rows(tensors, model_name))
+    unknown = dict(vectors.filter("code is null").select("layer", "vector").collect())
+    known = vectors.dropna().selectExpr("layer as term", "array(string(code)) category", "vector")
+    moments = read_tensors(tensors.filter("tensor_name like '%.amounts.%'"), model_name)
+    inputs = Inputs(Scaler.of(AMOUNTS, moments["amounts.mean"], moments["amounts.std"]), None)
+
+    table = TermTable({name: [name] for name in CODED}, known)
+    embedded = table.embed(inputs.transform(read_accounts(spark, data_dir)), unknown)
+    return embedded.select(KEY, F.concat("embedding", "amounts").alias("embedding"), "label")
+
+
 def saved_wide_deep_scoring(
     spark: SparkSession, data_dir: str, *, model_name: str = "wide_deep"
 ) -> DataFrame:

@@ -46,6 +46,26 @@ def tensor_table(spark: SparkSession, model_name: str, weights: Weights) -> Data
     return spark.createDataFrame(table)
 
 
+def embedding_rows(tensors: DataFrame, model_name: str) -> DataFrame:
+    """A model's embeddings as rows of `layer`, `code` and `vector`, which stay on the executors.
+
+    Each layer has one row with a null code, for the values that it does not know.
+    """
+
+    def parameter(name):
+        own = tensors.filter(F.col("model_name") == model_name)
+        layer, last = (F.split_part("tensor_name", F.lit("."), F.lit(at)) for at in (-2, -1))
+        return own.filter(last == name).select(layer.alias("layer"), F.col("vals").alias(name))
+
+    # Cut before they are exploded, so that no row carries a copy of its layer's whole tensor.
+    width = "int(size(embedding) / (size(codes) + 1))"
+    vector = f"cast(slice(embedding, entry * {width} + 1, {width}) as array<double>) as vector"
+    row = f"struct(bigint(get(codes, entry - 1)) as code, {vector})"
+    layers = parameter("codes").join(parameter("embedding"), "layer")
+    rows = f"transform(sequence(0, size(codes)), entry -> {row})"
+    return layers.selectExpr("layer", f"inline({rows})")
+
+
 def require_shapes(weights: Weights, expected: Mapping[str, tuple[int, ...]]) -> None:
     """Refuse a checkpoint in which a tensor is missing or has another shape."""
     for name, shape in expected.items():
