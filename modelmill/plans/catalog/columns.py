@@ -7,7 +7,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from modelmill.operators import profiling
+from modelmill.operators import frequent, profiling
 from modelmill.operators.encoding import factorize, label_encode
 from modelmill.operators.selection import assemble_features, select_by_type, without_dropped
 from modelmill.plans.credit import tables as credit
@@ -22,6 +22,7 @@ __all__ = [
     "approx_distinct_counts",
     "class_balance",
     "column_manifest",
+    "frequent_values",
     "missing_value_counts",
     "mllib_vector_export",
     "near_constant_columns",
@@ -34,6 +35,7 @@ COLUMNS = {
     "wide_samples": wide.FEATURES,
 }
 SCREENED_COLUMNS = {"bank_contacts": marketing.NUMBER_COLUMNS, "wide_samples": wide.FEATURES}
+NUMERIC_COLUMNS = SCREENED_COLUMNS | {"credit_accounts": credit.FEATURES}
 
 
 def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,6 +78,19 @@ def near_constant_columns(
     return _by_dataset(concurrently(spark, *screenings))
 
 
+def frequent_values(
+    spark: SparkSession, data_dir: str, *, share: float = 0.01, dominant: float = 0.8
+) -> DataFrame:
+    """The sentinels, zeros and other values that pile up in numeric columns, or dominate them."""
+
+    def screen(table, columns):
+        rows = read_table(spark, data_dir, table)
+        return table, frequent.frequent_values(rows, columns, share, dominant)
+
+    screenings = [partial(screen, table, columns) for table, columns in NUMERIC_COLUMNS.items()]
+    return _by_dataset(concurrently(spark, *screenings))
+
+
 def column_manifest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store each table's column manifests, and show which categories exceed their declared size."""
     folder = output_folder(spark, "column_manifest", output_dir)

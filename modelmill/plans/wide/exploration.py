@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from modelmill.operators import correlation
+from modelmill.operators.density import binned_density
 from modelmill.operators.distributions import describe
 from modelmill.operators.quantiles import estimated_quartiles
 from modelmill.operators.selection import without_dropped
@@ -10,7 +11,13 @@ from modelmill.plans.wide.tables import FEATURES, read_samples
 from modelmill.runtime import materialize, output_folder
 from modelmill.sources.tables import write_table
 
-__all__ = ["approx_quartiles", "correlated_columns", "correlation_matrix", "describe_features"]
+__all__ = [
+    "approx_density_curves",
+    "approx_quartiles",
+    "correlated_columns",
+    "correlation_matrix",
+    "describe_features",
+]
 
 
 def describe_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,6 +31,14 @@ def approx_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return quartiles.withColumnRenamed("column_name", "feature")
 
 
+def approx_density_curves(
+    spark: SparkSession, data_dir: str, *, points: int = 200, tolerance: float = 0.005
+) -> DataFrame:
+    """A Gaussian density curve for every feature, within 0.5% of its peak, from two passes."""
+    curves = binned_density(read_samples(spark, data_dir), FEATURES, points, tolerance)
+    return curves.withColumnRenamed("column_name", "feature")
+
+
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How all features correlate with each other and with the label, despite missing values."""
     return correlation.correlation_matrix(read_samples(spark, data_dir), [*FEATURES, "label"])
