@@ -6,10 +6,10 @@ Beside a result `name` lies the folder `_versions`, which readers of the parent
     _versions/name.next      is complete, and about to move to the path
     _versions/name.v1, .v2   are the earlier results, kept whole until their owner clears them
 
-The rename from draft to next commits a write. A stop before it leaves the old result in place. After
-it, loaders find the new one even while the path is vacant, and the next write finishes the move.
-Renames are atomic on HDFS and POSIX storage, while an object store copies the files. A path has
-one writer at a time.
+The rename from draft to next commits a write. A stop before it leaves the old result in place.
+After it, loaders find a whole result even while the path is vacant, and the next write finishes the
+move. Renames are atomic on HDFS and POSIX storage, while an object store copies the files. A path
+has one writer at a time.
 """
 
 import logging
