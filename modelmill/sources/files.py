@@ -1,19 +1,23 @@
-"""Single small files in the storage that Spark uses: manifests, markers and training state."""
+"""Single files in the storage that Spark uses, such as manifests and training state."""
 
+import io
 import json
 import posixpath
 import re
+import string
 import uuid
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from urllib.parse import quote
 
-from pyarrow import fs
+from pyarrow import NativeFile, fs
 from pyspark.sql import SparkSession
 
 from modelmill.sources.versions import current_version, replacing
 
 MODEL_MANIFEST = "model.json"
+BUFFER_BYTES = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -28,7 +32,7 @@ class Folder:
         """Resolve `location` as Spark's readers and writers do."""
         path = spark._jvm.org.apache.hadoop.fs.Path(location)
         uri = path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toUri()
-        return cls(*fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri.toASCIIString())))
+        return cls(*_resolve(uri.toASCIIString()))
 
     def read(self, name: str) -> bytes | None:
         """A file's content, or None if there is no such file."""
@@ -39,12 +43,18 @@ class Folder:
             return None
 
     def write(self, name: str, content: bytes) -> None:
-        """Put a file in place in one step, so that a stop never leaves half of it."""
+        """`writing` for content that is at hand."""
+        with self.writing(name) as stream:
+            stream.write(content)
+
+    @contextmanager
+    def writing(self, name: str) -> Iterator[NativeFile]:
+        """A stream whose file appears in one step, so that a stop never leaves half of it."""
         target = f"{self.path}/{name}"
         draft = f"{posixpath.dirname(target)}/.draft-{uuid.uuid4().hex}"
         self.filesystem.create_dir(posixpath.dirname(target))
-        with self.filesystem.open_output_stream(draft) as stream:
-            stream.write(content)
+        with self.filesystem.open_output_stream(draft, buffer_size=BUFFER_BYTES) as stream:
+            yield stream
         self.filesystem.move(draft, target)
 
     def names(self, subfolder: str = "") -> list[str]:
@@ -53,6 +63,12 @@ class Folder:
         return sorted(entry.base_name for entry in self.filesystem.get_file_info(selector))
 
 
+def open_uri(uri: str) -> io.BufferedReader:
+    """The bytes of a file that Spark has listed, as a stream. Tasks may call this."""
+    filesystem, path = _resolve(quote(uri, string.punctuation))
+    return io.BufferedReader(filesystem.open_input_stream(path, compression=None), BUFFER_BYTES)
+
+
 @contextmanager
 def saving(spark: SparkSession, location: str, kind: str) -> Iterator[tuple[str, dict]]:
     """A folder for a model's tables, and its manifest to fill in.
@@ -74,3 +90,7 @@ def open_saved(spark: SparkSession, location: str, kinds: Collection[str]) -> tu
     if manifest.get("kind") not in kinds:
         raise ValueError(f"unknown kind of model {manifest.get('kind')!r} in {location}")
     return folder, manifest
+
+
+def _resolve(uri: str) -> tuple[fs.FileSystem, str]:
+    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
