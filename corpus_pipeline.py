@@ -4,8 +4,12 @@ Each stage takes what the one before it kept. All but the last return the column
 The two classifiers learn from the corpus in the data folder and judge whatever rows they are
 given. Texts that are null or have no letter go at the language stage; rows without an id, and all
 but one of the rows that share an id, go at the stage for near duplicates.
+
+A stage returns a lazy table that needs small Arrow batches, so it lowers `ARROW_BATCH_SETTING` for
+its session. `run` restores the setting; a caller of single stages does so after writing them.
 """
 
+import json
 from collections.abc import Callable
 from functools import wraps
 
@@ -17,9 +21,12 @@ from modelmill.llm.packing import pack_documents
 from modelmill.llm.simhash import drop_near_duplicates
 from modelmill.llm.substrings import remove_repeats
 from modelmill.runtime import output_folder, spread
-from modelmill.sources.tables import read_table
+from modelmill.sources.files import Folder
+from modelmill.sources.tables import read_table, write_table
 
+ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 ARROW_BATCH_BYTES = 4 << 20
+PROGRESS_FILE = "_progress.json"
 
 
 def _in_small_batches(stage: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
@@ -31,7 +38,7 @@ def _in_small_batches(stage: Callable[..., DataFrame]) -> Callable[..., DataFram
 
     @wraps(stage)
     def configured(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-        spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", ARROW_BATCH_BYTES)
+        spark.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
         return stage(spark, docs, sf_dir)
 
     return configured
@@ -39,19 +46,31 @@ def _in_small_batches(stage: Callable[..., DataFrame]) -> Callable[..., DataFram
 
 @_in_small_batches
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that the toxicity model does not flag, unchanged."""
+    """Keep the documents that the toxicity model does not flag, unchanged.
+
+    Each row is judged on its own whole text, however long. Null and empty texts stay, a score at
+    the threshold goes, other columns of any name pass through, and an empty table stays empty.
+    """
     return fit_toxicity(spark, sf_dir).keep_harmless(spread(docs, "doc_id"))
 
 
 @_in_small_batches
 def drop_unidentified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that are recognisably in one of the corpus's languages, unchanged."""
+    """Keep the documents that are recognisably in one of the corpus's languages, unchanged.
+
+    Each row is judged on its own whole text, however long. Null texts and those without a letter
+    go, other columns of any name pass through, and an empty table stays empty.
+    """
     return fit_languages(spark, sf_dir).keep_accepted(spread(docs, "doc_id"))
 
 
 @_in_small_batches
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates, unchanged."""
+    """Keep the document with the smallest id of each group of near duplicates, unchanged.
+
+    Whole texts of any length are compared, and those without a word are copies of each other.
+    Other columns of any name pass through, and an empty table stays empty.
+    """
     return drop_near_duplicates(docs, shingle=4, max_bits=4)
 
 
@@ -60,6 +79,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """Cut passages of twenty words that occurred before, and drop documents with nothing else.
 
     `n_chars` follows a text that was cut. All other documents, empty ones too, stay as they are.
+    Whole texts of any length are searched, other columns of any name pass through, and an empty
+    table stays empty.
     """
     rows = docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("row"))
     cut = remove_repeats(rows, window=20).filter("n_removed = 0 or n_removed < n_words")
@@ -72,7 +93,11 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 @_in_small_batches
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents, and give each piece its ids and its place in a sequence."""
+    """Tokenize the documents, and give each piece its ids and its place in a sequence.
+
+    A null text is empty, and one of over 2,048 tokens is cut into pieces. Rows that share an id
+    count once, other columns are ignored, and an empty table gives no pieces.
+    """
     return pack_documents(spread(docs, "doc_id"), tokenizer_file(PACKING_TOKENIZER), capacity=2048)
 
 
@@ -86,10 +111,22 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply all stages to `documents`, storing each one's result in a new Parquet folder."""
+    """Apply all stages to `documents`, storing each one's result as a Parquet table.
+
+    A run on the same data and output folders that was stopped goes on after its last stored stage.
+    One that came to its end is done afresh, and its tables are replaced.
+    """
     folder = output_folder(spark, "corpus_pipeline", output_dir)
+    notes, batch_bytes = Folder.at(spark, folder), spark.conf.get(ARROW_BATCH_SETTING)
+    done = json.loads(notes.read(PROGRESS_FILE) or "{}").get(str(sf_dir), 0)
     docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}.parquet")
-        docs = read_table(spark, folder, name)
+    try:
+        for number, (name, stage) in enumerate(STAGES):
+            if number >= done:
+                notes.write(PROGRESS_FILE, json.dumps({str(sf_dir): number}).encode())
+                write_table(stage(spark, docs, sf_dir), folder, name)
+            docs = read_table(spark, folder, name)
+    finally:
+        spark.conf.set(ARROW_BATCH_SETTING, batch_bytes)
+    notes.write(PROGRESS_FILE, b"{}")
     return docs
