@@ -16,6 +16,7 @@ from xxhash import xxh64_intdigest
 
 from modelmill.functions.columns import column
 from modelmill.runtime import local_table
+from modelmill.sources.versions import replacing
 
 DEFAULT_SLOTS = 65_537
 MAX_SLOTS = 2_000_000
@@ -74,9 +75,10 @@ def preferences(shard: str, slots: int) -> Iterator[int]:
 
 
 def write_placed(placed: DataFrame, path: str) -> DataFrame:
-    """Store placed rows in a new folder with one subfolder per shard, and return what was stored.
+    """Store placed rows with one subfolder per shard, and return what was stored.
 
-    A large shard is written by several tasks.
+    They replace an earlier placement at `path`. A large shard is written by several tasks.
     """
-    placed.hint("rebalance", "shard").write.partitionBy("shard").parquet(path)
+    with replacing(placed.sparkSession, path, "placement") as draft:
+        placed.hint("rebalance", "shard").write.partitionBy("shard").parquet(draft)
     return placed.sparkSession.read.schema(placed.schema).parquet(path)

@@ -1,8 +1,8 @@
 """WARC 1.1 archives in which a payload is stored once and its copies are revisit records.
 
 To find the copies, only headers are shuffled, by payload digest. Every record is written with
-fresh headers as a gzip member of its own, and Spark's writer commits the files, so a lost or
-repeated task leaves no partial archive behind.
+fresh headers as a gzip member of its own. Tasks write, name and read the files as streams, through
+PyArrow, which must be able to reach them.
 """
 
 import gzip
@@ -12,20 +12,24 @@ import uuid
 import zlib
 from collections.abc import Iterator, Sequence
 from datetime import UTC, datetime
-from functools import partial
+from itertools import groupby
+from operator import itemgetter
 from typing import BinaryIO
 from urllib.parse import quote
 
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from modelmill.functions.columns import column
-from modelmill.llm.corpus import BATCH_BYTES, bounded_slices, one_row_per_id
+from modelmill.llm.corpus import BATCH_BYTES, bounded_batches, one_row_per_id
 from modelmill.operators.joins import lookup
-from modelmill.runtime import concurrently, materialize
+from modelmill.runtime import materialize
+from modelmill.sources.files import Folder, open_uri
+from modelmill.sources.versions import current_version, replacing
 
 RECORDS = (
     "page_id long, record_type string, record_id string, target_uri string, date string, "
@@ -34,9 +38,8 @@ RECORDS = (
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 PAGE_ID_HEADER = "X-Page-ID"
 URI_PUNCTUATION = "!#$%&'()*+,/:;=?@[]"
-RECORDS_PER_FILE = 10_000
+FILE_BYTES = 128 << 20
 HEADER_BYTES = 200
-RENAMES_AT_ONCE = 32
 
 
 def plan_revisits(
@@ -77,44 +80,59 @@ def write_archives(
     *,
     captured: datetime | None = None,
     content_type: str = "text/html; charset=utf-8",
-    records_per_file: int = RECORDS_PER_FILE,
+    file_bytes: int = FILE_BYTES,
 ) -> None:
-    """Write the records of `plan_revisits` into a new folder, dated `captured` or else now."""
+    """Write the records of `plan_revisits`, dated `captured` or else now, in place of earlier ones.
+
+    A file ends with the record that brings it to `file_bytes`. A task writes its records in order
+    of id, so if it is run again, it puts the same files under the same names.
+    """
     date = (captured or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
-    def members(batches):
-        for batch in batches:
-            for part in bounded_slices(batch["payload"], BATCH_BYTES):
-                records = (_record(date, content_type, **row) for row in batch[part].to_pylist())
-                yield pa.record_batch({"member": [_open_member(record) for record in records]})
+    def numbered_members(batches):
+        file_no = held = 0
+        for batch in bounded_batches(batches, "payload", BATCH_BYTES):
+            for row in batch.to_pylist():
+                member = zlib.compress(_record(date, content_type, **row), 3, wbits=31)
+                yield file_no, member
+                if (held := held + len(member)) >= file_bytes:
+                    file_no, held = file_no + 1, 0
 
-    lines = planned.mapInArrow(members, "member binary").select(F.col("member").cast("string"))
-    lines.write.option("maxRecordsPerFile", records_per_file).text(path, "none", lineSep="\0")
-    _name_as_archives(planned.sparkSession, path)
+    def write_files(batches):
+        for file_no, members in groupby(numbered_members(batches), itemgetter(0)):
+            name = f"part-{TaskContext.get().partitionId():05d}-{file_no:03d}.warc.gz"
+            with folder.writing(name) as stream:
+                stream.writelines(map(itemgetter(1), members))
+            yield pa.record_batch({"file": [name]})
+
+    with replacing(planned.sparkSession, path, "archives") as draft:
+        folder = Folder.at(planned.sparkSession, draft)
+        planned.sortWithinPartitions("id").mapInArrow(write_files, "file string").count()
 
 
 def read_archives(spark: SparkSession, path: str, *, payloads: bool = True) -> DataFrame:
     """The response and revisit records of all WARC files under `path`, gzipped or not.
 
-    A response's digest and size are computed from its bytes. A file is read by one task, which
-    holds it in memory in its stored form. A damaged file fails the job rather than lose records.
+    A response's digest and size are computed from its bytes. A file of any size is read by one
+    task, a record at a time. A damaged file fails the job rather than lose records.
     """
-    layout = to_arrow_schema(StructType.fromDDL(RECORDS))
+    layout, path = to_arrow_schema(StructType.fromDDL(RECORDS)), current_version(spark, path)
 
     def parse(batches):
-        for content in (content for batch in batches for content in batch["content"]):
+        for uri in (uri for batch in batches for uri in batch["file_path"].to_pylist()):
             rows, held = [], 0
-            for row in _rows(content.as_py()):
-                rows.append(row if payloads else {**row, "payload": None})
-                held += len(rows[-1]["payload"] or b"") + HEADER_BYTES
-                if held >= BATCH_BYTES:
-                    yield pa.RecordBatch.from_pylist(rows, layout)
-                    rows, held = [], 0
+            with open_uri(uri) as stream:
+                for row in _rows(stream):
+                    rows.append(row if payloads else {**row, "payload": None})
+                    held += len(rows[-1]["payload"] or b"") + HEADER_BYTES
+                    if held >= BATCH_BYTES:
+                        yield pa.RecordBatch.from_pylist(rows, layout)
+                        rows, held = [], 0
             yield pa.RecordBatch.from_pylist(rows, layout)
 
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True)
     files = files.option("pathGlobFilter", "*.{warc,warc.gz}").load(path)
-    records = files.select("content").mapInArrow(parse, RECORDS)
+    records = files.select("_metadata.file_path").mapInArrow(parse, RECORDS)
     return records if payloads else records.drop("payload")
 
 
@@ -176,34 +194,6 @@ def _target_uri(page_id: int, url: str | None) -> str:
     return quote(url, URI_PUNCTUATION) if url else f"urn:page:{page_id}"
 
 
-def _open_member(record: bytes) -> bytes:
-    """A gzip member without its last byte, a zero, which the text writer adds as the line end.
-
-    That byte is the top of the record's length. From 16 MiB on, an empty member supplies it.
-    """
-    member = zlib.compress(record, 3, wbits=31)
-    return (member + zlib.compress(b"", wbits=31) if member[-1] else member)[:-1]
-
-
-def _name_as_archives(spark: SparkSession, path: str) -> None:
-    """Give the files just committed the ending by which other tools know them.
-
-    A rename mostly waits for the storage, so several are under way at a time.
-    """
-    as_path = spark._jvm.org.apache.hadoop.fs.Path
-    storage = as_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
-
-    def rename(status):
-        name = status.getPath().getName()
-        if name.endswith(".txt"):
-            archive = as_path(path, f"{name.removesuffix('.txt')}.warc.gz")
-            if not storage.rename(status.getPath(), archive):
-                raise OSError(f"could not rename {name} in {path}")
-
-    renames = [partial(rename, status) for status in storage.listStatus(as_path(path))]
-    concurrently(spark, *renames, at_once=RENAMES_AT_ONCE)
-
-
 def _parse(stream: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
     """Each record's headers, by lower-case name, and its block."""
     while version := stream.readline():
@@ -225,9 +215,8 @@ def _parse(stream: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
         yield headers, block
 
 
-def _rows(content: bytes) -> Iterator[dict]:
-    stream = io.BytesIO(content)
-    if content.startswith(b"\x1f\x8b"):
+def _rows(stream: io.BufferedReader) -> Iterator[dict]:
+    if stream.peek(2).startswith(b"\x1f\x8b"):
         stream = io.BufferedReader(gzip.GzipFile(fileobj=stream), 1 << 16)
     for headers, block in _parse(stream):
         kind, page_id = headers.get("warc-type"), headers.get(PAGE_ID_HEADER.lower())

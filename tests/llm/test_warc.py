@@ -10,6 +10,7 @@ from modelmill.llm.jobs import archived_pages
 from modelmill.llm.warc import plan_revisits, read_archives, resolve_revisits, write_archives
 from modelmill.operators import joins
 from modelmill.runtime import local_table
+from tests.llm.texts import stored
 
 PAGES = "page_id long, url string, html string, digest string, original string"
 # Made up for the tests: a page that looks like a record, and a URL that tries to add a header.
@@ -28,9 +29,9 @@ def pages(spark):
 
 @pytest.fixture(scope="module")
 def archives(pages, tmp_path_factory):
-    folder = tmp_path_factory.mktemp("crawl") / "archives"
+    folder = tmp_path_factory.mktemp("crawl") / "archives é 100%"
     captured = datetime(2020, 5, 17, tzinfo=UTC)
-    write_archives(plan_revisits(pages), str(folder), captured=captured, records_per_file=10)
+    write_archives(plan_revisits(pages), str(folder), captured=captured, file_bytes=2000)
     return folder
 
 
@@ -52,6 +53,25 @@ def test_copies_of_100_bytes_or_more_revisit_the_smallest_id(spark, pages, tmp_p
     assert sorted(map(tuple, archived_pages(spark, str(tmp_path)).collect())) == sorted(expected)
 
 
+def test_stored_pages_and_their_mirrors_match_brute_force_also_on_a_rerun(spark, small, tmp_path):
+    pages = stored(small, "pages", "page_id", "html")
+    assert archived_pages(spark, small, tmp_path).count() == len(pages)
+    pages |= {-1 - at: html for at, html in pages.items() if at % 3 == 0}
+    rows = [(at, None, html, None, None) for at, html in pages.items()]
+    local_table(spark, rows, PAGES).write.parquet(f"{tmp_path}/pages.parquet")
+    firsts, expected = {}, []
+    for at, payload in sorted((at, (html or "").encode()) for at, html in pages.items()):
+        first = firsts.setdefault(payload, at) if len(payload) >= 100 else at
+        role = ("response", None) if first == at else ("revisit", first)
+        expected.append((at, len(payload), hashlib.sha256(payload).hexdigest(), *role))
+    assert sorted(archived_pages(spark, str(tmp_path), tmp_path).collect()) == expected
+
+
+def test_a_file_ends_with_the_record_that_fills_it(archives):
+    sizes = [path.stat().st_size for path in archives.glob("*.warc.gz")]
+    assert 2000 <= max(sizes) < 6000 and any(archives.glob("*-001.warc.gz"))
+
+
 def test_each_record_is_a_well_formed_gzip_member(archives):
     records = {}
     for path in archives.glob("*.warc.gz"):
