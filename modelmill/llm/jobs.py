@@ -13,7 +13,7 @@ from modelmill.llm.alignment import Aligner, count_links, score_links
 from modelmill.llm.bpe import BytePairCodec
 from modelmill.llm.divergence import audit_sources
 from modelmill.llm.language import LanguageModel
-from modelmill.llm.neighbours import ForestIndex
+from modelmill.llm.neighbours import search_all
 from modelmill.llm.packing import pack_documents
 from modelmill.llm.quality import judge_documents
 from modelmill.llm.sharding import ShardTable, write_placed
@@ -83,7 +83,7 @@ def embedding_neighbours(
 ) -> DataFrame:
     """Search all embeddings for the nearest neighbours of every fiftieth, by cosine."""
     vectors = read_table(spark, data_dir, "embeddings")
-    return ForestIndex.build(vectors).search(vectors.filter(F.col("vec_id") % query_every == 0), k)
+    return search_all(vectors, vectors.filter(F.col("vec_id") % query_every == 0), k)
 
 
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:

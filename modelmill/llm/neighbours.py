@@ -26,9 +26,10 @@ from modelmill.llm.projections import Forest, depth_for
 from modelmill.llm.ragged import mix, offsets_of, owners, ranges, run_heads, run_offsets
 from modelmill.operators.joins import lookup
 from modelmill.operators.vectorized import sum_partitions
-from modelmill.runtime import materialize, spread, task_budget
+from modelmill.runtime import local_table, materialize, spread, task_budget
 
 SCORED = "query_id long, vec_id long, score double"
+RANKED = "query_id long, rank int, vec_id long, score double"
 SAMPLE_VALUES = 4 << 20
 FOREST_VALUES = 32 << 20
 CELL_ROWS = 16_384
@@ -67,14 +68,14 @@ class ForestIndex:
         leaf_size: int = 96,
         seed: int = 0,
     ) -> "ForestIndex":
-        """Index all `usable_vectors` of the commonest length; the shortest such length on a tie.
+        """Index all `usable_vectors`. Vectors of several lengths are refused; see `search_all`.
 
         The trees are grown on a random sample of at most `SAMPLE_VALUES` numbers.
         """
         rows = usable_vectors(vectors, key, vector)
-        widths = rows.groupBy(F.size("vector").alias("width")).count()
-        width, count = widths.orderBy(F.desc("count"), "width").first() or (1, 0)
-        rows = rows.filter(F.size("vector") == width)
+        (width, count), *others = rows.groupBy(F.size("vector")).count().take(2) or [(1, 0)]
+        if others:
+            raise ValueError(f"one index cannot hold vectors of lengths {width} and {others[0][0]}")
         _, sample = _draw(rows, count, SAMPLE_VALUES // width, width, seed)
         depth = depth_for(count, leaf_size, len(sample))
         if trees * width << depth > FOREST_VALUES:
@@ -219,6 +220,27 @@ class ForestIndex:
         return asking.mapInArrow(plan, f"{asking.schema.toDDL()}, leaves array<long>, cell long")
 
 
+def search_all(
+    vectors: DataFrame,
+    queries: DataFrame,
+    k: int = 5,
+    *,
+    key: str = "vec_id",
+    vector: str = "embedding",
+) -> DataFrame:
+    """`ForestIndex.search` with an index for each length of vector that a query has.
+
+    Vectors of different lengths have no cosine, so a query's candidates are those of its length.
+    """
+    names, length = {"key": key, "vector": vector}, F.size(column(vector))
+    lengths = usable_vectors(queries, key, vector).select(F.size("vector")).distinct().collect()
+    found = local_table(vectors.sparkSession, [], RANKED)
+    for (own,) in sorted(lengths):
+        index = ForestIndex.build(vectors.filter(length == own), **names)
+        found = found.union(index.search(queries, k, **names))
+    return found
+
+
 class _Best:
     """The `k` nearest different rows seen so far, for each of some queries."""
 

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from modelmill.llm.jobs import embedding_neighbours
-from modelmill.llm.neighbours import ForestIndex, usable_vectors
+from modelmill.llm.neighbours import ForestIndex, search_all, usable_vectors
 from modelmill.llm.projections import Forest
 from modelmill.runtime import local_table
 from tests.llm.texts import stored
@@ -64,12 +64,22 @@ def test_clusters_need_few_rows_and_a_hot_vector_spans_cells_and_lanes(spark):
 
 def test_odd_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
     good = {0: [1.0, 0.0], 1: [0.0, 1e-200], 2: [1e200, 1e200], -3: [-1.0, 0.0]}
-    bad = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0], [1.0, 2.0, 3.0]]
+    bad = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0]]
     rows = [*good.items(), (0, good[0]), (None, [1.0, 1.0]), *enumerate(bad, 10)]
     table = local_table(spark, rows, VECTORS).selectExpr("*", "1 id", "2 vector", "3 score")
     assert checked_recall(ForestIndex.build(table).search(table), good, good) == 1
 
 
+def test_each_length_of_vector_is_searched_among_its_own(spark):
+    flat, solid = {0: [1.0, 0.0], 1: [1.0, 1.0], 2: [0.0, 1.0]}, {3: [1.0] * 3, 4: [1.0, 2.0, 3.0]}
+    table = local_table(spark, (flat | solid | {5: [1.0]}).items(), VECTORS)
+    found = search_all(table, table).cache()
+    assert checked_recall(found.filter("query_id < 3"), flat, flat) == 1
+    assert checked_recall(found.filter("query_id >= 3"), solid, solid) == 1
+    with pytest.raises(ValueError, match="cannot hold vectors of lengths"):
+        ForestIndex.build(table)
+
+
 def test_an_empty_table_has_no_neighbours(spark):
     table = local_table(spark, [], VECTORS)
-    assert ForestIndex.build(table).search(table).count() == 0
+    assert ForestIndex.build(table).search(table).count() == search_all(table, table).count() == 0
