@@ -152,7 +152,7 @@ def count_links(linked: DataFrame) -> DataFrame:
 
 
 def score_links(linked: DataFrame, counts: DataFrame) -> DataFrame:
-    """Replace `links` by `n_links`, the `n_best` of them that `counts` marks, and their `count_sum`.
+    """Replace `links` by `n_links`, the `n_best` that `counts` marks, and their `count_sum`.
 
     `counts` may come from another corpus. A link that it lacks counts 0 and is not best.
     """

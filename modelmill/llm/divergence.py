@@ -131,7 +131,8 @@ def _pair_sums(groups: DataFrame, shares: DataFrame, tile_size: int, block_size:
 
     blocks = F.greatest(F.ceil(F.col("n_terms") / block_size), F.lit(1))
     groups = groups.withColumn("unused_p", _share(F.lit(0), "total"))
-    members = in_cells(groups, each_below(blocks), "group", "tile", "partner", "unused_p", "n_terms")
+    about = "group", "tile", "partner", "unused_p", "n_terms"
+    members = in_cells(groups, each_below(blocks), *about)
     entries = in_cells(shares, F.pmod(F.xxhash64("term_id"), blocks), "group", "term_id", "p")
     parts = members.cogroup(entries).applyInArrow(_compare, "group long, other long, value long")
     return parts.groupBy("group", "other").agg(F.sum("value").alias("value"))

@@ -1,6 +1,6 @@
 WITH docs AS (
     SELECT row_number() OVER () AS doc, coalesce(lang, '') AS lang, coalesce(source, '') AS source,
-        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text
     FROM documents
 ), uses AS (
     SELECT doc, lang, source,
@@ -31,7 +31,8 @@ WITH docs AS (
     LEFT JOIN sums USING (lang, source, item)
     WHERE source <> item
     UNION ALL
-    SELECT lang, source, 'term', term, (p - q) * (p - q) // (p + q) FROM shares WHERE n > 0 AND p > q
+    SELECT lang, source, 'term', term, (p - q) * (p - q) // (p + q)
+    FROM shares WHERE n > 0 AND p > q
 )
 SELECT lang, source, part, item, value::BIGINT AS value,
     row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item)::INT AS rank

@@ -37,10 +37,8 @@ def plain_groups(text) -> list[tuple[list, list]]:
     """From both libraries on the whole text. One character of an A entry stands for one byte."""
     a, b = libraries()
     encoded, b_ids = a.encode(f" {text}", add_special_tokens=False), b.encode(text or "")
-    spelt = [
-        bytes.fromhex(piece[3:5]) if re.fullmatch("<0x..>", piece) else piece.replace("▁", " ").encode()
-        for piece in map(b.id_to_piece, b_ids)
-    ]
+    pieces = [b.id_to_piece(number).replace("▁", " ") for number in b_ids]
+    spelt = [bytes.fromhex(p[3:5]) if re.fullmatch("<0x..>", p) else p.encode() for p in pieces]
     if not text or b"".join(spelt) != f" {text}".encode():
         return []
     a_ids, ends_a = encoded.ids, accumulate(map(len, encoded.tokens), initial=0)

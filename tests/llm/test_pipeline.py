@@ -1,3 +1,5 @@
+from functools import partial
+
 import pytest
 
 import corpus_pipeline
@@ -10,7 +12,7 @@ STAGES = dict(corpus_pipeline.STAGES)
 @pytest.fixture(autouse=True)
 def restored_batch_size(spark, settings):
     """The stages lower this setting, which other tests should not inherit."""
-    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    name = corpus_pipeline.ARROW_BATCH_SETTING
     settings({name: spark.conf.get(name)})
 
 
@@ -34,6 +36,27 @@ def test_each_stage_works_on_what_the_last_one_kept(spark, small, tmp_path):
     assert all(len(row.ids) == 4 * row.length for row in packed)
 
 
+def test_a_stopped_run_goes_on_where_it_was_and_restores_the_session(
+    spark, tiny, tmp_path, monkeypatch
+):
+    ran, before = [], spark.conf.get(corpus_pipeline.ARROW_BATCH_SETTING)
+
+    def thinning(divisor, spark, docs, sf_dir):
+        spark.conf.set(corpus_pipeline.ARROW_BATCH_SETTING, 1000)
+        ran.append(divisor)
+        if len(ran) == 3:
+            raise KeyboardInterrupt
+        return docs.filter(docs.doc_id % divisor != 0)
+
+    stages = [(f"by_{divisor}", partial(thinning, divisor)) for divisor in (2, 3, 5, 7)]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+    with pytest.raises(KeyboardInterrupt):
+        corpus_pipeline.run(spark, tiny, str(tmp_path))
+    resumed, afresh = (set(corpus_pipeline.run(spark, tiny, str(tmp_path)).collect()) for _ in "12")
+    assert resumed == afresh and ran == [2, 3, 5, 5, 7, 2, 3, 5, 7]
+    assert spark.conf.get(corpus_pipeline.ARROW_BATCH_SETTING) == before
+
+
 @pytest.mark.parametrize("name", STAGES)
 def test_a_stage_takes_odd_rows_and_an_empty_table(spark, tiny, odd_docs, no_docs, name):
     assert STAGES[name](spark, no_docs, tiny).count() == 0
