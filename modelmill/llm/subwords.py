@@ -6,7 +6,16 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 
-from modelmill.llm.ragged import byte_strings, distinct_pairs, mix, offsets_of, owners, ranges, sums
+from modelmill.llm.ragged import (
+    byte_strings,
+    distinct_pairs,
+    mix,
+    offsets_of,
+    owners,
+    ranges,
+    run_offsets,
+    sums,
+)
 from modelmill.llm.segments import Segments
 
 # 2**64 divided by the golden ratio, the usual multiplier of multiplicative hashing.
@@ -31,6 +40,32 @@ class Bags:
         """For each text, the sum over its subwords of a value given per subword."""
         return self.sum_words(sums(values.take(self.subwords), self.word_offsets))
 
+    def spread_over_subwords(self, values: np.ndarray, count: int) -> np.ndarray:
+        """For each of `count` subwords, the sum over its uses of a value given per text."""
+        uses = np.repeat(values, np.diff(self.text_offsets))
+        by_word = np.bincount(self.words, uses, len(self.word_offsets) - 1)
+        return np.bincount(self.subwords, np.repeat(by_word, np.diff(self.word_offsets)), count)
+
+    def without_repeats(self) -> "Bags":
+        """Bags in which each text has every one of its words once."""
+        texts, words = distinct_pairs(owners(self.text_offsets), self.words)
+        offsets = texts.searchsorted(np.arange(len(self.text_offsets)))
+        return replace(self, words=words, text_offsets=offsets)
+
+    def compacted(self) -> tuple[np.ndarray, "Bags"]:
+        """The subwords that occur, and bags that call them by their position among those."""
+        coded = pa.array(self.subwords).dictionary_encode()
+        return coded.dictionary.to_numpy(), replace(self, subwords=coded.indices.to_numpy())
+
+    def tallied(self) -> "Bags":
+        """Bags in which a word has each subword once, as the pair of it and its number of uses."""
+        pairs = np.sort(owners(self.word_offsets) << 32 | self.subwords)
+        runs = run_offsets(pairs)
+        pairs = pairs[runs[:-1]]
+        offsets = pairs.searchsorted(np.arange(len(self.word_offsets)) << 32)
+        tallies = np.stack([pairs, np.diff(runs)], axis=1, dtype=np.int32)
+        return replace(self, subwords=tallies, word_offsets=offsets)
+
     def occurrences(self) -> tuple[np.ndarray, np.ndarray]:
         """A pair (text, subword) for every use of a subword."""
         return self._expand(owners(self.text_offsets), self.words)
@@ -44,13 +79,6 @@ class Bags:
         words = self.words[ranges(starts, lengths)]
         return replace(self, words=words, text_offsets=offsets_of(lengths))
 
-    def renumbered(self, numbers: np.ndarray) -> "Bags":
-        """The same bags with subword `i` called `numbers[i]`, or left out if that is negative."""
-        subwords = numbers.take(self.subwords)
-        kept = np.flatnonzero(subwords >= 0)
-        offsets = kept.searchsorted(self.word_offsets)
-        return replace(self, subwords=subwords[kept], word_offsets=offsets)
-
     def _expand(self, texts: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         starts = self.word_offsets[words]
         lengths = self.word_offsets[words + 1] - starts

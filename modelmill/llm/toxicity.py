@@ -1,13 +1,15 @@
 """Toxicity scores from averaged subword embeddings and a linear softmax (Joulin et al. 2017).
 
-A text is the set of its words and their character n-grams, so a misspelt insult keeps most of the
-vectors of the proper spelling. Only subwords whose use depends on the label get a vector. The
-average therefore does not fade when a few insults stand in a long and otherwise harmless text.
+A text is the bag of its different words and their character n-grams, so a misspelt insult keeps
+most of the vectors of the proper spelling. Every hashed subword has a vector, and a weight in the
+average that is learned with the vectors and the softmax. Harmless subwords weigh little, so the
+average does not fade when a few insults stand in a long text.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from functools import partial
+from itertools import cycle, islice, pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -15,28 +17,49 @@ from pyspark.sql import DataFrame
 from xxhash import xxh3_64_intdigest
 
 from modelmill.functions.columns import column
-from modelmill.llm.corpus import annotate, bounded_slices, keep_where
-from modelmill.llm.ragged import offsets_of, sums
+from modelmill.llm.corpus import annotate, bounded_slices, keep_where, release_memory
 from modelmill.llm.sampling import Sample, labelled_sample
 from modelmill.llm.storage import Storable
-from modelmill.llm.subwords import Bags, Subwords, softmax
+from modelmill.llm.subwords import Bags, Subwords
+from modelmill.models.losses import probabilities
 
-SUBWORDS = Subwords(shortest=3, longest=6, bits=22)
+SUBWORDS = Subwords(shortest=3, longest=6, bits=21)
 FIT_BATCH_BYTES = 256 << 10
+MAX_EPOCHS = 30
 SKETCH_SIZE = 8
-# The likelihood-ratio statistic that chance passes about once in 1,000 subwords.
-MIN_EVIDENCE = 11.0
+PLAIN_WEIGHT = 0.003
+# The likelihood-ratio statistic at which a subword is as likely as not to depend on the label.
+# Chance passes it about once in 1,000 subwords.
+EVEN_EVIDENCE = 11.0
 # Every average includes a zero vector of this weight, so that one stray subword decides little.
 NEUTRAL_WEIGHT = 500.0
+# Slopes below this give steps in proportion, so that rare subwords cannot memorise their texts.
+DAMPING = 1e-3
+
+
+class Batch(NamedTuple):
+    """Labelled texts, whose bags call each subword by its position in `subwords`."""
+
+    subwords: np.ndarray
+    bags: Bags
+    labels: np.ndarray
+
+
+class Gradients(NamedTuple):
+    """The slope of a loss in each part of a `ToxicityModel`."""
+
+    embeddings: np.ndarray
+    salience: np.ndarray
+    output: np.ndarray
+    bias: np.ndarray
 
 
 @dataclass(frozen=True)
 class ToxicityModel(Storable):
-    """The subwords that have a vector, their weights in the average, and the softmax layer."""
+    """Each subword's vector and the logarithm of its weight, and the softmax layer."""
 
-    vocabulary: np.ndarray
-    salience: np.ndarray
     embeddings: np.ndarray
+    salience: np.ndarray
     output: np.ndarray
     bias: np.ndarray
 
@@ -70,44 +93,35 @@ class ToxicityModel(Storable):
             max_bytes=max_bytes,
             seed=seed,
         )
-        return cls.from_sample(sample, seed=seed, **training)
+        model = cls.from_sample(sample, seed=seed, **training)
+        release_memory()
+        return model
 
     @classmethod
     def from_sample(
-        cls,
-        sample: Sample,
-        *,
-        max_subwords: int = 50_000,
-        width: int = 16,
-        steps: int = 100,
-        rate: float = 0.1,
-        decay: float = 1e-5,
-        seed: int = 0,
+        cls, sample: Sample, *, width: int = 4, steps: int = 200, rate: float = 0.3, seed: int = 0
     ) -> "ToxicityModel":
-        """Train embeddings and softmax together, by Adam on the weighted cross-entropy."""
-        originals = _first_of_each_kind(sample.texts)
+        """Train all parts together, by Adagrad on the weighted cross-entropy of a batch a step."""
+        originals = _first_of_each_kind(sample.texts, sample.labels)
         texts, labels = sample.texts.filter(originals), sample.labels[originals].astype(np.intp)
-        vocabulary, salience = _telling_subwords(texts, labels, max_subwords)
+        parts = bounded_slices(texts, FIT_BATCH_BYTES)
+        batches = [Batch(*_bags(texts[part]).compacted(), labels[part]) for part in parts]
         prior = np.array([sample.class_sizes.get(0, 0) + 0.9, sample.class_sizes.get(1, 0) + 0.1])
-        prior /= prior.sum()
-        random = np.random.default_rng(seed)
+        prior, counts = prior / prior.sum(), np.bincount(labels, minlength=2)
         model = cls(
-            vocabulary,
-            salience,
-            random.normal(0, 0.01, (len(vocabulary), width)),
-            random.normal(0, width**-0.5, (width, 2)),
+            np.zeros((SUBWORDS.buckets, width), np.float32),
+            _initial_salience(batches, counts),
+            np.random.default_rng(seed).normal(0, width**-0.5, (width, 2)).astype(np.float32),
             np.log(prior),
         )
-        if len(vocabulary):
+        if counts.all():
             # The sample is balanced, so these weights bring back the classes' true shares.
-            weights = (prior / np.bincount(labels))[labels]
-            model._train(texts, labels, weights, steps, rate, decay)
+            model._train(batches, len(batches) * prior / counts, steps, rate)
         return model
 
     def score(self, texts: pa.Array) -> np.ndarray:
         """The probability that each text is toxic."""
-        averages = self._averages([SUBWORDS.bags(texts)])
-        return self._probabilities(*averages)[:, 1]
+        return _scores(self._projected(), texts)
 
     def transform(
         self, docs: DataFrame, *, text: str = "text", threshold: float = 0.3
@@ -115,12 +129,13 @@ class ToxicityModel(Storable):
         """Add `score`, from 0 to 1, and `predicted`, which is 1 from `threshold` on.
 
         Every row is scored on its own whole text, however long, also a repeated row or one without
-        an id. Null and empty texts get the score of a text without any telling subword. Columns
-        that have the names of the new ones are replaced, and an empty table stays empty.
+        an id. Null and empty texts get the score of an empty bag. Columns that have the names of
+        the new ones are replaced, and an empty table stays empty.
         """
+        shared = docs.sparkSession.sparkContext.broadcast(self._projected())
 
         def judge(texts):
-            scores = self.score(texts)
+            scores = _scores(shared.value, texts)
             return scores, scores >= threshold
 
         return annotate(docs, text, judge, "score double, predicted int")
@@ -129,84 +144,92 @@ class ToxicityModel(Storable):
         self, docs: DataFrame, *, text: str = "text", threshold: float = 0.3
     ) -> DataFrame:
         """The rows that `transform` would not flag, unchanged."""
-        return keep_where(docs, text, lambda texts: self.score(texts) < threshold)
-
-    def _averages(self, batches) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each text's subwords and their shares in its average, as lists with offsets."""
-        numbers = np.full(SUBWORDS.buckets, -1, np.int32)
-        numbers[self.vocabulary] = np.arange(len(self.vocabulary))
-        subwords, lengths = [], []
-        for bags in batches:
-            texts, members = bags.renumbered(numbers).members()
-            subwords.append(members)
-            lengths.append(np.bincount(texts, minlength=len(bags.text_offsets) - 1))
-        subwords, lengths = np.concatenate(subwords), np.concatenate(lengths)
-        weights, offsets = self.salience[subwords], offsets_of(lengths)
-        totals = sums(weights, offsets) + NEUTRAL_WEIGHT
-        return subwords, weights / np.repeat(totals, lengths), offsets
-
-    def _probabilities(self, subwords, shares, offsets) -> np.ndarray:
-        # Both steps are linear, so the narrow class logits are averaged in place of the vectors.
-        by_class = (self.embeddings @ self.output).T
-        logits = [sums(values.take(subwords) * shares, offsets) for values in by_class]
-        return softmax(np.stack(logits, axis=1) + self.bias)
-
-    def _train(self, texts, labels, weights, steps: int, rate: float, decay: float) -> None:
-        subwords, shares, offsets = self._averages(bags for _, bags in _in_batches(texts))
-        parameters = (self.embeddings, self.output, self.bias)
-        moments = [np.zeros((2, *values.shape)) for values in parameters]
-        for step in range(1, steps + 1):
-            errors = weights * (self._probabilities(subwords, shares, offsets)[:, 1] - labels)
-            spread = shares * np.repeat(errors, np.diff(offsets))
-            by_subword = np.outer(np.bincount(subwords, spread, len(self.vocabulary)), (-1, 1))
-            gradients = (
-                by_subword @ self.output.T + decay * self.embeddings,
-                self.embeddings.T @ by_subword + decay * self.output,
-                errors.sum() * np.array((-1, 1)),
-            )
-            for values, gradient, (mean, square) in zip(parameters, gradients, moments):
-                mean += 0.1 * (gradient - mean)
-                square += 0.001 * (gradient**2 - square)
-                scale = np.sqrt(square / (1 - 0.999**step)) + 1e-8
-                values -= rate * mean / (1 - 0.9**step) / scale
-
-
-def _in_batches(texts: pa.Array) -> Iterator[tuple[slice, Bags]]:
-    return ((part, SUBWORDS.bags(texts[part])) for part in bounded_slices(texts, FIT_BATCH_BYTES))
-
-
-def _first_of_each_kind(texts: pa.Array) -> np.ndarray:
-    """Marks the texts that are no near copy of an earlier one.
+        shared = docs.sparkSession.sparkContext.broadcast(self._projected())
+        return keep_where(docs, text, lambda texts: _scores(shared.value, texts) < threshold)
+
+    def gradients(self, bags: Bags, labels: np.ndarray, emphasis: np.ndarray) -> Gradients:
+        """Of the texts' summed cross-entropy, in which each class counts with its `emphasis`."""
+        weights, pulls, offset = self._projected()
+        means, totals = _averages(bags, weights, pulls)
+        errors = emphasis[labels] * (probabilities(means + offset) - labels)
+        spread = partial(bags.spread_over_subwords, count=len(weights))
+        shares = (weights * spread(errors / totals)).astype(weights.dtype)
+        towards_toxic = np.array((-1, 1), weights.dtype)
+        return Gradients(
+            np.outer(shares, self.output @ towards_toxic),
+            pulls / weights * shares - weights * spread(errors * means / totals),
+            np.outer(shares @ self.embeddings, towards_toxic),
+            errors.sum() * towards_toxic,
+        )
+
+    def _projected(self) -> tuple[np.ndarray, np.ndarray, float]:
+        """Each subword's weight and weighted log-odds, and the log-odds of an empty bag.
+
+        Averaging and the softmax layer are linear, so these give what the whole vectors give.
+        """
+        weights, odds = np.exp(self.salience), self.embeddings @ np.diff(self.output)[:, 0]
+        return weights, weights * odds, self.bias[1] - self.bias[0]
+
+    def _train(self, batches: list[Batch], emphasis: np.ndarray, steps: int, rate: float) -> None:
+        """Each step works on a small model of just the subwords that its batch uses."""
+        parameters = list(vars(self).values())
+        squares = [np.zeros(len(values), np.float32) for values in parameters]
+        for subwords, bags, labels in islice(cycle(batches), min(steps, MAX_EPOCHS * len(batches))):
+            rows = [subwords, subwords, np.arange(len(self.output)), np.arange(len(self.bias))]
+            parts = [values.take(own, axis=0) for values, own in zip(parameters, rows)]
+            slopes = ToxicityModel(*parts).gradients(bags, labels, emphasis)
+            for values, square, own, part, slope in zip(parameters, squares, rows, parts, slopes):
+                by_row = slope.reshape(len(slope), -1)
+                square[own] = summed = square.take(own) + np.einsum("ij,ij->i", by_row, by_row)
+                by_row *= (rate / (np.sqrt(summed) + DAMPING))[:, None]
+                values[own] = part - slope
+
+
+def _bags(texts: pa.Array) -> Bags:
+    return SUBWORDS.bags(texts).without_repeats()
+
+
+def _averages(bags: Bags, weights: np.ndarray, pulls: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's mean log-odds, and the total weight of its bag."""
+    totals = bags.sum_subwords(weights) + NEUTRAL_WEIGHT
+    return bags.sum_subwords(pulls) / totals, totals
+
+
+def _scores(projected: tuple[np.ndarray, np.ndarray, float], texts: pa.Array) -> np.ndarray:
+    weights, pulls, offset = projected
+    return probabilities(_averages(_bags(texts), weights, pulls)[0] + offset)
+
+
+def _first_of_each_kind(texts: pa.Array, labels: np.ndarray) -> np.ndarray:
+    """Marks the texts that are no near copy of an earlier one with the same label.
 
     Otherwise every word of a much copied toxic text would look like an insult.
     """
-    seen, first = set(), np.zeros(len(texts), bool)
-    for at, text in enumerate(texts):
+    seen, first = {0: set(), 1: set()}, np.zeros(len(texts), bool)
+    for at, (text, label) in enumerate(zip(texts, labels)):
         phrases = map(b" ".join, pairwise(map(b" ".join, pairwise(text.as_py().split()))))
         sketch = sorted(set(map(xxh3_64_intdigest, phrases)))[:SKETCH_SIZE]
         marks = set(pairwise(sketch)) or {xxh3_64_intdigest(text.as_py())}
-        first[at] = 2 * len(marks & seen) < len(marks)
-        seen |= marks
+        first[at] = 2 * len(marks & seen[label]) < len(marks)
+        seen[label] |= marks
     return first
 
 
-def _telling_subwords(
-    texts: pa.Array, labels: np.ndarray, limit: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The subwords whose presence depends on the label, and their squared log frequency ratios."""
+def _initial_salience(batches: list[Batch], counts: np.ndarray) -> np.ndarray:
+    """Subwords start at their squared log frequency ratio between the labels, if it is credible."""
     present = np.zeros((2, SUBWORDS.buckets), np.int32)
-    for part, bags in _in_batches(texts):
-        owners, subwords = bags.members()
-        np.add.at(present.ravel(), labels[part][owners] * SUBWORDS.buckets + subwords, np.int32(1))
+    for subwords, bags, labels in batches:
+        owners, used = bags.members()
+        np.add.at(present.ravel(), labels[owners] * SUBWORDS.buckets + subwords[used], np.int32(1))
     candidates = np.flatnonzero(present[0] + present[1] > 2)
-    present = present[:, candidates].astype(np.float32)
-    sizes = np.bincount(labels, minlength=2).astype(np.float32)[:, None]
+    present, sizes = present[:, candidates].astype(np.float32), counts.astype(np.float32)[:, None]
 
-    evidence = np.zeros(len(candidates))
+    evidence, texts = np.zeros(len(candidates)), max(counts.sum(), 1)
     for observed in (present, sizes - present):
-        expected = observed.sum(axis=0) * sizes / max(len(labels), 1)
+        expected = observed.sum(axis=0) * sizes / texts
         evidence += 2 * (observed * np.log((observed + 1e-9) / (expected + 1e-9))).sum(axis=0)
-    best = np.argsort(-evidence, kind="stable")[:limit]
-    best = best[evidence[best] >= MIN_EVIDENCE]
-    clean, toxic = present[:, best] / sizes + 1 / max(len(labels), 1)
-    return candidates[best], np.log(toxic / clean).astype(np.float64) ** 2
+    belief = probabilities((evidence - EVEN_EVIDENCE) / 2)
+    clean, toxic = present / np.maximum(sizes, 1) + 1 / texts
+    weights = np.full(SUBWORDS.buckets, PLAIN_WEIGHT, np.float32)
+    weights[candidates] += belief * np.log(toxic / clean) ** 2
+    return np.log(weights)

@@ -1,3 +1,4 @@
+import re
 import zlib
 
 import numpy as np
@@ -6,8 +7,8 @@ import pytest
 
 from modelmill.llm.jobs import toxicity_scores
 from modelmill.llm.sampling import Sample, labelled_sample
-from modelmill.llm.subwords import Subwords
-from modelmill.llm.toxicity import ToxicityModel
+from modelmill.llm.subwords import Subwords, softmax
+from modelmill.llm.toxicity import NEUTRAL_WEIGHT, SUBWORDS, ToxicityModel
 from modelmill.runtime import local_table
 from tests.llm.texts import documents, prose, stored
 from tests.support import auc
@@ -57,6 +58,55 @@ def test_copies_of_one_toxic_text_do_not_make_its_other_words_toxic(training):
     assert fit(training[0] + copies, training[1] + [1] * 200).score(pa.array([passage]))[0] < 0.3
 
 
+def plain_score(model, text: str) -> float:
+    """The weighted mean of whole vectors through the softmax, with the words hashed one by one."""
+    words = set(re.findall(r"\s*\S+", text))
+    bag = np.concatenate([SUBWORDS.bags(pa.array([word])).subwords for word in ["", *words]])
+    weights = np.exp(model.salience[bag], dtype=float)
+    average = weights @ model.embeddings[bag] / (weights.sum() + NEUTRAL_WEIGHT)
+    odds = np.exp(average @ model.output + model.bias)
+    return odds[1] / odds.sum()
+
+
+def test_scores_equal_those_of_a_plain_scorer_and_every_seen_subword_is_trained(model, training):
+    texts = [*training[0][:10], "", "again again blockhead again"]
+    expected = [plain_score(model, text) for text in texts]
+    np.testing.assert_allclose(model.score(pa.array(texts)), expected, rtol=1e-4)
+    assert model.embeddings[SUBWORDS.bags(pa.array(training[0])).subwords].any(axis=1).all()
+
+
+def test_gradients_match_finite_differences(training):
+    subwords, bags = SUBWORDS.bags(pa.array(training[0][:8])).without_repeats().compacted()
+    labels, emphasis, random = np.array(training[1][:8]), np.array([1, 3]), np.random.default_rng(0)
+    start = [random.normal(size=shape) for shape in ((len(subwords), 4), len(subwords), (4, 2), 2)]
+    uses = np.zeros((8, len(subwords)))
+    np.add.at(uses, bags.occurrences(), 1)
+
+    def loss(embeddings, salience, output, bias):
+        weights = uses * np.exp(salience)
+        averages = weights @ embeddings / (weights.sum(axis=1, keepdims=True) + NEUTRAL_WEIGHT)
+        return -emphasis[labels] @ np.log(softmax(averages @ output + bias)[np.arange(8), labels])
+
+    for at, slope in enumerate(ToxicityModel(*start).gradients(bags, labels, emphasis)):
+        nudge = 1e-6 * random.normal(size=slope.shape)
+        up, down = (loss(*start[:at], start[at] + by, *start[at + 1 :]) for by in (nudge, -nudge))
+        assert (up - down) / 2 == pytest.approx((slope * nudge).sum(), rel=1e-4)
+
+
+def test_a_clean_text_plus_one_insult_is_learned_from():
+    clean = [prose(at, 60) for at in range(60)]
+    paired = fit(clean + [f"{text} {INSULTS[1]}" for text in clean[:20]], [0] * 60 + [1] * 20)
+    scores = paired.score(pa.array([clean[0], f"{prose('new', 60)} {INSULTS[1]}"]))
+    assert list(scores >= 0.3) == [False, True]
+
+
+def test_a_score_at_the_threshold_is_flagged_in_a_text_of_megabytes(spark, model):
+    docs = documents(spark, ["quite a pleasant day " * 150_000 + INSULTS[0]])
+    score = model.transform(docs).first().score
+    assert score >= 0.3 and model.transform(docs, threshold=score).first().predicted == 1
+    assert model.keep_harmless(docs, threshold=score).isEmpty()
+
+
 @pytest.mark.parametrize("label", [0, 1])
 def test_a_single_class_is_always_predicted(label):
     model = fit([prose(at, 20) for at in range(30)], [label] * 30)
