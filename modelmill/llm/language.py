@@ -99,8 +99,9 @@ class LanguageModel(Storable):
 
         embeddings = np.zeros((SUBWORDS.buckets, width), np.float32)
         output = random.normal(0, width**-0.5, (width, len(languages))).astype(np.float32)
+        tallied = bags.tallied()
         for step in range(steps):
-            passages, labels = _draw_passages(bags, training, batch, random)
+            passages, labels = _draw_passages(tallied, training, batch, random)
             _descend(embeddings, output, passages, labels, rate * (1 - step / steps))
         trained = np.flatnonzero(embeddings.any(axis=1))
         model = cls(languages, trained, embeddings[trained], output)
@@ -199,10 +200,10 @@ def _draw_passages(
 def _descend(
     embeddings: np.ndarray, output: np.ndarray, passages: Bags, labels: np.ndarray, rate: float
 ) -> None:
-    """One step on the cross-entropy of a batch, which changes only the vectors that it uses."""
-    owners, subwords = passages.occurrences()
-    used, places = np.unique(subwords, return_inverse=True)
-    counts = np.bincount(owners * len(used) + places, minlength=len(labels) * len(used))
+    """One step on the cross-entropy of `tallied` passages. It changes only the vectors they use."""
+    owners, tallies = passages.occurrences()
+    (used, places), uses = np.unique(tallies[:, 0], return_inverse=True), tallies[:, 1]
+    counts = np.bincount(owners * len(used) + places, uses, len(labels) * len(used))
     counts = counts.reshape(len(labels), len(used)).astype(np.float32)
     averaging = counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
     hidden = averaging @ embeddings[used]
@@ -210,5 +211,5 @@ def _descend(
     errors[np.arange(len(labels)), labels] -= 1
     errors *= rate / len(labels)
     # A vector is a small share of an average, so its step is longer by the size of a mean bag.
-    embeddings[used] -= len(subwords) / len(labels) * (averaging.T @ (errors @ output.T))
+    embeddings[used] -= int(uses.sum()) / len(labels) * (averaging.T @ (errors @ output.T))
     output -= hidden.T @ errors
