@@ -31,15 +31,14 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from modelmill.functions.columns import column
-from modelmill.llm.corpus import one_row_per_id, release_memory
+from modelmill.llm.corpus import release_memory
+from modelmill.llm.dealing import by_shard, deal_texts, unpacked
 from modelmill.llm.parcels import PARCELS, Routes, unpack
 from modelmill.llm.radix import sort_suffixes
 from modelmill.llm.ragged import binary_array, flat_bytes, mix, offsets_of, ranges, run_heads
-from modelmill.runtime import cores
 
 SHARD_BYTES = 4 << 20
 MAX_FAN_OUT = 2048
-MAX_TASKS = 1 << 17
 CROWD = 10_000
 HASHED_AT_ONCE = 1 << 15
 REPORT = "kept binary, n_bytes long, n_removed long, removed array<struct<start:long,length:long>>"
@@ -56,7 +55,7 @@ class TextShard:
     """The documents of one shard in order of id. A place is an offset into all their bytes."""
 
     def __init__(self, number: int, rows: pa.Table):
-        self.number, self.rows = number, rows.sort_by("id")
+        self.number, self.rows = number, unpacked(rows)
         self.data, self.offsets = flat_bytes(self.rows["text"].combine_chunks())
 
     def rows_at(self, places: np.ndarray) -> np.ndarray:
@@ -94,7 +93,7 @@ class SuffixSort:
 
     @property
     def reach(self) -> int:
-        """How many substrings of a window compete to be its minimiser. A mask has a bit for each."""
+        """How many substrings of a window compete to be its minimiser; at most a mask's bits."""
         return min(3 * self.window // 8 + 1, 32)
 
     @property
@@ -241,23 +240,17 @@ def remove_seen_bytes(
         column(text).cast("binary").alias("text"),
         F.struct(*map(column, others)).alias("others"),
     )
-    rows = one_row_per_id(rows, "id", "text")
-    size = rows.agg(F.sum(F.length("text")) + 64 * F.count("*")).first()[0] or 0
-    routes = Routes.between(max(math.ceil(size / shard_bytes), cores(rows)), max_fan_out)
-    rows = rows.withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(routes.shards)))
+    rows, routes = deal_texts(rows, shard_bytes, max_fan_out)
     sort, schema = SuffixSort(window, routes, crowd), StructType([rows.schema["others"], *report])
 
-    def by_shard(table: DataFrame) -> GroupedData:
-        """Tasks follow the shards. The three visits of the texts share one shuffle of them."""
-        fresh = [F.col(name).alias(name) for name in table.drop("shard").columns]
-        numbered = table.select(F.col("shard").cast("int").alias("shard"), *fresh)
-        return numbered.repartitionById(min(routes.shards, MAX_TASKS), "shard").groupBy("shard")
+    def first_visit(shard, texts):
+        return _released(sort.send_digits(TextShard(shard[0].as_py(), texts)))
 
     def exchange(parcels: DataFrame, fields: int, step: Callable, reply_fields: int) -> GroupedData:
-        replies = by_shard(routes.deliver(parcels, fields)).applyInArrow(
+        replies = by_shard(routes.deliver(parcels, fields), routes).applyInArrow(
             lambda shard, arrived: _released(step(shard[0].as_py(), arrived)), PARCELS
         )
-        return by_shard(routes.deliver(replies, reply_fields))
+        return by_shard(routes.deliver(replies, reply_fields), routes)
 
     def revisit(replies: GroupedData, step: Callable, result: StructType) -> DataFrame:
         layout = to_arrow_schema(result)
@@ -265,12 +258,10 @@ def remove_seen_bytes(
         def apply(shard, texts, arrived):
             return _released(step(TextShard(shard[0].as_py(), texts), arrived).cast(layout))
 
-        return by_shard(rows).cogroup(replies).applyInArrow(apply, result)
+        return by_shard(rows, routes).cogroup(replies).applyInArrow(apply, result)
 
-    digits = by_shard(rows).applyInArrow(
-        lambda shard, texts: _released(sort.send_digits(TextShard(shard[0].as_py(), texts))), PARCELS
-    )
-    open_digits = exchange(digits, DIGIT_FIELDS, sort.group_digits, DIGIT_FIELDS)
+    digits = by_shard(rows, routes).applyInArrow(first_visit, PARCELS)
+    open_digits = exchange(digits, DIGIT_FIELDS, sort.group_digits, REPLY_FIELDS)
     stretches = revisit(open_digits, sort.send_stretches, StructType.fromDDL(PARCELS))
     fields = TEXT + sort.stretch_bytes // 4
     verdicts = exchange(stretches, fields, sort.sort_stretches, VERDICT_FIELDS)
