@@ -6,7 +6,7 @@ the most significant digit down, and moves a digit only for suffixes whose group
 
 1. The leading digit of a suffix is the minimiser of its window (Roberts et al. 2004). Equal windows
    have the same one, and so have about ten suffixes in a row, for which it travels once. It names
-   the shard that sorts the group. Suffixes that are alone under their digit are finished.
+   the shard that sorts the group. A group that lies within one document is finished.
 2. The others are ordered by their bytes, at first within their own shard. One suffix of each local
    group goes on to its sorter, which thus hears from a shard once however often a passage is
    copied. Neighbours travel as one stretch of text. A leading digit with too many suffixes is
@@ -44,11 +44,11 @@ HASHED_AT_ONCE = 1 << 15
 REPORT = "kept binary, n_bytes long, n_removed long, removed array<struct<start:long,length:long>>"
 
 # A leading digit is a shard and a key. Its sorter replies with the two shards swapped.
-DESTINATION, KEY, ORIGIN, USES = range(4)
+DESTINATION, KEY, ORIGIN, USES, SEVERAL_DOCS = range(5)
 # A stretch begins at a place of its sender. Three masks say which of the suffixes from there on are
 # seen in an earlier document, echo one of their own document, or ask the sorter. Its text follows.
 PLACE, SEEN, ECHOING, ASKING, SENDER, DOC_HIGH, DOC_LOW, TEXT = range(1, 9)
-DIGIT_FIELDS, VERDICT_FIELDS = USES + 1, ECHOING + 1
+DIGIT_FIELDS, REPLY_FIELDS, VERDICT_FIELDS = SEVERAL_DOCS + 1, USES + 1, ECHOING + 1
 
 
 class TextShard:
@@ -102,24 +102,29 @@ class SuffixSort:
 
     def send_digits(self, shard: TextShard) -> pa.Table:
         """Each leading digit of a shard once, with the number of runs of suffixes that have it."""
-        digits, uses = np.unique(self._runs(shard)[2], return_counts=True)
-        records = np.empty((DIGIT_FIELDS, len(digits)), np.uint32)
-        records[DESTINATION], records[KEY] = digits >> 32, digits
-        records[ORIGIN], records[USES] = shard.number, uses
+        starts, _, digits = self._runs(shard)
+        order = np.argsort(digits)
+        digits, rows = digits[order], shard.rows_at(starts)[order]
+        firsts = np.flatnonzero(run_heads(digits))
+        records = np.empty((DIGIT_FIELDS, len(firsts)), np.uint32)
+        records[DESTINATION], records[KEY] = digits[firsts] >> 32, digits[firsts]
+        records[ORIGIN], records[USES] = shard.number, np.diff(firsts, append=len(digits))
+        records[SEVERAL_DOCS] = np.add.reduceat(run_heads(digits, rows), firsts, dtype=int) > 1
         return self.routes.send(shard.number, records)
 
     def group_digits(self, sorter: int, parcels: pa.Table) -> pa.Table:
-        """Reply for the digits that stay open: with 2 uses, or with `crowd` if they need a split."""
+        """Reply for the digits that stay open, with `crowd` uses for those that need a split."""
         records = unpack(parcels, DIGIT_FIELDS)
         groups = np.unique(records[KEY], return_inverse=True)[1]
-        uses = np.bincount(groups, records[USES])[groups]
-        records[DESTINATION], records[USES] = records[ORIGIN], 2
-        records[ORIGIN], records[USES, uses >= self.crowd] = sorter, self.crowd
-        return self.routes.send(sorter, records.compress(uses > 1, axis=1))
+        shared = np.bincount(groups, 1 + records[SEVERAL_DOCS])[groups] > 1
+        crowded = np.bincount(groups, records[USES])[groups] >= self.crowd
+        replies = records[[ORIGIN, KEY, DESTINATION, USES]]
+        replies[USES] = crowded * self.crowd
+        return self.routes.send(sorter, replies.compress(shared, axis=1))
 
     def send_stretches(self, shard: TextShard, replies: pa.Table) -> pa.Table:
         """Sort a shard's open suffixes, and send the first of each equal group to its sorter."""
-        starts, counts, sorters = self._open_stretches(shard, unpack(replies, DIGIT_FIELDS))
+        starts, counts, sorters = self._open_stretches(shard, unpack(replies, REPLY_FIELDS))
         places, rows = ranges(starts, counts), shard.rows_at(starts)
         first = self._first_equal(shard.data, places, np.arange(len(places)))
         row_of = np.repeat(rows.astype(np.int32), counts)
