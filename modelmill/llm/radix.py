@@ -1,40 +1,57 @@
 """A suffix array that is ordered through a fixed number of bytes only."""
 
+from itertools import pairwise
+
 import numpy as np
 
 from modelmill.llm.ragged import run_heads
 
+# After the first pass, whole groups are finished in batches that fit the processor's cache.
+SUFFIXES_AT_ONCE = 1 << 14
+
 
-def sort_suffixes(data: np.ndarray, starts: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
+def sort_suffixes(data: np.ndarray, starts: np.ndarray, depth: int) -> tuple[np.ndarray, ...]:
     """Order the suffixes of `data` at `starts` by their first `depth` bytes, which must exist.
 
     Returns positions in `starts`, and marks at the first of each group of equal ones. Every pass
-    splits the groups by their next digit, the most significant first. A digit has as many bytes as
-    fit into 64 bits beside the group's number. A suffix that is alone in its group is finished, and
-    a group whose members all have the same digit is not moved.
+    splits the groups by their next digit, the most significant first. The first digit is two bytes.
+    """
+    padded, done = np.concatenate([data, np.zeros(depth + 8, np.uint8)]), min(2, depth)
+    leading = padded[starts].astype(np.uint16) << 8 | padded[done - 1 :][starts]
+    order = np.argsort(leading, kind="stable")
+    heads = run_heads(leading[order])
+
+    suffixes = np.ndarray(len(data), f"V{depth + 7}", padded, strides=(1,))
+    firsts = np.flatnonzero(heads)
+    for begin, end in pairwise([*firsts[run_heads(firsts // SUFFIXES_AT_ONCE)], len(starts)]):
+        batch = order[begin:end]
+        batch[:] = batch[_later_passes(suffixes[starts[batch]], heads[begin:end], done, depth)]
+    return order, heads
+
+
+def _later_passes(suffixes: np.ndarray, heads: np.ndarray, done: int, depth: int) -> np.ndarray:
+    """The order of suffixes that are grouped by their first `done` bytes. Updates their `heads`.
+
+    A digit has as many bytes as fit into 64 bits beside its group's number. A suffix that is alone
+    in its group is finished, and a group whose members all have the same digit is not moved.
     """
-    padded = np.concatenate([data, np.zeros(8, np.uint8)])
-    words = np.ndarray(len(data), np.uint64, padded, strides=(1,))
-    order, heads = np.arange(len(starts)), np.ones(len(starts), bool)
-    heads[1:] = False
-    unfinished, places, done = order.copy(), starts.astype(np.intp), 0
-    while done < depth and len(unfinished):
+    order, unfinished = np.arange(len(suffixes)), np.arange(len(suffixes))
+    while done < depth:
         opens = heads[unfinished]
+        accompanied = ~(opens & np.roll(opens, -1))
+        if not accompanied.any():
+            break
+        unfinished, opens = unfinished[accompanied], opens[accompanied]
         groups = np.cumsum(opens) - 1
         width = min((64 - int(groups[-1]).bit_length()) // 8, depth - done)
-        digits = words[done:][places].view(">u8") >> (64 - 8 * width)
+        words = np.ndarray(len(suffixes), ">u8", suffixes, done, suffixes.strides)
+        digits = words.astype(np.uint64).take(order.take(unfinished)) >> (64 - 8 * width)
         done += width
 
         mixed = np.zeros(groups[-1] + 1, bool)
         mixed[groups[run_heads(digits) & ~opens]] = True
-        moving = np.flatnonzero(mixed[groups])
+        moving = np.flatnonzero(mixed.take(groups))
         keys = groups[moving].astype(np.uint64) << (8 * width) | digits[moving]
         ranks, targets = np.argsort(keys), unfinished[moving]
         order[targets], heads[targets] = order[targets[ranks]], run_heads(keys[ranks])
-        places[moving] = places[moving[ranks]]
-
-        opens[moving] = heads[targets]
-        alone = opens & np.roll(opens, -1)
-        if alone.any():
-            unfinished, places = unfinished[~alone], places[~alone]
-    return order, heads
+    return order
