@@ -1,17 +1,21 @@
 """Approximate nearest neighbours by cosine, from a random-projection forest and exact reranking.
 
-The forest is grown on a bounded sample and broadcast, and every row is filed under its leaf in
-each tree. Leaves are laid end to end and cut into cells of equal size, so a leaf swollen by copies
-spans many tasks. A query searches the forest for its best leaves, is sent only to their cells and
-is scored exactly against their rows.
-
-How many rows a query has to see depends on the data. It is measured: some of the queries are
-answered by brute force, and the search is made wide enough to reach the wanted recall on them.
+The trees share their trunk, which is grown on a bounded sample and broadcast. It sends each row to
+one cell of bounded size, and a branch swollen by copies is cut into several cells. The executors
+grow the rest of the trees inside each cell, so leaves stay small however many rows there are. A
+query goes to the cells of its best branches. There it takes leaves from the priority queue that the
+trees share, and every different row in them is scored exactly, once.
+
+How much a query has to see depends on the data. It is measured: some of the queries are answered by
+brute force, and the search is made wide enough to reach the wanted recall on them.
 """
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from functools import partial
+from operator import indexOf
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +27,7 @@ from modelmill.functions.columns import all_finite, column, each_below
 from modelmill.functions.randomness import uniform, uniform_int
 from modelmill.llm.corpus import once_per_worker, one_row_per_id
 from modelmill.llm.projections import Forest, depth_for
-from modelmill.llm.ragged import mix, offsets_of, owners, ranges, run_heads, run_offsets
+from modelmill.llm.ragged import mix, offsets_of, ranges
 from modelmill.operators.joins import lookup
 from modelmill.operators.vectorized import sum_partitions
 from modelmill.runtime import local_table, materialize, spread, task_budget
@@ -31,11 +35,13 @@ from modelmill.runtime import local_table, materialize, spread, task_budget
 SCORED = "query_id long, vec_id long, score double"
 RANKED = "query_id long, rank int, vec_id long, score double"
 SAMPLE_VALUES = 4 << 20
-FOREST_VALUES = 32 << 20
 CELL_ROWS = 16_384
+MIN_BRANCHES = 4
 QUERIES_PER_LANE = 8192
 BLOCK_SCORES = 1 << 20
 PILOT_QUERIES = 256
+# The part of the allowed misses that may lie in branches which a query does not visit.
+TRUNK_LOSS = 0.25
 
 
 def usable_vectors(rows: DataFrame, key: str, vector: str) -> DataFrame:
@@ -49,13 +55,68 @@ def usable_vectors(rows: DataFrame, key: str, vector: str) -> DataFrame:
     return one_row_per_id(named.filter(all_finite(values) & nonzero), "id", "vector")
 
 
+class Budget(NamedTuple):
+    """How many `branches` a query visits, and how many different `rows` it scores in each cell."""
+
+    branches: int
+    rows: int
+
+
+class Trunk:
+    """The top of all trees, with the `sizes` of its branches and their cells of `cell_rows`."""
+
+    def __init__(self, normals: np.ndarray, offsets: np.ndarray, sizes: np.ndarray, cell_rows: int):
+        self.tree, self.sizes = Forest(normals, offsets), sizes
+        self.cell_counts = -(-sizes // cell_rows)
+        self.first_cells = offsets_of(self.cell_counts)
+
+    def homes(self, rows: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        """The branch and the cell of each indexed row."""
+        branches = self.tree.leaves(_directions(_matrix(rows)))[:, 0]
+        draws = (mix(to_numpy(rows["id"]).view(np.uint64)) >> 1).view(np.int64)
+        return branches, self.first_cells[branches] + draws % self.cell_counts[branches].clip(1)
+
+    def cells_for(self, direction: np.ndarray, branches: int, rows: int) -> np.ndarray:
+        """The cells of a query's best `branches`, and of more if those have fewer than `rows`."""
+        chosen = []
+        for branch in self.tree.search(direction):
+            chosen.append(branch)
+            rows -= self.sizes.item(branch)
+            if len(chosen) >= branches and rows <= 0:
+                break
+        return ranges(self.first_cells[chosen], self.cell_counts[chosen])
+
+
+class Cell:
+    """The rows of one cell in order of id, and the trees that grow on them."""
+
+    def __init__(self, rows: pa.Table, trees: int, leaf_size: int, seed: int):
+        rows = rows.sort_by("id")
+        self.ids, self.vectors = to_numpy(rows["id"]), _matrix(rows)
+        directions, depth = _directions(self.vectors), depth_for(len(rows), leaf_size, len(rows))
+        self.forest = Forest.grow(directions, trees, depth, seed)
+        leaves = self.forest.leaves(directions).ravel()
+        sizes = np.bincount(leaves, minlength=self.forest.leaf_count)
+        self.members = np.split(np.argsort(leaves, kind="stable") // trees, sizes.cumsum()[:-1])
+
+    def candidates(self, direction: np.ndarray, wanted: int, goal: int | None = None) -> np.ndarray:
+        """The different rows of a query's best leaves in turn, up to `wanted` or to the `goal`."""
+        unseen, found, wanted = np.ones(len(self.ids), bool), [], min(wanted, len(self.ids))
+        for leaf in self.forest.search(direction):
+            found.append(self.members[leaf][unseen[self.members[leaf]]])
+            unseen[found[-1]] = False
+            if (wanted := wanted - len(found[-1])) <= 0 or (goal is not None and not unseen[goal]):
+                break
+        return np.concatenate(found)
+
+
 @dataclass(frozen=True)
 class ForestIndex:
-    """The indexed `rows`, their forest, and how many of them each leaf holds."""
+    """The indexed `rows`, a function that gives their `Trunk`, and one that grows a `Cell`."""
 
     rows: DataFrame
-    forest: Forest
-    leaf_sizes: np.ndarray
+    trunk: Callable[[], Trunk]
+    grow_cell: Callable[[pa.Table], Cell]
 
     @classmethod
     def build(
@@ -65,33 +126,34 @@ class ForestIndex:
         key: str = "vec_id",
         vector: str = "embedding",
         trees: int = 8,
-        leaf_size: int = 96,
+        leaf_size: int = 64,
+        cell_rows: int = CELL_ROWS,
         seed: int = 0,
     ) -> "ForestIndex":
         """Index all `usable_vectors`. Vectors of several lengths are refused; see `search_all`.
 
-        The trees are grown on a random sample of at most `SAMPLE_VALUES` numbers.
+        The trunk is grown on a random sample of at most `SAMPLE_VALUES` numbers.
         """
         rows = usable_vectors(vectors, key, vector)
         (width, count), *others = rows.groupBy(F.size("vector")).count().take(2) or [(1, 0)]
         if others:
             raise ValueError(f"one index cannot hold vectors of lengths {width} and {others[0][0]}")
-        _, sample = _draw(rows, count, SAMPLE_VALUES // width, width, seed)
-        depth = depth_for(count, leaf_size, len(sample))
-        if trees * width << depth > FOREST_VALUES:
-            raise ValueError(f"a forest of {trees} trees would be too large to broadcast")
-        forest = Forest.grow(_directions(sample), trees, depth, seed)
-
-        def count_leaves(batches):
-            sizes = np.zeros(forest.leaf_count, np.int64)
+        sample = _draw(rows, count, SAMPLE_VALUES // width, seed)
+        branch_rows = min(cell_rows, max(count / MIN_BRANCHES, leaf_size))
+        directions = _directions(_matrix(sample).reshape(len(sample), width))
+        top = Forest.grow(directions, 1, depth_for(count, branch_rows, len(sample)), seed)
+
+        def count_branches(batches):
+            sizes = np.zeros(top.leaf_count, np.int64)
             for batch in filter(len, batches):
-                np.add.at(sizes, forest.leaves(_directions(_matrix(batch))), 1)
+                np.add.at(sizes, top.leaves(_directions(_matrix(batch))), 1)
             return sizes
 
-        tasks = task_budget(rows)
-        shape = (forest.leaf_count,)
-        sizes = sum_partitions(rows.coalesce(tasks), tasks, count_leaves, shape, np.int64)
-        return cls(rows, forest, sizes)
+        tasks, shape = task_budget(rows), (top.leaf_count,)
+        sizes = sum_partitions(rows.coalesce(tasks), tasks, count_branches, shape, np.int64)
+        parts = top.normals, top.offsets, sizes, cell_rows
+        grow_cell = partial(Cell, trees=trees, leaf_size=leaf_size, seed=seed + 1)
+        return cls(rows, once_per_worker(rows.sparkSession, Trunk, *parts), grow_cell)
 
     def search(
         self,
@@ -101,7 +163,6 @@ class ForestIndex:
         key: str = "vec_id",
         vector: str = "embedding",
         recall: float = 0.96,
-        cell_rows: int = CELL_ROWS,
         queries_per_lane: int = QUERIES_PER_LANE,
     ) -> DataFrame:
         """For each `query_id`, the `rank`, `vec_id` and cosine `score` of the `k` nearest found.
@@ -110,32 +171,31 @@ class ForestIndex:
         `k`, and ranks the smaller id first on a tie. Queries that are not `usable_vectors` of the
         indexed length get no rows, nor do any if the index is empty. Other columns are ignored.
         """
-        asking = usable_vectors(queries, key, vector).filter(F.size("vector") == self._width)
-        # No row is in more leaves than there are trees, so this many always give k others.
-        budget = max(self.budget_for(asking, k, recall), len(self.forest.offsets) * (k + 1))
-        visits = materialize(self._visits(spread(asking, "id"), budget, cell_rows))
-
-        # The queries of a much visited cell are dealt into lanes, each with a copy of its rows.
-        lanes = F.ceil(F.count("*") / queries_per_lane).alias("lanes")
-        demand = materialize(visits.groupBy("cell").agg(lanes))
-        size = 32 * (int(self.leaf_sizes.sum()) // cell_rows + 1)
-        lane = uniform_int(F.col("lanes"), "lanes", 0, "id")
-        visits = lookup(visits, demand, ["cell"], size).withColumn("lane", lane)
-        filed = lookup(self._filed(cell_rows), demand, ["cell"], size).dropna(subset="lanes")
-        filed = filed.withColumn("lane", each_below(F.col("lanes")))
-
-        def by_lane(side, leaves):
-            fields = F.col("cell"), F.col("lane").cast("long"), "id", "vector", leaves
-            side = side.select(*fields).toDF("cell", "lane", "id", "vector", leaves)
-            return side.groupBy("cell", "lane")
-
-        cells = by_lane(visits, "leaves").cogroup(by_lane(filed, "leaf"))
-        return _ranked(cells.applyInArrow(lambda one, other: _rerank(one, other, k), SCORED), k)
+        trunk, width = self.trunk, self.trunk().tree.normals.shape[2]
+        asking = usable_vectors(queries, key, vector).filter(F.size("vector") == width)
+        budget = self.budget_for(asking, k, recall)
+
+        def plan(batches):
+            for batch in rebatch(batches, 64):
+                directions = _directions(_matrix(batch))
+                cells = [trunk().cells_for(own, budget.branches, k + 1) for own in directions]
+                visits = batch.take(np.repeat(np.arange(len(batch)), list(map(len, cells))))
+                yield visits.append_column("cell", pa.array(np.concatenate(cells)))
+
+        def rerank(cell, visits):
+            best = _Best(to_numpy(visits["id"]), _matrix(visits), k)
+            for at, direction in enumerate(_directions(best.vectors)):
+                rows = cell.candidates(direction, max(budget.rows, k + 1))
+                best.offer(np.array([at]), cell.ids[rows], cell.vectors[rows])
+            return pa.table(best.found())
+
+        visits = spread(asking, "id").mapInArrow(plan, f"{asking.schema.toDDL()}, cell long")
+        return _ranked(self._in_cells(materialize(visits), rerank, SCORED, queries_per_lane), k)
 
     def exact_neighbours(self, ids: np.ndarray, vectors: np.ndarray, k: int) -> DataFrame:
         """The true neighbours of a few queries, from one pass over all rows, as `search` has it."""
 
-        def scan(batches):
+        def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             best = _Best(ids, vectors, k)
             for batch in filter(len, batches):
                 best.offer(np.arange(len(ids)), batch["id"].to_numpy(), _matrix(batch))
@@ -143,81 +203,48 @@ class ForestIndex:
 
         return _ranked(self.rows.mapInArrow(scan, SCORED), k)
 
-    def budget_for(self, asking: DataFrame, k: int, recall: float) -> int:
-        """How many filed rows up to `PILOT_QUERIES` queries must see to reach this recall."""
-        ids, vectors = _draw(asking, asking.count(), PILOT_QUERIES, self._width, seed=1)
-        truth = self.exact_neighbours(ids, vectors, k).select("query_id", "vec_id")
+    def budget_for(self, asking: DataFrame, k: int, recall: float) -> Budget:
+        """What up to `PILOT_QUERIES` of the queries need to reach this recall."""
+        pilots = _draw(asking, asking.count(), PILOT_QUERIES, seed=1).sort_by("id")
+        truth = self.exact_neighbours(to_numpy(pilots["id"]), _matrix(pilots), k)
         truth = self.rows.join(F.broadcast(truth), F.col("id") == F.col("vec_id")).toArrow()
         if not len(truth):
-            return 0
-        homes, needed = self.forest.leaves(_directions(_matrix(truth))), []
-        for query, direction in zip(ids, _directions(vectors)):
-            missing = [set(own) for own in homes[truth["query_id"].to_numpy() == query].tolist()]
-            leaves, seen = self.forest.search(direction), 0
-            while missing:
-                leaf = next(leaves)
-                needed += [seen + 1 for own in missing if leaf in own]
-                missing = [own for own in missing if leaf not in own]
-                seen += self.leaf_sizes.item(leaf)
-        return int(np.quantile(needed, recall, method="higher"))
-
-    @property
-    def _width(self) -> int:
-        return self.forest.normals.shape[2]
-
-    def _on_workers(self):
-        """A function for tasks that gives the forest and where each leaf begins in the filing."""
-        arrays = self.forest.normals, self.forest.offsets, offsets_of(self.leaf_sizes)
-        return once_per_worker(
-            self.rows.sparkSession, lambda *own: (Forest(*own[:2]), own[2]), *arrays
-        )
-
-    def _filed(self, cell_rows: int) -> DataFrame:
-        """Every row once per tree, with its `leaf` and its `cell`."""
-        shared = self._on_workers()
+            return Budget(0, 0)
+        pilots = pilots.take(to_numpy(pilots["id"]).searchsorted(to_numpy(truth["query_id"])))
+        branches, cells = self.trunk().homes(truth)
+        orders = map(self.trunk().tree.search, _directions(_matrix(pilots)))
+        turns = np.array(list(map(indexOf, orders, branches))) + 1
+        visited = int(np.quantile(turns, 1 - TRUNK_LOSS * (1 - recall), method="higher"))
+
+        errands = pilots.append_column("wanted", truth["id"]).append_column("cell", pa.array(cells))
+        errands = self.rows.sparkSession.createDataFrame(errands.filter(turns <= visited))
+        needed = sorted(self._in_cells(errands, _rows_needed, "n long", len(truth)).collect())
+        return Budget(visited, needed[: math.ceil(recall * len(truth))][-1].n)
+
+    def _in_cells(self, visits: DataFrame, work: Callable, schema: str, per_lane: int) -> DataFrame:
+        """Apply `work` to each visited `Cell` and its visits.
+
+        The visits of a much visited cell are dealt into lanes, each with a copy of its rows.
+        """
+        trunk, grow_cell = self.trunk, self.grow_cell
 
         def file(batches):
-            forest, starts = shared()
-            for batch in rebatch(batches, 2048):
-                leaves = forest.leaves(_directions(_matrix(batch)))
-                copies = batch.take(np.repeat(np.arange(len(batch)), leaves.shape[1]))
-                leaves = leaves.ravel()
-                draws = (mix(copies["id"].to_numpy().view(np.uint64)) >> 1).view(np.int64)
-                places = starts[leaves] + draws % np.maximum(starts[leaves + 1] - starts[leaves], 1)
-                copies = copies.append_column("leaf", pa.array(leaves))
-                yield copies.append_column("cell", pa.array(places // cell_rows))
-
-        return self.rows.mapInArrow(file, f"{self.rows.schema.toDDL()}, leaf long, cell long")
-
-    def _visits(self, asking: DataFrame, budget: int, cell_rows: int) -> DataFrame:
-        """Every query once per `cell` that it visits, with the `leaves` that it wants there."""
-        shared = self._on_workers()
+            for batch in filter(len, batches):
+                yield batch.append_column("cell", pa.array(trunk().homes(batch)[1]))
 
-        def plan(batches):
-            forest, starts = shared()
-            sizes = np.diff(starts)
+        lanes = F.ceil(F.count("*") / per_lane).alias("lanes")
+        demand, size = materialize(visits.groupBy("cell").agg(lanes)), 32 * trunk().first_cells[-1]
 
-            def best_leaves(direction):
-                seen = 0
-                for leaf in forest.search(direction):
-                    if size := sizes.item(leaf):
-                        yield leaf
-                    if (seen := seen + size) >= budget:
-                        return
+        def by_lane(side, lane):
+            side = lookup(side, demand, ["cell"], size).dropna(subset="lanes")
+            side = side.withColumn("lane", lane).withColumn("lane", F.col("lane").cast("long"))
+            return side.toDF(*side.columns).groupBy("cell", "lane")
 
-            for batch in rebatch(batches, 64):
-                chosen = [sorted(best_leaves(own)) for own in _directions(_matrix(batch))]
-                leaves = np.concatenate(chosen).astype(np.int64)
-                first, last = starts[leaves] // cell_rows, (starts[leaves + 1] - 1) // cell_rows
-                spans = last - first + 1
-                queries = np.repeat(owners(offsets_of([len(own) for own in chosen])), spans)
-                cells = ranges(first, spans)
-                heads = np.flatnonzero(run_heads(queries, cells))
-                lists = pa.ListArray.from_arrays(np.append(heads, len(cells)), leaves.repeat(spans))
-                visits = batch.take(queries[heads]).append_column("leaves", lists)
-                yield visits.append_column("cell", pa.array(cells[heads]))
-
-        return asking.mapInArrow(plan, f"{asking.schema.toDDL()}, leaves array<long>, cell long")
+        filed = self.rows.mapInArrow(file, f"{self.rows.schema.toDDL()}, cell long")
+        residents = by_lane(filed, each_below(F.col("lanes")))
+        visitors = by_lane(visits, uniform_int(F.col("lanes"), "lanes", 0, "id"))
+        met = residents.cogroup(visitors)
+        return met.applyInArrow(lambda rows, asking: work(grow_cell(rows), asking), schema)
 
 
 def search_all(
@@ -242,7 +269,7 @@ def search_all(
 
 
 class _Best:
-    """The `k` nearest different rows seen so far, for each of some queries."""
+    """The `k` nearest rows seen so far, for each of some queries."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, k: int):
         self.query_ids, self.vectors, self.norms, self.k = ids, vectors, _norms(vectors), k
@@ -259,8 +286,6 @@ class _Best:
             scores[self.query_ids[block, None] == ids] = -np.inf
             rising = scores.max(axis=1) >= self.scores[block, -1]
             block, scores = block[rising], scores[rising]
-            for held_ids, held_scores in zip(self.ids[block].T, self.scores[block].T):
-                scores[(held_ids[:, None] == ids) & (held_scores[:, None] > -np.inf)] = -np.inf
             all_ids = np.hstack([self.ids[block], np.broadcast_to(ids, scores.shape)])
             scores = np.hstack([self.scores[block], scores])
             order = np.lexsort((all_ids, -scores))[:, : self.k]
@@ -273,40 +298,26 @@ class _Best:
         return pa.record_batch(columns, ["query_id", "vec_id", "score"])
 
 
-def _rerank(visits: pa.Table, filed: pa.Table, k: int) -> pa.Table:
-    """The best rows of one cell for each query, among the leaves that the query wants."""
-    best = _Best(visits["id"].to_numpy(), _matrix(visits), k)
-    filed = filed.sort_by("leaf")
-    ids, vectors, homes = filed["id"].to_numpy(), _matrix(filed), filed["leaf"].to_numpy()
-    for leaf, queries in _visitors(visits):
-        rows = slice(*homes.searchsorted([leaf, leaf + 1]))
-        if rows.stop > rows.start:
-            best.offer(queries, ids[rows], vectors[rows])
-    return pa.table(best.found())
-
-
-def _visitors(visits: pa.Table) -> Iterator[tuple[int, np.ndarray]]:
-    """Each wanted leaf, with the positions of the queries that want it."""
-    wanted = visits["leaves"].combine_chunks()
-    leaves, queries = wanted.flatten().to_numpy(), wanted.value_parent_indices().to_numpy()
-    order = np.argsort(leaves, kind="stable")
-    for start, end in pairwise(run_offsets(leaves[order])):
-        yield leaves[order[start]], queries[order[start:end]]
+def _rows_needed(cell: Cell, errands: pa.Table) -> pa.Table:
+    """For each query, how many rows of the cell it has to score to meet its `wanted` one."""
+    wanted, needed = cell.ids.searchsorted(to_numpy(errands["wanted"])), []
+    for direction, row in zip(_directions(_matrix(errands)), wanted):
+        needed.append(1 + np.argmax(cell.candidates(direction, len(cell.ids), row) == row))
+    return pa.table({"n": pa.array(needed, pa.int64())})
 
 
 def _ranked(scored: DataFrame, k: int) -> DataFrame:
     """The best `k` per query. Each task trims its own rows before they are shuffled."""
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    ranked = scored.withColumn("rank", F.dense_rank().over(order)).filter(F.col("rank") <= k)
-    return ranked.select("query_id", "rank", "vec_id", "score").distinct()
+    ranked = scored.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
+    return ranked.select("query_id", "rank", "vec_id", "score")
 
 
-def _draw(rows: DataFrame, count: int, wanted: int, width: int, seed: int):
-    """The ids and vectors of at most `wanted` random rows, whatever the partitioning."""
+def _draw(rows: DataFrame, count: int, wanted: int, seed: int) -> pa.Table:
+    """At most `wanted` random rows, whatever the partitioning."""
     drawn = rows.withColumn("draw", uniform("vectors", seed, "id"))
     drawn = drawn.filter(F.col("draw") * count < 1.1 * wanted).orderBy("draw", "id").limit(wanted)
-    table = drawn.toArrow()
-    return table["id"].to_numpy(), _matrix(table).reshape(len(table), width)
+    return drawn.toArrow().drop_columns("draw")
 
 
 def _matrix(rows: pa.Table | pa.RecordBatch) -> np.ndarray:

@@ -1,10 +1,11 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from modelmill.llm.jobs import embedding_neighbours
-from modelmill.llm.neighbours import ForestIndex, search_all, usable_vectors
+from modelmill.llm.neighbours import Cell, ForestIndex, search_all, usable_vectors
 from modelmill.llm.projections import Forest
 from modelmill.runtime import local_table
 from tests.llm.texts import stored
@@ -39,6 +40,14 @@ def test_the_shared_queue_starts_with_each_trees_own_leaf_and_reaches_all():
     assert np.bincount(forest.leaves(points).ravel()).tolist() == [25] * 48
 
 
+def test_a_cell_has_small_leaves_and_offers_each_row_once():
+    points = np.random.default_rng(2).standard_normal((5000, 8))
+    cell = Cell(pa.table({"id": range(5000), "vector": list(points)}), 8, leaf_size=64, seed=0)
+    assert max(map(len, cell.members)) <= 64
+    assert sorted(cell.candidates(points[0], 10**6)) == list(range(5000))
+    assert 500 <= len(set(cell.candidates(points[0], 500))) < 564
+
+
 def test_recall_on_the_stored_embeddings(spark, small):
     vectors = stored(small, "embeddings", "vec_id", "embedding")
     found = embedding_neighbours(spark, small)
@@ -52,11 +61,11 @@ def test_clusters_need_few_rows_and_a_hot_vector_spans_cells_and_lanes(spark):
     points[::3] = points[0]
     vectors = dict(enumerate(points.tolist()))
     table = local_table(spark, vectors.items(), VECTORS)
-    index = ForestIndex.build(table, trees=4, leaf_size=24)
-    assert index.leaf_sizes.sum() == 4 * 3000 and index.leaf_sizes.max() >= 1000
+    index = ForestIndex.build(table, trees=4, leaf_size=24, cell_rows=300)
+    assert index.trunk().sizes.sum() == 3000 and index.trunk().cell_counts.max() >= 4
     ordinary = usable_vectors(table.filter("vec_id % 120 = 1"), "vec_id", "embedding")
-    assert index.budget_for(ordinary, 5, 0.9) < 300
-    found = index.search(table.filter("vec_id % 61 = 0"), cell_rows=300, queries_per_lane=5).cache()
+    assert math.prod(index.budget_for(ordinary, 5, 0.9)) < 300
+    found = index.search(table.filter("vec_id % 61 = 0"), queries_per_lane=5).cache()
     assert checked_recall(found, vectors, range(0, 3000, 61)) >= 0.9
     ties = found.filter("query_id = 183").orderBy("rank").collect()
     assert [row.vec_id for row in ties] == [0, 3, 6, 9, 12]
