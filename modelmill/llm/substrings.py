@@ -25,13 +25,15 @@ from pyspark.sql.types import StructType
 from xxhash import xxh3_64_intdigest
 
 from modelmill.functions.columns import column
-from modelmill.llm.corpus import one_row_per_id, release_memory
+from modelmill.llm.corpus import release_memory
+from modelmill.llm.dealing import by_shard, deal_texts, unpacked
 from modelmill.llm.parcels import MAX_FAN_OUT, PARCELS, Routes, unpack
 from modelmill.llm.ragged import binary_array, byte_strings, flat_bytes, mix, run_heads
-from modelmill.runtime import materialize, task_budget
+from modelmill.runtime import materialize
 
 SHARD_BYTES = 8 << 20
 DOUBLINGS = 2
+SHORT_KEY_BITS = 24
 REPORT = "n_words long, n_removed long, removed array<struct<start: long, length: long>>"
 
 # The fields of a claim. An answer has the first two, and a claim of an early level five.
@@ -43,7 +45,7 @@ class Shard:
     """The documents of one shard in order of id. A slot is a word's place among all their words."""
 
     def __init__(self, number: int, rows: pa.Table):
-        self.number, self.rows = number, rows.sort_by("id")
+        self.number, self.rows = number, unpacked(rows)
         self.texts = self.rows["text"].combine_chunks()
         self.data, self.text_offsets = flat_bytes(self.texts)
         in_word = (self.data != 32) & (self.data - 9 >= 5)
@@ -130,24 +132,14 @@ class Level:
 
 @dataclass(frozen=True)
 class ShardedCorpus:
-    """Rows of `shard`, `id` and `text`. Within one query, all levels share one shuffle of them."""
+    """The rows of `deal_texts`. Within one query, all levels share one shuffle of them."""
 
     rows: DataFrame
     routes: Routes
 
-    @classmethod
-    def of(cls, rows: DataFrame, shard_bytes: int, max_fan_out: int) -> "ShardedCorpus":
-        rows = one_row_per_id(rows, "id", "text")
-        size = rows.agg(F.sum(F.length("text")) + 64 * F.count("*")).first()[0] or 0
-        routes = Routes.between(max(math.ceil(size / shard_bytes), task_budget(rows)), max_fan_out)
-        shard = F.pmod(F.xxhash64("id"), F.lit(routes.shards))
-        return cls(rows.withColumn("shard", shard), routes)
-
     def visit(self, level: Level | None, work: Callable, schema: StructType | str) -> DataFrame:
         """Apply `work` to each `Shard` and the slots that `level` found in it."""
-        # Fresh names for the same rows, which lets them meet a table that derives from them.
-        shards = self.rows.select(*(F.col(name).alias(name) for name in self.rows.columns))
-        shards = shards.groupBy("shard")
+        shards = by_shard(self.rows, self.routes)
 
         def apply(shard, rows, parcels):
             slots = None if parcels is None else unpack(parcels, ANSWER_FIELDS)[SLOT]
@@ -157,7 +149,7 @@ class ShardedCorpus:
 
         if level is None:
             return shards.applyInArrow(lambda shard, rows: apply(shard, rows, None), schema)
-        return shards.cogroup(level.answers.groupBy("shard")).applyInArrow(apply, schema)
+        return shards.cogroup(by_shard(level.answers, self.routes)).applyInArrow(apply, schema)
 
     def extend(
         self, below: Level | None, length: int, *, exact: bool = False, spare_first: bool = False
@@ -183,7 +175,7 @@ class ShardedCorpus:
             return routes.send(shard[0].as_py(), claims[[SENDER, SLOT]].compress(found, axis=1))
 
         claims = routes.deliver(self.visit(below, claim, PARCELS), fields)
-        answers = claims.groupBy("shard").applyInArrow(judge, PARCELS)
+        answers = by_shard(claims, routes).applyInArrow(judge, PARCELS)
         return Level(length, routes.deliver(answers, ANSWER_FIELDS))
 
 
@@ -213,7 +205,7 @@ def remove_repeats(
         column(text).cast("binary").alias("text"),
         F.struct(*map(column, others)).alias("others"),
     )
-    corpus = ShardedCorpus.of(rows, shard_bytes, max_fan_out)
+    corpus = ShardedCorpus(*deal_texts(rows, shard_bytes, max_fan_out))
     level = None
     for halvings in range(DOUBLINGS, 0, -1):
         level = corpus.extend(level, math.ceil(window / 2**halvings))
@@ -247,7 +239,7 @@ def longest_repeats(
     such window are absent. Keys and odd rows are treated as by `remove_repeats`.
     """
     rows = docs.select(column(key).cast("long"), column(text).cast("binary")).toDF("id", "text")
-    corpus = ShardedCorpus.of(rows, shard_bytes, MAX_FAN_OUT)
+    corpus = ShardedCorpus(*deal_texts(rows, shard_bytes, MAX_FAN_OUT))
 
     def owners(shard, slots):
         return shard.rows.select(["id"]).take(np.unique(shard.documents[slots]))
@@ -272,6 +264,8 @@ def _claims(shard: Shard, slots: np.ndarray, length: int, fields: int, judges: i
         ids = (shard.rows["id"].to_numpy().view(np.uint64) ^ 1 << 63)[shard.documents[slots]]
         claims[CHECK_HIGH], claims[CHECK_LOW] = check[0] >> 32, check[0]
         claims[DOC_HIGH], claims[DOC_LOW] = ids >> 32, ids
+    else:
+        claims[KEY] >>= 32 - SHORT_KEY_BITS
     return claims
 
 
