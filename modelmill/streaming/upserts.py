@@ -1,5 +1,6 @@
 """Upserting micro-batches into plain Parquet."""
 
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
@@ -8,7 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from modelmill.sources.files import Folder
-from modelmill.sources.versions import replacing
 
 BATCH = "_batch"
 LIVE_BATCHES = "_live_batches"
@@ -18,8 +18,8 @@ LIVE_BATCHES = "_live_batches"
 class UpsertTable:
     """A table that has, for each `key`, the row that is greatest by `latest`, or else the newest.
 
-    A micro-batch writes only its own changes, to a folder named by its number, and then enters
-    that number in the table's list; repeating it after a stop does no harm. Readers merge the
+    A micro-batch writes only its own changes, to a new folder that ends in its number, and then
+    enters that in the table's list; repeating it after a stop does no harm. Readers merge the
     listed folders, and every `max_parts` batches these are merged for good. Folders that have left
     the list stay until the next merge, for readers that still use them. They are then removed, if
     this object wrote them; those of earlier runs are left to the table's owner.
@@ -30,44 +30,41 @@ class UpsertTable:
     key: Sequence[str]
     latest: Sequence[str] = ()
     max_parts: int = 32
-    _written: dict[int, str] = field(default_factory=dict, init=False, repr=False, compare=False)
+    _written: set[str] = field(default_factory=set, init=False, repr=False, compare=False)
 
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
         """Apply one micro-batch. This is a function for `foreachBatch`."""
         spark = changes.sparkSession
-        live = self._live_batches(spark)
-        if live and live[-1] >= batch_id:
+        live = self._live_parts(spark)
+        if live and int(live[-1].rpartition("_")[2]) >= batch_id:
             # The batch is stored already, but the stream needs it computed to restore its state.
             changes.write.format("noop").mode("append").save()
             return
         rows = changes.withColumn(BATCH, F.lit(batch_id).cast("long"))
         if len(live) >= self.max_parts:
-            self._remove_own(spark, self._written.keys() - live)
+            self._remove_own(spark, self._written.difference(live))
             rows, live = rows.unionByName(self._parts(spark, live)), []
-        with replacing(spark, self._part_path(batch_id), "batch") as draft:
-            self._merged(rows).write.parquet(draft)
-        self._written[batch_id] = self._part_path(batch_id)
-        listing = " ".join(map(str, [*live, batch_id]))
-        Folder.at(spark, self.path).write(LIVE_BATCHES, listing.encode())
+        part = f"batch_{uuid.uuid4().hex[:8]}_{batch_id:08d}"
+        self._merged(rows).write.parquet(f"{self.path}/{part}")
+        self._written.add(part)
+        Folder.at(spark, self.path).write(LIVE_BATCHES, " ".join([*live, part]).encode())
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The current rows."""
-        return self._merged(self._parts(spark, self._live_batches(spark))).drop(BATCH)
+        return self._merged(self._parts(spark, self._live_parts(spark))).drop(BATCH)
 
-    def _live_batches(self, spark: SparkSession) -> list[int]:
-        return [int(n) for n in (Folder.at(spark, self.path).read(LIVE_BATCHES) or b"").split()]
+    def _live_parts(self, spark: SparkSession) -> list[str]:
+        return (Folder.at(spark, self.path).read(LIVE_BATCHES) or b"").decode().split()
 
-    def _part_path(self, batch_id: int) -> str:
-        return f"{self.path}/batch_{batch_id:08d}"
-
-    def _remove_own(self, spark: SparkSession, batch_ids: set[int]) -> None:
-        for batch_id in batch_ids:
-            part = Folder.at(spark, self._written.pop(batch_id))
+    def _remove_own(self, spark: SparkSession, parts: set[str]) -> None:
+        for name in parts:
+            part = Folder.at(spark, f"{self.path}/{name}")
             part.filesystem.delete_dir(part.path)
+            self._written.remove(name)
 
-    def _parts(self, spark: SparkSession, batch_ids: Sequence[int]) -> DataFrame:
+    def _parts(self, spark: SparkSession, parts: Sequence[str]) -> DataFrame:
         schema = StructType([*self.schema, StructField(BATCH, LongType())])
-        return spark.read.schema(schema).parquet(*map(self._part_path, batch_ids))
+        return spark.read.schema(schema).parquet(*(f"{self.path}/{name}" for name in parts))
 
     def _merged(self, rows: DataFrame) -> DataFrame:
         newest_first = Window.partitionBy(*self.key).orderBy(*map(F.desc, [*self.latest, BATCH]))
