@@ -7,8 +7,9 @@ from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
 
 from modelmill.functions.randomness import random_bits, uniforms
+from modelmill.models import forest as forests
 from modelmill.models.boosting import Boosting, fit_boosted_trees
-from modelmill.models.forest import Forest, ForestSetting, tune_forest
+from modelmill.models.forest import Forest, ForestSetting, ForestTable, tune_forest
 from modelmill.models.trees import Ensemble, Round, early_stop
 from modelmill.plans.credit import studies as credit
 from modelmill.plans.credit.saved_models import boosted_early_stopping
@@ -139,11 +140,11 @@ def test_call_length_beats_the_noise_columns(spark, small, tmp_path):
 def test_a_forest_scores_as_mllib_does_whatever_the_partitioning(vectors):
     setting = ForestSetting(7, "log2", 6, min_rows_per_leaf=3, impurity="entropy")
     forest = Forest.fit(vectors.repartition(5), ["id"], 1, setting)
-    rows = vectors.coalesce(1).sortWithinPartitions("id")
+    rows = vectors.repartition(forests.MIN_TASKS, "id").sortWithinPartitions("id")
     rows = rows.withColumn("features", array_to_vector("features"))
     limits = {"numTrees": 7, "maxDepth": 6, "minInstancesPerNode": 3, "impurity": "entropy"}
     model = RandomForestClassifier(featureSubsetStrategy="log2", seed=1, **limits).fit(rows)
-    expected = [row.probability[1] for row in model.transform(rows).collect()]
+    expected = [row.probability[1] for row in model.transform(rows).orderBy("id").collect()]
     assert np.allclose(frame(forest.transform(vectors), "id").probability, expected)
 
 
@@ -156,7 +157,7 @@ def test_nodes_with_too_few_rows_are_not_split(vectors):
     assert [different_answers(1_700), different_answers(1_380)] == [1, 2]
 
 
-def test_the_search_fits_a_bounded_draw_and_no_held_out_row(spark):
+def test_the_search_fits_no_held_out_row_and_the_refit_all_rows(spark):
     noise = spark.range(1_200).selectExpr(
         "id",
         "transform(sequence(1, 4), i -> double(hash(id, i))) as features",
@@ -166,8 +167,19 @@ def test_the_search_fits_a_bounded_draw_and_no_held_out_row(spark):
     search, forest = tune_forest(noise, ["id"], [ForestSetting(1, "sqrt", 30)], 0, 600, folds=3)
     assert search.scores.first().mean_f1 == pytest.approx(0.5, abs=0.06)
     scored = frame(forest.transform(noise), "id")
-    # The tree knows by heart the 63% of half the rows that are in its bootstrap.
-    assert ((scored.probability > 0.5) == scored.label).mean() == pytest.approx(0.658, abs=0.05)
+    # The tree knows by heart the 63% of all rows that are in its bootstrap.
+    assert ((scored.probability > 0.5) == scored.label).mean() == pytest.approx(0.816, abs=0.05)
+
+
+def test_a_forest_beyond_the_node_limit_is_grown_and_scored_in_groups(vectors, monkeypatch):
+    with monkeypatch.context() as patch:
+        patch.setattr(forests, "MAX_NODES", 15)
+        table = ForestTable.fit(vectors, ["id"], 1, ForestSetting(trees=7, max_depth=3))
+        in_groups = frame(table.transform(vectors), "id").probability
+    whole = Forest.of(table.nodes)
+    assert table.node_count > 30 and len(table.sizes) == 7
+    assert table.nodes.filter("node_no = 0").select("share").distinct().count() == 7
+    assert np.allclose(in_groups, frame(whole.transform(vectors), "id").probability)
 
 
 def test_a_saved_forest_scores_the_same(spark, vectors, tmp_path):
