@@ -32,6 +32,7 @@ SUMMARY = "n_a long, n_b long, n_groups long, groups_sha256 string, links binary
 MAX_DIFFERENT_LINKS = 4_000_000
 # Texts share their hash tables up to about this many tokens, so that those stay in the cache.
 TOKENS_PER_TABLE = 8_192
+ALIGNED_BYTES = 1 << 20
 LINK_BYTES = 8
 
 
@@ -137,7 +138,7 @@ class Aligner:
         def compute(texts):
             return columns(Alignment.of(built(), texts), built())
 
-        return annotate(docs, text, compute, schema, drop=[text])
+        return annotate(docs, text, compute, schema, ALIGNED_BYTES, drop=[text])
 
 
 def count_links(linked: DataFrame) -> DataFrame:
