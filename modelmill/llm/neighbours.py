@@ -286,7 +286,10 @@ class _Best:
             scores[self.query_ids[block, None] == ids] = -np.inf
             rising = scores.max(axis=1) >= self.scores[block, -1]
             block, scores = block[rising], scores[rising]
-            all_ids = np.hstack([self.ids[block], np.broadcast_to(ids, scores.shape)])
+            last = -min(self.k, len(ids))
+            leading = (scores >= np.partition(scores, last, axis=1)[:, [last]]).any(axis=0)
+            scores = scores[:, leading]
+            all_ids = np.hstack([self.ids[block], np.broadcast_to(ids[leading], scores.shape)])
             scores = np.hstack([self.scores[block], scores])
             order = np.lexsort((all_ids, -scores))[:, : self.k]
             self.ids[block] = np.take_along_axis(all_ids, order, axis=1)
