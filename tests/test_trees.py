@@ -7,10 +7,12 @@ from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
 
 from modelmill.functions.randomness import random_bits, uniforms
+from modelmill.models import boosting
 from modelmill.models import forest as forests
 from modelmill.models.boosting import Boosting, fit_boosted_trees
 from modelmill.models.forest import Forest, ForestSetting, ForestTable, tune_forest
 from modelmill.models.trees import Ensemble, Round, early_stop
+from modelmill.operators.vectorized import Blocks
 from modelmill.plans.credit import studies as credit
 from modelmill.plans.credit.saved_models import boosted_early_stopping
 from modelmill.plans.marketing import studies as marketing
@@ -78,6 +80,20 @@ def test_margins_and_gains_are_those_of_textbook_boosting(spark, planted):
     assert np.allclose(frame(Ensemble.from_nodes(nodes).transform(table), "id").margin, margin)
 
 
+def test_guessing_the_root_saves_passes_and_changes_no_margin(spark, planted, monkeypatch):
+    table, passes, one_pass = spark.createDataFrame(planted), [], Blocks.sum
+    monkeypatch.setattr(Blocks, "sum", lambda *given: passes.append(1) or one_pass(*given))
+
+    def fit(guesses):
+        monkeypatch.setattr(boosting, "GUESSES", guesses)
+        passes.clear()
+        result = fit_boosted_trees(table, table, ["id"], "abc", Boosting(depth=3, max_rounds=10))
+        return result.grown.margins(planted[list("abc")].to_numpy()), len(passes)
+
+    (plain, all_passes), (guessed, fewer) = fit(0), fit(4)
+    assert np.allclose(guessed, plain) and (all_passes, fewer) == (30, 21)
+
+
 def test_early_stopping_counts_from_the_best_round():
     def rounds(*scores):
         return [Round(number, None, score) for number, score in enumerate(scores)]
