@@ -23,6 +23,26 @@ WEAKEST_PRIOR, STRONGEST_PRIOR = 1.0, 1000.0
 VERDICT_BYTES = 64
 
 
+@dataclass(frozen=True)
+class Warnings:
+    """Rules that a good page may break now and then, so they count against its host only."""
+
+    max_symbol_percent: int = 10
+    max_dup_line_percent: int = 30
+    min_word_length: int = 2
+    max_word_length: int = 20
+
+    def broken(self) -> dict[str, Column]:
+        """By rule, whether the `text_measures` lie beyond it. Word lengths are a text's mean."""
+        words, chars, lines = F.col("n_words"), F.col("word_chars"), F.col("n_lines")
+        usual = chars.between(self.min_word_length * words, self.max_word_length * words)
+        return {
+            "symbols": 100 * F.col("n_symbols") > self.max_symbol_percent * words,
+            "dup_lines": 100 * F.col("n_dup_lines") > self.max_dup_line_percent * lines,
+            "word_length": ~usual,
+        }
+
+
 @dataclass(frozen=True)
 class BetaPrior:
     """What is believed of a host before seeing it: `alpha` failures and `beta` passes."""
@@ -63,31 +83,34 @@ def host_of(origin: Column) -> Column:
 def text_measures(text: Column) -> Column:
     """A struct of what the rules look at. Null counts as the empty text.
 
-    `n_dup_lines` are the lines with a word that equal an earlier line, and `n_repeat_words` the
-    words inside any run of three that occurs more than once.
+    `n_lines` are the lines with a word, `n_dup_lines` those of them that equal an earlier line, and
+    `n_repeat_words` the words inside any run of three that occurs more than once.
     """
     text = F.coalesce(text.cast("string"), F.lit(""))
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
+    all_words = F.regexp_extract_all(text, F.lit(WORD), 0)
+    all_lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
 
-    def measures(words):
+    def measures(words, lines):
         counts = {
             "n_words": F.size(words),
             "word_chars": F.length(F.array_join(words, "")),
             "n_symbols": F.regexp_count(text, F.lit(SYMBOL)),
-            "n_dup_lines": _given(lines, lambda own: F.size(own) - F.size(F.array_distinct(own))),
+            "n_lines": F.size(lines),
+            "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
             "n_repeat_words": F.when(F.size(words) > 3, _repeated_words(words)).otherwise(0),
         }
         return F.struct(*(value.cast("long").alias(name) for name, value in counts.items()))
 
-    return _given(F.regexp_extract_all(text, F.lit(WORD), 0), measures)
+    return _given(all_words, lambda words: _given(all_lines, lambda lines: measures(words, lines)))
 
 
 def host_verdicts(judged: DataFrame, max_host_rate: float) -> DataFrame:
-    """Per `host`: its documents, how many have `base_failed`, its shrunk rate and its verdict."""
+    """Per `host`: its documents, how many break any rule, its shrunk rate and its verdict."""
+    failed = F.col("base_failed") | (F.size("warnings") > 0)
     hosts = materialize(
         judged.filter(F.col("host").isNotNull())
         .groupBy("host")
-        .agg(F.count("*").alias("host_docs"), F.count_if("base_failed").alias("host_failed"))
+        .agg(F.count("*").alias("host_docs"), F.count_if(failed).alias("host_failed"))
     )
     rate = BetaPrior.fit(hosts).shrink(F.col("host_failed"), F.col("host_docs"))
     return hosts.withColumns({"host_rate": rate, "host_rejected": rate > max_host_rate})
@@ -102,14 +125,15 @@ def judge_documents(
     min_words: int = 50,
     max_repeat_percent: int = 50,
     max_host_rate: float = 0.5,
+    warnings: Warnings = Warnings(),
 ) -> DataFrame:
     """One row for each row of `docs`: its key, measures, host verdict and whether it is `kept`.
 
     A document fails by itself if it is too short or too repetitive, so null and empty texts do.
-    It is also dropped if the shrunk failure rate of its host is above `max_host_rate`; a rate
-    equal to that passes. A document without a host is judged by itself alone. Repeated rows each
-    count, a null key is passed on, and other columns are ignored. An empty table gives no rows.
-    Texts of any length are measured whole, and never shuffled.
+    It is also dropped if its host's shrunk rate of documents that fail or have `warnings` is above
+    `max_host_rate`. A value equal to any bound passes. A document without a host is judged by
+    itself alone. Repeated rows each count, a null key is passed on, and other columns are ignored.
+    An empty table gives no rows. Texts of any length are measured whole, and never shuffled.
     """
     measured = docs.select(
         column(key).alias("id"),
@@ -118,7 +142,9 @@ def judge_documents(
     )
     words = F.col("n_words")
     failed = (words < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * words)
-    judged = materialize(measured.withColumn("base_failed", failed))
+    warned = F.array(*(F.when(broken, rule) for rule, broken in warnings.broken().items()))
+    verdicts = {"base_failed": failed, "warnings": F.array_compact(warned)}
+    judged = materialize(measured.withColumns(verdicts))
     hosts = host_verdicts(judged, max_host_rate)
     size = hosts.agg(F.sum(F.octet_length("host") + VERDICT_BYTES)).first()[0] or 0
     kept = ~F.col("base_failed") & ~F.col("host_rejected").eqNullSafe(True)
