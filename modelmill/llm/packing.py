@@ -3,7 +3,8 @@
 Pieces are dealt by hash into pools of bounded size. Several islands, each a Spark group, breed
 packings of a pool by `genetic.Island`, and between epochs each sends its best packing to the next
 on a ring. Only lengths and bin numbers travel, never tokens. All randomness is seeded by pool,
-island and epoch, so a task that is run again breeds what it bred before.
+island and epoch, so a task that is run again breeds what it bred before. Breeding drives a pool's
+spare room into one sequence, and those remnants of all pools are packed together in their turn.
 """
 
 import json
@@ -14,7 +15,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
@@ -29,6 +30,7 @@ from modelmill.operators.joins import lookup
 from modelmill.runtime import materialize, task_budget
 
 PIECES = "id long, piece int, start long, length long, ids binary"
+PLACES = "sequence_id long, offset long, remnant boolean"
 PACKINGS = "pool long, island int, sizes binary, bins long, spread long, packing binary"
 TOKENIZE_BATCH_BYTES = 8 << 20
 SEGMENTS_AT_ONCE = 5_000
@@ -89,6 +91,24 @@ def place_pieces(pieces: DataFrame, capacity: int, evolution: Evolution = Evolut
 
     Lengths are from 1 to `capacity`. No pool needs more sequences than best-fit decreasing does.
     """
+    placed, pools = _place_in_pools(pieces, capacity, evolution)
+    if pools == 1:
+        return placed.drop("remnant")
+    placed = materialize(placed)
+    remnants = placed.filter("remnant").groupBy(F.col("sequence_id").alias("id"))
+    remnants = remnants.agg(F.lit(0).alias("piece"), F.sum("length").alias("length"))
+    # Remnants move whole, so they cannot take more sequences than before, and keep a number in use.
+    home = F.min("id").over(Window.partitionBy("sequence_id"))
+    moves = _place_in_pools(remnants, capacity, evolution)[0].select("id", home, "offset")
+    moved = placed.filter("remnant").join(moves.toDF("sequence_id", "home", "shift"), "sequence_id")
+    moved = moved.withColumns({"sequence_id": F.col("home"), "offset": F.expr("offset + shift")})
+    return placed.filter("not remnant").unionByName(moved.drop("home", "shift")).drop("remnant")
+
+
+def _place_in_pools(
+    pieces: DataFrame, capacity: int, evolution: Evolution
+) -> tuple[DataFrame, int]:
+    """The placed pieces, with each pool's emptiest sequence marked as `remnant`, and the pools."""
     pieces = materialize(pieces)
     pools = max(math.ceil(pieces.count() / evolution.pool_size), 1)
     pooled = pieces.withColumn("pool", uniform_int(pools, "pools", evolution.seed, "id", "piece"))
@@ -110,9 +130,9 @@ def place_pieces(pieces: DataFrame, capacity: int, evolution: Evolution = Evolut
     best = F.min(F.struct("bins", "spread", "packing"))["packing"]
     champions = islands.groupBy("pool").agg(best.alias("packing"))
 
-    schema = StructType([*pieces.schema, *StructType.fromDDL("sequence_id long, offset long")])
+    schema = StructType([*pieces.schema, *StructType.fromDDL(PLACES)])
     together = pooled.groupBy("pool").cogroup(champions.groupBy("pool"))
-    return together.applyInArrow(partial(_lay_out, capacity), schema)
+    return together.applyInArrow(partial(_lay_out, capacity), schema), pools
 
 
 def pack_documents(
@@ -228,4 +248,6 @@ def _lay_out(capacity: int, pool, members, champion):
     placed = members.drop_columns("pool").take(order)
     placed = placed.append_column("sequence_id", pa.array(pool[0].as_py() << 32 | bins[order]))
     offsets = before - np.repeat(before[runs[:-1]], np.diff(runs))
-    return placed.append_column("offset", pa.array(offsets))
+    placed = placed.append_column("offset", pa.array(offsets))
+    emptiest = np.bincount(bins, lengths).argmin()
+    return placed.append_column("remnant", pa.array(bins[order] == emptiest))

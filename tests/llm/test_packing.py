@@ -72,6 +72,14 @@ def test_islands_beat_best_fit_decreasing_whatever_the_partitioning(spark):
     assert sorted(placed) == sorted(place_pieces(pieces.repartition(3), 1000).collect())
 
 
+def test_the_remnants_of_many_pools_share_sequences(spark):
+    pieces = spark.range(600).selectExpr("id", "0 as piece", "1 + id % 9 as length")
+    placed = place_pieces(pieces, 200, Evolution(pool_size=50)).collect()
+    assert sorted(row[:3] for row in placed) == sorted(map(tuple, pieces.collect()))
+    # Twelve pools of some 250 tokens would take two sequences each, and 15 is the least possible.
+    assert len(checked_fills(placed, 200)) <= 16
+
+
 def test_the_stored_documents_are_packed_tightly(spark, small):
     rows = packed_sequences(spark, small).collect()
     assert_pieces(rows, plain_pieces(stored(small, "documents", "doc_id", "text"), 2048))
