@@ -3,8 +3,10 @@
 Equal fingerprints are merged first, so a group of copies costs no more than one document. The top
 levels of the trees deal the others into overlapping shards, and each shard is searched by its own
 tree. The sample from which the top levels grow only balances the shards: every link is found.
+Where that bounded sample leaves the shards too large, the executors grow the trees on inside them.
 """
 
+import math
 from itertools import islice, repeat
 
 import numpy as np
@@ -14,11 +16,11 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from modelmill.functions.columns import column
-from modelmill.functions.randomness import uniform
+from modelmill.functions.randomness import uniform, uniform_int
 from modelmill.llm.components import EDGE_BYTES, EDGES, connected_components, contract
 from modelmill.llm.corpus import annotate, one_row_per_id
 from modelmill.llm.ragged import byte_strings
-from modelmill.llm.vantage import Band, shards_of
+from modelmill.llm.vantage import NODE, Band, shards_of
 from modelmill.operators.joins import lookup
 from modelmill.runtime import collect_bounded, materialize, task_budget
 
@@ -28,6 +30,9 @@ SHARD_SIZE = 32_768
 SMALL_SHARD_SIZE = 4096
 SAMPLED_PER_SHARD = 128
 MAX_SAMPLE = 500_000
+LANE_ROWS = 65_536
+SHARD = ["band", "shard"]
+DEALT = "id long, fingerprint long, band int, shard long"
 
 
 def fingerprint(text: bytes, shingle: int) -> int:
@@ -64,27 +69,20 @@ def link_fingerprints(points: DataFrame, max_bits: int, shard_size: int = SHARD_
     count = points.count()
     # Smaller shards overlap more, so they are used only where tasks would otherwise stay idle.
     shard_size = min(shard_size, max(count // task_budget(points), SMALL_SHARD_SIZE))
-    rate = min(SAMPLED_PER_SHARD / shard_size, MAX_SAMPLE / (count + 1))
-    drawn = points.filter(uniform("vantage points", 0, "fingerprint") < rate).select("fingerprint")
-    sample = np.sort(_bits(collect_bounded(drawn, 2 * MAX_SAMPLE, "the sample of fingerprints")))
-    bands = Band.covering(max_bits)
-    trees = [band.shard_tree(sample, SAMPLED_PER_SHARD) for band in bands]
-
-    def deal(batches):
-        for batch in filter(len, batches):
-            for band, tree in enumerate(trees):
-                positions, shards = shards_of(tree, _bits(batch))
-                shards = pa.array(shards * len(bands) + band)
-                yield batch.take(positions).append_column("shard", shards)
+    bands, full_rate = Band.covering(max_bits), SAMPLED_PER_SHARD / shard_size
+    rate = min(full_rate, MAX_SAMPLE / (count + 1))
+    dealt = _deal_by_top_levels(points.select("id", "fingerprint"), bands, rate)
+    while rate < full_rate:
+        held = SAMPLED_PER_SHARD / rate
+        rate = min(full_rate, MAX_SAMPLE / held)
+        dealt = _split_shards(dealt, bands, rate, math.ceil(held / LANE_ROWS))
 
     def search(shard, members):
         ids = members["id"].to_numpy()
-        pairs = bands[shard[0].as_py() % len(bands)].close_pairs(_bits(members))
+        pairs = bands[shard[0].as_py()].close_pairs(_bits(members))
         return pa.table(contract((ids[first], ids[second]) for first, second in pairs))
 
-    dealt = points.select("id", "fingerprint")
-    dealt = dealt.mapInArrow(deal, "id long, fingerprint long, shard int")
-    return dealt.groupBy("shard").applyInArrow(search, EDGES)
+    return dealt.groupBy(*SHARD).applyInArrow(search, EDGES)
 
 
 def near_duplicate_groups(
@@ -134,5 +132,47 @@ def drop_near_duplicates(
     return marked.filter(F.col("first").isNull()).select("row.*")
 
 
+def _deal_by_top_levels(points: DataFrame, bands: list[Band], rate: float) -> DataFrame:
+    """The points as `DEALT` by one tree per band, grown from the share `rate` of them."""
+    drawn = points.filter(uniform("vantage points", 0, "fingerprint") < rate).select("fingerprint")
+    sample = np.sort(_bits(collect_bounded(drawn, 2 * MAX_SAMPLE, "the sample of fingerprints")))
+    grown = [band.shard_tree(sample, SAMPLED_PER_SHARD) for band in bands]
+    trees = points.sparkSession.sparkContext.broadcast(grown)
+
+    def deal(batches):
+        for batch in batches:
+            for band, tree in enumerate(trees.value):
+                positions, leaves = shards_of(tree, _bits(batch))
+                members = batch.take(positions).append_column("band", np.full_like(leaves, band))
+                yield members.append_column("shard", leaves.astype(np.int64))
+
+    return points.mapInArrow(deal, DEALT)
+
+
+def _split_shards(dealt: DataFrame, bands: list[Band], rate: float, lanes: int) -> DataFrame:
+    """Grow each shard's tree on from the share `rate` of its members, and deal them by it.
+
+    The members meet their tree in several `lanes`, so no task holds a shard before it is small.
+    """
+
+    def grow(shard, drawn):
+        tree = bands[shard[0].as_py()].shard_tree(np.sort(_bits(drawn)), SAMPLED_PER_SHARD)
+        return drawn.select(SHARD).slice(0, 1).append_column("tree", [[tree.tobytes()]])
+
+    def deal(members, grown):
+        tree = np.frombuffer(grown["tree"][0].as_py(), NODE) if len(grown) else np.zeros(1, NODE)
+        positions, leaves = shards_of(tree, _bits(members))
+        return members.drop_columns("lane").take(positions).append_column("leaf", [leaves])
+
+    drawn = dealt.filter(uniform("vantage points", 0, "fingerprint") < rate)
+    trees = drawn.groupBy(*SHARD).applyInArrow(grow, "band int, shard long, tree binary")
+    trees = trees.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
+    members = dealt.withColumn("lane", uniform_int(lanes, "lanes", 0, "fingerprint").cast("int"))
+    together = members.groupBy(*SHARD, "lane").cogroup(trees.groupBy(*SHARD, "lane"))
+    split = together.applyInArrow(deal, f"{DEALT}, leaf int")
+    # Two leaves whose numbers collide are merely searched together.
+    return split.withColumn("shard", F.xxhash64("shard", "leaf")).drop("leaf")
+
+
 def _bits(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
     return rows["fingerprint"].to_numpy().view(np.uint64)

@@ -7,8 +7,7 @@ Where a band no longer tells fingerprints apart, a node measures all bits at the
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
-from itertools import count
+from dataclasses import astuple, dataclass
 
 import numpy as np
 
@@ -16,6 +15,10 @@ ALL_BITS = (1 << 64) - 1
 VANTAGE_TRIALS = 3
 LEAF_SIZE = 192
 BLOCK_PAIRS = 1 << 18
+# A `Split`, whose inside is the next node, and the place of its outside. A leaf is all zeros.
+NODE = np.dtype(
+    [("vantage", "<u8"), ("mask", "<u8"), ("reach", "<i2"), ("cut", "<i2"), ("outside", "<i4")]
+)
 
 
 @dataclass(frozen=True)
@@ -39,10 +42,6 @@ class Split:
         return distances <= self.cut + self.reach, distances > self.cut
 
 
-# A leaf is the number of a shard, and an inner node a split with its two subtrees.
-ShardTree = int | tuple
-
-
 @dataclass(frozen=True)
 class Band:
     """Finds the pairs within `radius` bits that differ by at most `reach` bits under `mask`."""
@@ -72,17 +71,20 @@ class Band:
                 break
         return best
 
-    def shard_tree(self, sample: np.ndarray, leaf_size: int) -> ShardTree:
-        """The top of the tree, whose leaves hold about `leaf_size` of the sample at most."""
-        shards = count()
+    def shard_tree(self, sample: np.ndarray, leaf_size: int) -> np.ndarray:
+        """The top `NODE`s of a tree whose leaves hold about `leaf_size` of the sample at most."""
+        nodes = []
 
         def grow(points):
-            split = self.split(points) if len(points) > leaf_size else None
-            if split is None:
-                return next(shards)
-            return split, *(grow(points[side]) for side in split.overlapping_sides(points))
+            place = len(nodes)
+            nodes.append((0,) * len(NODE))
+            if len(points) > leaf_size and (split := self.split(points)):
+                _, outside = (grow(points[side]) for side in split.overlapping_sides(points))
+                nodes[place] = (*astuple(split), outside)
+            return place
 
-        return grow(sample)
+        grow(sample)
+        return np.array(nodes, NODE)
 
     def close_pairs(self, points: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The positions of close pairs, in bounded blocks, from querying a tree with its points."""
@@ -105,16 +107,17 @@ class Band:
                 yield first[first < second], second[first < second]
 
 
-def shards_of(tree: ShardTree, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs (position, shard). A point on the rim of a split is in shards on both of its sides."""
-    pending, positions, shards = [(tree, np.arange(len(points)))], [], []
-    while pending:
-        node, here = pending.pop()
-        if isinstance(node, int):
-            positions.append(here)
-            shards.append(np.full(len(here), node, np.int32))
-        else:
-            split, *subtrees = node
-            sides = split.overlapping_sides(points[here])
-            pending += [(below, here[side]) for below, side in zip(subtrees, sides) if side.any()]
-    return np.concatenate(positions), np.concatenate(shards)
+def shards_of(tree: np.ndarray, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs (position, leaf). A point on the rim of a split is in leaves on both of its sides."""
+    here, at, positions, leaves = np.arange(len(points)), np.zeros(len(points), np.int32), [], []
+    while len(here) or not positions:
+        arrived = tree["outside"][at] == 0
+        positions.append(here[arrived])
+        leaves.append(at[arrived])
+        here, at = here[~arrived], at[~arrived]
+        nodes = tree.take(at)
+        distances = np.bitwise_count((points[here] ^ nodes["vantage"]) & nodes["mask"])
+        inside, outside = distances <= nodes["cut"] + nodes["reach"], distances > nodes["cut"]
+        here = np.concatenate([here[inside], here[outside]])
+        at = np.concatenate([at[inside] + 1, nodes["outside"][outside]])
+    return np.concatenate(positions), np.concatenate(leaves)

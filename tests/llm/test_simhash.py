@@ -2,8 +2,10 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from modelmill.llm import simhash
 from modelmill.llm.components import EDGES, connected_components
 from modelmill.llm.jobs import simhash_components
 from modelmill.llm.simhash import drop_near_duplicates, link_fingerprints, near_duplicate_groups
@@ -11,6 +13,8 @@ from modelmill.llm.vantage import Band, shards_of
 from modelmill.runtime import local_table
 from tests.llm.texts import ODD_TEXTS, odd_rows, stored, words
 
+CLUSTER_BITS = 0x36DB6
+
 
 def plain_fingerprint(text):
     own = words(re.sub("[A-Z]", lambda upper: upper[0].lower(), text or ""))
@@ -36,7 +40,7 @@ def crowded_fingerprints() -> np.ndarray:
 
     scattered = random.integers(1 << 64, size=900, dtype=np.uint64)
     chain = np.bitwise_xor.accumulate(flips(150, 4))
-    cluster = scattered[0] ^ (random.integers(1 << 64, size=700, dtype=np.uint64) & 0x36DB6)
+    cluster = scattered[0] ^ (random.integers(1 << 64, size=700, dtype=np.uint64) & CLUSTER_BITS)
     parts = [scattered, scattered ^ flips(900, 4), scattered[:300] ^ flips(300, 5), chain, cluster]
     return random.permutation(np.unique(np.concatenate(parts)))
 
@@ -64,6 +68,27 @@ def test_components_span_shards_and_partitions(spark, settings):
     assert [roots.get(at, at) for at in range(len(prints))] == plain_components(prints).tolist()
 
 
+def test_shards_that_a_bounded_sample_leaves_large_are_split_and_lose_no_link(spark, monkeypatch):
+    for name, value in {"MAX_SAMPLE": 150, "SAMPLED_PER_SHARD": 40, "LANE_ROWS": 200}.items():
+        monkeypatch.setattr(simhash, name, value)
+    largest, split = [], simhash._split_shards
+
+    def measured_split(*arguments):
+        dealt = split(*arguments)
+        # No overlapping cut saves pairs within the dense cluster, so it counts as one member.
+        members = F.count_distinct(F.col("fingerprint").bitwiseAND(~CLUSTER_BITS))
+        largest.append(max(row[-1] for row in dealt.groupBy(*simhash.SHARD).agg(members).collect()))
+        return dealt
+
+    monkeypatch.setattr(simhash, "_split_shards", measured_split)
+    prints = crowded_fingerprints()
+    rows = enumerate(prints.view(np.int64).tolist())
+    points = local_table(spark, rows, "id long, fingerprint long")
+    roots = dict(connected_components(link_fingerprints(points, 4, shard_size=80)).collect())
+    assert [roots.get(at, at) for at in range(len(prints))] == plain_components(prints).tolist()
+    assert len(largest) == 2 and largest[1] < 160 < largest[0]
+
+
 def test_edges_may_point_either_way(spark):
     edges = local_table(spark, [(1, 5), (9, 5), (7, 8), (8, 7), (-2, 9)], EDGES)
     roots = dict(connected_components(edges).collect())
