@@ -2,16 +2,18 @@ import json
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
 
+from modelmill.functions.arrow import from_numpy
 from modelmill.functions.randomness import random_bits, uniforms
 from modelmill.models import boosting
 from modelmill.models import forest as forests
 from modelmill.models.boosting import Boosting, fit_boosted_trees
 from modelmill.models.forest import Forest, ForestSetting, ForestTable, tune_forest
-from modelmill.models.trees import Ensemble, Round, early_stop
+from modelmill.models.trees import Ensemble, Round, early_stop, summed_leaves
 from modelmill.operators.vectorized import Blocks
 from modelmill.plans.credit import studies as credit
 from modelmill.plans.credit.saved_models import boosted_early_stopping
@@ -231,3 +233,23 @@ def test_every_prospect_gets_a_plausible_probability(spark, small, tmp_path):
     share = (load(small, "bank_contacts").y == "yes").mean()
     assert rows.probability.mean() == pytest.approx(share, abs=0.03)
     assert rows.probability.corr(encoded.duration) >= 0.5
+
+
+@pytest.mark.parametrize("bins, stored", [(64, np.uint8), (300, np.uint16)])
+def test_trees_replayed_on_narrow_bins_reach_the_leaves_of_the_values(bins, stored):
+    rng = np.random.default_rng(0)
+    thresholds = np.tile(np.r_[np.arange(bins - 2), np.inf, np.inf], (3, 1))
+    values = np.where(rng.random((500, 3)) < 0.2, np.nan, rng.integers(-1, bins, (500, 3)))
+
+    def tree(depth):
+        if not depth:
+            return rng.normal()
+        threshold = rng.choice([0, 7, bins - 3, np.inf])
+        cut = boosting._Cut(int(rng.integers(3)), threshold, rng.random() < 0.5)
+        return cut.split(1.0, tree(depth - 1), tree(rng.integers(depth)))
+
+    trees, zeros = [tree(number % 4) for number in range(40)], np.zeros(500, int)
+    rows = pa.record_batch({"features": from_numpy(values), "label": zeros, "bits": zeros})
+    replayed = [boosting._BinTree.of(own, thresholds) for own in trees]
+    columns, margin = boosting._bins_and_margin(boosting._binned(thresholds, rows), replayed)
+    assert columns[0].dtype == stored and np.array_equal(margin, summed_leaves(trees, values))
