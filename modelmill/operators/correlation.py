@@ -1,10 +1,11 @@
 """Pearson correlations of a wide table, each over the rows where both columns are finite.
 
-Tasks reduce blocks of rows to per-pair moments with matrix products, and Spark pools the blocks.
-What is shuffled depends on the number of blocks and columns, not on the number of rows.
+Tasks reduce blocks of rows to per-pair moments with matrix products and pool them as they go, and
+Spark pools the tasks. Neither a task's memory nor what it shuffles depends on its number of rows.
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,7 @@ from modelmill.functions.columns import constant, vector
 from modelmill.operators.selection import for_every_column
 from modelmill.runtime import local_table
 
-BLOCK_VALUES = 1 << 24
+BLOCK_VALUES = 1 << 19
 
 _MOMENTS = (
     "a int, b int, n long, products double, "
@@ -56,11 +57,12 @@ def correlated_columns(df: DataFrame, columns: Sequence[str], limit: float = 0.8
 
 
 def _upper_triangle(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    block_rows = max(BLOCK_VALUES // len(columns), 1)
+    block_rows = max(BLOCK_VALUES // len(columns), len(columns))
 
     def summarise(batches):
-        for batch in rebatch(batches, block_rows):
-            yield _block_moments(to_numpy(batch["values"]))
+        each = (_block_moments(to_numpy(batch["values"])) for batch in rebatch(batches, block_rows))
+        if (first := next(each, None)) is not None:
+            yield pa.record_batch(reduce(_pooled, each, first))
 
     # A row without values keeps every pair in the result when the table is empty.
     blank = local_table(df.sparkSession, [([None] * len(columns),)], "values array<double>")
@@ -85,7 +87,7 @@ def _upper_triangle(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def _block_moments(values: np.ndarray) -> pa.RecordBatch:
+def _block_moments(values: np.ndarray) -> dict[str, np.ndarray]:
     """Entry [i, j] of each matrix describes column i over the rows where column j is finite too."""
     present = np.isfinite(values)
     mask = present.astype(np.float64)
@@ -101,16 +103,30 @@ def _block_moments(values: np.ndarray) -> pa.RecordBatch:
         "high": -_pairwise_minimum(-values, present),
     }
     a, b = np.triu_indices(values.shape[1])
-    return pa.record_batch(
-        {
-            "a": a.astype(np.int32),
-            "b": b.astype(np.int32),
-            "n": n[a, b].astype(np.int64),
-            "products": (shifted.T @ shifted - sums * means.T)[a, b],
-            **{f"{name}_a": matrix[a, b] for name, matrix in per_side.items()},
-            **{f"{name}_b": matrix[b, a] for name, matrix in per_side.items()},
-        }
-    )
+    return {
+        "a": a.astype(np.int32),
+        "b": b.astype(np.int32),
+        "n": n[a, b].astype(np.int64),
+        "products": (shifted.T @ shifted - sums * means.T)[a, b],
+        **{f"{name}_a": matrix[a, b] for name, matrix in per_side.items()},
+        **{f"{name}_b": matrix[b, a] for name, matrix in per_side.items()},
+    }
+
+
+def _pooled(first: dict[str, np.ndarray], second: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
+    """The moments of two blocks together (Chan et al. 1979)."""
+    n = first["n"] + second["n"]
+    share = second["n"] / np.maximum(n, 1)
+    weight, both = first["n"] * share, first | {"n": n}
+    gaps = {side: second[f"mean_{side}"] - first[f"mean_{side}"] for side in "ab"}
+    both["products"] = first["products"] + second["products"] + weight * gaps["a"] * gaps["b"]
+    for side, gap in gaps.items():
+        mean, squares, low, high = (f"{name}_{side}" for name in ("mean", "squares", "low", "high"))
+        both[mean] = np.where(first["n"] > 0, first[mean] + share * gap, second[mean])
+        both[squares] = first[squares] + second[squares] + weight * gap * gap
+        both[low] = np.minimum(first[low], second[low])
+        both[high] = np.maximum(first[high], second[high])
+    return both
 
 
 def _typical_values(values: np.ndarray, present: np.ndarray) -> np.ndarray:

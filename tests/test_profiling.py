@@ -136,3 +136,18 @@ def test_screened_tables_lose_exactly_the_dropped_columns(spark, tiny, tmp_path)
     near_constant_columns(spark, tiny, tmp_path)
     contacts, stored = load(tiny, "bank_contacts"), load(tmp_path, "bank_contacts_screened")
     assert set(contacts) - set(stored) == {"pdays", "previous"} and len(stored) == len(contacts)
+
+
+def test_a_long_partition_is_correlated_a_few_megabytes_at_a_time(spark, monkeypatch):
+    def bounded(values, moments=correlation_module._block_moments):
+        if values.nbytes > 4 << 20:
+            raise MemoryError("the block is too large")
+        return moments(values)
+
+    monkeypatch.setattr(correlation_module, "_block_moments", bounded)
+    table = spark.range(400_000, numPartitions=1).selectExpr(
+        "1e8 + id as a", "sqrt(id) as b", "if(id > 200000, id % 70001, null) as c"
+    )
+    found = frame(correlation_matrix(table, "abc"), "column_a", "column_b")
+    expected = table.toArrow().to_pandas().corr().to_numpy().ravel()
+    np.testing.assert_allclose(found.correlation, expected, atol=1e-9)
