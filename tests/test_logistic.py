@@ -1,6 +1,8 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from modelmill.models import logistic
 from modelmill.models.tuning import sample_settings
 from modelmill.plans.credit.studies import wide_linear_fit
 from modelmill.plans.credit.tables import CODED
@@ -99,3 +101,13 @@ def test_the_wide_model_adds_one_weight_per_known_value(spark, small):
     unknown = ~test.isin({name: train[name].dropna().tolist() for name in CODED}).to_numpy()
     assert unknown.any() and not weights[unknown].any()
     assert auc(rows.label, rows.probability) >= 0.72
+
+
+def test_models_that_share_products_get_the_derivatives_of_each_alone():
+    rng = np.random.default_rng(0)
+    classes = {"label": rng.integers(0, 2, 2_000), "fold": rng.integers(0, 3, 2_000)}
+    batch = pa.record_batch({"features": list(rng.normal(size=(2_000, 5))), **classes})
+    for held_out in ([0, 1, 2, None, 0], [1], [None]):
+        trials = [(rng.normal(size=6), fold) for fold in held_out]
+        together = logistic._shared_derivatives(batch, trials)
+        np.testing.assert_allclose(together, logistic._derivatives(batch, trials), atol=1e-9)
