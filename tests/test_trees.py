@@ -11,6 +11,7 @@ from modelmill.functions.arrow import from_numpy
 from modelmill.functions.randomness import random_bits, uniforms
 from modelmill.models import boosting
 from modelmill.models import forest as forests
+from modelmill.models.bagging import shared_rows
 from modelmill.models.boosting import Boosting, fit_boosted_trees
 from modelmill.models.forest import Forest, ForestSetting, ForestTable, tune_forest
 from modelmill.models.trees import Ensemble, Round, early_stop, summed_leaves
@@ -253,3 +254,23 @@ def test_trees_replayed_on_narrow_bins_reach_the_leaves_of_the_values(bins, stor
     replayed = [boosting._BinTree.of(own, thresholds) for own in trees]
     columns, margin = boosting._bins_and_margin(boosting._binned(thresholds, rows), replayed)
     assert columns[0].dtype == stored and np.array_equal(margin, summed_leaves(trees, values))
+
+
+def test_many_rows_grow_as_good_a_forest_from_counts_in_any_partitions(vectors, monkeypatch):
+    setting = ForestSetting(trees=20, max_depth=5, min_rows_per_leaf=20)
+    with shared_rows(vectors, ["id"], 3) as rows:
+        by_trees = frame(Forest.of(rows.grow(setting, 1)).transform(vectors), "id")
+    monkeypatch.setattr(forests, "MANY_ROWS", 1_000)
+    monkeypatch.delattr(forests, "RandomForestClassifier")
+    forest, again = (Forest.fit(vectors.repartition(n), ["id"], 1, setting) for n in (1, 11))
+    assert forest.nodes.equals(again.nodes)
+
+    nodes, scored = forest.nodes.to_pandas(), frame(forest.transform(vectors), "id")
+    inner, weight = np.flatnonzero(nodes.skip), nodes.n_rows.to_numpy()
+    assert np.array_equal(weight[inner], weight[inner + 1] + weight[inner + nodes.skip[inner]])
+    roots = nodes[nodes.node_no == 0]
+    assert roots.n_rows.mean() == pytest.approx(1_500, rel=0.03) and roots.share.nunique() == 20
+    assert weight.min() >= 20 and nodes.node_no.max() < 2**6 - 1
+    assert (scored.probability - by_trees.probability).abs().mean() < 0.03
+    expected = pytest.approx(auc(by_trees.label, by_trees.probability), abs=0.01)
+    assert auc(scored.label, scored.probability) == expected
