@@ -1,4 +1,5 @@
 import re
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -159,3 +160,13 @@ def test_correlated_features_cost_fewer_visits_than_along_their_own_axes(monkeyp
         visits.append(0)
         neighbours._closest(points, unbounded, points, keys, 6, reach)
     assert visits[0] < 0.7 * visits[1]
+
+
+def test_an_outlier_and_many_visitors_do_not_swell_a_task():
+    points, queries = np.split(np.random.default_rng(2).normal(size=(4_256, 13)), [256])
+    points[0] = 1e9
+    tracemalloc.start()
+    found = neighbours._closest(queries, np.full(4_000, np.inf), points, np.c_[:256], 5, 1.0)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(found[0]) == 5 * 4_000 and peak < 10 << 20
