@@ -52,3 +52,11 @@ def test_the_command_line_runs_a_job_and_stores_its_result(spark, tiny, tmp_path
     main(["fixed_size_shards", tiny, "--output", str(tmp_path), "--set", "rows=1000"])
     assert load(tmp_path, "result").n_rows.max() == 1000
     assert (tmp_path / "fixed_shards/part_0000.parquet").exists()
+
+
+def test_fused_methods_stay_compilable_for_the_length_of_a_block(spark):
+    name = "spark.sql.codegen.hugeMethodLimit"
+    before = spark.conf.get(name)
+    with runtime.compilable_methods(spark):
+        assert spark.conf.get(name) == "8000"
+    assert spark.conf.get(name) == before
