@@ -274,3 +274,10 @@ def test_many_rows_grow_as_good_a_forest_from_counts_in_any_partitions(vectors,
     assert (scored.probability - by_trees.probability).abs().mean() < 0.03
     expected = pytest.approx(auc(by_trees.label, by_trees.probability), abs=0.01)
     assert auc(scored.label, scored.probability) == expected
+
+
+def test_a_boosting_pass_sends_only_the_bins_that_can_hold_a_row(spark, planted, monkeypatch):
+    table, sums, one_pass = spark.createDataFrame(planted), [], Blocks.sum
+    monkeypatch.setattr(Blocks, "sum", lambda *given: sums.append(one_pass(*given)) or sums[-1])
+    fit_boosted_trees(table, table, ["id"], "abc", Boosting(max_rounds=2))
+    assert max(total[0].size for total in sums) <= 2 * 3 * 12
