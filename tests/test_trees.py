@@ -281,3 +281,9 @@ def test_a_boosting_pass_sends_only_the_bins_that_can_hold_a_row(spark, planted,
     monkeypatch.setattr(Blocks, "sum", lambda *given: sums.append(one_pass(*given)) or sums[-1])
     fit_boosted_trees(table, table, ["id"], "abc", Boosting(max_rounds=2))
     assert max(total[0].size for total in sums) <= 2 * 3 * 12
+
+
+def test_a_boosting_pass_is_one_wave_and_merges_only_for_many_rows():
+    thresholds = np.tile(np.r_[np.arange(18), np.full(46, np.inf)], (20, 1))
+    counts = [boosting._tasks_per_pass(rows, thresholds, 12) for rows in (0, 40_000, 10**6, 10**7)]
+    assert counts == [1, 3, 8, 12]
