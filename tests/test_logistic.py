@@ -2,6 +2,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from modelmill.functions.arrow import from_numpy
 from modelmill.models import logistic
 from modelmill.models.tuning import sample_settings
 from modelmill.plans.credit.studies import wide_linear_fit
@@ -111,3 +112,15 @@ def test_models_that_share_products_get_the_derivatives_of_each_alone():
         trials = [(rng.normal(size=6), fold) for fold in held_out]
         together = logistic._shared_derivatives(batch, trials)
         np.testing.assert_allclose(together, logistic._derivatives(batch, trials), atol=1e-9)
+
+
+def test_shared_derivatives_take_one_exponential_and_stay_exact_at_huge_logits(monkeypatch):
+    rng = np.random.default_rng(0)
+    features, labels = from_numpy(rng.normal(size=(3_000, 3))), rng.integers(0, 2, 3_000)
+    batch = pa.record_batch({"features": features, "label": labels})
+    trials = [(spread * rng.normal(size=4), None) for spread in (0, 1, 2_000)]
+    expected = logistic._derivatives(batch, trials)
+    for slower in ("probabilities", "binary_loss"):
+        monkeypatch.delattr(logistic, slower)
+    found = logistic._shared_derivatives(batch, trials)
+    np.testing.assert_allclose(found, expected, rtol=1e-10, atol=1e-10)
