@@ -170,3 +170,14 @@ def test_an_outlier_and_many_visitors_do_not_swell_a_task():
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert len(found[0]) == 5 * 4_000 and peak < 10 << 20
+
+
+def test_finding_the_cells_in_reach_takes_little_more_memory_than_their_list():
+    points = np.random.default_rng(3).normal(size=(4_096, 13))
+    cells = Cells.of_points(points, 16)
+    tracemalloc.start()
+    point, cell = cells.within(points, np.full(len(points), 50.0))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(np.unique(point * cells.count + cell)) == len(point) == len(points) * cells.count
+    assert peak < 16 * len(point)
