@@ -11,9 +11,10 @@ from modelmill.functions.arrow import from_numpy
 from modelmill.functions.randomness import random_bits, uniforms
 from modelmill.models import boosting
 from modelmill.models import forest as forests
-from modelmill.models.bagging import shared_rows
+from modelmill.models.bagging import Level, shared_rows
 from modelmill.models.boosting import Boosting, fit_boosted_trees
 from modelmill.models.forest import Forest, ForestSetting, ForestTable, tune_forest
+from modelmill.models.level_counts import Sapling
 from modelmill.models.trees import Ensemble, Round, early_stop, summed_leaves
 from modelmill.operators.vectorized import Blocks
 from modelmill.plans.credit import studies as credit
@@ -287,3 +288,17 @@ def test_a_boosting_pass_is_one_wave_and_merges_only_for_many_rows():
     thresholds = np.tile(np.r_[np.arange(18), np.full(46, np.inf)], (20, 1))
     counts = [boosting._tasks_per_pass(rows, thresholds, 12) for rows in (0, 40_000, 10**6, 10**7)]
     assert counts == [1, 3, 8, 12]
+
+
+def test_the_first_levels_of_a_counted_tree_route_all_rows_without_a_walk():
+    rng = np.random.default_rng(0)
+    tree = Sapling(0, 0, ForestSetting(), np.tile(np.r_[np.arange(31.0), np.inf], (3, 1)))
+    bins, node, size = rng.integers(32, size=(3, 500), dtype=np.uint8), np.zeros(500, int), 1
+    for _ in range(6):
+        splits, counts = np.arange(size) != 1, np.ones((2, size))
+        feature, cut = rng.integers(3, size=size + 1), rng.integers(31, size=size + 1)
+        right, size = bins[feature[node], np.arange(500)] > cut[node], 2 * splits.sum()
+        tree.extend(Level(counts, splits, feature[:-1], cut[:-1]), np.ones((2, size)))
+        goes_on = np.append(splits, False)
+        node = np.where(goes_on[node], 2 * (goes_on.cumsum()[node] - 1) + right, size)
+        assert np.array_equal(tree.swept(bins), node) and not tree.routes()
