@@ -181,3 +181,15 @@ def test_finding_the_cells_in_reach_takes_little_more_memory_than_their_list():
     tracemalloc.stop()
     assert len(np.unique(point * cells.count + cell)) == len(point) == len(points) * cells.count
     assert peak < 16 * len(point)
+
+
+def test_rows_without_copies_reach_the_search_unshuffled(spark):
+    def search(points, n_points, width):
+        parts.extend({row.key[0] for row in part} for part in points.rdd.glom().collect())
+        return spark.createDataFrame([], neighbours.CANDIDATES)
+
+    parts, rows = [], spark.range(400, numPartitions=4)
+    table = rows.selectExpr("id", "array(double(greatest(id, 49))) as features")
+    neighbours.ranked_neighbours(table, ["id"], "features", 2, search)
+    expected = [range(3), range(50, 100), range(100, 200), range(200, 300), range(300, 400)]
+    assert sorted(filter(None, parts), key=min) == list(map(set, expected))
