@@ -2,8 +2,10 @@ import re
 import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from modelmill.functions.arrow import from_numpy
 from modelmill.operators import joins, neighbours, resampling
 from modelmill.operators.cells import Cells
 from modelmill.operators.neighbours import nearest_neighbours
@@ -193,3 +195,46 @@ def test_rows_without_copies_reach_the_search_unshuffled(spark):
     neighbours.ranked_neighbours(table, ["id"], "features", 2, search)
     expected = [range(3), range(50, 100), range(100, 200), range(200, 300), range(300, 400)]
     assert sorted(filter(None, parts), key=min) == list(map(set, expected))
+
+
+@pytest.mark.parametrize("cloud", ["ties on a grid", "a third are copies"])
+def test_a_cell_is_searched_for_one_batch_of_rows_at_a_time(spark, monkeypatch, settings, cloud):
+    closest = neighbours._closest
+
+    def bounded(queries, *given):
+        if len(queries) > 16:
+            raise ValueError(f"{len(queries)} rows search at once")
+        return closest(queries, *given)
+
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": 50})
+    monkeypatch.setattr(neighbours, "QUERIES_AT_ONCE", 16)
+    monkeypatch.setattr(neighbours, "_closest", bounded)
+    found = nearest_neighbours(points_table(spark, CLOUDS[cloud]), ["id"], "features", 4)
+    expected = brute_force_neighbours(CLOUDS[cloud], 4)[0].ravel().tolist()
+    assert frame(found, "id", "neighbour_no").neighbour_id.tolist() == expected
+
+
+def test_the_memory_of_a_task_does_not_follow_its_visitors():
+    random, peaks = np.random.default_rng(4), []
+
+    def rows(count, radius):
+        return pa.record_batch(
+            {
+                "task": np.zeros(count, np.int32),
+                "key": from_numpy(np.c_[:count]),
+                "vector": from_numpy(random.normal(size=(count, 13))),
+                "radius": pa.array([radius] * count, "double"),
+            }
+        )
+
+    def lane(visitors):
+        yield rows(100, None)
+        yield from (rows(5_000, np.inf) for _ in range(visitors // 5_000))
+
+    for visitors in (20_000, 200_000):
+        tracemalloc.start()
+        found = sum(map(len, neighbours._serve_visitors(lane(visitors), 5, 1.0)))
+        peaks.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+        assert found == 5 * visitors
+    assert peaks[1] < 1.2 * peaks[0]
